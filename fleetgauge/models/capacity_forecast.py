@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import day_number, midnight
-from fleetgauge.operators.capacity import VOLUME, line_sums, slope
+from fleetgauge.operators.capacity import VOLUME
 
 HORIZON_DAYS = 7
 FIT_DAYS = 28
@@ -105,16 +105,15 @@ def held_out_error(forecasts: DataFrame) -> dict:
 def _fitted_lines(levels: DataFrame, through: date) -> DataFrame:
     """For every volume and day, the line through the levels of the ``FIT_DAYS`` up to it."""
     by_day = Window.partitionBy(*VOLUME).orderBy("day_no")
-    level = F.col("baseline")
-    totals = {**line_sums(F.col("elapsed"), level), "yy": F.sum(level * level)}
+    x, y = F.col("elapsed").cast("double"), F.col("baseline")
+    totals = {"n": F.count(y), "x": F.sum(x), "y": F.sum(y), "xx": F.sum(x * x), "xy": F.sum(x * y), "yy": F.sum(y * y)}
     summed = (
         levels.where(F.col("day_no") <= day_number(through))
         .withColumnRenamed("level", "baseline")
         .withColumns({"elapsed": F.col("day_no") - F.first("day_no").over(by_day), "levels_so_far": F.count("*").over(by_day)})
         .withColumns({name: total.over(by_day.rangeBetween(1 - FIT_DAYS, 0)) for name, total in totals.items()})
     )
-    growth = slope(*(F.col(name) for name in ("n", "x", "y", "xx", "xy")))
-    return summed.withColumn("slope", F.coalesce(growth, F.lit(0.0)))
+    return summed.withColumn("slope", F.expr("coalesce(try_divide(n * xy - x * y, n * xx - x * x), 0)"))
 
 
 def _with_features(lines: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.lists import distinct_entries
 from fleetgauge.functions.numbers import round_half_away
+from fleetgauge.functions.slopes import collect_points, least_squares_slope, median_slope
 from fleetgauge.functions.times import day_number, midnight
 from fleetgauge.operators.inventory import volume_usage
 from fleetgauge.operators.skew import lookup
@@ -82,21 +83,6 @@ def daily_levels(daily: DataFrame) -> DataFrame:
     return levels.where("level IS NOT NULL")
 
 
-def line_sums(x: Column, y: Column) -> dict[str, Column]:
-    """The aggregates from which ``slope`` works, over the points whose ``y`` is not null."""
-    x = F.when(y.isNotNull(), x.cast("double"))
-    return {"n": F.count(y), "x": F.sum(x), "y": F.sum(y), "xx": F.sum(x * x), "xy": F.sum(x * y)}
-
-
-def slope(n: Column, x: Column, y: Column, xx: Column, xy: Column) -> Column:
-    """The least-squares slope; null below two points.
-
-    With small whole numbers for x, plain sums are exact where ``regr_slope`` is not, so that a volume seven
-    days from full is not reported as 7.0000001 days away.
-    """
-    return F.try_divide(n * xy - x * y, n * xx - x * x)
-
-
 def host_headroom(daily: DataFrame, as_of: date, rules: CapacityRules = DEFAULT_RULES) -> DataFrame:
     """``gold_host_headroom``: level, growth, days to full and status of every recently seen volume."""
     recent = _between(daily, as_of - timedelta(rules.trend_days), as_of)
@@ -159,27 +145,20 @@ def backtest_projection(daily: DataFrame, horizon_days: int = 7, rules: Capacity
     """Errors of the straight-line projection per day and horizon, beside those of assuming no change."""
     by_day = Window.partitionBy(*VOLUME).orderBy("day_no")
     past, future = by_day.rangeBetween(-rules.trend_days, 0), by_day.rangeBetween(1, horizon_days)
-    sums = {name: total.over(past) for name, total in line_sums(F.col("elapsed"), F.col("level")).items()}
     forecasts = (
         daily_levels(daily)
-        .withColumn("elapsed", F.col("day_no") - F.first("day_no").over(by_day))
-        .select(
-            "day_no",
-            "level",
-            sums["n"].alias("days_observed"),
-            slope(**sums).alias("pct_per_day"),
-            F.collect_list(F.struct("day_no", "level")).over(future).alias("outcomes"),
-        )
-        .where(F.col("days_observed") >= rules.min_days_observed)
+        .withColumns({"points": _points().over(past), "outcomes": _points().over(future)})
+        .where(F.size("points") >= rules.min_days_observed)
+        .withColumn("pct_per_day", least_squares_slope("points"))
         .withColumn("outcome", F.explode("outcomes"))
-        .withColumn("horizon_days", F.expr("outcome.day_no - day_no"))
+        .withColumn("horizon_days", F.expr("outcome.x - day_no"))
     )
-    error = F.expr("abs(least(greatest(level + pct_per_day * horizon_days, 0), 100) - outcome.level)")
+    error = F.expr("abs(least(greatest(level + pct_per_day * horizon_days, 0), 100) - outcome.y)")
     return forecasts.groupBy(midnight(F.col("day_no")).alias("as_of"), "horizon_days").agg(
         F.count("*").alias("forecasts"),
         F.avg(error).alias("mean_abs_error"),
         F.max(error).alias("max_abs_error"),
-        F.expr("avg(abs(level - outcome.level))").alias("naive_mean_abs_error"),
+        F.expr("avg(abs(level - outcome.y))").alias("naive_mean_abs_error"),
     )
 
 
@@ -189,16 +168,12 @@ def robust_growth(daily: DataFrame, as_of: date, rules: CapacityRules = DEFAULT_
     A volume has at most ``trend_days + 1`` points, so its slopes are worked out inside its own row.
     """
     levels = daily_levels(_between(daily, as_of - timedelta(rules.trend_days), as_of))
-    series = levels.groupBy(*VOLUME).agg(F.sort_array(F.collect_list(F.struct("day_no", "level"))).alias("points"))
-    slopes = F.expr(
-        "sort_array(flatten(transform(points, (late, place) -> transform(slice(points, 1, place),"
-        " early -> (late.level - early.level) / (late.day_no - early.day_no)))))"
-    )
-    growth = series.withColumn("slopes", slopes).select(
+    growth = levels.groupBy(*VOLUME).agg(F.sort_array(_points()).alias("points"))
+    growth = growth.select(
         *VOLUME,
         F.size("points").cast("bigint").alias("days_observed"),
-        F.element_at("points", -1)["level"].alias("pct_used_current"),
-        F.expr("get(slopes, int((size(slopes) - 1) div 2))").alias("pct_per_day"),
+        F.element_at("points", -1)["y"].alias("pct_used_current"),
+        median_slope("points").alias("pct_per_day"),
     )
     return growth.withColumn("days_to_full", rules.days_to_full())
 
@@ -232,6 +207,10 @@ def alert_coverage(
     )
 
 
+def _points() -> Column:
+    return collect_points(F.col("day_no"), F.col("level"))
+
+
 def _between(daily: DataFrame, first: date, last: date) -> DataFrame:
     return daily.where(F.col("day").between(midnight(day_number(first)), midnight(day_number(last))))
 
@@ -243,8 +222,9 @@ def _headroom(days: DataFrame, keys: Sequence[str], rules: CapacityRules) -> Dat
         F.count("*").alias("days_observed"),
         F.min("age").alias("days_since_last_report"),
         F.min_by("pct_used_last", "age").alias("pct_used_current"),
-        slope(**line_sums(-F.col("age"), F.col("pct_used_last"))).alias("pct_per_day"),
+        F.sort_array(collect_points(-F.col("age"), F.col("pct_used_last"))).alias("points"),
     )
+    trend = trend.withColumn("pct_per_day", least_squares_slope("points"))
     # The status is decided on exact values; only what is shown gets rounded.
     judged = trend.withColumn("days_to_full", rules.days_to_full()).withColumn("status", rules.status())
     level = F.col("pct_used_current")

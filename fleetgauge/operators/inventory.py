@@ -99,7 +99,11 @@ def parse_item_keys(
     """
     parameters = F.get(F.regexp_extract_all("key_", F.lit(r"(?s)\A[^\[]*+\[(.*)\]")), 0)
     parsed = snapshot.drop("_loaded_at").withColumns(
-        {"metric_family": F.substring_index("key_", "[", 1), "parameters": parameters}
+        {
+            "units": F.nullif("units", F.lit("")),
+            "metric_family": F.substring_index("key_", "[", 1),
+            "parameters": parameters,
+        }
     )
 
     def volume_parameter(number: int) -> Column:
