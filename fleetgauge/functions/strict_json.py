@@ -6,7 +6,7 @@ parsing. The other functions work on its result, a *value*: tagged text for a st
 anything else, and null for JSON null. Of repeated members the last one counts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ def parse(text: Column) -> Column:
     tagged = F.regexp_replace(text, f'(?s)"({_STRING_BODY})"', f'"{_TAG}$1"')
     # The text cannot produce an untagged string, so "end" comes second only after a single whole value.
     values = F.from_json(F.concat(F.lit("["), tagged, F.lit(',"end"]')), "array<string>", _STRICT)
-    return _with(values, lambda parsed: F.when(F.get(parsed, 1) == "end", F.get(parsed, 0)))
+    return once(values, lambda parsed: F.when(F.get(parsed, 1) == "end", F.get(parsed, 0)))
 
 
 def is_object(value: Column) -> Column:
@@ -92,6 +92,6 @@ def first_object_in(text: Column) -> Column:
     )
 
 
-def _with(value: Column, use) -> Column:
-    """``use(value)``, computing the value once however often ``use`` mentions it."""
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, parsing the value once even where Spark copies the expression into a filter."""
     return F.get(F.transform(F.array(value), use), 0)

@@ -10,6 +10,7 @@ from fleetgauge.functions.numbers import quotient
 MINUTE = 60
 HOUR = 3_600
 DAY = 86_400
+NANOSECONDS = 1_000_000_000
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 

@@ -26,13 +26,17 @@ def daily_profiles(hours: DataFrame) -> DataFrame:
     )
 
 
-def cluster_hosts(hours: DataFrame, store: Store, clusters: int = 4, seed: int = 0) -> DataFrame:
-    """K-means over ``daily_profiles``. Stores the centres; returns each host's cluster and distance to it."""
+def cluster_hosts(hours: DataFrame, store: Store, clusters: int = 4, attempts: int = 3) -> DataFrame:
+    """K-means over ``daily_profiles``. Stores the centres; returns each host's cluster and distance to it.
+
+    An unlucky start can leave two patterns in one cluster, so the tightest of several attempts is kept.
+    """
     profiles, hosts = materialize_counted(daily_profiles(hours))
     if hosts:
         points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-        kmeans = KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_id")
-        assigned = kmeans.fit(points).transform(points)
+        kmeans = KMeans(k=clusters, maxIter=100, predictionCol="cluster_id")
+        fits = [kmeans.setSeed(seed).fit(points) for seed in range(attempts)]
+        assigned = min(fits, key=lambda fit: fit.summary.trainingCost).transform(points)
     else:
         assigned = profiles.withColumn("cluster_id", F.lit(0))
 

@@ -13,10 +13,12 @@ from fleetgauge.operators.evidence import on_every_host
 from fleetgauge.operators.incidents import DEFAULT_RULES, CorrelationRules, keyed_problems, with_first_host
 from fleetgauge.operators.inventory import items_of_type
 from fleetgauge.operators.ordering import summarize_with_percentiles, trailing_totals
-from fleetgauge.operators.samples import TREND_HOURS, samples_of
-from fleetgauge.operators.skew import lookup
+from fleetgauge.operators.samples import SAMPLE_ORDER, TREND_HOURS, numeric_samples
+from fleetgauge.operators.skew import lookup, prefilter
 from fleetgauge.storage import materialize
 
+_MAX_CUTS_PER_HOUR = 8
+
 
 def open_at(problems: DataFrame, moment: int) -> DataFrame:
     """The problems that had started, and not yet recovered, at ``moment``."""
@@ -26,7 +28,7 @@ def open_at(problems: DataFrame, moment: int) -> DataFrame:
 def resolution_times(problems: DataFrame) -> DataFrame:
     """Per kind of alert, how often it fires and how long it takes to clear."""
     seconds = F.expr("CASE WHEN r_clock != 0 THEN greatest(r_clock - clock, 0) END").alias("seconds")
-    durations = materialize(problems.select(group_key(F.col("name")).alias("group_key"), seconds))
+    durations = materialize(problems.select("eventid", group_key(F.col("name")).alias("group_key"), seconds))
     measures = [
         F.count("*").alias("problems"),
         F.count_if(F.isnull("seconds")).alias("still_open"),
@@ -35,7 +37,7 @@ def resolution_times(problems: DataFrame) -> DataFrame:
         F.max("seconds").alias("max_seconds"),
     ]
     percents = {"p50_seconds": 50, "p90_seconds": 90}
-    summary = summarize_with_percentiles(durations, ["group_key"], "seconds", percents, measures)
+    summary = summarize_with_percentiles(durations, ["group_key"], "seconds", percents, measures, ["eventid"])
     return summary.select("group_key", "problems", "still_open", "resolved", "mean_seconds", *percents, "max_seconds")
 
 
@@ -149,30 +151,20 @@ def metric_at_alert(
 ) -> DataFrame:
     """For each problem, its metric's samples of the hours up to it: how many, the oldest and the newest.
 
-    Problems are not joined to samples. The moments at which an item alerted are merged into its series, and
-    read off running totals.
+    Problems are not joined to samples. An item's samples are summarised per stretch of time that no alert's
+    window begins or ends in, the alerts are merged into that short series, and each reads off running totals.
     """
-    fired = with_first_host(problems, triggers).where("itemid IS NOT NULL").select("eventid", "itemid", "clock")
-    fired = materialize(fired)
-    watched = items_of_type(items).join(fired.select("itemid").distinct(), "itemid", "left_semi")
-    per_second = (
-        samples_of(history, watched)
-        .unionByName(fired, allowMissingColumns=True)
-        .groupBy("itemid", "clock")
-        .agg(
-            F.count("eventid").alias("alerts"),
-            F.count("value").alias("readings"),
-            F.min_by("value", "ns").alias("opening"),
-            F.max_by("value", "ns").alias("closing"),
-        )
-    )
-    dated = {
-        name: F.when(F.col("readings") > 0, F.struct("clock", F.col(name).alias("value")))
-        for name in ("opening", "closing")
-    }
+    lookback = hours * HOUR
+    first, last = history.agg(F.min("clock"), F.max("clock") + lookback).first()
+    fired = with_first_host(problems.where(F.col("clock").between(first, last)), triggers)
+    fired = lookup(fired, items_of_type(items).select("itemid"), ["itemid"], "left_semi", spread_by=["eventid"])
+    fired = materialize(fired.select("eventid", "itemid", "clock"))
+    alerts = fired.select("itemid", "clock").distinct()
+
+    series = _stretches(history, alerts, lookback).unionByName(alerts, allowMissingColumns=True)
     totals = {"samples": (F.sum, "readings"), "first": (F.min, "opening"), "latest": (F.max, "closing")}
-    moments = trailing_totals(per_second.withColumns(dated), ["itemid"], hours * HOUR + 1, totals)
-    readings = moments.where("alerts > 0 AND samples > 0").selectExpr(
+    moments = trailing_totals(series, ["itemid"], lookback + 1, totals)
+    readings = moments.where("readings IS NULL AND samples > 0").selectExpr(
         "itemid",
         "clock",
         "samples",
@@ -229,6 +221,36 @@ def precursors(problems: DataFrame, triggers: DataFrame, lead_seconds: int = 600
     return shares.selectExpr("earlier_key", "later_key", "preceded", "hosts", "preceded / problems AS share")
 
 
+def _stretches(history: DataFrame, alerts: DataFrame, lookback: int) -> DataFrame:
+    """The samples near ``alerts``, summarised per stretch of time that starts at ``clock``.
+
+    Stretches are cut at full hours and wherever the look-back of one of the item's alerts begins or ends, so each
+    lies wholly inside or outside every look-back. An hour with many cuts is simply cut at every second.
+    """
+    clock, hour = F.col("clock"), floor_to(F.col("clock"), HOUR)
+    covered = F.sequence(floor_to(clock - lookback, HOUR), clock, F.lit(HOUR))
+    own_cut = F.when(floor_to(F.col("cut"), HOUR) == F.col("hour"), F.col("cut"))
+    few_cuts = F.when(F.size(F.collect_set(own_cut)) <= _MAX_CUTS_PER_HOUR, F.collect_set(own_cut))
+    cuts = materialize(
+        alerts.withColumn("hour", F.explode(covered))
+        .withColumn("cut", F.explode(F.array(clock - lookback, clock + 1)))
+        .groupBy("itemid", "hour")
+        .agg(few_cuts.alias("cuts"))
+    )
+
+    key, by_hour = ["itemid", "hour"], history.withColumn("hour", hour)
+    samples = numeric_samples(prefilter(by_hour, cuts, *key)).withColumn("hour", hour)
+    passed = (F.when(F.get("cuts", i) <= clock, F.get("cuts", i)) for i in range(_MAX_CUTS_PER_HOUR))
+    start = F.when(F.isnull("cuts"), clock).otherwise(F.greatest("hour", *passed))
+    sample = F.struct(*SAMPLE_ORDER, "value")
+    return (
+        lookup(samples, cuts, key, spread_by=SAMPLE_ORDER, census=by_hour)
+        .groupBy("itemid", start.alias("start"))
+        .agg(F.count("*").alias("readings"), F.min(sample).alias("opening"), F.max(sample).alias("closing"))
+        .withColumnRenamed("start", "clock")
+    )
+
+
 def _open_spans(problems: DataFrame, first: int, last: int, step: int) -> DataFrame:
     """The problems that are open at any of the moments ``first``, ``first + step``, ... up to ``last``.
 

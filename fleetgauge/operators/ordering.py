@@ -44,14 +44,19 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], place: str) -> D
 
 
 def summarize_with_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], measures: Sequence[Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    percents: Mapping[str, int],
+    measures: Sequence[Column],
+    spread_by: Sequence[str],
 ) -> DataFrame:
     """Per group, the aggregates in ``measures`` and exact nearest-rank percentiles of ``value``.
 
     ``percents`` maps column names to percentages; null values are skipped and keys must not be null. Spark's
     exact ``percentile`` gathers every distinct value of a group in one task. Here a mergeable sketch first
     brackets each percentile, and a second pass over ``rows`` sorts only the values inside the bracket, less
-    than a thousandth of a large group.
+    than a thousandth of a large group. ``spread_by`` is as for ``lookup``.
     """
     margin = 2 / _SKETCH_ACCURACY
     bounds = [min(max(p / 100 + side, 0.0), 1.0) for p in percents.values() for side in (-margin, margin)]
@@ -67,21 +72,15 @@ def summarize_with_percentiles(
         )
         for index, (name, percent) in enumerate(percents.items())
     ]
-    values = rows.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("_value")).count()
-    bracketed = lookup(
-        values,
-        summary.select(*keys, F.array(*brackets).alias("_brackets")),
-        keys,
-        spread_by=["_value"],
-        census=rows,
-    )
+    per_group = summary.select(*keys, F.array(*brackets).alias("_brackets"))
     # Everything below a bracket collapses into one row with a null value, which sorts first.
     inside = F.when(F.col("_value") >= F.col("_low"), F.col("_value"))
     histogram = (
-        bracketed.select(*keys, "_value", "count", F.inline("_brackets"))
+        lookup(rows, per_group, keys, spread_by=spread_by)
+        .select(*keys, F.col(value).alias("_value"), F.inline("_brackets"))
         .where("_value <= _high")
         .groupBy(*keys, "_name", "_rank", inside.alias("_value"))
-        .agg(F.sum("count").alias("count"))
+        .count()
     )
     reached = F.sum("count").over(Window.partitionBy(*keys, "_name").orderBy("_value")) >= F.col("_rank")
     picked = (

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import parse_digits, parse_number
 from fleetgauge.functions.times import HOUR, day_number_of_clock, midnight, utc_timestamp
+from fleetgauge.operators.skew import prefilter
 
 HOUR_KEY = ("itemid", "clock")
 VALUES = ("value_min", "value_avg", "value_max")
@@ -43,11 +44,9 @@ def latest_copies(trends: DataFrame, **totals: Column) -> DataFrame:
 
 def metric_hours(trends: DataFrame, items: DataFrame) -> DataFrame:
     """``silver_metric_hours``: the winning copies of the given silver items, with times and metadata."""
-    # Spark moves the semi join ahead of the deduplication when the ids fit in a broadcast. Otherwise both
-    # joins share one shuffle.
-    wanted = latest_copies(trends).join(items.select("itemid"), "itemid", "left_semi")
     clock = F.col("clock")
-    return wanted.join(items, "itemid").select(
+    hours = latest_copies(prefilter(trends, items, "itemid"))
+    return hours.join(items, "itemid").select(
         "itemid",
         "hostid",
         "host",

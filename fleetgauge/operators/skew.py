@@ -1,6 +1,7 @@
 """A many-to-one join that stays balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ def lookup(
     on = list(on)
     if fits_in_broadcast(dimension):
         return facts.join(dimension, on, how)
-    hot = _shares_by_key_hash(facts if census is None else census, on)
+    hot = _shares_by_key_hash(facts if census is None else census, tuple(on))
     if not hot:
         return facts.join(dimension, on, how)
 
@@ -42,13 +43,21 @@ def lookup(
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def prefilter(facts: DataFrame, dimension: DataFrame, *on: str) -> DataFrame:
+    """Drop the facts that a later join would drop, if that can be done without shuffling them."""
+    keys = dimension.select(*on)
+    return facts.join(keys, list(on), "left_semi") if fits_in_broadcast(keys) else facts
+
+
 def fits_in_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
-def _shares_by_key_hash(facts: DataFrame, on: list[str]) -> dict[int, int]:
+# An iterative job joins the same facts again and again, and need count their keys only once.
+@lru_cache(maxsize=16)
+def _shares_by_key_hash(facts: DataFrame, on: tuple[str, ...]) -> dict[int, int]:
     most_shares = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = facts.groupBy(F.xxhash64(*on).alias("key_hash")).count()
     hot = counts.where(F.col("count") >= 2 * MIN_ROWS_PER_SHARE).orderBy(F.desc("count")).take(MAX_HOT_KEYS)

@@ -15,8 +15,8 @@ BUSY_PCT = 85
 
 def host_utilisation(hours: DataFrame, busy_pct: float = BUSY_PCT) -> DataFrame:
     """Mean, median, 95th percentile and peak of each host's processor and memory, from silver metric hours."""
-    keys = ["hostid", "host", "metric_family"]
-    usage = materialize(_usage(hours).select(*keys, "sample_count", "value_avg", "value_max"))
+    keys, row_key = ["hostid", "host", "metric_family"], ["itemid", "clock_epoch"]
+    usage = materialize(_usage(hours).select(*keys, *row_key, "sample_count", "value_avg", "value_max"))
     weight = F.when(F.col("sample_count") > 0, F.col("sample_count"))
     measures = [
         F.count("*").alias("hours_observed"),
@@ -24,7 +24,7 @@ def host_utilisation(hours: DataFrame, busy_pct: float = BUSY_PCT) -> DataFrame:
         F.max("value_max").alias("peak_pct"),
         F.count_if(F.col("value_avg") >= busy_pct).alias("busy_hours"),
     ]
-    summary = summarize_with_percentiles(usage, keys, "value_avg", {"p50_pct": 50, "p95_pct": 95}, measures)
+    summary = summarize_with_percentiles(usage, keys, "value_avg", {"p50_pct": 50, "p95_pct": 95}, measures, row_key)
     return summary.select(*keys, "hours_observed", "mean_pct", "p50_pct", "p95_pct", "peak_pct", "busy_hours")
 
 

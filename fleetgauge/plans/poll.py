@@ -121,29 +121,37 @@ class Poller:
         lead event whose call has just failed is not asked about again within the same backlog.
         """
         sightings, candidates = assessment.sightings(), assessment.candidates
+        if len(assessment.polls) == 1:
+            self._ask(store, _not_yet_asked(candidates, store), assessment)
+            asked = _asked(store, assessment)
+            return asked, open_sightings(sightings, asked.withColumn("answered", F.isnull("error")))
+
         while True:
-            asked = self._asked(store, assessment)
+            asked = _asked(store, assessment)
             still_unseen = materialize(open_sightings(sightings, _expected_answers(candidates, asked)))
-            due = candidates.join(still_unseen.where("answered").select(*INCIDENT_KEY).distinct(), INCIDENT_KEY)
-            due, count = materialize_counted(due if asked is None else due.join(asked, INCIDENT_KEY, "left_anti"))
-            if asked is not None and not count:
-                return asked, still_unseen
-            if not self._ask(store, self._requests(due, assessment)):
-                return self._asked(store, assessment), still_unseen
-
-    def _ask(self, store: Store, requests: DataFrame) -> int:
-        """Store the triage of ``requests`` and return the number of failed calls."""
+            certain = still_unseen.where("answered").select(*INCIDENT_KEY).distinct()
+            due, count = materialize_counted(_not_yet_asked(candidates.join(certain, INCIDENT_KEY), store))
+            if (asked is not None and not count) or not self._ask(store, due, assessment):
+                return _asked(store, assessment), still_unseen
+
+    def _ask(self, store: Store, incidents: DataFrame, assessment: Assessment) -> int:
+        """Store the triage of ``incidents`` and return the number of failed calls."""
         tally = Observation()
-        replies = triage(requests, self.model).drop("request")
+        replies = triage(self._requests(incidents, assessment), self.model).drop("request")
         with store.transaction():
             store.append(UNSENT, replies.observe(tally, F.count("error").alias("failed")))
         return tally.get["failed"]
 
-    @staticmethod
-    def _asked(store: Store, assessment: Assessment) -> DataFrame | None:
-        if UNSENT not in store.tables():
-            return None
-        return store.read(UNSENT).where(F.col("poll_clock").isin(*assessment.polls))
+
+def _asked(store: Store, assessment: Assessment) -> DataFrame | None:
+    """The triage stored for these polls so far, also by an attempt that was stopped."""
+    if UNSENT not in store.tables():
+        return None
+    return store.read(UNSENT).where(F.col("poll_clock").isin(*assessment.polls))
+
+
+def _not_yet_asked(incidents: DataFrame, store: Store) -> DataFrame:
+    return incidents.join(store.read(UNSENT), INCIDENT_KEY, "left_anti") if UNSENT in store.tables() else incidents
 
 
 def _expected_answers(candidates: DataFrame, asked: DataFrame | None) -> DataFrame:
@@ -155,4 +163,4 @@ def _expected_answers(candidates: DataFrame, asked: DataFrame | None) -> DataFra
         F.collect_set(F.when(F.isnull("error"), F.col("poll_clock"))).alias("answered_at"),
     )
     answered = F.expr("coalesce(failures = 0 OR array_contains(answered_at, poll_clock), true)")
-    return materialize(candidates.join(per_lead, "lead_eventid", "left").select(*INCIDENT_KEY, answered.alias("answered")))
+    return candidates.join(per_lead, "lead_eventid", "left").withColumn("answered", answered)

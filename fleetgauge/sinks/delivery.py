@@ -110,13 +110,16 @@ def with_delivery(incidents: DataFrame, receipts: DataFrame) -> DataFrame:
 
 def _notes(triaged: DataFrame, members: DataFrame) -> DataFrame:
     """Write-back calls. The events of a large incident are dealt out by hash, never gathered in one list."""
-    calls_needed = triaged.select(*INCIDENT_KEY, F.ceil(F.col("instances") / EVENTS_PER_CALL).alias("calls"))
+    calls = F.ceil(F.col("instances") / EVENTS_PER_CALL).alias("calls")
+    events = members.select(*INCIDENT_KEY, "eventid")
     shares = (
-        lookup(members.select(*INCIDENT_KEY, "eventid"), calls_needed, INCIDENT_KEY, spread_by=["eventid"])
+        lookup(events, triaged.select(*INCIDENT_KEY, calls), INCIDENT_KEY, spread_by=["eventid"])
         .groupBy(*INCIDENT_KEY, F.pmod(F.xxhash64("eventid"), F.col("calls")).alias("call_no"))
         .agg(F.sort_array(F.collect_list("eventid"), asc=False).alias("event_ids"))
     )
-    notes = shares.join(triaged.select(*INCIDENT_KEY, "lead_eventid", note_message().alias("message")), INCIDENT_KEY)
+    call_no = F.explode(F.sequence(F.lit(0), calls - 1)).alias("call_no")
+    texts = triaged.select(*INCIDENT_KEY, call_no, "lead_eventid", note_message().alias("message"))
+    notes = shares.join(texts, [*INCIDENT_KEY, "call_no"])
     return notes.withColumns(
         {"payload": note_params(F.col("event_ids"), F.col("message")), "events": F.size("event_ids")}
     )

@@ -24,6 +24,14 @@ BACKENDS = {
 NOT_NULL_COLUMNS = ("itemid", "hostid", "clock", "_loaded_at")
 ROWS_PER_BATCH = 5_000
 
+_DERBY_PROPERTIES = {
+    # Writers to one Derby table fight over its last page; taking turns at the table is several times faster.
+    "derby.storage.rowLocking": "false",
+    "derby.locks.waitTimeout": "-1",
+    # Otherwise it leaves a log file in the working directory.
+    "derby.stream.error.method": "java.io.Writer.nullWriter",
+}
+
 
 @dataclass(frozen=True)
 class SqlWarehouse:
@@ -102,6 +110,6 @@ def _new_embedded_database(spark: SparkSession) -> str:
     if not runs_in_one_process(spark):
         raise ValueError(f"executors cannot share an embedded database; set {SETTINGS_PREFIX}backend and .url")
     folder = scratch_folder(spark, "derby").removeprefix("file:")
-    # Otherwise Derby leaves a log file in the working directory.
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    for name, value in _DERBY_PROPERTIES.items():
+        spark._jvm.System.setProperty(name, value)
     return f"jdbc:derby:{folder};create=true"

@@ -127,27 +127,29 @@ class Store:
             schema = StructType.fromJson(self._tables[name]["schema"])
         return self.spark.read.schema(schema).parquet(*self.folders(name, partitions))
 
-    def append(self, name: str, rows: DataFrame, partition: Column | None = None) -> DataFrame:
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if needed. Returns the added rows as stored."""
-        if partition is None:
-            return self._write_folder(name, rows, None)
-        folder = self._new_folder(name)
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        labelled = rows.withColumn("_part", partition).hint("rebalance", "_part")
-        labelled.write.partitionBy("_part").parquet(f"{self.root}/{folder}")
-        return self._add(name, rows.schema, self._partitions_in(folder))
+        return self._write_folder(name, rows, None)
 
-    def replace(self, name: str, rows: DataFrame, partition: Column | None = None) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of a table. They may be computed from the table itself."""
         self.drop(name)
-        return self.append(name, rows, partition)
+        return self.append(name, rows)
 
-    def replace_partitions(
-        self, name: str, rows: DataFrame, partition: Column, partitions: Collection[int]
-    ) -> DataFrame:
+    def append_partitions(self, name: str, rows: DataFrame, partition: Column) -> list[int]:
+        """Add rows to a partitioned table, without a shuffle. Returns the partitions that got any."""
+        folder = self._new_folder(name)
+        rows.withColumn("_part", partition).write.partitionBy("_part").parquet(f"{self.root}/{folder}")
+        entries = self._partitions_in(folder)
+        self._register(name, rows.schema, entries)
+        return sorted(partition for partition, _ in entries)
+
+    def replace_partitions(self, name: str, rows: DataFrame, partition: Column, partitions: Collection[int]) -> None:
         """Put ``rows`` in place of the given partitions; one that gets no rows becomes empty."""
         self.drop(name, partitions)
-        return self.append(name, rows, partition)
+        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        balanced = rows.withColumn("_part", partition).hint("rebalance", "_part")
+        self.append_partitions(name, balanced.drop("_part"), partition)
 
     def replace_partition(self, name: str, rows: DataFrame, partition: int | str) -> DataFrame:
         """Make ``rows`` the whole content of one partition."""

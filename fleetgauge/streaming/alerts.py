@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.numbers import parse_digits
 from fleetgauge.functions.times import DAY, epoch_seconds, floor_to
 from fleetgauge.operators.incidents import DEFAULT_RULES, CorrelationRules, keyed_problems, with_first_host
-from fleetgauge.storage import Store
+from fleetgauge.storage import Store, materialize
 from fleetgauge.streaming.pushes import validate_pushes
 from fleetgauge.streaming.runner import Step, touched
 
@@ -40,9 +40,10 @@ def detect_storms(
             .groupBy("group_key", "host", floor_to(F.col("clock"), slide_seconds).alias("slide"))
             .agg(*totals(F.count("*")))
         )
-        added = store.append(FIRINGS, firings, floor_to(slide, DAY))
+        store.append_partitions(FIRINGS, firings, floor_to(slide, DAY))
         # Windows belong to the day on which they start, and may reach into the days after it.
-        days = touched(added, F.explode(F.sequence(floor_to(slide - reach, DAY), slide, F.lit(DAY))))
+        first_day = floor_to(floor_to(F.col("clock"), slide_seconds) - reach, DAY)
+        days = touched(batch, F.explode(F.sequence(first_day, F.col("clock"), F.lit(DAY))))
         needed = {day + later for day in days for later in range(0, DAY + reach, DAY)}
         storms = (
             store.read(FIRINGS, partitions=needed)
@@ -104,7 +105,7 @@ def feed_problem_changes(batch: DataFrame, store: Store) -> None:
     """
     poll_clock = F.col("poll_clock")
     states = batch.select(poll_clock, "eventid", "name", F.coalesce("severity", F.lit("0")).alias("severity"))
-    arrived = touched(store.append(SNAPSHOTS, states, poll_clock), poll_clock)
+    arrived = store.append_partitions(SNAPSHOTS, states, poll_clock)
     following = dict(pairwise(store.partitions(SNAPSHOTS)))
     polls = set(arrived) | {following[poll] for poll in arrived if poll in following}
     following = {poll: successor for poll, successor in following.items() if successor in polls}
@@ -132,31 +133,31 @@ def feed_problem_changes(batch: DataFrame, store: Store) -> None:
 
 
 def sightings_of(pushes: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Valid pushes and polled problems as one stream, the input of ``match_sightings``."""
-    pushed = validate_pushes(pushes).where("eventid IS NOT NULL")
-    return pushed.selectExpr("eventid", "1L AS pushes", "received_at AS first_push_at").unionByName(
-        snapshots.selectExpr("string(eventid) AS eventid", "0L AS pushes", "poll_clock AS first_poll_clock"),
-        allowMissingColumns=True,
-    )
+    """Pushes and polled problems as one stream, the input of ``match_sightings``."""
+    pushed = validate_pushes(pushes).selectExpr("eventid", "1L AS pushes", "received_at AS first_push_at")
+    polled = snapshots.selectExpr("string(eventid) AS eventid", "0L AS pushes", "poll_clock AS first_poll_clock")
+    return pushed.unionByName(polled, allowMissingColumns=True)
 
 
 def match_sightings(batch: DataFrame, store: Store) -> None:
     """Keep, per event, when each path first learned of it. A match has no time limit."""
-    id_range = F.shiftright(F.coalesce(parse_digits(F.col("eventid"), "bigint"), F.lit(0)), _ID_RANGE_BITS)
-    partition = F.pmod(id_range, F.lit(_ID_PARTITIONS))
-    partitions = touched(batch, partition)
-    merged = (
-        batch.union(store.read(FIRST_SIGHTINGS, batch.schema, partitions))
-        .groupBy("eventid")
-        .agg(
+
+    def earliest(sightings: DataFrame) -> DataFrame:
+        return sightings.groupBy("eventid").agg(
             F.sum("pushes").alias("pushes"),
             F.min("first_push_at").alias("first_push_at"),
             F.min("first_poll_clock").alias("first_poll_clock"),
         )
-    )
+
+    arrivals = materialize(earliest(batch)).where("eventid IS NOT NULL")
+    id_range = F.shiftright(F.coalesce(parse_digits(F.col("eventid"), "bigint"), F.lit(0)), _ID_RANGE_BITS)
+    partition = F.pmod(id_range, F.lit(_ID_PARTITIONS))
+    partitions = touched(arrivals, partition)
+    merged = earliest(arrivals.union(store.read(FIRST_SIGHTINGS, batch.schema, partitions)))
+    seen_by = F.expr("CASE WHEN pushes = 0 THEN 'poll' WHEN first_poll_clock IS NULL THEN 'push' ELSE 'both' END")
     matches = merged.select(
         "eventid",
-        F.expr("CASE WHEN pushes = 0 THEN 'poll' WHEN first_poll_clock IS NULL THEN 'push' ELSE 'both' END").alias("seen_by"),
+        seen_by.alias("seen_by"),
         "pushes",
         "first_push_at",
         "first_poll_clock",

@@ -3,7 +3,7 @@
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions import strict_json
@@ -26,13 +26,16 @@ PUSH_RULES = CorrelationRules(min_severity=0)
 
 def validate_pushes(pushes: DataFrame) -> DataFrame:
     """Add ``eventid`` as the payload spells it, or null unless all its known members are strings."""
-    payload = F.col("payload")
+
+    def checked_id(payload: Column) -> Column:
+        eventid = strict_json.string(payload["eventid"])
+        for name in OPTIONAL_MEMBERS:
+            eventid = F.when(payload[name].isNull() | strict_json.string(payload[name]).isNotNull(), eventid)
+        return eventid
+
     members = strict_json.members(F.col("payload"), ["eventid", *OPTIONAL_MEMBERS])
-    read = pushes.withColumn("payload", strict_json.parse(F.col("body"))).withColumn("payload", members)
-    eventid = strict_json.string(payload["eventid"])
-    for name in OPTIONAL_MEMBERS:
-        eventid = F.when(payload[name].isNull() | strict_json.string(payload[name]).isNotNull(), eventid)
-    return read.withColumn("eventid", eventid).drop("payload", "body")
+    parsed = pushes.withColumn("payload", strict_json.parse(F.col("body")))
+    return parsed.withColumn("eventid", strict_json.once(members, checked_id)).drop("payload", "body")
 
 
 def enrich_pushes(

@@ -38,7 +38,12 @@ def start(stream: DataFrame, store: Store, step: Step, every_seconds: int | None
 def drain(stream: DataFrame, store: Store, step: Step) -> Store:
     """Take everything that has arrived, and return the store as it then stands."""
     start(stream, store, step).awaitTermination()
-    return store.reopen()
+    store = store.reopen()
+    if _LAST_BATCH not in store.marks:
+        # Nothing has ever arrived; an empty batch creates the tables all the same.
+        with store.transaction():
+            step(store.spark.createDataFrame([], stream.schema), store)
+    return store
 
 
 def for_each_batch(

@@ -1,14 +1,14 @@
 """Steps that keep rollup and sample tables current. Their results equal the batch operators' in any order of arrival."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.times import DAY, HOUR, epoch_seconds, floor_to
+from fleetgauge.functions.times import DAY, HOUR, NANOSECONDS, epoch_seconds, floor_to
 from fleetgauge.operators.capacity import DEFAULT_RULES, CapacityRules, filesystem_daily
-from fleetgauge.operators.inventory import enabled_items, items_of_type, volume_usage
+from fleetgauge.operators.inventory import enabled_items, volume_usage
 from fleetgauge.operators.rollups import latest_copies, metric_hours
-from fleetgauge.operators.samples import SAMPLE_ORDER, level_changes, roll_up_hours, samples_of
-from fleetgauge.operators.skew import lookup
+from fleetgauge.operators.samples import SAMPLE_ORDER, hourly_rollups, level_changes, samples_of
+from fleetgauge.operators.skew import lookup, prefilter
 from fleetgauge.plans.extract import land_rollups
 from fleetgauge.storage import Store
 from fleetgauge.streaming.runner import Step, touched
@@ -47,8 +47,7 @@ def maintain_filesystem_daily(silver_items: DataFrame) -> Step:
     volumes = volume_usage(silver_items)
 
     def step(batch: DataFrame, store: Store) -> None:
-        of_volumes = lookup(batch, volumes.select("itemid"), ["itemid"], "left_semi", spread_by=batch.columns)
-        days = upsert_item_hours(of_volumes, store)
+        days = upsert_item_hours(prefilter(batch, volumes, "itemid"), store)
         daily = filesystem_daily(metric_hours(store.read(ITEM_HOURS, partitions=days), volumes))
         store.replace_partitions(FILESYSTEM_DAILY, daily, epoch_seconds(F.col("day")), days)
 
@@ -59,8 +58,9 @@ def maintain_hourly_rollups(items: DataFrame) -> Step:
     """Roll up the hours that a batch of samples touches, with each hour's last reading."""
 
     def step(batch: DataFrame, store: Store) -> None:
-        samples, hours = _keep_samples(samples_of(batch, items_of_type(items)), store)
-        rollups = roll_up_hours(samples, value_last=F.max_by("value", F.struct(*SAMPLE_ORDER)))
+        hours = store.append_partitions(SAMPLES, batch, _hour())
+        value_last = F.max_by("value", F.pmod("clock", F.lit(HOUR)) * NANOSECONDS + F.col("ns"))
+        rollups = hourly_rollups(store.read(SAMPLES, partitions=hours), items, value_last=value_last)
         store.replace_partitions(HOURLY_ROLLUPS, rollups, F.col("clock"), hours)
 
     return step
@@ -75,7 +75,8 @@ def track_volume_levels(silver_items: DataFrame, rules: CapacityRules = DEFAULT_
     volumes = volume_usage(silver_items).select("itemid", "host", "filesystem")
 
     def step(batch: DataFrame, store: Store) -> None:
-        samples, hours = _keep_samples(samples_of(batch, volumes), store)
+        hours = store.append_partitions(SAMPLES, prefilter(batch, volumes, "itemid"), _hour())
+        samples = samples_of(store.read(SAMPLES, partitions=hours), volumes)
         within_hours = level_changes(samples.withColumn("level", rules.level(F.col("value"))), restart_every=HOUR)
         store.replace_partitions(CHANGES_WITHIN_HOURS, within_hours.drop("previous_level"), _hour(), hours)
 
@@ -93,13 +94,5 @@ def track_volume_levels(silver_items: DataFrame, rules: CapacityRules = DEFAULT_
     return step
 
 
-def _hour():
+def _hour() -> Column:
     return floor_to(F.col("clock"), HOUR)
-
-
-def _keep_samples(arrivals: DataFrame, store: Store) -> tuple[DataFrame, list[int]]:
-    """Store samples by hour. Returns all distinct samples of the touched hours, and those hours."""
-    folders_before = {hour: len(store.folders(SAMPLES, [hour])) for hour in store.partitions(SAMPLES)}
-    store.append(SAMPLES, arrivals, _hour())
-    hours = [h for h in store.partitions(SAMPLES) if len(store.folders(SAMPLES, [h])) != folders_before.get(h)]
-    return store.read(SAMPLES, partitions=hours).distinct(), hours
