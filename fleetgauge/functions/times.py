@@ -46,9 +46,8 @@ def utc_text(clock: Column) -> Column:
 
 
 def epoch_seconds(timestamp: Column) -> Column:
-    """A timestamp as whole epoch seconds, rounded down."""
-    micros = F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), timestamp)
-    return quotient(floor_to(micros, 1_000_000), 1_000_000)
+    """A timestamp as whole epoch seconds; ``timestamp_diff`` would pass through the session's zone."""
+    return F.floor((timestamp - F.expr(_EPOCH)).cast("decimal(20, 6)")).cast("bigint")
 
 
 def day_number(moment: Column | date) -> Column:

@@ -18,7 +18,7 @@ SIGNALS = tuple(MIN_SPREADS)
 MIN_HOURS = 24
 
 # Correlations are shrunk a little, which keeps their matrix invertible when two signals move as one.
-_SHRINKAGE = 0.98
+SHRINKAGE = 0.98
 
 
 def carries_signal() -> Column:
@@ -63,7 +63,7 @@ def score_host_hours(hours: DataFrame, threshold: float = 4.0) -> DataFrame:
         overall = F.try_divide(
             F.sum(F.expr(f"z{i} * z{j}")).over(host), F.sqrt(F.count(f"z{i}").over(host) * F.count(f"z{j}").over(host))
         )
-        return F.when(F.expr(f"z{i} * z{j} IS NOT NULL"), overall * _SHRINKAGE).otherwise(0.0)
+        return F.when(F.expr(f"z{i} * z{j} IS NOT NULL"), overall * SHRINKAGE).otherwise(0.0)
 
     standardized = host_signals(hours).withColumns(z_scores)
     correlated = standardized.withColumns({f"c{i}{j}": correlation(i, j) for i, j in combinations(range(len(SIGNALS)), 2)})

@@ -34,7 +34,8 @@ def cluster_hosts(hours: DataFrame, store: Store, clusters: int = 4, attempts: i
     profiles, hosts = materialize_counted(daily_profiles(hours))
     if hosts:
         points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-        kmeans = KMeans(k=clusters, maxIter=100, predictionCol="cluster_id")
+        # The default block solver fails when there are fewer distinct profiles than clusters.
+        kmeans = KMeans(k=clusters, maxIter=100, solver="row", predictionCol="cluster_id")
         fits = [kmeans.setSeed(seed).fit(points) for seed in range(attempts)]
         assigned = min(fits, key=lambda fit: fit.summary.trainingCost).transform(points)
     else:

@@ -47,6 +47,11 @@ def as_snapshot(open_problems: DataFrame, poll_clock: int) -> DataFrame:
     return open_problems.drop("r_clock").withColumn("poll_clock", F.lit(poll_clock).cast("bigint"))
 
 
+def firing_triggers(triggers: DataFrame, problems: DataFrame) -> DataFrame:
+    """The triggers behind the given problems. A noisy trigger's problems are reduced to one row before the join."""
+    return triggers.join(problems.select(F.col("objectid").alias("triggerid")).distinct(), "triggerid")
+
+
 def with_first_host(problems: DataFrame, triggers: DataFrame) -> DataFrame:
     """Add ``hostid``, ``host`` and ``itemid`` from the first entries of each problem's trigger, if it has one."""
     firsts = triggers.select(

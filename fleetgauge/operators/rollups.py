@@ -32,6 +32,16 @@ def validate_rollups(offered: DataFrame) -> DataFrame:
     return checked.withColumn("record", F.when(F.isnotnull("reason"), F.to_json("record")))
 
 
+def malformed_by_item(offered: DataFrame) -> DataFrame:
+    """Per item and ``reason``, how many rollups ``validate_rollups`` rejects, and over what time."""
+    return (
+        validate_rollups(offered)
+        .where("reason IS NOT NULL")
+        .groupBy("itemid", "reason")
+        .agg(F.count("*").alias("rollups"), F.min("clock").alias("first_clock"), F.max("clock").alias("last_clock"))
+    )
+
+
 def latest_copies(trends: DataFrame, **totals: Column) -> DataFrame:
     """The winning copy of each item and hour, whole, plus any further aggregates over all its copies.
 

@@ -34,6 +34,13 @@ def active_problems(spark: SparkSession, data_dir: str, rules: CorrelationRules
     return members.select("eventid", "name", "clock", "severity", label, "hostid", "host", "itemid", "tags")
 
 
+def problem_triggers(spark: SparkSession, data_dir: str, rules: CorrelationRules = DEFAULT_RULES) -> DataFrame:
+    """The alert rules behind the active problems, with all the hosts and items that they name."""
+    export = Export(spark, data_dir)
+    firing = incidents.firing_triggers(export.triggers(), incidents.keyed_problems(export.open_problems(), rules))
+    return firing.selectExpr("triggerid", "description", "hosts.host AS hosts", "items.key_ AS item_keys")
+
+
 def alert_group_keys(spark: SparkSession, data_dir: str, masks: Sequence[Mask] = NAME_MASKS) -> DataFrame:
     """The correlation key and severity label of every problem."""
     return Export(spark, data_dir).problems().select(

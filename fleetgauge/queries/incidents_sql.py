@@ -94,6 +94,11 @@ SELECT eventid, name, clock, code AS severity, {severity_label("code")} AS sever
 FROM ({open_from(2)})
 """
 
+FIRING_TRIGGERS = f"""
+SELECT triggerid, description, [entry.host FOR entry IN hosts] AS hosts, [entry.key_ FOR entry IN items] AS item_keys
+FROM api_triggers WHERE triggerid IN (SELECT objectid FROM ({open_from(2)}))
+"""
+
 GROUP_KEYS = f"SELECT eventid, group_key, {severity_label('code')} AS severity_label FROM ({PROBLEMS})"
 
 HOST_NEIGHBOURHOODS = f"""

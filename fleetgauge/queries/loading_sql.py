@@ -119,6 +119,31 @@ WITH answers AS MATERIALIZED (
 SELECT * FROM typed WHERE COLUMNS(*) IS NOT NULL
 """
 
+CALL_HEALTH = f"""
+WITH answers AS MATERIALIZED (
+    SELECT *, (CASE WHEN {strict_json("body")} THEN body END)::json AS answer
+    FROM api_responses WHERE api_method LIKE '%.get'
+), judged AS (
+    SELECT api_method,
+           CASE WHEN coalesce(http_status, 0) NOT BETWEEN 200 AND 299 THEN 'http'
+                WHEN list_contains(json_keys(answer), 'error') THEN 'api'
+                WHEN json_type({member("answer", "result")}) = 'ARRAY' THEN 'ok' ELSE 'unreadable' END AS verdict
+    FROM answers
+)
+SELECT api_method, count(*) AS calls, count(*) FILTER (verdict = 'ok') AS succeeded,
+       count(*) FILTER (verdict = 'http') AS http_errors, count(*) FILTER (verdict = 'api') AS api_errors,
+       count(*) FILTER (verdict = 'unreadable') AS unreadable
+FROM judged GROUP BY api_method
+"""
+
+MALFORMED_ROLLUPS = f"""
+SELECT itemid,
+       'malformed ' || CASE WHEN num IS NULL THEN 'num' WHEN value_min IS NULL THEN 'value_min'
+                            WHEN value_avg IS NULL THEN 'value_avg' ELSE 'value_max' END AS reason,
+       count(*) AS rollups, min(clock) AS first_clock, max(clock) AS last_clock
+FROM ({OFFERED_ROLLUPS}) WHERE NOT accepted GROUP BY ALL
+"""
+
 EXPORTED_COLUMNS = f"""
 {_column_profiles("bronze_trends", "FROM bronze_trends", "itemid clock num value_min value_avg value_max _loaded_at")}
 UNION ALL

@@ -57,3 +57,8 @@ def alert_template_mining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every problem with the learned template of its name and the words that fill it."""
     problems = Export(spark, data_dir).problems()
     return alert_templates.with_templates(problems, stored_as("alert_templates", alert_templates.mine_templates(problems)))
+
+
+def alert_template_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each learned template with the number of group keys that it would merge, to choose masks worth adding."""
+    return alert_templates.summarize_templates(alert_templates.mine_templates(Export(spark, data_dir).problems()))

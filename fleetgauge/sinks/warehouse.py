@@ -1,18 +1,14 @@
 """The bronze tables in a SQL warehouse, loaded over JDBC by many tasks at once."""
 
-import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from fleetgauge.session import runs_in_one_process
 from fleetgauge.storage import scratch_folder
 
-log = logging.getLogger(__name__)
-
 SETTINGS_PREFIX = "spark.fleetgauge.warehouse."
 
 # The JDBC class of each supported database. Only Derby's jar comes with Spark.
@@ -87,25 +83,13 @@ class SqlWarehouse:
         definition = StructType([StructField(f.name, f.dataType, f.name not in NOT_NULL_COLUMNS) for f in rows.schema])
         target = {**self._options(), "dbtable": table}
         rows.sparkSession.createDataFrame([], definition).write.format("jdbc").options(**target).save(mode="ignore")
-        written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write.format("jdbc")
-        writer.options(**target, batchsize=ROWS_PER_BATCH, truncate=True).save(mode=mode)
-        return written.get["rows"]
+        rows.write.format("jdbc").options(**target, batchsize=ROWS_PER_BATCH, truncate=True).save(mode=mode)
+        return rows.count()
 
     def _options(self) -> dict:
         return {"url": self.url, "driver": BACKENDS[self.backend], "numPartitions": self.connections, **self.options}
 
 
-def export_bronze(warehouse: SqlWarehouse, trends: DataFrame, items: DataFrame) -> dict[str, int]:
-    """Append the rollups and replace the items. Returns the number of rows written to each table."""
-    written = {
-        "bronze_trends": warehouse.append("bronze_trends", trends),
-        "bronze_items": warehouse.replace("bronze_items", items),
-    }
-    log.info("rows written to the %s warehouse: %s", warehouse.backend, written)
-    return written
-
-
 def _new_embedded_database(spark: SparkSession) -> str:
     if not runs_in_one_process(spark):
         raise ValueError(f"executors cannot share an embedded database; set {SETTINGS_PREFIX}backend and .url")

@@ -39,6 +39,18 @@ def require_success(answers: DataFrame) -> None:
         raise ApiError(f"{failed.api_method}: {failed.failure} (status {failed.http_status}): {failed.excerpt}")
 
 
+def call_health(answers: DataFrame) -> DataFrame:
+    """Per API method, how many calls of ``open_answers`` succeeded and why the others failed."""
+    failure = F.col("failure")
+    return answers.groupBy("api_method").agg(
+        F.count("*").alias("calls"),
+        F.count_if(failure.isNull()).alias("succeeded"),
+        F.count_if(failure == HTTP_ERROR).alias("http_errors"),
+        F.count_if(failure == API_ERROR).alias("api_errors"),
+        F.count_if(failure == UNREADABLE_BODY).alias("unreadable"),
+    )
+
+
 def result_records(answers: DataFrame, keep: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """One row per element of each result: ``keep``, ``element_no`` from 0, and ``fields`` as text.
 

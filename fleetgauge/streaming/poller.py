@@ -55,12 +55,13 @@ def poll_continuously(poller: Poller, store: Store, every_seconds: int = POLL_SE
 def _catch_up(arrivals: DataFrame, poller: Poller, store: Store, hold_newest: bool) -> None:
     poll_clock = F.col("poll_clock")
     waiting = store.read(HELD_SNAPSHOT, SNAPSHOTS).unionByName(arrivals)
-    if POLLED_THROUGH in store.marks:
-        waiting = waiting.where(poll_clock > store.marks[POLLED_THROUGH])
-    polls = touched(waiting, poll_clock)
+    arrived, handled = touched(waiting, poll_clock), store.marks.get(POLLED_THROUGH)
+    polls = [poll for poll in arrived if handled is None or poll > handled]
+    if polls != arrived:
+        log.warning("skipping %d snapshots from before the last handled poll", len(arrived) - len(polls))
     held = polls.pop() if hold_newest and polls else None
     if polls:
-        ready = waiting.where(poll_clock <= polls[-1]).distinct()
+        ready = waiting.where(poll_clock.between(polls[0], polls[-1])).distinct()
         poller.handle(store, poller.assess(store, ready, polls))
     if held is not None:
         with store.transaction():

@@ -86,7 +86,7 @@ def track_volume_levels(silver_items: DataFrame, rules: CapacityRules = DEFAULT_
         settled = store.read(LEVEL_CHANGES, candidates.schema, set(stored) - set(redone))
         last_settled = settled.groupBy("itemid").agg(F.max(F.struct(*SAMPLE_ORDER, "value", "level")).alias("last"))
         changes = level_changes(candidates.unionByName(last_settled.select("itemid", "last.*")))
-        changes = changes.where(F.col("clock") >= min(redone, default=0))
+        changes = changes.where(_hour().isin(redone))
         named = lookup(changes, volumes, ["itemid"], spread_by=SAMPLE_ORDER, census=candidates)
         feed = named.select("itemid", *SAMPLE_ORDER, "host", "filesystem", "value", "level", "previous_level")
         store.replace_partitions(LEVEL_CHANGES, feed, _hour(), redone)

@@ -51,5 +51,6 @@ def _same(left, right) -> bool:
 
 def _order(values) -> list:
     """Exact values decide first, so that noise in a double cannot pair up the wrong rows."""
+    values = [repr(value) if isinstance(value, list) else value for value in values]
     exact = [(0, "") if value is None or isinstance(value, float) else (1, value) for value in values]
     return [exact, [value for value in values if isinstance(value, float)]]

@@ -1,10 +1,13 @@
 import os
-from pathlib import Path
 
 import pytest
 
 from fleetgauge.session import build_session
+from fleetgauge.sources.export import Export
 from fleetgauge.storage import SHARED_FOLDER_SETTING, Store
+from tests.awkward_fleet import awkward_tables
+from tests.builders import write_export
+from tests.conditions import large_input_paths
 
 
 @pytest.fixture(scope="session")
@@ -24,35 +27,42 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_export(spark) -> Export:
+    return Export(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
-@pytest.fixture
-def store(spark, tmp_path) -> Store:
-    return Store(spark, str(tmp_path / "store"))
+@pytest.fixture(scope="session")
+def large_sample_export(spark) -> Export:
+    return Export(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
+@pytest.fixture(scope="session")
+def awkward_export(spark, tmp_path_factory) -> Export:
+    return write_export(spark, tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_export(spark, tmp_path_factory) -> Export:
+    return write_export(spark, tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_export", "awkward_export"])
+def any_export(request) -> Export:
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture
-def settings(spark):
-    """Changes session settings for one test."""
-    before = {}
+def export_of(spark, tmp_path_factory):
+    """Builds an export from lists of rows."""
+    return lambda **tables: write_export(spark, tmp_path_factory.mktemp("export"), **tables)
 
-    def change(values: dict[str, str]) -> None:
-        for key, value in values.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
 
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+@pytest.fixture
+def store(spark, tmp_path) -> Store:
+    return Store(spark, str(tmp_path / "store"))
 
 
 @pytest.fixture
-def as_if_large(settings, monkeypatch):
-    """Makes small inputs take the paths of large ones: nothing is broadcast and every repeated key is hot."""
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    monkeypatch.setattr("fleetgauge.operators.skew.MIN_ROWS_PER_SHARE", 1)
+def as_if_large(spark):
+    with large_input_paths(spark):
+        yield

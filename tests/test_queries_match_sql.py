@@ -1,4 +1,7 @@
-"""Every query whose result SQL can state, compared with that SQL on the sample exports."""
+"""Every query whose result SQL can state, compared with that SQL on three very different exports."""
+
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
@@ -21,6 +24,7 @@ from fleetgauge.queries import (
     streams_sql,
 )
 from tests.comparison import assert_matches_sql
+from tests.conditions import large_input_paths
 
 STATED_IN_SQL = {
     marts.silver_items: marts_sql.PARSED_ITEMS,
@@ -37,6 +41,8 @@ STATED_IN_SQL = {
     loading.extract_dry_run_sizing: loading_sql.BACKFILL_SIZING,
     loading.extract_in_chunks: loading_sql.REQUEST_ACCOUNTS,
     loading.api_response_ingest: loading_sql.RECORDED_ROLLUPS,
+    loading.api_call_health: loading_sql.CALL_HEALTH,
+    loading.malformed_rollups: loading_sql.MALFORMED_ROLLUPS,
     loading.warehouse_export: loading_sql.EXPORTED_COLUMNS,
     loading.source_reconciliation: loading_sql.RECONCILIATION_FINDINGS,
     loading.load_audit: loading_sql.LOAD_AUDIT,
@@ -58,6 +64,7 @@ STATED_IN_SQL = {
     samples.history_range_export: samples_sql.OLDEST_SAMPLES,
     samples.busy_runs: samples_sql.BUSY_RUNS,
     incidents.active_problems: incidents_sql.ACTIVE_PROBLEMS,
+    incidents.problem_triggers: incidents_sql.FIRING_TRIGGERS,
     incidents.alert_group_keys: incidents_sql.GROUP_KEYS,
     incidents.host_neighbourhood: incidents_sql.HOST_NEIGHBOURHOODS,
     incidents.correlate_incidents: incidents_sql.RANKED_INCIDENTS,
@@ -96,10 +103,23 @@ STATED_IN_SQL = {
     streams.poll_service_stream: streams_sql.EMITTED_INCIDENTS,
 }
 
-every_query = pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
+
+@pytest.fixture(scope="module", params=["sample_export", "awkward_export", "empty_export"])
+def comparisons(request, spark):
+    """Runs the selected comparisons several at a time: on small inputs a query is mostly planning."""
+    folder = request.getfixturevalue(request.param).folder
+    cases = [test.callspec.params for test in request.session.items if test.module is request.module]
+    selected = [case["query"] for case in cases if case["comparisons"] == request.param]
+
+    def compare(query):
+        assert_matches_sql(query(spark, folder), folder, STATED_IN_SQL[query])
+
+    conditions = large_input_paths(spark) if request.param == "awkward_export" else nullcontext()
+    with conditions, ThreadPoolExecutor(max_workers=6) as pool:
+        yield {query: pool.submit(compare, query) for query in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@every_query
-def test_on_the_sample_fleet(spark, data_root, query):
-    folder = str(data_root / "sf0.01")
-    assert_matches_sql(query(spark, folder), folder, STATED_IN_SQL[query])
+@pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()
