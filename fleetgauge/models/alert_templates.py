@@ -94,8 +94,9 @@ def _templates(members: DataFrame) -> DataFrame:
     )
     suffix = F.expr("if(length(prefix) + length(suffix) <= shortest, suffix, '')")
     text = F.when(F.col("varies"), F.concat("prefix", F.lit(WILDCARD), suffix)).otherwise(F.col("word"))
+    texts_in_order = F.sort_array(F.collect_list(F.struct("place", text.alias("text"))))["text"]
     return places.groupBy("family").agg(
-        F.array_join(F.sort_array(F.collect_list(F.struct("place", text.alias("text"))))["text"], " ").alias("template"),
+        F.array_join(texts_in_order, " ").alias("template"),
         F.sort_array(F.collect_list(F.when(F.col("varies"), F.col("place")))).alias("volatile"),
     )
 

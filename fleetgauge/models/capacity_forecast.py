@@ -53,7 +53,11 @@ def fit_forecast(levels: DataFrame, through: date) -> ForecastModel:
 
     # Weighted least squares, pulled towards the defaults by the weight of one observation.
     features = ("to_line", "along_line")
-    products = [F.expr(f"coalesce(sum({a} * {b} / (scale * scale)), 0)") for a in features for b in (*features, "change")]
+    products = [
+        F.expr(f"coalesce(sum({row} * {column} / (scale * scale)), 0)")
+        for row in features
+        for column in (*features, "change")
+    ]
     moments = np.array(replay.agg(*products).first()).reshape(2, 3)
     if not np.isfinite(moments).all():
         return ForecastModel()
@@ -110,7 +114,8 @@ def _fitted_lines(levels: DataFrame, through: date) -> DataFrame:
     summed = (
         levels.where(F.col("day_no") <= day_number(through))
         .withColumnRenamed("level", "baseline")
-        .withColumns({"elapsed": F.col("day_no") - F.first("day_no").over(by_day), "levels_so_far": F.count("*").over(by_day)})
+        .withColumn("elapsed", F.col("day_no") - F.first("day_no").over(by_day))
+        .withColumn("levels_so_far", F.count("*").over(by_day))
         .withColumns({name: total.over(by_day.rangeBetween(1 - FIT_DAYS, 0)) for name, total in totals.items()})
     )
     return summed.withColumn("slope", F.expr("coalesce(try_divide(n * xy - x * y, n * xx - x * x), 0)"))

@@ -65,10 +65,17 @@ def score_host_hours(hours: DataFrame, threshold: float = 4.0) -> DataFrame:
         )
         return F.when(F.expr(f"z{i} * z{j} IS NOT NULL"), overall * SHRINKAGE).otherwise(0.0)
 
-    standardized = host_signals(hours).withColumns(z_scores)
-    correlated = standardized.withColumns({f"c{i}{j}": correlation(i, j) for i, j in combinations(range(len(SIGNALS)), 2)})
-    strengths = F.array(*(F.when(F.isnotnull(z), F.struct(F.abs(z).alias("size"), F.lit(name).alias("name"))) for z, name in zip(z_scores, SIGNALS)))
-    described = correlated.withColumns({"signals": F.size(F.array_compact(strengths)), "top_signal": F.array_max(strengths)["name"]})
+    def departure(i: int) -> Column:
+        return F.when(F.isnotnull(f"z{i}"), F.struct(F.abs(f"z{i}").alias("size"), F.lit(SIGNALS[i]).alias("name")))
+
+    indexes = range(len(SIGNALS))
+    departures = F.array_compact(F.array(*map(departure, indexes)))
+    described = (
+        host_signals(hours)
+        .withColumns(z_scores)
+        .withColumns({f"c{i}{j}": correlation(i, j) for i, j in combinations(indexes, 2)})
+        .withColumns({"signals": F.size(departures), "top_signal": F.array_max(departures)["name"]})
+    )
 
     # Wilson and Hilferty's normal approximation of the chi-squared distribution.
     score = F.expr("if(signals > 0, (cbrt(squared / signals) - 1 + 2 / (9 * signals)) / sqrt(2 / (9 * signals)), NULL)")

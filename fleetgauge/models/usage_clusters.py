@@ -21,7 +21,10 @@ def daily_profiles(hours: DataFrame) -> DataFrame:
         .groupBy("hostid", F.hour("hour_ts").alias("hour"))
         .agg(F.avg("value_avg").alias("pct"))
         .groupBy("hostid")
-        .agg(F.sort_array(F.collect_list(F.struct("hour", "pct")))["pct"].alias("profile"), F.avg("pct").alias("mean_pct"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("hour", "pct")))["pct"].alias("profile"),
+            F.avg("pct").alias("mean_pct"),
+        )
         .where(F.size("profile") == HOURS_PER_DAY)
     )
 
@@ -42,8 +45,9 @@ def cluster_hosts(hours: DataFrame, store: Store, clusters: int = 4, attempts: i
         assigned = profiles.withColumn("cluster_id", F.lit(0))
 
     centre = F.array(*(F.avg(F.get("profile", hour)) for hour in range(HOURS_PER_DAY)))
+    centres = assigned.groupBy("cluster_id").agg(centre.alias("centre"), F.count("*").alias("hosts"))
     with store.transaction():
-        centres = store.replace(CENTRES, assigned.groupBy("cluster_id").agg(centre.alias("centre"), F.count("*").alias("hosts")))
+        centres = store.replace(CENTRES, centres)
     distance = F.expr("sqrt(aggregate(zip_with(profile, centre, (a, b) -> pow(a - b, 2)), 0D, (sum, d) -> sum + d))")
     placed = lookup(assigned, centres, ["cluster_id"], spread_by=["hostid"])
     return placed.select("hostid", "mean_pct", "cluster_id", distance.alias("distance"))

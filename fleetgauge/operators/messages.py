@@ -8,8 +8,14 @@ from fleetgauge.functions.lists import abbreviated
 CARD_HOSTS = 8
 REPORT_HOSTS = 6
 
-# Adaptive Card colours by confidence, and the titles of the triage's three sections.
+# Adaptive Card colours by confidence, and the titles of the card's facts and the triage's sections.
 CONFIDENCE_COLORS = {"high": "attention", "medium": "warning", "low": "accent"}
+FACT_TITLES = {
+    "severity_label": "Severity",
+    "hosts_fact": "Hosts",
+    "first_seen": "First seen",
+    "confidence": "Confidence",
+}
 SECTION_TITLES = {"probable_cause": "Probable cause", "blast_radius": "Blast radius", "first_action": "First action"}
 
 # The API call that adds a message to events, and the longest message that the server takes.
@@ -53,10 +59,11 @@ def with_chat_card(triaged: DataFrame) -> DataFrame:
         "hosts_fact": F.format_string("%d: %s", "host_count", _hosts(CARD_HOSTS)),
         "sections": F.array(*(F.concat(F.lit(f"**{title}:** "), name) for name, title in SECTION_TITLES.items())),
     }
-    facts = {"Severity": "severity_label", "Hosts": "hosts_fact", "First seen": "first_seen", "Confidence": "confidence"}
+    facts = F.array(*(_object(title=title, value=F.col(name)) for name, title in FACT_TITLES.items()))
+    emphasis = {"weight": "bolder", "size": "medium", "color": F.col("color")}
     blocks = [
-        _object(type="TextBlock", text=F.col("headline"), weight="bolder", size="medium", color=F.col("color"), wrap=True),
-        _object(type="FactSet", facts=F.array(*(_object(title=title, value=F.col(name)) for title, name in facts.items()))),
+        _object(type="TextBlock", text=F.col("headline"), wrap=True, **emphasis),
+        _object(type="FactSet", facts=facts),
         *(_object(type="TextBlock", text=F.get("sections", index), wrap=True) for index in range(len(SECTION_TITLES))),
     ]
     # The blocks differ in their members, so they share the array as variants.

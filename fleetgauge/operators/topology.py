@@ -7,7 +7,7 @@ stored as they go: plans stay short, and a lost executor costs one step.
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.lists import distinct_entries
@@ -109,7 +109,7 @@ def connected_groups(graph: HostGraph) -> DataFrame:
 
     merges, remaining = [], True
     while remaining:
-        own, best_other = (F.struct(F.xxhash64(F.lit(len(merges)), c).alias("hash"), F.col(c).alias("id")) for c in edges.columns)
+        own, best_other = (_drawn(name, seed=len(merges)) for name in ("node", "other"))
         merge = materialize(edges.groupBy("node").agg(F.least(own, F.min(best_other))["id"].alias("into")))
         merges.append(merge)
         moved = lookup(edges, merge, ["node"], spread_by=["other"])
@@ -170,6 +170,11 @@ def page_rank(graph: HostGraph, iterations: int = 20, damping: float = 0.85) ->
     return scores.union(degrees.where("links = 0").withColumn("score", F.lit(share)))
 
 
+def _drawn(node: str, seed: int) -> Column:
+    """A node's ``id`` behind its place in one pseudo-random order of all nodes."""
+    return F.struct(F.xxhash64(F.lit(seed), node).alias("place"), F.col(node).alias("id"))
+
+
 def _wide_rules(members: DataFrame) -> WideRules:
     members = materialize(members.select("rule", "hostid"))
     # A 128-bit fingerprint stands for a host's set of rules, so that the set is never gathered.

@@ -11,7 +11,9 @@ from fleetgauge.queries.defaults import EXPORTED_AT, RECORDS_SINCE
 from fleetgauge.sources.export import Export
 
 
-def correlation_savings(spark: SparkSession, data_dir: str, since: int = RECORDS_SINCE, now: int = EXPORTED_AT) -> DataFrame:
+def correlation_savings(
+    spark: SparkSession, data_dir: str, since: int = RECORDS_SINCE, now: int = EXPORTED_AT
+) -> DataFrame:
     """Day by day, at the time of day of ``now``: how far correlation reduces open alerts to incidents."""
     export = Export(spark, data_dir)
     return alert_history.correlation_savings(export.problems(), export.triggers(), since + (now - since) % DAY, now)
@@ -42,13 +44,17 @@ def flapping_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_history.flapping_triggers(Export(spark, data_dir).problems())
 
 
-def open_problem_timeline(spark: SparkSession, data_dir: str, since: int = RECORDS_SINCE, now: int = EXPORTED_AT) -> DataFrame:
+def open_problem_timeline(
+    spark: SparkSession, data_dir: str, since: int = RECORDS_SINCE, now: int = EXPORTED_AT
+) -> DataFrame:
     """Hour by hour, how many problems were open and on how many hosts."""
     export = Export(spark, data_dir)
     return alert_history.open_timeline(export.problems(), export.triggers(), since, now)
 
 
-def host_problem_time(spark: SparkSession, data_dir: str, since: int = RECORDS_SINCE, now: int = EXPORTED_AT) -> DataFrame:
+def host_problem_time(
+    spark: SparkSession, data_dir: str, since: int = RECORDS_SINCE, now: int = EXPORTED_AT
+) -> DataFrame:
     """Per host and day, the time spent with a serious problem open."""
     export = Export(spark, data_dir)
     return alert_history.problem_time(export.problems(), export.triggers(), since, now)
@@ -57,7 +63,8 @@ def host_problem_time(spark: SparkSession, data_dir: str, since: int = RECORDS_S
 def metric_at_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each alert's metric read when it fired, and six hours before."""
     export = Export(spark, data_dir)
-    return alert_history.metric_at_alert(export.problems(), export.triggers(), export.table("api_history"), export.items())
+    history = export.table("api_history")
+    return alert_history.metric_at_alert(export.problems(), export.triggers(), history, export.items())
 
 
 def alert_precursors(spark: SparkSession, data_dir: str) -> DataFrame:

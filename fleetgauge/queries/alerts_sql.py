@@ -10,7 +10,10 @@ WITH moments AS (FROM generate_series({RECORDS_SINCE} + 6 * 3600, {EXPORTED_AT},
 open_alerts AS (FROM moments LEFT JOIN (FROM ({PROBLEMS}) WHERE code >= 2) ON {_OPEN_AT_MOMENT}),
 sizes AS (
     SELECT moment, count(*) FILTER (hosts >= 3) AS fleet_incidents, max(instances) AS largest_incident
-    FROM (SELECT moment, group_key, count(eventid) AS instances, count(DISTINCT host) AS hosts FROM open_alerts GROUP BY ALL)
+    FROM (
+        SELECT moment, group_key, count(eventid) AS instances, count(DISTINCT host) AS hosts
+        FROM open_alerts GROUP BY ALL
+    )
     GROUP BY moment
 )
 SELECT {timestamp("moment")} AS snapshot_at, count(eventid) AS problems, count(DISTINCT name) AS exact_names,
@@ -37,7 +40,8 @@ GROUP BY group_key
 """
 
 FLAPPING_TRIGGERS = """
-SELECT objectid, arg_max(name, eventid) AS name, count(*) AS problems, count(*) FILTER (burst >= 5) AS flapping_problems,
+SELECT objectid, arg_max(name, eventid) AS name, count(*) AS problems,
+       count(*) FILTER (burst >= 5) AS flapping_problems,
        max(burst) AS peak_burst, first(clock ORDER BY burst DESC, clock) AS peak_clock
 FROM (SELECT *, count(*) OVER (PARTITION BY objectid ORDER BY clock RANGE 3599 PRECEDING) AS burst FROM api_problems)
 GROUP BY objectid HAVING peak_burst >= 5

@@ -119,7 +119,15 @@ def chat_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chat card of each triaged incident, as a payload table."""
     export = Export(spark, data_dir)
     cards = messages.with_chat_card(_announcements(export, _members(export))).selectExpr(
-        "group_key", "headline", "color", "severity_label AS severity", "hosts_fact", "first_seen", "confidence", "sections", "card"
+        "group_key",
+        "headline",
+        "color",
+        "severity_label AS severity",
+        "hosts_fact",
+        "first_seen",
+        "confidence",
+        "sections",
+        "card",
     )
     return stored_as("chat_cards", cards)
 
@@ -160,7 +168,9 @@ def delivery_fanout(spark: SparkSession, data_dir: str, sinks: Sinks = SINKS_WIT
     return delivered.select("group_key", "lead_eventid", "delivered_to", "failed_sinks", "events_annotated")
 
 
-def seen_events_update(spark: SparkSession, data_dir: str, enforce_cap: bool = False, dry_run: bool = False) -> DataFrame:
+def seen_events_update(
+    spark: SparkSession, data_dir: str, enforce_cap: bool = False, dry_run: bool = False
+) -> DataFrame:
     """The seen set after a poll, showing which entries may be dropped."""
     export = Export(spark, data_dir)
     members = incidents.keyed_problems(_snapshot(export))

@@ -23,8 +23,8 @@ def open_from(min_severity: int) -> str:
 def incidents_of(members: str) -> str:
     return f"""
     SELECT poll_clock, group_key, if(count(DISTINCT host) >= 3, 'fleet', 'single') AS kind,
-           min(m.name) || if(count(DISTINCT m.name) > 1, '  (+' || (count(DISTINCT m.name) - 1) || ' name variants)', '')
-               AS name,
+           if(count(DISTINCT m.name) = 1, min(m.name),
+              printf('%s  (+%d name variants)', min(m.name), count(DISTINCT m.name) - 1)) AS name,
            count(DISTINCT m.name) AS name_variants, count(*) AS instances, list_sort(list(DISTINCT host)) AS hosts,
            count(DISTINCT host) AS host_count, max(code) AS severity, {severity_label("max(code)")} AS severity_label,
            min(clock) AS first_seen_epoch, strftime({timestamp("min(clock)")}, '%Y-%m-%d %H:%M:%S') AS first_seen,
@@ -41,8 +41,8 @@ def _first_hosts(shown: int) -> str:
 # A reply is cut into quoted strings, braces and other text; a candidate starts at each brace opened at depth 0.
 _READ_REPLIES = rf"""
 WITH texts AS (
-    SELECT * EXCLUDE (content),
-           coalesce(array_to_string([b.text FOR b IN content IF b.type = 'text' AND b.text IS NOT NULL], ''), '') AS text
+    SELECT * EXCLUDE (content), [b.text FOR b IN content IF b.type = 'text' AND b.text IS NOT NULL] AS blocks,
+           coalesce(array_to_string(blocks, ''), '') AS text
     FROM model_replies
 ), tokens AS (
     SELECT reply_id, unnest(found) AS token, generate_subscripts(found, 1) AS place
@@ -109,7 +109,8 @@ FROM (SELECT name, code, clock, unnest(all_hostids) AS hostid FROM ({PROBLEMS})
 
 RANKED_INCIDENTS = f"""
 SELECT group_key,
-       row_number() OVER (ORDER BY kind = 'single', severity DESC, first_seen_epoch, lead_eventid DESC) AS incident_rank,
+       row_number() OVER (ORDER BY kind = 'single', severity DESC, first_seen_epoch, lead_eventid DESC)
+           AS incident_rank,
        * EXCLUDE (poll_clock, group_key)
 FROM ({_INCIDENTS})
 """

@@ -153,7 +153,9 @@ def headroom_between(daily: str, first: object, last: object) -> str:
 WINNING_COPIES = winning_copies("FROM bronze_trends")
 METRIC_HOURS = metric_hours("FROM bronze_trends")
 FILESYSTEM_DAILY = filesystem_daily(METRIC_HOURS)
-DAILY_LEVELS = f"SELECT host, hostid, filesystem, day, pct_used_last AS level FROM ({FILESYSTEM_DAILY}) WHERE level IS NOT NULL"
+DAILY_LEVELS = f"""
+SELECT host, hostid, filesystem, day, pct_used_last AS level FROM ({FILESYSTEM_DAILY}) WHERE level IS NOT NULL
+"""
 
 # RE2 has no lookahead, so the character after an instance id is matched and put back.
 GROUP_KEY = r"""

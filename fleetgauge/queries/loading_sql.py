@@ -69,7 +69,7 @@ SELECT *,
 FROM ({winning_copies("FROM bronze_trends UNION ALL BY NAME FROM reloaded")}) AS w
 """
 
-_VISIBLE = f"SELECT itemid, clock FROM api_trends SEMI JOIN ({LOADED_ITEMS}) USING (itemid) WHERE visible_at <= {EXPORTED_AT}"
+_VISIBLE = f"FROM api_trends SEMI JOIN ({LOADED_ITEMS}) USING (itemid) WHERE visible_at <= {EXPORTED_AT}"
 _IN_WINDOW = f"clock >= window_start AND (clock < window_end OR clock = window_end AND window_end = {EXPORTED_AT})"
 
 

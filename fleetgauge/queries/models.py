@@ -56,7 +56,8 @@ def host_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_template_mining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every problem with the learned template of its name and the words that fill it."""
     problems = Export(spark, data_dir).problems()
-    return alert_templates.with_templates(problems, stored_as("alert_templates", alert_templates.mine_templates(problems)))
+    templates = stored_as("alert_templates", alert_templates.mine_templates(problems))
+    return alert_templates.with_templates(problems, templates)
 
 
 def alert_template_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,8 @@ _EMISSIONS = (
 def stream_trend_ingest(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:
     """Rollups landed as they arrive, including the late ones that a cursor would miss."""
     export = Export(spark, data_dir)
-    return _maintained(telemetry.ARRIVED_TRENDS, export.stream("api_trends", batches), telemetry.ingest_rollups(export.items()))
+    step = telemetry.ingest_rollups(export.items())
+    return _maintained(telemetry.ARRIVED_TRENDS, export.stream("api_trends", batches), step)
 
 
 def stream_trends_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
@@ -60,7 +61,8 @@ def stream_alert_storms(spark: SparkSession, data_dir: str, batches: int = 1) ->
 
 def stream_alert_episodes(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:
     """The firings of each kind of alert, grouped into episodes."""
-    return _maintained(alerts.EPISODES, Export(spark, data_dir).stream("api_problems", batches), alerts.track_episodes())
+    problems = Export(spark, data_dir).stream("api_problems", batches)
+    return _maintained(alerts.EPISODES, problems, alerts.track_episodes())
 
 
 def stream_problem_changes(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:

@@ -70,7 +70,8 @@ FROM (SELECT *, (CASE WHEN {strict_json("body")} THEN body END)::json AS payload
 """
 
 FIRST_SIGHTINGS = f"""
-SELECT eventid, CASE WHEN requests IS NULL THEN 'poll' WHEN first_poll_clock IS NULL THEN 'push' ELSE 'both' END AS seen_by,
+SELECT eventid,
+       CASE WHEN requests IS NULL THEN 'poll' WHEN first_poll_clock IS NULL THEN 'push' ELSE 'both' END AS seen_by,
        coalesce(requests, 0) AS pushes, first_push_at, first_poll_clock,
        first_poll_clock - epoch(date_trunc('second', first_push_at))::bigint AS push_lead_seconds
 FROM (

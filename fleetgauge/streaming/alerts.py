@@ -78,12 +78,18 @@ def track_episodes(rules: CorrelationRules = DEFAULT_RULES, quiet_seconds: int =
 
     def step(batch: DataFrame, store: Store) -> None:
         singles = keyed_problems(batch, rules).selectExpr(
-            "group_key", "clock AS start_clock", "clock AS end_clock", "1L AS problems", "severity", "eventid AS lead_eventid"
+            "group_key",
+            "clock AS start_clock",
+            "clock AS end_clock",
+            "1L AS problems",
+            "severity",
+            "eventid AS lead_eventid",
         )
         pieces = merged(singles, floor_to(F.col("start_clock"), quiet_seconds))
         (earliest,) = singles.agg(F.min("start_clock")).first()
         # Episodes are stored by the day on which they end; those that ended well before the batch are final.
-        days = [day for day in store.partitions(EPISODES) if earliest is not None and day + DAY > earliest - quiet_seconds]
+        stored_days = [] if earliest is None else store.partitions(EPISODES)
+        days = [day for day in stored_days if day + DAY > earliest - quiet_seconds]
 
         in_time = Window.partitionBy("group_key").orderBy("start_clock", "end_clock")
         reached = F.max("end_clock").over(in_time.rowsBetween(Window.unboundedPreceding, -1))

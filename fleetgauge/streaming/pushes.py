@@ -67,7 +67,7 @@ def enrich_pushes(
         summary = ["group_key", "kind", "severity", "host_count", "lead_eventid", "outcome"]
         briefs = triaged.select(*summary, "poll_clock", brief, *TRIAGE_FIELDS, "raw_text")
         answered = lookup(requests, briefs, ["group_key"], "left", spread_by=["request_id"])
-        status = F.expr("CASE WHEN eventid IS NULL THEN 'invalid' WHEN group_key IS NULL THEN 'not_found' ELSE 'found' END")
+        status = F.when(F.isnull("eventid"), "invalid").when(F.isnull("group_key"), "not_found").otherwise("found")
         results = answered.select("request_id", status.alias("status"), "eventid", *summary, "headline", "confidence")
         store.append(PUSH_RESULTS, results)
         logged = answered.where(F.col("outcome") != ERROR)

@@ -1,4 +1,4 @@
-"""Steps that keep rollup and sample tables current. Their results equal the batch operators' in any order of arrival."""
+"""Steps that keep rollup and sample tables current. In any order of arrival they end where the batch jobs would."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

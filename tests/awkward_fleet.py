@@ -29,7 +29,8 @@ NOT_NUMBERS = [None, "", "n/a", "12,5", "NaN", "Infinity", " 7.5", "4.2d", "1e99
 TRIAGE = json.dumps({"headline": "A {brace} and a \"quote\"", "probable_cause": "é\n" * 1500, "confidence": "mäßig"})
 REPLIES = [
     *(TRIAGE, f"```json\n{TRIAGE}\n```", f"Here: {{no}} then [{TRIAGE}] done", f'A stray " hides {TRIAGE}'),
-    *(f"}} {TRIAGE}", f"}} {{ {TRIAGE}", TRIAGE[:-9], "{}", "", "{'headline': 'x'}", '{"headline": "x",}', '{"a": NaN}'),
+    *(f"}} {TRIAGE}", f"}} {{ {TRIAGE}", TRIAGE[:-9]),
+    *("{}", "", "{'headline': 'x'}", '{"headline": "x",}', '{"a": NaN}'),
     '{"headline": "first", "headline": "last", "confidence": null, "first_action": 7, "blast_radius": ""}',
     '{"headline": {"a": 1, "a": 2}, "Confidence": "high", "confidence": "high", "first_action": "~ok"}',
 ]
@@ -141,11 +142,12 @@ def _responses(random: Random) -> list[dict]:
     good = '{"itemid": "7", "clock": "3600", "num": "2", "value_min": "1", "value_avg": "1e1", "value_max": null}'
     elements = [
         *(good, good, json.dumps(good), "null", "3", "[]", "{}", good.replace('"2"', "2"), good.replace('"7"', '"-7"')),
-        *(good[:-1] + extra for extra in (', "num": "9"}', ', "num": [1]}', ', "x": {"error": 1}}', ', "clock": null}')),
+        *(f"{good[:-1]}, {extra}}}" for extra in ('"num": "9"', '"num": [1]', '"x": {"error": 1}', '"clock": null')),
     ]
     layouts = [
         *['{"jsonrpc": "2.0", "result": [%s], "id": 1}'] * 6,
-        *(' {\n"result": 1, "result": [%s]}\n', '{"result": [%s], "error": null}', '{"result": [%s]} x', '{"result": [%s'),
+        *(' {\n"result": 1, "result": [%s]}\n', '{"result": [%s], "error": null}'),
+        *('{"result": [%s]} x', '{"result": [%s'),
         *('[{"result": [%s]}]', '{"result": [%s]}]', '{"result": [%s]},"end"]', '{"Result": [%s]}', "<html>%s</html>"),
     ]
     return [
@@ -184,7 +186,8 @@ def _problems(random: Random) -> list[dict]:
             "severity": _sometimes(random, random.choice("2345"), None, "0", "1", "10", " 3", "05", "", chance=0.2),
             "tags": _entries(random, [{"tag": "site", "value": random.choice(["north", "", None])}]),
         }
-        rows.append(problem(eventid, _sometimes(random, random.choice(NAMES), f"Only on {objectid}", chance=0.3), objectid, **fields))
+        name = _sometimes(random, random.choice(NAMES), f"Only on {objectid}", chance=0.3)
+        rows.append(problem(eventid, name, objectid, **fields))
     return rows
 
 
@@ -221,5 +224,6 @@ def _replies(random: Random, problems: list[dict]) -> list[dict]:
         text = random.choice(REPLIES)
         row = reply(asked["eventid"], text[:7], random.choice(["end_turn", "max_tokens", None]), reply_id)
         blocks = [*row["content"], None, {"type": "draft", "text": "{}"}, {"type": "text", "text": text[7:]}]
-        rows.append({**row, "model_name": random.choice(["a", "A", "", None]), "content": _sometimes(random, blocks, None)})
+        model_name = random.choice(["a", "A", "", None])
+        rows.append({**row, "model_name": model_name, "content": _sometimes(random, blocks, None)})
     return rows

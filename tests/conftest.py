@@ -1,4 +1,5 @@
 import os
+import sys
 
 import pytest
 
@@ -16,6 +17,9 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # The tests run thousands of tiny jobs; these two cut the fixed cost of each.
+        "spark.sql.ui.explainMode": "simple",
+        "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else "",
         # A zone with an odd offset and a clock change in March shows up any result that depends on the zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -46,7 +46,8 @@ def headroom(spark, tmp_path_factory):
     tomorrow = [stored_hour(0, TODAY + DAY, 1.0)]
     export = write_export(spark, tmp_path_factory.mktemp("volumes"), api_items=items, bronze_trends=hours + tomorrow)
     mart = marts.gold_host_headroom(spark, export.folder)
-    return {row[0]: row[1:] for row in tuples(mart, "filesystem", "pct_used_current", "pct_per_day", "days_to_full", "status")}
+    rows = tuples(mart, "filesystem", "pct_used_current", "pct_per_day", "days_to_full", "status")
+    return {row[0]: row[1:] for row in rows}
 
 
 @pytest.mark.parametrize("name", VOLUMES)
@@ -58,7 +59,8 @@ def test_the_latest_load_wins_whole_and_orphans_drop_out(spark, export_of):
     copies = [stored_hour(1, TODAY, 90.0, NOW - DAY), stored_hour(1, TODAY, None), stored_hour(1, TODAY, 70.0, num=1)]
     others = [stored_hour(2, TODAY, 1.0), stored_hour(3, TODAY, 1.0)]
     export = export_of(api_items=[item(1), item(2, status="1")], bronze_trends=copies + others)
-    assert tuples(marts.silver_metric_hours(spark, export.folder), "itemid", "sample_count", "value_avg") == [(1, 60, None)]
+    hours = marts.silver_metric_hours(spark, export.folder)
+    assert tuples(hours, "itemid", "sample_count", "value_avg") == [(1, 60, None)]
 
 
 def test_the_daily_mean_is_not_weighted_by_samples(spark, export_of):
@@ -84,5 +86,6 @@ def test_item_keys_are_taken_apart(spark, export_of):
         "SelfMon[queue]": ("queue", None, None, True),
     }
     export = export_of(api_items=[item(itemid, key) for itemid, key in enumerate(expected)])
-    parsed = tuples(marts.silver_items(spark, export.folder), "key_", "parameters", "filesystem", "measurement_mode", "is_internal")
+    items = marts.silver_items(spark, export.folder)
+    parsed = tuples(items, "key_", "parameters", "filesystem", "measurement_mode", "is_internal")
     assert {row[0]: row[1:] for row in parsed} == expected

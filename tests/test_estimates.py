@@ -35,7 +35,8 @@ def folder(request):
 
 
 def test_percentiles_are_within_half_a_percent_in_rank(spark, folder):
-    exact = f"SELECT itemid, list_sort(list(value)) AS v FROM ({NUMERIC_SAMPLES}) JOIN ({NUMERIC_ITEMS}) USING (itemid) GROUP BY 1"
+    numeric = f"({NUMERIC_SAMPLES}) JOIN ({NUMERIC_ITEMS}) USING (itemid)"
+    exact = f"SELECT itemid, list_sort(list(value)) AS v FROM {numeric} GROUP BY 1"
     values_of = {row["itemid"]: row["v"] for row in run_sql(folder, exact).to_pylist()}
     estimates = records(samples.approx_sample_percentiles(spark, folder))
     assert sorted(row["itemid"] for row in estimates) == sorted(values_of)

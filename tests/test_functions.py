@@ -81,7 +81,8 @@ def test_severity_labels(check):
 
 
 def test_slopes(evaluate):
-    series = [[], [(3, 5.0)], [(0, 94.996), (1, 94.996), (5, 94.996)], [(0, 1.0), (1, 2.0), (2, 9e11), (3, 4.0), (4, 5.0)]]
+    flat, spiked = [(0, 94.996), (1, 94.996), (5, 94.996)], list(enumerate([1.0, 2.0, 9e11, 4.0, 5.0]))
+    series = [[], [(3, 5.0)], flat, spiked]
     points = "array<struct<x: int, y: double>>"
     assert evaluate(lambda _: least_squares_slope("input"), series, points) == [None, None, 0.0, 1.0]
     assert evaluate(lambda _: median_slope("input"), series, points) == [None, None, 0.0, 1.0]
@@ -150,5 +151,5 @@ def test_the_first_object_is_the_one_that_trying_every_span_finds(evaluate):
 def test_a_very_long_text_is_read_whole(evaluate):
     long_value = 'x\\"{' * 200_000
     text = "{no} " * 2_000 + json.dumps({"a": long_value})
-    [found] = evaluate(lambda t: strict_json.string(strict_json.members(strict_json.first_object_in(t), ["a"])["a"]), [text])
-    assert found == long_value
+    [found] = evaluate(lambda reply: strict_json.plain_text(strict_json.first_object_in(reply)), [text])
+    assert json.loads(found) == {"a": long_value}

@@ -15,7 +15,8 @@ def correlated(spark, export_of):
 
     def correlate(*problems, **rules) -> list[dict]:
         export = export_of(api_problems=list(problems), api_triggers=[trigger(n) for n in range(50)])
-        return records(incidents.correlate_incidents(spark, export.folder, CorrelationRules(**rules)).orderBy("incident_rank"))
+        found = incidents.correlate_incidents(spark, export.folder, CorrelationRules(**rules))
+        return records(found.orderBy("incident_rank"))
 
     return correlate
 
@@ -29,7 +30,7 @@ def test_one_name_on_many_hosts_is_one_fleet_incident(correlated):
 def test_different_faults_stay_apart(correlated):
     names = ["Disk is low (over 80%)", "Disk is critically low (over 90%)", "Probe is silent"]
     found = correlated(*(problem(n, name, n) for n, name in enumerate(names)))
-    assert sorted((incident["name"], incident["kind"]) for incident in found) == sorted((name, "single") for name in names)
+    assert {incident["name"]: incident["kind"] for incident in found} == dict.fromkeys(names, "single")
 
 
 def test_two_hosts_are_below_the_fleet_threshold_unless_it_is_lowered(correlated):
@@ -39,9 +40,10 @@ def test_two_hosts_are_below_the_fleet_threshold_unless_it_is_lowered(correlated
 
 
 def test_fleet_incidents_rank_first_then_severity_then_age(correlated):
-    singles = [problem(1, "old", clock=5), problem(2, "worst", severity="5"), problem(3, "recent"), problem(4, "newest")]
+    singles = [problem(1, "old", clock=5), problem(2, "worst", severity="5"), problem(3, "tied"), problem(4, "newest")]
     fleet = [problem(10 + n, "everywhere", n, severity="2") for n in range(5)]
-    assert [incident["name"] for incident in correlated(*singles, *fleet)] == ["everywhere", "worst", "old", "newest", "recent"]
+    ranking = [incident["name"] for incident in correlated(*singles, *fleet)]
+    assert ranking == ["everywhere", "worst", "old", "newest", "tied"]
 
 
 def test_variants_merge_under_a_real_name(correlated):
@@ -71,7 +73,12 @@ def test_context_of_a_single_host_incident(spark, export_of):
         api_items=[item(1), item(2, value_type="4")],
         api_history=[sample(itemid, NOW - 60 * ago, ago) for itemid in (1, 2) for ago in range(360)],
         api_triggers=[trigger(1, itemid=1), trigger(2, 9, 1, itemid=2)],
-        api_problems=[problem(1, "Busy"), problem(2, "Busy"), problem(3, "Log says no", 2), problem(4, "Note", severity="0")],
+        api_problems=[
+            problem(1, "Busy"),
+            problem(2, "Busy"),
+            problem(3, "Log says no", objectid=2),
+            problem(4, "Note", severity="0"),
+        ],
     )
     busy, text = records(incidents.incident_context(spark, export.folder).orderBy("problem"))
     assert busy["other_problems_on_host"] == ["Log says no", "Note"]
@@ -90,7 +97,8 @@ def test_a_dry_run_shows_the_context_of_each_new_incident_as_json(spark, any_exp
         context = json.loads(row["request"].removeprefix(REQUEST_PREFIX))
         always = {"problem", "severity", "kind", "affected_hosts", "host_count", "first_seen", "tags"}
         by_kind = {"note"} if context["kind"] == "fleet" else {"other_problems_on_host", "metric_trend"}
-        assert row["context_keys"] == sorted(context) == sorted(always | by_kind | ({"merged_note"} if context.get("merged_note") else set()))
+        merged = {"merged_note"} if context.get("merged_note") else set()
+        assert row["context_keys"] == sorted(context) == sorted(always | by_kind | merged)
         trend = context.get("metric_trend") or {}
         assert (row["has_trend"], trend.get("window_hours", 6)) == (bool(trend), 6)
         flat = row | context | {f"trend_{name}": value for name, value in trend.items()}

@@ -42,7 +42,8 @@ def stand_in_api(body: str) -> tuple[int, str]:
     def is_wanted(row: dict) -> bool:
         if "itemids" in params:
             right_type = params.get("history") in (None, 3 * (row["itemid"] % 2))
-            return right_type and str(row["itemid"]) in params["itemids"] and params["time_from"] <= row["clock"] <= params["time_till"]
+            in_range = params["time_from"] <= row["clock"] <= params["time_till"]
+            return right_type and in_range and str(row["itemid"]) in params["itemids"]
         hosts = triggers.get(row.get("objectid"), row).get("hosts", [row])
         return "hostids" not in params or any(str(entry["hostid"]) in params["hostids"] for entry in hosts)
 
@@ -100,7 +101,8 @@ def test_one_failed_request_fails_the_read(spark, store, answer, complaint):
 def test_the_http_transport_sends_its_token_and_reports_any_status():
     # The address and the token are made up.
     transport = HttpTransport("https://monitor.invalid/api", "made-up-token")
-    answer = MagicMock(**{"__enter__.return_value.status": 200, "__enter__.return_value.read.return_value": "é".encode()})
+    answer = MagicMock()
+    answer.__enter__().configure_mock(status=200, read="é".encode)
     refusal = urllib.error.HTTPError("", 429, "busy", {}, io.BytesIO(b"later"))
     with patch("urllib.request.urlopen", side_effect=[answer, refusal]) as urlopen:
         assert [transport("{}"), transport("{}")] == [(200, "é"), (429, "later")]

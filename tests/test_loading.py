@@ -100,7 +100,8 @@ def test_recorded_calls_that_failed_are_listed_with_a_reason(export_of, store):
     assert store.reopen().tables() == []
 
     assert tuples(ingest_responses(responses, store).rows, "element_no", "clock", "num") == [(1, 3600, 0)]
-    assert tuples(store.read(FAILED_CALLS), "call_id", "failure") == [(1, "HTTP error"), (2, "API error"), (3, "unreadable body")]
+    failures = dict(tuples(store.read(FAILED_CALLS), "call_id", "failure"))
+    assert failures == {1: "HTTP error", 2: "API error", 3: "unreadable body"}
     assert tuples(store.read(REJECTED), "element_no", "reason") == [(0, "malformed num"), (2, "malformed itemid")]
 
 

@@ -47,20 +47,22 @@ def test_every_volume_with_five_levels_gets_a_week_of_ordered_bounds(spark, any_
     """
     forecasts = models.capacity_forecast_model(spark, any_export.folder)
     assert_matches_sql(forecasts.drop("predicted", "lower_bound", "upper_bound"), any_export.folder, expected)
-    assert all(0 <= low <= mid <= high <= 100 for low, mid, high in tuples(forecasts, "lower_bound", "predicted", "upper_bound"))
+    for low, predicted, high in tuples(forecasts, "lower_bound", "predicted", "upper_bound"):
+        assert 0 <= low <= predicted <= high <= 100
 
 
 def test_neither_later_levels_nor_one_absurd_volume_move_a_forecast(spark, export_of):
     def forecasts(later_level: float, glitch: float) -> list[dict]:
         random = Random(1)
         hours = [
-            stored_hour(itemid, clock, later_level if clock >= HELD_OUT_FROM else 20 + day * itemid / 20 + random.random())
+            stored_hour(itemid, clock, later_level if day >= 23 else 20 + day * itemid / 20 + random.random())
             for itemid in range(1, 30)
             for day, clock in enumerate(range(RECORDS_SINCE, NOW, DAY))
         ]
         hours += [stored_hour(0, RECORDS_SINCE + day * DAY, glitch if day == 12 else 50.0) for day in range(23)]
         export = export_of(api_items=[volume(itemid, hostid=itemid) for itemid in range(30)], bronze_trends=hours)
-        return records(models.capacity_forecast_model(spark, export.folder).where("hostid > 0").drop("actual").orderBy("hostid", "day"))
+        ordinary = models.capacity_forecast_model(spark, export.folder).where("hostid > 0")
+        return records(ordinary.drop("actual").orderBy("hostid", "day"))
 
     usual = forecasts(later_level=1.0, glitch=50.0)
     assert_same_rows(forecasts(later_level=99.0, glitch=50.0), usual)
@@ -91,7 +93,8 @@ def test_clusters_are_tight_and_every_host_is_with_its_nearest_centre(spark, lar
 
 def test_equal_profiles_share_a_cluster_and_incomplete_ones_are_left_out(spark, export_of):
     levels = {1: 5.0, 2: 5.0, 3: 90.0, 4: 50.0}
-    hours = [stored_hour(n, hour * HOUR, None if (n, hour) == (4, 7) else levels[n]) for n in levels for hour in range(24)]
+    hours = [stored_hour(n, hour * HOUR, levels[n]) for n in levels for hour in range(24)]
+    hours[-1]["value_avg"] = None
     export = export_of(api_items=[item(n, hostid=n) for n in levels], bronze_trends=hours)
     cluster_of = dict(tuples(models.host_usage_clusters(spark, export.folder), "hostid", "cluster_id"))
     assert (set(cluster_of), cluster_of[1] == cluster_of[2] != cluster_of[3]) == ({1, 2, 3}, True)
@@ -141,12 +144,14 @@ def test_anomaly_scores_equal_a_direct_mahalanobis_distance(spark, any_export):
         signals = signals.loc[:, signals.count() >= MIN_HOURS]
         spreads = np.maximum(signals.std(ddof=0), pd.Series(MIN_SPREADS)[signals.columns])
         z_scores, counts = ((signals - signals.mean()) / spreads).to_numpy(), signals.count().to_numpy()
-        correlations = SHRINKAGE * np.nan_to_num(z_scores).T @ np.nan_to_num(z_scores) / np.sqrt(np.outer(counts, counts))
+        filled = np.nan_to_num(z_scores)
+        correlations = SHRINKAGE * filled.T @ filled / np.sqrt(np.outer(counts, counts))
         np.fill_diagonal(correlations, 1)
         for z, score in zip(z_scores, host.anomaly_score):
             known = ~np.isnan(z)
             if known.any():
-                squared, variance = z[known] @ np.linalg.solve(correlations[known][:, known], z[known]), 2 / 9 / known.sum()
+                squared = z[known] @ np.linalg.solve(correlations[known][:, known], z[known])
+                variance = 2 / 9 / known.sum()
                 assert score == pytest.approx((np.cbrt(squared / known.sum()) - 1 + variance) / variance**0.5, abs=1e-6)
             else:
                 assert np.isnan(score)
@@ -156,7 +161,7 @@ def test_templates_merge_what_the_masks_leave_apart_and_nothing_else(spark, expo
     expected = {
         "Rack <*>: over 90% load": [f"Rack {n}: over 90% load" for n in (1, 12, 130)],
         "Worker job_<*> crashed": ["Worker job_4a2ba6 crashed", "Worker job_a91c0 crashed"],
-        "Volume <*> has little room <*>": [f"Volume {m} has little room {n}" for n, m in enumerate(["/", "C:", "D:", "/var"])],
+        "Volume <*> has little room <*>": [f"Volume {drive}: has little room {n}" for n, drive in enumerate("ACDE")],
         "Backup job has started": ["Backup job has started"],
         "Backup job has failed": ["Backup job has failed"],
         "E404": ["E404"],

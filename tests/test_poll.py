@@ -69,7 +69,8 @@ def test_a_second_poll_returns_only_what_failed(spark, export_of, store, model,
     assert sorted(context["problem"] for context in questions.entries()) == ["lucky", "unlucky", "unlucky"]
     assert seen(store) == [2, 3]
     assert tuples(read_log(store), "context.problem", "delivered_to") == [("lucky", ["writeback"])]
-    assert tuples(store.read(RECEIPTS), "sink", "error") == [("chat", "ConnectionError: rehearsed outage"), ("writeback", None)]
+    errors = dict(tuples(store.read(RECEIPTS), "sink", "error"))
+    assert errors == {"chat": "ConnectionError: rehearsed outage", "writeback": None}
     assert ("[High] lucky",) in tuples(spark.read.text(store.folders(REPORTS)))
 
 
@@ -81,7 +82,9 @@ def test_a_dry_run_counts_but_calls_and_stores_nothing(export_of, store, model,
     assert (questions.entries(), store.reopen().tables()) == ([], [])
 
 
-def test_a_cycle_that_stops_after_sending_reuses_its_triage_and_message_keys(export_of, store, model, questions, tmp_path):
+def test_a_cycle_that_stops_after_sending_reuses_its_triage_and_message_keys(
+    export_of, store, model, questions, tmp_path
+):
     sent = Journal(tmp_path / "sent")
     poller = Poller(export_of(api_problems=[problem(1)]), model, Sinks(chat=lambda message: sent.add(message.key)))
     with stopped_at_commit(2):
@@ -102,9 +105,13 @@ def test_the_log_keeps_earlier_records_and_raw_text_only_for_unreadable_replies(
     assert ("_raw" in first["triage"], second["triage"]["_raw"]) == (False, "no\njson")
 
 
-def test_a_backlog_emits_an_incident_when_it_gains_an_event_with_the_evidence_of_that_poll(export_of, store, model, questions, inbox):
+def test_a_backlog_emits_an_incident_when_it_gains_an_event_with_the_evidence_of_that_poll(
+    export_of, store, model, questions, inbox
+):
     export = export_of(
-        api_items=[item(1)], api_triggers=[trigger(1, itemid=1)], api_history=[sample(1, NOW + n, n) for n in range(-300, 500)]
+        api_items=[item(1)],
+        api_triggers=[trigger(1, itemid=1)],
+        api_history=[sample(1, NOW + n, n) for n in range(-300, 500)],
     )
     snapshots, add = inbox
     add((0, 1), (0, 2), (2, 1), (2, 2), (4, 1), (4, 2), (4, 3), (6, 3))

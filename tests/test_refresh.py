@@ -13,7 +13,8 @@ from tests.conditions import stopped_at_commit
 @pytest.fixture
 def server(export_of):
     """A volume at 50% today, at an impossible 101% tomorrow."""
-    return export_of(api_items=[volume(1)], api_trends=[offered_hour(1, NOW - HOUR), offered_hour(1, NOW + DAY - HOUR, "101")])
+    offered = [offered_hour(1, NOW - HOUR), offered_hour(1, NOW + DAY - HOUR, "101")]
+    return export_of(api_items=[volume(1)], api_trends=offered)
 
 
 def level(store) -> float:
@@ -57,6 +58,12 @@ def test_a_selection_leaves_the_other_tables_untouched(server, store):
 
 def test_each_kind_of_data_test_counts_its_failures(spark):
     rows = frame(spark, "a int, b string", [(None, "ok"), (None, "ok"), (0, None), (100, "x"), (101, "x"), (101, "y")])
-    tests = [*not_null("t", "a"), unique("t", "a"), unique("t", "a", "b"), accepted_range("t", "a", 0, 100), accepted_values("t", "b", ["ok"])]
+    tests = [
+        *not_null("t", "a"),
+        unique("t", "a"),
+        unique("t", "a", "b"),
+        accepted_range("t", "a", 0, 100),
+        accepted_values("t", "b", ["ok"]),
+    ]
     failures = dict(tuples(run_tests(tests, lambda name: rows), "test_name", "failures"))
     assert failures == {"not_null": 2, "unique": 1, "unique_combination": 1, "accepted_range": 2, "accepted_values": 3}

@@ -65,7 +65,7 @@ def test_a_second_writer_is_refused(store):
 
 
 def test_materialized_rows_are_not_computed_again(spark):
-    rows, count = materialize_counted(spark.range(3).select(F.expr("reflect('java.util.UUID', 'randomUUID')").alias("id")))
+    rows, count = materialize_counted(spark.range(3).selectExpr("reflect('java.util.UUID', 'randomUUID') AS id"))
     assert count == 3
     assert ids(rows) == ids(rows)
 

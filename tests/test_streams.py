@@ -10,9 +10,9 @@ from fleetgauge.operators.triage import RecordedModel
 from fleetgauge.plans.extract import REJECTED
 from fleetgauge.queries import streams_sql
 from fleetgauge.queries.layers import parsed_items
+from fleetgauge.sinks.enrichment_log import read_log
 from fleetgauge.sources import schemas
 from fleetgauge.sources.export import arriving_files
-from fleetgauge.sinks.enrichment_log import read_log
 from fleetgauge.streaming import alerts, pushes, telemetry
 from fleetgauge.streaming.runner import drain
 from tests.builders import NOW, frame, item, offered_hour, problem, reply, sample, stored_hour, trigger, volume
@@ -24,28 +24,43 @@ def push_step(export):
     return pushes.enrich_pushes(export, RecordedModel(export.table("model_replies")), clock=lambda: NOW)
 
 
-# Per maintained table: its inputs, its step and what it must hold in the end.
+# Per maintained table: its inputs, and what it must hold in the end.
 STREAMS = {
-    telemetry.ARRIVED_TRENDS: (["api_trends"], lambda e: telemetry.ingest_rollups(e.items()), streams_sql.ARRIVED_ROLLUPS),
-    telemetry.ITEM_HOURS: (["bronze_trends"], lambda e: telemetry.upsert_item_hours, streams_sql.ITEM_HOURS),
-    telemetry.FILESYSTEM_DAILY: (["bronze_trends"], lambda e: telemetry.maintain_filesystem_daily(parsed_items(e)), streams_sql.FILESYSTEM_DAILY),
-    telemetry.HOURLY_ROLLUPS: (["api_history"], lambda e: telemetry.maintain_hourly_rollups(e.items()), streams_sql.HOURLY_ROLLUPS),
-    telemetry.LEVEL_CHANGES: (["api_history"], lambda e: telemetry.track_volume_levels(parsed_items(e)), streams_sql.LEVEL_CHANGES),
-    alerts.STORMS: (["api_problems"], lambda e: alerts.detect_storms(e.triggers()), streams_sql.STORMS),
-    alerts.EPISODES: (["api_problems"], lambda e: alerts.track_episodes(), streams_sql.EPISODES),
-    alerts.PROBLEM_CHANGES: (["poll_snapshots"], lambda e: alerts.feed_problem_changes, streams_sql.PROBLEM_CHANGES),
-    alerts.FIRST_SIGHTINGS: (["pushed_alerts", "poll_snapshots"], lambda e: alerts.match_sightings, streams_sql.FIRST_SIGHTINGS),
-    pushes.PUSH_RESULTS: (["pushed_alerts"], push_step, streams_sql.PUSH_RESULTS),
+    telemetry.ARRIVED_TRENDS: (["api_trends"], streams_sql.ARRIVED_ROLLUPS),
+    telemetry.ITEM_HOURS: (["bronze_trends"], streams_sql.ITEM_HOURS),
+    telemetry.FILESYSTEM_DAILY: (["bronze_trends"], streams_sql.FILESYSTEM_DAILY),
+    telemetry.HOURLY_ROLLUPS: (["api_history"], streams_sql.HOURLY_ROLLUPS),
+    telemetry.LEVEL_CHANGES: (["api_history"], streams_sql.LEVEL_CHANGES),
+    alerts.STORMS: (["api_problems"], streams_sql.STORMS),
+    alerts.EPISODES: (["api_problems"], streams_sql.EPISODES),
+    alerts.PROBLEM_CHANGES: (["poll_snapshots"], streams_sql.PROBLEM_CHANGES),
+    alerts.FIRST_SIGHTINGS: (["pushed_alerts", "poll_snapshots"], streams_sql.FIRST_SIGHTINGS),
+    pushes.PUSH_RESULTS: (["pushed_alerts"], streams_sql.PUSH_RESULTS),
 }
 
 
+def steps(export) -> dict:
+    return {
+        telemetry.ARRIVED_TRENDS: telemetry.ingest_rollups(export.items()),
+        telemetry.ITEM_HOURS: telemetry.upsert_item_hours,
+        telemetry.FILESYSTEM_DAILY: telemetry.maintain_filesystem_daily(parsed_items(export)),
+        telemetry.HOURLY_ROLLUPS: telemetry.maintain_hourly_rollups(export.items()),
+        telemetry.LEVEL_CHANGES: telemetry.track_volume_levels(parsed_items(export)),
+        alerts.STORMS: alerts.detect_storms(export.triggers()),
+        alerts.EPISODES: alerts.track_episodes(),
+        alerts.PROBLEM_CHANGES: alerts.feed_problem_changes,
+        alerts.FIRST_SIGHTINGS: alerts.match_sightings,
+        pushes.PUSH_RESULTS: push_step(export),
+    }
+
+
 @pytest.mark.parametrize("table", STREAMS)
 def test_order_of_arrival_and_restarts_do_not_matter(spark, awkward_export, store, tmp_path, table):
-    inputs, make_step, expected = STREAMS[table]
+    inputs, expected = STREAMS[table]
     for name in inputs:
         (tmp_path / name).mkdir()
     files = [arriving_files(spark, str(tmp_path / name), schemas.EXPORTED_TABLES[name]) for name in inputs]
-    stream, step = files[0] if len(files) == 1 else alerts.sightings_of(*files), make_step(awkward_export)
+    stream, step = files[0] if len(files) == 1 else alerts.sightings_of(*files), steps(awkward_export)[table]
 
     def arrive(start: float, end: float) -> None:
         for name in inputs:
@@ -80,7 +95,7 @@ def test_a_late_sample_takes_over_a_level_change_from_hours_later(spark, export_
 
     def changes_after(*readings):
         step(frame(spark, schemas.HISTORY, [sample(1, hour * HOUR, value) for hour, value in readings]), store)
-        return [(clock // HOUR, *rest) for clock, *rest in tuples(store.read(telemetry.LEVEL_CHANGES), "clock", "previous_level", "level")]
+        return tuples(store.read(telemetry.LEVEL_CHANGES).selectExpr("clock div 3600", "previous_level", "level"))
 
     assert changes_after((1, 50), (2, 50), (9, 96)) == [(1, None, "ok"), (9, "ok", "critical")]
     assert changes_after((4, 95)) == [(1, None, "ok"), (4, "ok", "critical")]
@@ -118,7 +133,9 @@ def test_each_triaged_push_is_logged_and_leads_to_its_whole_context(export_of, s
         pushed_alerts=[{"request_id": request_id, "body": body} for request_id, body in enumerate(bodies)],
     )
     store = drain(export.stream("pushed_alerts"), store, push_step(export))
-    assert tuples(read_log(store), "request_id", "source", "triage.headline") == [(0, "webhook", "Full"), (1, "webhook", "Full")]
+    logged = tuples(read_log(store), "request_id", "source", "triage.headline")
+    assert logged == [(0, "webhook", "Full"), (1, "webhook", "Full")]
     whole = read_log(store).select("group_key").join(store.read(pushes.PUSH_TRIAGE), "group_key")
-    assert tuples(whole, "context.affected_hosts", "context.other_problems_on_host") == [(["host-01"], ["Unanswered"])] * 2
+    lists = tuples(whole, "context.affected_hosts", "context.other_problems_on_host")
+    assert lists == [(["host-01"], ["Unanswered"])] * 2
     assert store.tables() == ["enrichment_log", pushes.PUSH_RESULTS, pushes.PUSH_TRIAGE]

@@ -36,7 +36,7 @@ def results(spark, tmp_path_factory):
         spark,
         tmp_path_factory.mktemp("replies"),
         api_problems=[problem(eventid, name) for eventid, name in enumerate(CASES, start=1)],
-        model_replies=[reply(eventid, text, stop) for eventid, (text, stop, _) in enumerate(CASES.values(), start=1) if text],
+        model_replies=[reply(n, text, stop) for n, (text, stop, _) in enumerate(CASES.values(), start=1) if text],
     )
     return {row["group_key"]: row for row in records(incidents.triage_results(spark, export.folder))}
 
