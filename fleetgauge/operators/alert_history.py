@@ -14,7 +14,7 @@ from fleetgauge.operators.incidents import DEFAULT_RULES, CorrelationRules, keye
 from fleetgauge.operators.inventory import items_of_type
 from fleetgauge.operators.ordering import summarize_with_percentiles, trailing_totals
 from fleetgauge.operators.samples import SAMPLE_ORDER, TREND_HOURS, numeric_samples
-from fleetgauge.operators.skew import lookup, prefilter
+from fleetgauge.operators.skew import lookup, matching
 from fleetgauge.storage import materialize
 
 _MAX_CUTS_PER_HOUR = 8
@@ -239,7 +239,7 @@ def _stretches(history: DataFrame, alerts: DataFrame, lookback: int) -> DataFram
     )
 
     key, by_hour = ["itemid", "hour"], history.withColumn("hour", hour)
-    samples = numeric_samples(prefilter(by_hour, cuts, *key)).withColumn("hour", hour)
+    samples = matching(by_hour, cuts, key, then=numeric_samples).withColumn("hour", hour)
     passed = (F.when(F.get("cuts", i) <= clock, F.get("cuts", i)) for i in range(_MAX_CUTS_PER_HOUR))
     start = F.when(F.isnull("cuts"), clock).otherwise(F.greatest("hour", *passed))
     sample = F.struct(*SAMPLE_ORDER, "value")

@@ -51,7 +51,7 @@ def host_neighbourhoods(snapshots: DataFrame, triggers: DataFrame, only: DataFra
 
 
 def with_context(
-    incidents: DataFrame, snapshots: DataFrame, server: MonitoringServer, polls: Sequence[int]
+    incidents: DataFrame, snapshots: DataFrame, triggers: DataFrame, server: MonitoringServer, polls: Sequence[int]
 ) -> DataFrame:
     """Add the struct ``context`` to incidents that have their ``hosts``, as of each incident's own poll.
 
@@ -62,8 +62,8 @@ def with_context(
     single = F.col("kind") == SINGLE
     leads = incidents.withColumns({name: F.when(single, F.col("lead")[name]) for name in ("hostid", "itemid")})
 
-    neighbours = host_neighbourhoods(snapshots, server.triggers(), only=leads.select("poll_clock", "hostid"))
-    items = items_of_type(server.items()).join(leads.select("itemid"), "itemid", "left_semi")
+    neighbours = host_neighbourhoods(snapshots, triggers, only=leads.select("poll_clock", "hostid").distinct())
+    items = items_of_type(server.items(leads)).join(leads.select("itemid").distinct(), "itemid", "left_semi")
     history = server.history(items, min(polls) - TREND_HOURS * HOUR, max(polls))
     trends = recent_trends(history, items, polls).select(
         F.col("as_of").alias("poll_clock"), "itemid", F.struct(*TREND_FIELDS).alias("trend")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import parse_digits, parse_number
 from fleetgauge.functions.times import HOUR, day_number_of_clock, midnight, utc_timestamp
-from fleetgauge.operators.skew import prefilter
+from fleetgauge.operators.skew import matching
 
 HOUR_KEY = ("itemid", "clock")
 VALUES = ("value_min", "value_avg", "value_max")
@@ -55,8 +55,8 @@ def latest_copies(trends: DataFrame, **totals: Column) -> DataFrame:
 def metric_hours(trends: DataFrame, items: DataFrame) -> DataFrame:
     """``silver_metric_hours``: the winning copies of the given silver items, with times and metadata."""
     clock = F.col("clock")
-    hours = latest_copies(prefilter(trends, items, "itemid"))
-    return hours.join(items, "itemid").select(
+    hours = matching(trends, items, ["itemid"], then=lambda copies: latest_copies(copies).join(items, "itemid"))
+    return hours.select(
         "itemid",
         "hostid",
         "host",

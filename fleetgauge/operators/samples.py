@@ -5,7 +5,7 @@ whole sample key, which spreads a hot item evenly, and an item's samples are agg
 are brought together.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.lists import first_entry
 from fleetgauge.functions.numbers import is_number, quotient, round_half_away
-from fleetgauge.functions.times import HOUR, MINUTE, floor_to, utc_timestamp
+from fleetgauge.functions.times import HOUR, MINUTE, ceil_to, floor_to, utc_timestamp
 from fleetgauge.operators.inventory import enabled_items, items_of_type
 from fleetgauge.operators.ordering import top_per_group
 from fleetgauge.operators.rollups import latest_copies
-from fleetgauge.operators.skew import lookup
+from fleetgauge.operators.skew import lookup, matching
+from fleetgauge.storage import materialize_counted
 
 SAMPLE_ORDER = ("clock", "ns")
 TREND_HOURS = 6
@@ -36,7 +37,7 @@ def numeric_samples(history: DataFrame) -> DataFrame:
 
 def samples_of(history: DataFrame, items: DataFrame) -> DataFrame:
     """``numeric_samples`` of the given items only."""
-    return _only_items(numeric_samples(history), history, items)
+    return matching(history, items, ["itemid"], then=numeric_samples)
 
 
 def hourly_rollups(history: DataFrame, items: DataFrame, **extra: Column) -> DataFrame:
@@ -102,19 +103,25 @@ def recent_trends(
 def oldest_samples(history: DataFrame, items: DataFrame, since: int, until: int, limit: int) -> DataFrame:
     """The first ``limit`` distinct samples of the given items in a time range, with their text unchanged.
 
-    A plain sort and limit would send ``limit`` rows from every partition to one task. Counting per step of
-    the range first finds the time by which the limit is reached, and only the samples up to then are read.
+    A plain sort and limit would shuffle the whole range, and send ``limit`` rows from every partition to one task.
+    Counting rows per step of the range tells how far it needs to be read instead. Repeats inflate those counts, so
+    the cut-off moves on until the limit is really reached.
     """
 
-    def samples_through(end: int) -> DataFrame:
-        in_range = history.where(F.col("clock").between(since, end))
-        return _only_items(in_range.distinct(), in_range, items)
+    def rows_through(end: int, then: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return matching(history.where(F.col("clock").between(since, min(end, until))), items, ["itemid"], then)
 
     step = max(until - since, 0) // _CUT_OFF_STEPS + 1
-    counts = sorted(samples_through(until).groupBy(quotient(F.col("clock") - since, step)).count().collect())
-    reached = zip((step_no for step_no, _ in counts), accumulate(count for _, count in counts))
-    cut_off = next((since + (step_no + 1) * step - 1 for step_no, total in reached if total >= limit), until)
-    return samples_through(min(cut_off, until)).orderBy("clock", "itemid", "ns").limit(limit)
+    steps = rows_through(until, lambda rows: rows.select(ceil_to(F.col("clock"), step).alias("end")))
+    counts = dict(sorted(steps.groupBy("end").count().collect()))
+    wanted = limit + limit // 4
+    while True:
+        cut_off = next((end for end, rows in zip(counts, accumulate(counts.values())) if rows >= wanted), until)
+        oldest = rows_through(cut_off, lambda rows: rows.distinct()).orderBy("clock", "itemid", "ns").limit(limit)
+        oldest, found = materialize_counted(oldest)
+        if found == limit or cut_off >= until:
+            return oldest
+        wanted = 2 * sum(rows for end, rows in counts.items() if end <= cut_off)
 
 
 def level_changes(readings: DataFrame, restart_every: int | None = None) -> DataFrame:
@@ -164,9 +171,3 @@ def rollups_as_metrics(trends: DataFrame, items: DataFrame) -> DataFrame:
 def _metric_labels(items: DataFrame) -> DataFrame:
     host = F.coalesce(first_entry("hosts", "host"), F.lit(""))
     return enabled_items(items).select("itemid", host.alias("host"), F.coalesce("key_", F.lit("")).alias("metric"))
-
-
-def _only_items(distinct_samples: DataFrame, history: DataFrame, items: DataFrame) -> DataFrame:
-    """When the ids fit in a broadcast, Spark applies this join before the shuffle that drops repeats."""
-    ids = items.select("itemid")
-    return lookup(distinct_samples, ids, ["itemid"], "left_semi", spread_by=SAMPLE_ORDER, census=history)

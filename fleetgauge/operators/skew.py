@@ -1,15 +1,25 @@
-"""A many-to-one join that stays balanced when one key holds a large share of the rows."""
+"""Joins of facts to dimensions that stay balanced when one key holds a large share of the facts.
 
-from collections.abc import Sequence
+Dimensions grow with the fleet, so none is broadcast on trust. One whose size is within the session's threshold is
+joined plainly, and Spark broadcasts it. For a larger one, the facts' keys are counted first and the hot ones are
+treated apart.
+"""
+
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from functools import lru_cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Any further key holds less than 1/32 of the rows, and is left to adaptive execution.
-MAX_HOT_KEYS = 32
-# A hot key is not split into shares smaller than this, which also bounds the copies of its dimension row.
-MIN_ROWS_PER_SHARE = 1_000
+from fleetgauge.storage import materialize
+
+# A key is hot if it would fill half of an average task, and has enough rows for that to matter.
+HOT_SHARE_OF_A_TASK = 0.5
+MIN_HOT_ROWS = 1_000
+# A hot key is cut into at least this many pieces for each task that it would fill.
+PIECES_PER_TASK = 8
 
 
 def lookup(
@@ -21,32 +31,52 @@ def lookup(
     spread_by: Sequence[str],
     census: DataFrame | None = None,
 ) -> DataFrame:
-    """Join facts to a dimension; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    """Join with salted hot keys; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
-    A dimension within the session's broadcast threshold is simply joined, and Spark broadcasts it. A larger
-    one is shuffled. The most frequent keys are then salted: their facts are spread over many tasks by a hash
-    of ``spread_by``, which a retried task reproduces, and their dimension rows are copied to each.
-
-    ``census`` is a cheaper stand-in for ``facts`` when counting keys. It affects balance, never the result.
+    A hot key's facts are spread over many tasks by a hash of ``spread_by``, which a retried task reproduces, and
+    its dimension rows are copied to each. ``census`` is a cheaper stand-in for ``facts`` when counting keys; it
+    affects the balance, never the result.
     """
-    on = list(on)
-    if fits_in_broadcast(dimension):
-        return facts.join(dimension, on, how)
-    hot = _shares_by_key_hash(facts if census is None else census, tuple(on))
+    on = tuple(on)
+    hot = {} if fits_in_broadcast(dimension) else _hot_keys(facts if census is None else census, on)
     if not hot:
-        return facts.join(dimension, on, how)
+        return facts.join(dimension, list(on), how)
 
-    by_hash = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
-    shares = F.coalesce(F.try_element_at(by_hash, F.xxhash64(*on)), F.lit(1))
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), shares))
-    copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+    # Rounding up to a power of two leaves only a few sets of keys to test each row against.
+    by_pieces = defaultdict(list)
+    for key_hash, tasks in hot.items():
+        by_pieces[2 ** math.ceil(math.log2(tasks * PIECES_PER_TASK))].append(key_hash)
+    pieces = F.coalesce(*(F.when(_is_among(on, keys), count) for count, keys in by_pieces.items()), F.lit(1))
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), pieces))
+    copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
-def prefilter(facts: DataFrame, dimension: DataFrame, *on: str) -> DataFrame:
-    """Drop the facts that a later join would drop, if that can be done without shuffling them."""
-    keys = dimension.select(*on)
-    return facts.join(keys, list(on), "left_semi") if fits_in_broadcast(keys) else facts
+def matching(
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    then: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """The facts that have a match, passed through ``then``, which must treat each key on its own.
+
+    This is for raw facts, whose hot keys may consist of identical copies that no salt can spread. Hot keys skip
+    the join's shuffle, so that ``then`` can aggregate them where they lie. All other rows are shuffled by key once,
+    and ``then`` works on that partitioning without a shuffle of its own.
+    """
+    on, keys = list(on), dimension.select(*on)
+    if not fits_in_broadcast(keys):
+        # Spark's estimate ignores filters, so the keys may well be small enough once their size is known.
+        keys = materialize(keys)
+    hot = {} if fits_in_broadcast(keys) else _hot_keys(facts, tuple(on))
+    if not hot:
+        return then(facts.join(keys, on, "left_semi"))
+
+    is_hot = _is_among(on, hot)
+    # By their definition, there are at most two hot keys per shuffle partition.
+    hot_keys = F.broadcast(keys.where(is_hot).distinct())
+    ordinary = facts.where(~is_hot).join(keys, on, "left_semi")
+    return then(ordinary).union(then(facts.where(is_hot).join(hot_keys, on, "left_semi")))
 
 
 def fits_in_broadcast(rows: DataFrame) -> bool:
@@ -57,8 +87,14 @@ def fits_in_broadcast(rows: DataFrame) -> bool:
 
 # An iterative job joins the same facts again and again, and need count their keys only once.
 @lru_cache(maxsize=16)
-def _shares_by_key_hash(facts: DataFrame, on: tuple[str, ...]) -> dict[int, int]:
-    most_shares = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _hot_keys(facts: DataFrame, on: tuple[str, ...]) -> dict[int, float]:
+    """The hashes of the hot keys, each with the number of average tasks that its rows would fill."""
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = facts.groupBy(F.xxhash64(*on).alias("key_hash")).count()
-    hot = counts.where(F.col("count") >= 2 * MIN_ROWS_PER_SHARE).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    return {key_hash: min(rows // MIN_ROWS_PER_SHARE, most_shares) for key_hash, rows in hot}
+    filled = counts.withColumn("tasks", F.try_divide(F.col("count") * tasks, counts.agg(F.sum("count")).scalar()))
+    hot = filled.where((F.col("tasks") >= HOT_SHARE_OF_A_TASK) & (F.col("count") >= MIN_HOT_ROWS))
+    return dict(hot.select("key_hash", "tasks").collect())
+
+
+def _is_among(on: Sequence[str], key_hashes: Iterable[int]) -> Column:
+    return F.xxhash64(*on).isin(*key_hashes)

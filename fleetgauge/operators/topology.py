@@ -15,7 +15,7 @@ from fleetgauge.operators.skew import lookup
 from fleetgauge.storage import materialize, materialize_counted, materialize_measured
 
 # A rule with more hosts than this is never spelled out as pairs.
-NARROW_RULE_HOSTS = 8
+NARROW_RULE_HOSTS = 32
 
 
 @dataclass(frozen=True)
@@ -60,7 +60,7 @@ class HostGraph:
         return received.union(lookup(self.wide.members, least, ["rule"], spread_by=["hostid"]).drop("rule"))
 
 
-def build_graph(hosts: DataFrame, triggers: DataFrame, narrow_rule_hosts: int = NARROW_RULE_HOSTS) -> HostGraph:
+def build_graph(hosts: DataFrame, triggers: DataFrame) -> HostGraph:
     """The graph over ``hosts``; hosts that only a rule knows are left out."""
     ids = hosts.select("hostid")
     rules, measured = materialize_measured(
@@ -70,7 +70,7 @@ def build_graph(hosts: DataFrame, triggers: DataFrame, narrow_rule_hosts: int =
         .agg(F.min("triggerid").alias("rule")),
         widest=F.max(F.size("named")),
     )
-    narrow = F.size("named") <= narrow_rule_hosts
+    narrow = F.size("named") <= NARROW_RULE_HOSTS
     links = (
         rules.where(narrow)
         .select(F.explode("named").alias("hostid"), "named")
@@ -80,7 +80,7 @@ def build_graph(hosts: DataFrame, triggers: DataFrame, narrow_rule_hosts: int =
     links = lookup(links, ids.toDF("neighbour"), ["neighbour"], "left_semi", spread_by=["hostid"]).distinct()
 
     wide = None
-    if (measured["widest"] or 0) > narrow_rule_hosts:
+    if (measured["widest"] or 0) > NARROW_RULE_HOSTS:
         named = rules.where(~narrow).select("rule", F.explode("named").alias("hostid"))
         wide = _wide_rules(lookup(named, ids, ["hostid"], "left_semi", spread_by=["rule"]))
         links = lookup(links, wide.cohorts, ["hostid"], "left", spread_by=["neighbour"])

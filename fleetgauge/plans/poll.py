@@ -41,6 +41,7 @@ class Assessment:
 
     polls: Sequence[int]
     snapshots: DataFrame
+    triggers: DataFrame
     members: DataFrame
     # The incidents with an event that is not in that set.
     candidates: DataFrame
@@ -71,8 +72,8 @@ class Poller:
 
     def assess(self, store: Store, snapshots: DataFrame, polls: Sequence[int]) -> Assessment:
         """Correlate the snapshots of ``polls``, which have no repeated rows, and count what is new."""
-        members = incident_members(snapshots, self.server.triggers(), self.rules)
-        members = materialize(mark_unseen(members, read_seen(store)))
+        triggers = self.server.triggers(snapshots)
+        members = materialize(mark_unseen(incident_members(snapshots, triggers, self.rules), read_seen(store)))
         is_new = F.col("new_events") > 0
         incidents, counts = materialize_measured(
             with_hosts(correlate(members, self.rules, new_events=F.count_if("unseen")), members),
@@ -81,7 +82,7 @@ class Poller:
             new_incidents=F.count_if(is_new),
         )
         log.info("%(problems)d problems form %(incidents)d incidents, %(new_incidents)d with unseen events", counts)
-        return Assessment(polls, snapshots, members, incidents.where(is_new), **counts)
+        return Assessment(polls, snapshots, triggers, members, incidents.where(is_new), **counts)
 
     def handle(self, store: Store, assessment: Assessment) -> DataFrame:
         """Triage and deliver the new incidents, as if the polls had run one after the other; returns them.
@@ -93,10 +94,19 @@ class Poller:
         asked, still_unseen = self._triage_in_order(store, assessment)
         triaged = asked.where(F.col("outcome") != ERROR)
         new_events = still_unseen.groupBy(*INCIDENT_KEY).agg(F.count("*").alias("new_events"))
+        # The whole context goes to the log; the table of emitted incidents keeps its gist.
+        outcomes = asked.select(
+            *INCIDENT_KEY,
+            F.array_size("context.other_problems_on_host").cast("bigint").alias("other_problems"),
+            F.col("context.metric_trend.latest").alias("trend_latest"),
+            "outcome",
+            *TRIAGE_FIELDS,
+            "error",
+        )
         emitted = (
             assessment.candidates.drop("new_events", "hosts", "lead")
             .join(new_events, INCIDENT_KEY)
-            .join(asked.select(*INCIDENT_KEY, "context", "outcome", *TRIAGE_FIELDS, "error"), INCIDENT_KEY, "left")
+            .join(outcomes, INCIDENT_KEY, "left")
             .fillna({"outcome": ERROR})
         )
         with store.transaction():
@@ -110,7 +120,8 @@ class Poller:
         return emitted
 
     def _requests(self, incidents: DataFrame, assessment: Assessment) -> DataFrame:
-        return with_request(with_context(incidents, assessment.snapshots, self.server, assessment.polls))
+        contexts = with_context(incidents, assessment.snapshots, assessment.triggers, self.server, assessment.polls)
+        return with_request(contexts)
 
     def _triage_in_order(self, store: Store, assessment: Assessment) -> tuple[DataFrame, DataFrame]:
         """Ask about every incident that is new at its poll. Returns the replies and the ``open_sightings``.

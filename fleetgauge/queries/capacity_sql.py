@@ -108,7 +108,7 @@ FROM compared
 
 HOST_UTILISATION = f"""
 SELECT hostid, host, metric_family, count(*) AS hours_observed,
-       weighted_avg(value_avg, sample_count) FILTER (sample_count > 0) AS mean_pct,
+       weighted_avg(value_avg, CASE WHEN sample_count > 0 THEN sample_count END) AS mean_pct,
        list_sort(list(value_avg))[(50 * count(*) + 99) // 100] AS p50_pct,
        list_sort(list(value_avg))[(95 * count(*) + 99) // 100] AS p95_pct,
        max(value_max) AS peak_pct, count(*) FILTER (value_avg >= 85) AS busy_hours

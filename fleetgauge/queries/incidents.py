@@ -58,7 +58,7 @@ def host_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlate_incidents(spark: SparkSession, data_dir: str, rules: CorrelationRules = DEFAULT_RULES) -> DataFrame:
     """The open alerts collapsed into incidents, ranked for the engineer on call."""
-    members = _members(Export(spark, data_dir), rules=rules)
+    members = materialize(_members(Export(spark, data_dir), rules=rules))
     ranked = incidents.rank_incidents(incidents.correlate(members, rules).drop("lead"))
     return incidents.with_event_ids(incidents.with_hosts(ranked, members), members).select(
         "group_key",
@@ -118,7 +118,7 @@ def triage_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chat card of each triaged incident, as a payload table."""
     export = Export(spark, data_dir)
-    cards = messages.with_chat_card(_announcements(export, _members(export))).selectExpr(
+    cards = messages.with_chat_card(_announcements(export, materialize(_members(export)))).selectExpr(
         "group_key",
         "headline",
         "color",
@@ -135,7 +135,7 @@ def chat_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 def ack_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The note for the events of each triaged incident, as a payload table."""
     export = Export(spark, data_dir)
-    members = _members(export)
+    members = materialize(_members(export))
     notes = incidents.with_event_ids(_triage(export, members).where("error IS NULL"), members).select(
         "group_key",
         F.lit(messages.NOTE_METHOD).alias("api_method"),
@@ -149,7 +149,7 @@ def ack_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def incident_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text report of each triaged incident, also written as text files."""
     export, store = Export(spark, data_dir), Store.scratch(spark, "reports")
-    triaged = _announcements(export, _members(export))
+    triaged = _announcements(export, materialize(_members(export)))
     reports = materialize(triaged.select("group_key", messages.text_report().alias("report")))
     with store.transaction():
         store.append_text(REPORTS, reports.select("report"))
@@ -159,7 +159,7 @@ def incident_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_fanout(spark: SparkSession, data_dir: str, sinks: Sinks = SINKS_WITH_OUTAGES) -> DataFrame:
     """Send every triaged incident to every sink, and report what arrived where."""
     export, store = Export(spark, data_dir), Store.scratch(spark, "delivery")
-    members = _members(export)
+    members = materialize(_members(export))
     with store.transaction():
         triaged = store.replace("triage", _announcements(export, members))
     with store.transaction():
@@ -212,8 +212,8 @@ def poll_once(
         "instances",
         "lead_eventid",
         "new_events",
-        F.array_size("context.other_problems_on_host").cast("bigint").alias("other_problems"),
-        F.col("context.metric_trend.latest").alias("trend_latest"),
+        "other_problems",
+        "trend_latest",
         "outcome",
         *TRIAGE_FIELDS,
         "delivered_to",
@@ -257,9 +257,9 @@ def _members(export: Export, now: int = EXPORTED_AT, rules: CorrelationRules = D
 
 
 def _contexts(export: Export, now: int) -> DataFrame:
-    members = _members(export, now)
+    members = materialize(_members(export, now))
     correlated = materialize(incidents.with_hosts(incidents.correlate(members), members))
-    return evidence.with_context(correlated, _snapshot(export, now), export, [now])
+    return evidence.with_context(correlated, _snapshot(export, now), export.triggers(), export, [now])
 
 
 def _read_replies(export: Export) -> DataFrame:

@@ -52,10 +52,10 @@ class Export:
     def hosts(self) -> DataFrame:
         return self.table("api_hosts")
 
-    def items(self) -> DataFrame:
+    def items(self, named_by: DataFrame | None = None) -> DataFrame:
         return self.table("api_items")
 
-    def triggers(self) -> DataFrame:
+    def triggers(self, named_by: DataFrame | None = None) -> DataFrame:
         return self.table("api_triggers")
 
     def problems(self) -> DataFrame:

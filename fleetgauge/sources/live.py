@@ -12,7 +12,7 @@ from fleetgauge.functions.numbers import parse_digits
 from fleetgauge.remote import Transport, call_per_row, rpc_body
 from fleetgauge.sources import schemas
 from fleetgauge.sources.responses import open_answers, require_success, result_records
-from fleetgauge.sources.server import TimeWindows, chunk_ids, plan_requests
+from fleetgauge.sources.server import ITEMS_PER_REQUEST, TimeWindows, chunk_ids, plan_requests
 from fleetgauge.storage import materialize_measured
 
 _ROLLUP_MEASURES = ("num", "value_min", "value_avg", "value_max")
@@ -21,8 +21,8 @@ _ROLLUP_MEASURES = ("num", "value_min", "value_avg", "value_max")
 class LiveServer:
     """A ``MonitoringServer`` that is sent at most ``concurrency`` requests at a time.
 
-    Metadata is fetched for ``hosts_per_request`` hosts at once; only the bare list of host ids comes in a
-    single answer.
+    Metadata is fetched by chunks of ids, or for ``hosts_per_request`` hosts at once. Only the bare list of host
+    ids comes in a single answer.
     """
 
     def __init__(
@@ -53,34 +53,34 @@ class LiveServer:
         return answers
 
     def hosts(self) -> DataFrame:
-        return self._by_host(
-            "host.get", schemas.HOSTS, output=["hostid", "host", "status"], selectInterfaces=["ip"]
-        )
-
-    def items(self) -> DataFrame:
-        return self._by_host(
-            "item.get",
-            schemas.ITEMS,
-            output=["itemid", "name", "key_", "units", "delay", "value_type", "status", "lastvalue"],
-            selectHosts=["hostid", "host"],
-        )
-
-    def triggers(self) -> DataFrame:
-        return self._by_host(
-            "trigger.get",
-            schemas.TRIGGERS,
-            output=["triggerid", "description"],
-            selectHosts=["hostid", "host"],
-            selectItems=["itemid", "name", "key_", "units"],
-        )
+        fields = {"output": ["hostid", "host", "status"], "selectInterfaces": ["ip"]}
+        return self._by_host("host.get", schemas.HOSTS, fields)
+
+    def items(self, named_by: DataFrame | None = None) -> DataFrame:
+        fields = {
+            "output": ["itemid", "name", "key_", "units", "delay", "value_type", "status", "lastvalue"],
+            "selectHosts": ["hostid", "host"],
+        }
+        if named_by is None:
+            return self._by_host("item.get", schemas.ITEMS, fields)
+        return self._by_id("item.get", schemas.ITEMS, fields, named_by.selectExpr("itemid AS itemids"))
+
+    def triggers(self, named_by: DataFrame | None = None) -> DataFrame:
+        fields = {
+            "output": ["triggerid", "description"],
+            "selectHosts": ["hostid", "host"],
+            "selectItems": ["itemid", "name", "key_", "units"],
+        }
+        if named_by is None:
+            return self._by_host("trigger.get", schemas.TRIGGERS, fields)
+        return self._by_id("trigger.get", schemas.TRIGGERS, fields, named_by.selectExpr("objectid AS triggerids"))
 
     def open_problems(self) -> DataFrame:
-        return self._by_host(
-            "problem.get",
-            schemas.PROBLEMS,
-            output=["eventid", "objectid", "name", "clock", "r_clock", "severity"],
-            selectTags=["tag", "value"],
-        )
+        fields = {
+            "output": ["eventid", "objectid", "name", "clock", "r_clock", "severity"],
+            "selectTags": ["tag", "value"],
+        }
+        return self._by_host("problem.get", schemas.PROBLEMS, fields)
 
     def history(self, items: DataFrame, since: int, until: int) -> DataFrame:
         requests = plan_requests(items, TimeWindows(since, until), apart_by=["value_type"])
@@ -108,14 +108,21 @@ class LiveServer:
             **params,
         )
 
-    def _by_host(self, method: str, schema: str, **params: list) -> DataFrame:
-        hostids = _typed_records(self.call("host.get", self.spark.range(1), output=["hostid"]), "hostid bigint")
-        chunks = chunk_ids(hostids, "hostid", self.hosts_per_request)
-        answers = self.call(method, chunks, hostids=F.col("ids").cast("array<string>"), **params)
-        records = _typed_records(answers, schema)
-        # A record that concerns hosts of several chunks arrives once for each of them.
+    def _by_host(self, method: str, schema: str, fields: dict) -> DataFrame:
+        hosts = _typed_records(self.call("host.get", self.spark.range(1), output=["hostid"]), "hostid bigint")
+        records = self._by_id(method, schema, fields, hosts.toDF("hostids"), self.hosts_per_request)
+        # A record that concerns hosts of several requests arrives once for each of them.
         return records.dropDuplicates(records.columns[:1])
 
+    def _by_id(
+        self, method: str, schema: str, fields: dict, ids: DataFrame, per_request: int = ITEMS_PER_REQUEST
+    ) -> DataFrame:
+        """``ids`` has one column, named after the parameter that selects by it."""
+        (parameter,) = ids.columns
+        chunks = chunk_ids(ids.dropna().distinct(), parameter, per_request)
+        selection = {parameter: F.col("ids").cast("array<string>")}
+        return _typed_records(self.call(method, chunks, **selection, **fields), schema)
+
 
 def _typed_records(answers: DataFrame, schema: str) -> DataFrame:
     """Results as rows of ``schema``, whose integers are strings on the wire."""

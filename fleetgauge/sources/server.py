@@ -24,9 +24,11 @@ class MonitoringServer(Protocol):
 
     def hosts(self) -> DataFrame: ...
 
-    def items(self) -> DataFrame: ...
+    def items(self, named_by: DataFrame | None = None) -> DataFrame:
+        """All items, or at least those in the ``itemid`` column of ``named_by``."""
 
-    def triggers(self) -> DataFrame: ...
+    def triggers(self, named_by: DataFrame | None = None) -> DataFrame:
+        """All triggers, or at least those in the ``objectid`` column of ``named_by``."""
 
     def open_problems(self) -> DataFrame:
         """The unresolved problems, of all severities."""

@@ -19,6 +19,8 @@ from fleetgauge.session import runs_in_one_process
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_FEW_PARTITIONS = 8
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path inside the folder that the cluster shares between its executors."""
@@ -147,9 +149,11 @@ class Store:
     def replace_partitions(self, name: str, rows: DataFrame, partition: Column, partitions: Collection[int]) -> None:
         """Put ``rows`` in place of the given partitions; one that gets no rows becomes empty."""
         self.drop(name, partitions)
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        balanced = rows.withColumn("_part", partition).hint("rebalance", "_part")
-        self.append_partitions(name, balanced.drop("_part"), partition)
+        if len(partitions) > _FEW_PARTITIONS:
+            # Every task would leave a sliver in every partition. Rebalancing gives a small partition one file,
+            # and still spreads a large one over many tasks.
+            rows = rows.withColumn("_part", partition).hint("rebalance", "_part").drop("_part")
+        self.append_partitions(name, rows, partition)
 
     def replace_partition(self, name: str, rows: DataFrame, partition: int | str) -> DataFrame:
         """Make ``rows`` the whole content of one partition."""

@@ -54,13 +54,14 @@ def enrich_pushes(
     def step(batch: DataFrame, store: Store) -> None:
         now = int(clock())
         snapshot = as_snapshot(server.open_problems(), now)
-        members = materialize(incident_members(snapshot, server.triggers(), rules))
+        triggers = server.triggers(snapshot)
+        members = materialize(incident_members(snapshot, triggers, rules))
         keys = members.select(F.col("eventid").cast("string"), "group_key")
         requests = materialize(lookup(validate_pushes(batch), keys, ["eventid"], "left", spread_by=["request_id"]))
 
         incidents = with_hosts(correlate(members, rules), members)
         found = materialize(incidents.join(requests.select("group_key").distinct(), "group_key", "left_semi"))
-        replies = triage(with_request(with_context(found, snapshot, server, [now])), model)
+        replies = triage(with_request(with_context(found, snapshot, triggers, server, [now])), model)
         triaged = store.append(PUSH_TRIAGE, replies.drop("request", "hosts", "lead"))
 
         brief = F.col("context").dropFields("affected_hosts", "other_problems_on_host").alias("context")

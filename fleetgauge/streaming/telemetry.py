@@ -8,7 +8,7 @@ from fleetgauge.operators.capacity import DEFAULT_RULES, CapacityRules, filesyst
 from fleetgauge.operators.inventory import enabled_items, volume_usage
 from fleetgauge.operators.rollups import latest_copies, metric_hours
 from fleetgauge.operators.samples import SAMPLE_ORDER, hourly_rollups, level_changes, samples_of
-from fleetgauge.operators.skew import lookup, prefilter
+from fleetgauge.operators.skew import lookup, matching
 from fleetgauge.plans.extract import land_rollups
 from fleetgauge.storage import Store
 from fleetgauge.streaming.runner import Step, touched
@@ -47,7 +47,7 @@ def maintain_filesystem_daily(silver_items: DataFrame) -> Step:
     volumes = volume_usage(silver_items)
 
     def step(batch: DataFrame, store: Store) -> None:
-        days = upsert_item_hours(prefilter(batch, volumes, "itemid"), store)
+        days = upsert_item_hours(matching(batch, volumes, ["itemid"]), store)
         daily = filesystem_daily(metric_hours(store.read(ITEM_HOURS, partitions=days), volumes))
         store.replace_partitions(FILESYSTEM_DAILY, daily, epoch_seconds(F.col("day")), days)
 
@@ -75,7 +75,7 @@ def track_volume_levels(silver_items: DataFrame, rules: CapacityRules = DEFAULT_
     volumes = volume_usage(silver_items).select("itemid", "host", "filesystem")
 
     def step(batch: DataFrame, store: Store) -> None:
-        hours = store.append_partitions(SAMPLES, prefilter(batch, volumes, "itemid"), _hour())
+        hours = store.append_partitions(SAMPLES, matching(batch, volumes, ["itemid"]), _hour())
         samples = samples_of(store.read(SAMPLES, partitions=hours), volumes)
         within_hours = level_changes(samples.withColumn("level", rules.level(F.col("value"))), restart_every=HOUR)
         store.replace_partitions(CHANGES_WITHIN_HOURS, within_hours.drop("previous_level"), _hour(), hours)

@@ -29,10 +29,13 @@ def session_settings(spark: SparkSession, values: dict[str, str]):
 
 @contextmanager
 def large_input_paths(spark: SparkSession):
-    """Make small inputs take the paths of large ones: nothing is broadcast and every repeated key is hot."""
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        with patch("fleetgauge.operators.skew.MIN_ROWS_PER_SHARE", 1):
-            yield
+    """Make small inputs take the paths of large ones: no broadcasts, hot keys, and rules that count as wide."""
+    with (
+        session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        patch("fleetgauge.operators.skew.MIN_HOT_ROWS", 1),
+        patch("fleetgauge.operators.topology.NARROW_RULE_HOSTS", 8),
+    ):
+        yield
 
 
 @contextmanager

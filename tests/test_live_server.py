@@ -40,7 +40,9 @@ def stand_in_api(body: str) -> tuple[int, str]:
     triggers = {row["triggerid"]: row for row in TABLES["api_triggers"]}
 
     def is_wanted(row: dict) -> bool:
-        if "itemids" in params:
+        if f"{kind}ids" in params:
+            return str(row[f"{kind}id"]) in params[f"{kind}ids"]
+        if "time_from" in params:
             right_type = params.get("history") in (None, 3 * (row["itemid"] % 2))
             in_range = params["time_from"] <= row["clock"] <= params["time_till"]
             return right_type and in_range and str(row["itemid"]) in params["itemids"]

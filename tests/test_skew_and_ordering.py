@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.ordering import number_rows, summarize_with_percentiles, trailing_totals
-from fleetgauge.operators.skew import lookup
+from fleetgauge.operators.skew import lookup, matching
 from tests.builders import frame
 from tests.comparison import tuples
 from tests.conditions import session_settings
@@ -33,6 +33,13 @@ def test_salting_spreads_hot_keys_over_the_tasks(spark, as_if_large, facts):
     assert max(sizes) < sum(sizes) / 4
 
 
+@pytest.mark.parametrize("first_key", [0, 8], ids=["hot key wanted", "hot key unwanted"])
+def test_setting_hot_keys_apart_does_not_change_what_matches(spark, as_if_large, facts, first_key):
+    keys = spark.range(first_key, 500).toDF("key")
+    counted = matching(facts, keys, ["key"], then=lambda rows: rows.groupBy("key").count())
+    assert tuples(counted) == tuples(facts.join(keys, "key").groupBy("key").count())
+
+
 @pytest.mark.parametrize("count", [0, 1, 5_000])
 def test_rows_are_numbered_across_partitions(spark, count):
     with session_settings(spark, SEPARATE_PARTITIONS):
