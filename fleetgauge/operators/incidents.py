@@ -80,8 +80,8 @@ def correlate(members: DataFrame, rules: CorrelationRules = DEFAULT_RULES, **tot
     """One row per incident. The newest problem, ``lead``, speaks for it; ``totals`` are further aggregates.
 
     Every column has a fixed size and is aggregated before the shuffle, so one fault may own most of the
-    problems. The lists that grow with an incident are added only where they are needed, by ``with_hosts`` and
-    ``with_event_ids``.
+    problems. The lists that grow with an incident, ``all_hosts`` and ``all_event_ids``, are built only for the
+    callers that pass them as totals.
     """
     grouped = members.groupBy(*INCIDENT_KEY).agg(
         F.min("name").alias("name"),
@@ -105,19 +105,20 @@ def correlate(members: DataFrame, rules: CorrelationRules = DEFAULT_RULES, **tot
     )
 
 
-def with_hosts(incidents: DataFrame, members: DataFrame, first: int | None = None) -> DataFrame:
-    """Add ``hosts``, the incident's distinct host names in ascending order, or only the ``first`` of them."""
-    hosts = members.select(*INCIDENT_KEY, "host")
-    if first is not None:
-        hosts = top_per_group(hosts.distinct(), INCIDENT_KEY, ["host"], first, "place")
-    listed = hosts.groupBy(*INCIDENT_KEY).agg(F.sort_array(F.collect_set("host")).alias("hosts"))
-    return incidents.join(listed, INCIDENT_KEY)
+def all_hosts() -> Column:
+    """An aggregate: an incident's distinct host names in ascending order."""
+    return F.sort_array(F.collect_set("host"))
 
 
-def with_event_ids(incidents: DataFrame, members: DataFrame) -> DataFrame:
-    """Add ``event_ids``, newest first. This is for reports; the jobs keep events as rows."""
-    newest_first = F.sort_array(F.collect_list("eventid"), asc=False)
-    return incidents.join(members.groupBy(*INCIDENT_KEY).agg(newest_first.alias("event_ids")), INCIDENT_KEY)
+def all_event_ids() -> Column:
+    """An aggregate: an incident's event ids, newest first. It is for reports; the jobs keep events as rows."""
+    return F.sort_array(F.collect_list("eventid"), asc=False)
+
+
+def with_first_hosts(incidents: DataFrame, members: DataFrame, count: int) -> DataFrame:
+    """Add the start of ``all_hosts`` as ``hosts``, without gathering the rest."""
+    first = top_per_group(members.select(*INCIDENT_KEY, "host").distinct(), INCIDENT_KEY, ["host"], count, "place")
+    return incidents.join(first.groupBy(*INCIDENT_KEY).agg(all_hosts().alias("hosts")), INCIDENT_KEY)
 
 
 def rank_incidents(incidents: DataFrame) -> DataFrame:

@@ -38,7 +38,9 @@ def lookup(
     affects the balance, never the result.
     """
     on = tuple(on)
-    hot = {} if fits_in_broadcast(dimension) else _hot_keys(facts if census is None else census, on)
+    census = facts if census is None else census
+    too_small_to_matter = fits_in_broadcast(dimension) or fits_in_broadcast(census, times=10)
+    hot = {} if too_small_to_matter else _hot_keys(census, on)
     if not hot:
         return facts.join(dimension, list(on), how)
 
@@ -79,10 +81,10 @@ def matching(
     return then(ordinary).union(then(facts.where(is_hot).join(hot_keys, on, "left_semi")))
 
 
-def fits_in_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+def fits_in_broadcast(rows: DataFrame, times: int = 1) -> bool:
+    """Whether Spark's size estimate, ``times`` over, is within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return times * int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
 # An iterative job joins the same facts again and again, and need count their keys only once.

@@ -12,13 +12,14 @@ from fleetgauge.operators.incidents import (
     DEFAULT_RULES,
     INCIDENT_KEY,
     CorrelationRules,
+    all_hosts,
     as_snapshot,
     correlate,
     incident_members,
-    with_hosts,
 )
 from fleetgauge.operators.messages import text_report
 from fleetgauge.operators.novelty import mark_unseen, open_sightings
+from fleetgauge.operators.skew import lookup
 from fleetgauge.operators.triage import ERROR, TRIAGE_FIELDS, Model, triage, with_request
 from fleetgauge.plans.seen import add_unseen, read_seen
 from fleetgauge.sinks.delivery import Sinks, send_all, with_delivery
@@ -45,11 +46,9 @@ class Assessment:
     members: DataFrame
     # The incidents with an event that is not in that set.
     candidates: DataFrame
-    problems: int
-    incidents: int
-    new_incidents: int
 
     def sightings(self) -> DataFrame:
+        """Those events, once for each poll that saw them."""
         return self.members.where("unseen").select(*INCIDENT_KEY, "eventid")
 
 
@@ -65,24 +64,24 @@ class Poller:
     def poll(self, store: Store, now: int, *, dry_run: bool = False) -> DataFrame:
         """One cycle over what is open now; returns the new incidents.
 
-        A dry run stops at the ``request`` that the model would be sent, and changes nothing.
+        A dry run needs no model. It stops at the ``request`` that one would be sent, and changes nothing.
         """
         assessment = self.assess(store, as_snapshot(self.server.open_problems(), now), [now])
         return self._requests(assessment.candidates, assessment) if dry_run else self.handle(store, assessment)
 
     def assess(self, store: Store, snapshots: DataFrame, polls: Sequence[int]) -> Assessment:
-        """Correlate the snapshots of ``polls``, which have no repeated rows, and count what is new."""
+        """Correlate the snapshots of ``polls``, which have no repeated rows, and report how much is new."""
         triggers = self.server.triggers(snapshots)
         members = materialize(mark_unseen(incident_members(snapshots, triggers, self.rules), read_seen(store)))
         is_new = F.col("new_events") > 0
         incidents, counts = materialize_measured(
-            with_hosts(correlate(members, self.rules, new_events=F.count_if("unseen")), members),
+            correlate(members, self.rules, hosts=all_hosts(), new_events=F.count_if("unseen")),
             problems=F.coalesce(F.sum("instances"), F.lit(0)),
             incidents=F.count("*"),
             new_incidents=F.count_if(is_new),
         )
         log.info("%(problems)d problems form %(incidents)d incidents, %(new_incidents)d with unseen events", counts)
-        return Assessment(polls, snapshots, triggers, members, incidents.where(is_new), **counts)
+        return Assessment(polls, snapshots, triggers, members, incidents.where(is_new))
 
     def handle(self, store: Store, assessment: Assessment) -> DataFrame:
         """Triage and deliver the new incidents, as if the polls had run one after the other; returns them.
@@ -91,60 +90,53 @@ class Poller:
         pay for it twice. Receipts, reports, log and seen set are then committed together. An incident whose
         model call failed is returned, but stays unseen so that the next cycle tries it again.
         """
-        asked, still_unseen = self._triage_in_order(store, assessment)
+        if self.model is None:
+            raise ValueError("a poller without a model can only make dry runs")
+        triage_all = self._triage_one_poll if len(assessment.polls) == 1 else self._triage_backlog
+        new_incidents, newly_seen = triage_all(store, assessment)
+        asked = _asked(store, assessment)
         triaged = asked.where(F.col("outcome") != ERROR)
-        new_events = still_unseen.groupBy(*INCIDENT_KEY).agg(F.count("*").alias("new_events"))
-        # The whole context goes to the log; the table of emitted incidents keeps its gist.
-        outcomes = asked.select(
-            *INCIDENT_KEY,
-            F.array_size("context.other_problems_on_host").cast("bigint").alias("other_problems"),
-            F.col("context.metric_trend.latest").alias("trend_latest"),
-            "outcome",
-            *TRIAGE_FIELDS,
-            "error",
-        )
-        emitted = (
-            assessment.candidates.drop("new_events", "hosts", "lead")
-            .join(new_events, INCIDENT_KEY)
-            .join(outcomes, INCIDENT_KEY, "left")
-            .fillna({"outcome": ERROR})
-        )
         with store.transaction():
             receipts = store.append(RECEIPTS, send_all(triaged, assessment.members, self.sinks))
             store.append_text(REPORTS, triaged.select(text_report().alias("report")))
-            emitted = store.append(EMITTED, with_delivery(emitted, receipts))
             append_to_log(store, with_delivery(triaged, receipts), "delivered_to")
-            add_unseen(store, still_unseen.where("answered"))
+            add_unseen(store, newly_seen)
             store.drop(UNSENT)
             store.marks[POLLED_THROUGH] = max(assessment.polls)
-        return emitted
+            return store.append(EMITTED, with_delivery(_with_outcome(new_incidents, asked), receipts))
+
+    def _triage_one_poll(self, store: Store, assessment: Assessment) -> tuple[DataFrame, DataFrame]:
+        """Ask about every new incident. Returns those incidents, and the events that are seen from now on."""
+        self._ask(store, _not_yet_asked(assessment.candidates, store), assessment)
+        answered = _asked(store, assessment).where("error IS NULL").select(*INCIDENT_KEY)
+        newly_seen = lookup(assessment.sightings(), answered, INCIDENT_KEY, "left_semi", spread_by=["eventid"])
+        return assessment.candidates, newly_seen
+
+    def _triage_backlog(self, store: Store, assessment: Assessment) -> tuple[DataFrame, DataFrame]:
+        """The same for several polls.
+
+        Whether an incident is new depends on the calls made at earlier polls. Yet they need not be taken one by
+        one: an incident in which an event is sighted first is new whatever happened before, so all of those are
+        asked about at once. Only failed calls leave events unseen, for a further and much smaller wave. A lead
+        event whose call has just failed is not asked about again within the same backlog.
+        """
+        candidates = assessment.candidates
+        while True:
+            asked = _asked(store, assessment)
+            sightings = materialize(open_sightings(assessment.sightings(), _expected_answers(candidates, asked)))
+            surely_new = sightings.where("answered").select(*INCIDENT_KEY).distinct()
+            due, count = materialize_counted(_not_yet_asked(candidates.join(surely_new, INCIDENT_KEY), store))
+            if asked is not None and not count:
+                break
+            if self._ask(store, due, assessment) == 0:
+                break
+        new_events = sightings.groupBy(*INCIDENT_KEY).agg(F.count("*").alias("new_events"))
+        return candidates.drop("new_events").join(new_events, INCIDENT_KEY), sightings.where("answered")
 
     def _requests(self, incidents: DataFrame, assessment: Assessment) -> DataFrame:
         contexts = with_context(incidents, assessment.snapshots, assessment.triggers, self.server, assessment.polls)
         return with_request(contexts)
 
-    def _triage_in_order(self, store: Store, assessment: Assessment) -> tuple[DataFrame, DataFrame]:
-        """Ask about every incident that is new at its poll. Returns the replies and the ``open_sightings``.
-
-        Whether an incident is new depends on the calls made at earlier polls. Yet a backlog need not be taken
-        poll by poll: an incident in which an event is sighted first is new whatever happened before, so all of
-        those are asked at once. Only failed calls leave events unseen, for a further and much smaller wave. A
-        lead event whose call has just failed is not asked about again within the same backlog.
-        """
-        sightings, candidates = assessment.sightings(), assessment.candidates
-        if len(assessment.polls) == 1:
-            self._ask(store, _not_yet_asked(candidates, store), assessment)
-            asked = _asked(store, assessment)
-            return asked, open_sightings(sightings, asked.withColumn("answered", F.isnull("error")))
-
-        while True:
-            asked = _asked(store, assessment)
-            still_unseen = materialize(open_sightings(sightings, _expected_answers(candidates, asked)))
-            certain = still_unseen.where("answered").select(*INCIDENT_KEY).distinct()
-            due, count = materialize_counted(_not_yet_asked(candidates.join(certain, INCIDENT_KEY), store))
-            if (asked is not None and not count) or not self._ask(store, due, assessment):
-                return _asked(store, assessment), still_unseen
-
     def _ask(self, store: Store, incidents: DataFrame, assessment: Assessment) -> int:
         """Store the triage of ``incidents`` and return the number of failed calls."""
         tally = Observation()
@@ -175,3 +167,16 @@ def _expected_answers(candidates: DataFrame, asked: DataFrame | None) -> DataFra
     )
     answered = F.expr("coalesce(failures = 0 OR array_contains(answered_at, poll_clock), true)")
     return candidates.join(per_lead, "lead_eventid", "left").withColumn("answered", answered)
+
+
+def _with_outcome(incidents: DataFrame, asked: DataFrame) -> DataFrame:
+    """Incidents with their triage and the gist of their context; the whole context is in the log."""
+    outcomes = asked.select(
+        *INCIDENT_KEY,
+        F.array_size("context.other_problems_on_host").cast("bigint").alias("other_problems"),
+        F.col("context.metric_trend.latest").alias("trend_latest"),
+        "outcome",
+        *TRIAGE_FIELDS,
+        "error",
+    )
+    return incidents.drop("hosts", "lead").join(outcomes, INCIDENT_KEY, "left").fillna({"outcome": ERROR})

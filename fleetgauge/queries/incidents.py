@@ -5,12 +5,12 @@ The export's recorded replies stand in for the language model, and rehearsal sen
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.alerts import NAME_MASKS, Mask, group_key, severity_code, severity_label
 from fleetgauge.operators import evidence, incidents, messages, novelty, triage
-from fleetgauge.operators.incidents import DEFAULT_RULES, INCIDENT_KEY, CorrelationRules
+from fleetgauge.operators.incidents import DEFAULT_RULES, INCIDENT_KEY, CorrelationRules, all_event_ids, all_hosts
 from fleetgauge.operators.skew import lookup
 from fleetgauge.operators.triage import TRIAGE_FIELDS, HostedModel, RecordedModel
 from fleetgauge.plans.poll import RECEIPTS, REPORTS, Poller
@@ -58,9 +58,9 @@ def host_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlate_incidents(spark: SparkSession, data_dir: str, rules: CorrelationRules = DEFAULT_RULES) -> DataFrame:
     """The open alerts collapsed into incidents, ranked for the engineer on call."""
-    members = materialize(_members(Export(spark, data_dir), rules=rules))
-    ranked = incidents.rank_incidents(incidents.correlate(members, rules).drop("lead"))
-    return incidents.with_event_ids(incidents.with_hosts(ranked, members), members).select(
+    members = _members(Export(spark, data_dir), rules=rules)
+    correlated = incidents.correlate(members, rules, hosts=all_hosts(), event_ids=all_event_ids())
+    return incidents.rank_incidents(correlated.drop("lead")).select(
         "group_key",
         "incident_rank",
         "kind",
@@ -135,8 +135,8 @@ def chat_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 def ack_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The note for the events of each triaged incident, as a payload table."""
     export = Export(spark, data_dir)
-    members = materialize(_members(export))
-    notes = incidents.with_event_ids(_triage(export, members).where("error IS NULL"), members).select(
+    triaged = _triage(export, _members(export), event_ids=all_event_ids())
+    notes = triaged.where("error IS NULL").select(
         "group_key",
         F.lit(messages.NOTE_METHOD).alias("api_method"),
         F.lit(messages.NOTE_ACTION).alias("action"),
@@ -257,8 +257,7 @@ def _members(export: Export, now: int = EXPORTED_AT, rules: CorrelationRules = D
 
 
 def _contexts(export: Export, now: int) -> DataFrame:
-    members = materialize(_members(export, now))
-    correlated = materialize(incidents.with_hosts(incidents.correlate(members), members))
+    correlated = materialize(incidents.correlate(_members(export, now), hosts=all_hosts()))
     return evidence.with_context(correlated, _snapshot(export, now), export.triggers(), export, [now])
 
 
@@ -267,10 +266,10 @@ def _read_replies(export: Export) -> DataFrame:
     return triage.read_replies(replies.withColumn("reply_text", triage.reply_text(F.col("content"))))
 
 
-def _triage(export: Export, members: DataFrame) -> DataFrame:
-    return triage.triage(incidents.correlate(members), RecordedModel(export.table("model_replies")))
+def _triage(export: Export, members: DataFrame, **totals: Column) -> DataFrame:
+    return triage.triage(incidents.correlate(members, **totals), RecordedModel(export.table("model_replies")))
 
 
 def _announcements(export: Export, members: DataFrame) -> DataFrame:
     """Triaged incidents with as many of their hosts as any message shows."""
-    return incidents.with_hosts(_triage(export, members).where("error IS NULL"), members, first=messages.CARD_HOSTS)
+    return incidents.with_first_hosts(_triage(export, members).where("error IS NULL"), members, messages.CARD_HOSTS)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions import strict_json
 from fleetgauge.operators.evidence import with_context
-from fleetgauge.operators.incidents import CorrelationRules, as_snapshot, correlate, incident_members, with_hosts
+from fleetgauge.operators.incidents import CorrelationRules, all_hosts, as_snapshot, correlate, incident_members
 from fleetgauge.operators.skew import lookup
 from fleetgauge.operators.triage import ERROR, TRIAGE_FIELDS, Model, triage, with_request
 from fleetgauge.sinks.enrichment_log import append_to_log
@@ -59,7 +59,7 @@ def enrich_pushes(
         keys = members.select(F.col("eventid").cast("string"), "group_key")
         requests = materialize(lookup(validate_pushes(batch), keys, ["eventid"], "left", spread_by=["request_id"]))
 
-        incidents = with_hosts(correlate(members, rules), members)
+        incidents = correlate(members, rules, hosts=all_hosts())
         found = materialize(incidents.join(requests.select("group_key").distinct(), "group_key", "left_semi"))
         replies = triage(with_request(with_context(found, snapshot, triggers, server, [now])), model)
         triaged = store.append(PUSH_TRIAGE, replies.drop("request", "hosts", "lead"))
