@@ -38,7 +38,7 @@ class ForecastModel:
     half_width: float = 1.645
 
     def predicted(self) -> Column:
-        return _percent(F.col("baseline") + self.reversion * F.col("to_line") + self.growth * F.col("along_line"))
+        return _percent(F.col("level") + self.reversion * F.col("to_line") + self.growth * F.col("along_line"))
 
 
 def fit_forecast(levels: DataFrame, through: date) -> ForecastModel:
@@ -46,10 +46,10 @@ def fit_forecast(levels: DataFrame, through: date) -> ForecastModel:
     future = Window.partitionBy(*VOLUME).orderBy("day_no").rangeBetween(1, HORIZON_DAYS)
     replay = _with_features(
         _fitted_lines(levels, through)
-        .withColumn("outcomes", F.collect_list(F.struct("day_no", "baseline")).over(future))
+        .withColumn("outcomes", F.collect_list(F.struct("day_no", "level")).over(future))
         .where(F.col("levels_so_far") >= MIN_LEVELS)
         .select("*", F.inline("outcomes").alias("target_day", "actual"))
-    ).withColumn("change", F.col("actual") - F.col("baseline"))
+    ).withColumn("change", F.col("actual") - F.col("level"))
 
     # Weighted least squares, pulled towards the defaults by the weight of one observation.
     features = ("to_line", "along_line")
@@ -107,13 +107,13 @@ def held_out_error(forecasts: DataFrame) -> dict:
 
 
 def _fitted_lines(levels: DataFrame, through: date) -> DataFrame:
-    """For every volume and day, the line through the levels of the ``FIT_DAYS`` up to it."""
+    """For every volume and day, the line through the levels of the ``FIT_DAYS`` up to it, held to 0-100."""
     by_day = Window.partitionBy(*VOLUME).orderBy("day_no")
-    x, y = F.col("elapsed").cast("double"), F.col("baseline")
+    x, y = F.col("elapsed").cast("double"), F.col("level")
     totals = {"n": F.count(y), "x": F.sum(x), "y": F.sum(y), "xx": F.sum(x * x), "xy": F.sum(x * y), "yy": F.sum(y * y)}
     summed = (
         levels.where(F.col("day_no") <= day_number(through))
-        .withColumnRenamed("level", "baseline")
+        .withColumns({"baseline": F.col("level"), "level": _percent(F.col("level"))})
         .withColumn("elapsed", F.col("day_no") - F.first("day_no").over(by_day))
         .withColumn("levels_so_far", F.count("*").over(by_day))
         .withColumns({name: total.over(by_day.rangeBetween(1 - FIT_DAYS, 0)) for name, total in totals.items()})
@@ -127,7 +127,7 @@ def _with_features(lines: DataFrame) -> DataFrame:
     leverage = F.expr("1 / n + coalesce(try_divide(pow(elapsed + target_day - day_no - x / n, 2), xx - x * x / n), 0)")
     return lines.withColumns(
         {
-            "to_line": F.expr("y / n + slope * (elapsed - x / n) - baseline"),
+            "to_line": F.expr("y / n + slope * (elapsed - x / n) - level"),
             "along_line": F.expr("slope * (target_day - day_no)"),
             "scale": F.greatest(scatter, F.lit(_MIN_SCATTER)) * F.sqrt(1 + leverage),
         }

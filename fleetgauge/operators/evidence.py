@@ -13,6 +13,7 @@ from fleetgauge.operators.inventory import items_of_type
 from fleetgauge.operators.samples import TREND_HOURS, recent_trends
 from fleetgauge.operators.skew import lookup
 from fleetgauge.sources.server import MonitoringServer
+from fleetgauge.storage import materialize
 
 TREND_FIELDS = ("item", "units", "window_hours", "samples", "latest", "min", "max", "mean", "first_in_window")
 
@@ -63,7 +64,8 @@ def with_context(
     leads = incidents.withColumns({name: F.when(single, F.col("lead")[name]) for name in ("hostid", "itemid")})
 
     neighbours = host_neighbourhoods(snapshots, triggers, only=leads.select("poll_clock", "hostid").distinct())
-    items = items_of_type(server.items(leads)).join(leads.select("itemid").distinct(), "itemid", "left_semi")
+    wanted = leads.select("itemid", F.col("poll_clock").alias("as_of")).distinct()
+    items = materialize(items_of_type(server.items(wanted)).join(wanted, "itemid"))
     history = server.history(items, min(polls) - TREND_HOURS * HOUR, max(polls))
     trends = recent_trends(history, items, polls).select(
         F.col("as_of").alias("poll_clock"), "itemid", F.struct(*TREND_FIELDS).alias("trend")

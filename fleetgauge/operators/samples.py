@@ -72,7 +72,10 @@ def recent_trends(
     hours: int = TREND_HOURS,
     limit: int = TREND_SAMPLES,
 ) -> DataFrame:
-    """For each numeric item and each of ``moments`` (``as_of``), its newest samples of the hours before."""
+    """For each numeric item, a summary of its newest samples of the hours up to its ``as_of``.
+
+    An item may be listed with several ``as_of`` times; ``moments`` holds all the times that occur.
+    """
     numeric = items_of_type(items)
     clock, newest_first = F.col("clock"), [F.desc(name) for name in SAMPLE_ORDER]
     samples = samples_of(history.where(clock.between(min(moments) - hours * HOUR, max(moments))), numeric)
@@ -81,10 +84,11 @@ def recent_trends(
     else:
         # Only the newest samples between two moments can matter to any later one, so the rest are dropped
         # before a sample is copied to every moment that sees it.
-        later = F.filter(F.lit(list(moments)).cast("array<bigint>"), lambda moment: moment >= clock)
-        between_moments = samples.withColumn("later", later).withColumn("stretch", F.size("later"))
-        trimmed = top_per_group(between_moments, ["itemid", "stretch"], newest_first, limit, "place")
-        candidates = trimmed.withColumn("as_of", F.explode("later")).where(clock >= F.col("as_of") - hours * HOUR)
+        stretch = F.size(F.filter(F.lit(list(moments)), lambda moment: moment >= clock))
+        trimmed = top_per_group(samples, ["itemid", stretch], newest_first, limit, "place")
+        candidates = trimmed.join(numeric.select("itemid", "as_of"), "itemid").where(
+            clock.between(F.col("as_of") - hours * HOUR, F.col("as_of"))
+        )
 
     kept = top_per_group(candidates, ["itemid", "as_of"], newest_first, limit, "place")
     summary = kept.groupBy("itemid", "as_of").agg(
@@ -96,8 +100,8 @@ def recent_trends(
         F.max("value").alias("max"),
         round_half_away(F.avg("value"), 4).alias("mean"),
     )
-    labels = numeric.selectExpr("itemid", "coalesce(name, '') AS item", "coalesce(units, '') AS units")
-    return labels.join(summary, "itemid")
+    labels = numeric.selectExpr("itemid", "as_of", "coalesce(name, '') AS item", "coalesce(units, '') AS units")
+    return labels.join(summary, ["itemid", "as_of"])
 
 
 def oldest_samples(history: DataFrame, items: DataFrame, since: int, until: int, limit: int) -> DataFrame:

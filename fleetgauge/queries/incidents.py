@@ -262,7 +262,7 @@ def _contexts(export: Export, now: int) -> DataFrame:
 
 
 def _read_replies(export: Export) -> DataFrame:
-    replies = export.table("model_replies")
+    replies = export.table_to_parse("model_replies")
     return triage.read_replies(replies.withColumn("reply_text", triage.reply_text(F.col("content"))))
 
 

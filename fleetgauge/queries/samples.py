@@ -22,7 +22,8 @@ def hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_recent_trend(spark: SparkSession, data_dir: str, now: int = EXPORTED_AT) -> DataFrame:
     """The course of every numeric item over its newest samples of the last six hours."""
     export = Export(spark, data_dir)
-    return samples.recent_trends(export.table("api_history"), export.items(), [now]).drop("as_of")
+    items = export.items().withColumn("as_of", F.lit(now))
+    return samples.recent_trends(export.table("api_history"), items, [now]).drop("as_of")
 
 
 def history_range_export(

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetgauge.operators.alert_patterns import sightings_of
 from fleetgauge.operators.triage import RecordedModel
 from fleetgauge.plans.poll import EMITTED
 from fleetgauge.queries.defaults import EXPORTED_AT
@@ -74,7 +75,7 @@ def stream_problem_changes(spark: SparkSession, data_dir: str, batches: int = 1)
 def stream_push_poll_latency(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:
     """How much sooner the push path learns of an event than polling does, and which events a path misses."""
     export = Export(spark, data_dir)
-    sightings = alerts.sightings_of(export.stream("pushed_alerts", batches), export.stream("poll_snapshots", batches))
+    sightings = sightings_of(export.stream("pushed_alerts", batches), export.stream("poll_snapshots", batches))
     return _maintained(alerts.FIRST_SIGHTINGS, sightings, alerts.match_sightings)
 
 

@@ -32,6 +32,11 @@ class Export:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(EXPORTED_TABLES[name]).parquet(self.path(name))
 
+    def table_to_parse(self, name: str) -> DataFrame:
+        """A table of JSON text, over all cores. It compresses so well that much work fits in a few small files."""
+        rows, cores = self.table(name), self.spark.sparkContext.defaultParallelism
+        return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, rows.columns[0])
+
     def stream(self, name: str, batches: int = 1) -> DataFrame:
         """Replay a table as a stream of about ``batches`` micro-batches.
 

@@ -83,6 +83,7 @@ class LiveServer:
         return self._by_host("problem.get", schemas.PROBLEMS, fields)
 
     def history(self, items: DataFrame, since: int, until: int) -> DataFrame:
+        items = items.select("itemid", "value_type").distinct()
         requests = plan_requests(items, TimeWindows(since, until), apart_by=["value_type"])
         answers = self._read_range("history.get", requests, history=F.col("value_type").cast("int"))
         records = _with_typed_key(result_records(answers, [], ["itemid", "clock", "ns", "value"]))

@@ -2,14 +2,15 @@
 
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import parse_digits
-from fleetgauge.functions.times import DAY, epoch_seconds, floor_to
-from fleetgauge.operators.incidents import DEFAULT_RULES, CorrelationRules, keyed_problems, with_first_host
+from fleetgauge.functions.times import DAY, floor_to
+from fleetgauge.operators import alert_patterns
+from fleetgauge.operators.alert_patterns import QUIET_SECONDS, SlidingWindows
+from fleetgauge.operators.incidents import DEFAULT_RULES, CorrelationRules, incident_members, keyed_problems
 from fleetgauge.storage import Store, materialize
-from fleetgauge.streaming.pushes import validate_pushes
 from fleetgauge.streaming.runner import Step, touched
 
 FIRINGS = "firings"
@@ -19,86 +20,47 @@ SNAPSHOTS = "snapshots"
 PROBLEM_CHANGES = "problem_changes"
 FIRST_SIGHTINGS = "first_sightings"
 
+TEN_MINUTES_EVERY_TWO = SlidingWindows()
+
 # Event ids rise over time, so a batch touches few ranges of them. The ranges share a fixed set of partitions.
-_ID_RANGE_BITS = 20
-_ID_PARTITIONS = 256
+_ID_RANGE_BITS = 24
+_ID_PARTITIONS = 1_024
 
 
 def detect_storms(
-    triggers: DataFrame, rules: CorrelationRules = DEFAULT_RULES, slide_seconds: int = 120, slides_per_window: int = 5
+    triggers: DataFrame,
+    rules: CorrelationRules = DEFAULT_RULES,
+    windows: SlidingWindows = TEN_MINUTES_EVERY_TWO,
+    partition_seconds: int = DAY,
 ) -> Step:
-    """Find the sliding windows in which one kind of alert starts on several hosts."""
-    reach = (slides_per_window - 1) * slide_seconds
-    slide, window_start = F.col("slide"), F.col("window_start")
+    """Recount the storms of every period in which a window starts that a batch touches.
 
-    def totals(problems):
-        return problems.alias("problems"), F.max("severity").alias("severity"), F.min("clock").alias("clock")
+    Days suit a replay of history. A live stream recounts less with periods of an hour.
+    """
+    period = floor_to(F.col("window_start"), partition_seconds)
 
     def step(batch: DataFrame, store: Store) -> None:
-        firings = (
-            with_first_host(keyed_problems(batch, rules), triggers)
-            .groupBy("group_key", "host", floor_to(F.col("clock"), slide_seconds).alias("slide"))
-            .agg(*totals(F.count("*")))
-        )
-        store.append_partitions(FIRINGS, firings, floor_to(slide, DAY))
-        # Windows belong to the day on which they start, and may reach into the days after it.
-        first_day = floor_to(floor_to(F.col("clock"), slide_seconds) - reach, DAY)
-        days = touched(batch, F.explode(F.sequence(first_day, F.col("clock"), F.lit(DAY))))
-        needed = {day + later for day in days for later in range(0, DAY + reach, DAY)}
-        storms = (
-            store.read(FIRINGS, partitions=needed)
-            .withColumn("window_start", F.explode(F.sequence(slide - reach, slide, F.lit(slide_seconds))))
-            .where(floor_to(window_start, DAY).isin(days))
-            .groupBy("window_start", "group_key")
-            .agg(F.count_distinct("host").alias("host_count"), *totals(F.sum("problems")))
-            .where(F.col("host_count") >= rules.fleet_threshold)
-            .withColumnRenamed("clock", "first_clock")
-        )
-        store.replace_partitions(STORMS, storms, floor_to(window_start, DAY), days)
-
-    return step
+        arrivals = alert_patterns.count_firings(incident_members(batch, triggers, rules), windows)
+        store.append_partitions(FIRINGS, arrivals, floor_to(F.col("slide"), partition_seconds))
 
+        periods = touched(batch.select(F.explode(windows.containing(F.col("clock"))).alias("window_start")), period)
+        overhang = range(0, partition_seconds + windows.reach, partition_seconds)
+        firings = store.read(FIRINGS, partitions={start + later for start in periods for later in overhang})
+        storms = alert_patterns.find_storms(firings, windows, rules.fleet_threshold)
+        store.replace_partitions(STORMS, storms.where(period.isin(periods)), period, periods)
 
-def track_episodes(rules: CorrelationRules = DEFAULT_RULES, quiet_seconds: int = 1_800) -> Step:
-    """Group each kind of alert into episodes that more than ``quiet_seconds`` of silence separate.
+    return step
 
-    Episodes merge without their problems, so the stored episodes are the whole state. Problems are first
-    merged within slots too short to hold such a silence, which bounds what the noisiest kind puts in order.
-    """
 
-    def merged(rows: DataFrame, within) -> DataFrame:
-        grouped = rows.groupBy("group_key", within.alias("within")).agg(
-            F.min("start_clock").alias("start_clock"),
-            F.max("end_clock").alias("end_clock"),
-            F.sum("problems").alias("problems"),
-            F.max("severity").alias("severity"),
-            F.max("lead_eventid").alias("lead_eventid"),
-        )
-        return grouped.drop("within")
+def track_episodes(rules: CorrelationRules = DEFAULT_RULES, quiet_seconds: int = QUIET_SECONDS) -> Step:
+    """Join a batch's problems with the stored episodes, which are the whole state."""
 
     def step(batch: DataFrame, store: Store) -> None:
-        singles = keyed_problems(batch, rules).selectExpr(
-            "group_key",
-            "clock AS start_clock",
-            "clock AS end_clock",
-            "1L AS problems",
-            "severity",
-            "eventid AS lead_eventid",
-        )
-        pieces = merged(singles, floor_to(F.col("start_clock"), quiet_seconds))
-        (earliest,) = singles.agg(F.min("start_clock")).first()
         # Episodes are stored by the day on which they end; those that ended well before the batch are final.
-        stored_days = [] if earliest is None else store.partitions(EPISODES)
-        days = [day for day in stored_days if day + DAY > earliest - quiet_seconds]
-
-        in_time = Window.partitionBy("group_key").orderBy("start_clock", "end_clock")
-        reached = F.max("end_clock").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-        numbered = (
-            pieces.union(store.read(EPISODES, pieces.schema, days))
-            .withColumn("after_silence", F.col("start_clock") - reached > quiet_seconds)
-            .withColumn("episode_no", F.count_if("after_silence").over(in_time))
-        )
-        episodes = merged(numbered, F.col("episode_no"))
+        reached = touched(batch, floor_to(F.col("clock") - quiet_seconds, DAY))
+        days = {day for day in (*store.partitions(EPISODES), *reached) if reached and day >= reached[0]}
+        pieces = alert_patterns.episode_pieces(keyed_problems(batch, rules), quiet_seconds)
+        episodes = alert_patterns.join_episodes(pieces.union(store.read(EPISODES, pieces.schema, days)), quiet_seconds)
         store.replace_partitions(EPISODES, episodes, floor_to(F.col("end_clock"), DAY), days)
 
     return step
@@ -110,63 +72,21 @@ def feed_problem_changes(batch: DataFrame, store: Store) -> None:
     A snapshot that arrives late or in parts corrects its own changes and those of the next snapshot.
     """
     poll_clock = F.col("poll_clock")
-    states = batch.select(poll_clock, "eventid", "name", F.coalesce("severity", F.lit("0")).alias("severity"))
-    arrived = store.append_partitions(SNAPSHOTS, states, poll_clock)
-    following = dict(pairwise(store.partitions(SNAPSHOTS)))
-    polls = set(arrived) | {following[poll] for poll in arrived if poll in following}
-    following = {poll: successor for poll, successor in following.items() if successor in polls}
-
-    def snapshots(which, moment, side: str) -> DataFrame:
-        rows = store.read(SNAPSHOTS, partitions=which)
-        return rows.select(moment.alias("poll_clock"), "eventid", F.struct("name", "severity").alias(side))
-
-    successors = F.map_from_arrays(F.lit(list(following)), F.lit(list(following.values()))).cast("map<bigint, bigint>")
-    compared = (
-        snapshots(polls, poll_clock, "now")
-        .unionByName(snapshots(following, successors[poll_clock], "before"), allowMissingColumns=True)
-        .groupBy("poll_clock", "eventid")
-        .agg(F.max("now").alias("now"), F.max("before").alias("before"))
-    )
-    changes = compared.where("NOT (now.severity <=> before.severity)").selectExpr(
-        "poll_clock",
-        "eventid",
-        "CASE WHEN before IS NULL THEN 'opened' WHEN now IS NULL THEN 'closed' ELSE 'regraded' END AS change_type",
-        "coalesce(now.name, before.name) AS name",
-        "now.severity AS severity",
-        "before.severity AS previous_severity",
+    arrived = store.append_partitions(SNAPSHOTS, batch.select(poll_clock, "eventid", "name", "severity"), poll_clock)
+    consecutive = list(pairwise(store.partitions(SNAPSHOTS)))
+    polls = {*arrived, *(newer for older, newer in consecutive if older in arrived)}
+    successors = {older: newer for older, newer in consecutive if newer in polls}
+    changes = alert_patterns.snapshot_changes(
+        store.read(SNAPSHOTS, partitions=polls), store.read(SNAPSHOTS, partitions=successors), successors
     )
     store.replace_partitions(PROBLEM_CHANGES, changes, poll_clock, polls)
 
 
-def sightings_of(pushes: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Pushes and polled problems as one stream, the input of ``match_sightings``."""
-    pushed = validate_pushes(pushes).selectExpr("eventid", "1L AS pushes", "received_at AS first_push_at")
-    polled = snapshots.selectExpr("string(eventid) AS eventid", "0L AS pushes", "poll_clock AS first_poll_clock")
-    return pushed.unionByName(polled, allowMissingColumns=True)
-
-
 def match_sightings(batch: DataFrame, store: Store) -> None:
-    """Keep, per event, when each path first learned of it. A match has no time limit."""
-
-    def earliest(sightings: DataFrame) -> DataFrame:
-        return sightings.groupBy("eventid").agg(
-            F.sum("pushes").alias("pushes"),
-            F.min("first_push_at").alias("first_push_at"),
-            F.min("first_poll_clock").alias("first_poll_clock"),
-        )
-
-    arrivals = materialize(earliest(batch)).where("eventid IS NOT NULL")
+    """Fold a batch of ``sightings_of`` into the stored first sightings. A match has no time limit."""
+    arrivals = materialize(alert_patterns.first_sightings(batch)).where("eventid IS NOT NULL")
     id_range = F.shiftright(F.coalesce(parse_digits(F.col("eventid"), "bigint"), F.lit(0)), _ID_RANGE_BITS)
     partition = F.pmod(id_range, F.lit(_ID_PARTITIONS))
     partitions = touched(arrivals, partition)
-    merged = earliest(arrivals.union(store.read(FIRST_SIGHTINGS, batch.schema, partitions)))
-    seen_by = F.expr("CASE WHEN pushes = 0 THEN 'poll' WHEN first_poll_clock IS NULL THEN 'push' ELSE 'both' END")
-    matches = merged.select(
-        "eventid",
-        seen_by.alias("seen_by"),
-        "pushes",
-        "first_push_at",
-        "first_poll_clock",
-        (F.col("first_poll_clock") - epoch_seconds(F.col("first_push_at"))).alias("push_lead_seconds"),
-    )
-    store.replace_partitions(FIRST_SIGHTINGS, matches, partition, partitions)
+    merged = alert_patterns.first_sightings(arrivals.union(store.read(FIRST_SIGHTINGS, arrivals.schema, partitions)))
+    store.replace_partitions(FIRST_SIGHTINGS, merged, partition, partitions)

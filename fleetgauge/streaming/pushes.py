@@ -3,10 +3,10 @@
 import time
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions import strict_json
+from fleetgauge.operators.alert_patterns import validate_pushes
 from fleetgauge.operators.evidence import with_context
 from fleetgauge.operators.incidents import CorrelationRules, all_hosts, as_snapshot, correlate, incident_members
 from fleetgauge.operators.skew import lookup
@@ -19,25 +19,10 @@ from fleetgauge.streaming.runner import Step
 PUSH_RESULTS = "push_results"
 PUSH_TRIAGE = "push_triage"
 
-OPTIONAL_MEMBERS = ("trigger_name", "host", "severity")
 # The server chose to push the alert, so no severity is too low.
 PUSH_RULES = CorrelationRules(min_severity=0)
 
 
-def validate_pushes(pushes: DataFrame) -> DataFrame:
-    """Add ``eventid`` as the payload spells it, or null unless all its known members are strings."""
-
-    def checked_id(payload: Column) -> Column:
-        eventid = strict_json.string(payload["eventid"])
-        for name in OPTIONAL_MEMBERS:
-            eventid = F.when(payload[name].isNull() | strict_json.string(payload[name]).isNotNull(), eventid)
-        return eventid
-
-    members = strict_json.members(F.col("payload"), ["eventid", *OPTIONAL_MEMBERS])
-    parsed = pushes.withColumn("payload", strict_json.parse(F.col("body")))
-    return parsed.withColumn("eventid", strict_json.once(members, checked_id)).drop("payload", "body")
-
-
 def enrich_pushes(
     server: MonitoringServer,
     model: Model,

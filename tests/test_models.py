@@ -158,10 +158,11 @@ def test_anomaly_scores_equal_a_direct_mahalanobis_distance(spark, any_export):
 
 
 def test_templates_merge_what_the_masks_leave_apart_and_nothing_else(spark, export_of):
+    mounts = ["/", "C:", "D:", "/var"]
     expected = {
         "Rack <*>: over 90% load": [f"Rack {n}: over 90% load" for n in (1, 12, 130)],
         "Worker job_<*> crashed": ["Worker job_4a2ba6 crashed", "Worker job_a91c0 crashed"],
-        "Volume <*> has little room <*>": [f"Volume {drive}: has little room {n}" for n, drive in enumerate("ACDE")],
+        "Volume <*> has little room <*>": [f"Volume {mount} has little room {n}" for n, mount in enumerate(mounts)],
         "Backup job has started": ["Backup job has started"],
         "Backup job has failed": ["Backup job has failed"],
         "E404": ["E404"],

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fleetgauge.functions.times import DAY, HOUR
+from fleetgauge.operators.alert_patterns import sightings_of
 from fleetgauge.operators.triage import RecordedModel
 from fleetgauge.plans.extract import REJECTED
 from fleetgauge.queries import streams_sql
@@ -60,7 +61,7 @@ def test_order_of_arrival_and_restarts_do_not_matter(spark, awkward_export, stor
     for name in inputs:
         (tmp_path / name).mkdir()
     files = [arriving_files(spark, str(tmp_path / name), schemas.EXPORTED_TABLES[name]) for name in inputs]
-    stream, step = files[0] if len(files) == 1 else alerts.sightings_of(*files), steps(awkward_export)[table]
+    stream, step = files[0] if len(files) == 1 else sightings_of(*files), steps(awkward_export)[table]
 
     def arrive(start: float, end: float) -> None:
         for name in inputs:
