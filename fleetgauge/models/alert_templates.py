@@ -2,8 +2,8 @@
 
 Names are never compared with each other; every step is a grouping over the distinct names:
 
-1. Names get the same *skeleton* if they differ only in words that hold a digit.
-2. Skeletons are merged where enough of them differ in just one word, such as a mount point or a site.
+1. Names get the same *skeleton* if they differ only in words that hold a digit or that a mask hides.
+2. Skeletons that differ in just one word, such as a mount point or a site, are merged if it has enough spellings.
 3. Within each family, a word is volatile only if it really varies. What all its spellings start and end with is
    kept, so ``job_4a2ba6`` and ``job_91c07`` give ``job_<*>``, while a threshold like ``90%`` stays as it is.
 """
@@ -25,16 +25,16 @@ _WORD_CHARACTERS = r"\p{L}\p{N}"
 def mine_templates(problems: DataFrame, min_variants: int = 4, min_fixed_words: int = 2) -> DataFrame:
     """Every distinct ``name`` with its ``template``, its volatile words as ``parameters``, and its ``problems``.
 
-    A plain word becomes a slot when ``min_variants`` skeletons differ only there. A name with fewer than
-    ``min_fixed_words`` to go by stays a template of its own.
+    A plain word becomes a slot when it has ``min_variants`` spellings in otherwise equal skeletons. A name with
+    fewer than ``min_fixed_words`` to go by stays a template of its own.
     """
     names = problems.groupBy("name").agg(F.count("*").alias("problems"))
     names = names.withColumn("words", F.regexp_extract_all("name", F.lit(r"(?U)\S+"), 0))
-    slotted = F.transform("words", lambda word: F.when(word.rlike(r"\p{Nd}"), _SLOT).otherwise(word))
-    skeleton = F.when(_fixed_words(slotted) >= min_fixed_words, slotted).otherwise(F.col("words"))
-    names = materialize(names.withColumn("skeleton", F.array_join(skeleton, " ")))
+    names = names.withColumn("slotted", F.transform("words", _slot_if_volatile))
+    skeleton = F.when(_fixed_words(F.col("slotted")) >= min_fixed_words, F.col("slotted")).otherwise(F.col("words"))
+    names = materialize(names.select("name", "problems", "words", F.array_join(skeleton, " ").alias("skeleton")))
 
-    families = materialize(_families(names.select("skeleton").distinct(), min_variants, min_fixed_words))
+    families = materialize(_families(names.groupBy("skeleton").count(), min_variants, min_fixed_words))
     members = lookup(names, families, ["skeleton"], "left", spread_by=["name"])
     members = members.withColumn("family", F.xxhash64(F.coalesce("family", "skeleton")))
     templates = materialize(_templates(members))
@@ -60,6 +60,10 @@ def summarize_templates(templates: DataFrame) -> DataFrame:
     )
 
 
+def _slot_if_volatile(word: Column) -> Column:
+    return F.when(word.rlike(r"\p{Nd}") | (group_key(word) != word), _SLOT).otherwise(word)
+
+
 def _fixed_words(words: Column) -> Column:
     return F.size(F.filter(words, lambda word: ~word.rlike(r"\p{Nd}")))
 
@@ -67,16 +71,21 @@ def _fixed_words(words: Column) -> Column:
 def _families(skeletons: DataFrame, min_variants: int, min_fixed_words: int) -> DataFrame:
     """For the skeletons that have one, the largest ``family`` that results from opening a single word."""
     opened = F.expr(f"transform(words, (word, index) -> if(index = place, '{_SLOT}', word))")
+    spellings = F.when(F.col("word") == _SLOT, F.col("count")).otherwise(1)
     options = (
         skeletons.withColumn("words", F.split("skeleton", " "))
         .select("*", F.posexplode("words").alias("place", "word"))
         .withColumn("opened", opened)
         .where(_fixed_words(F.col("opened")) > min_fixed_words)
-        .select("skeleton", "place", F.array_join("opened", " ").alias("family"))
+        .select("skeleton", "place", F.array_join("opened", " ").alias("family"), spellings.alias("spellings"))
+    )
+    sizes = (
+        options.groupBy("family", "place")
+        .agg(F.count("*").alias("skeletons"), F.sum("spellings").alias("variants"))
+        .where((F.col("skeletons") > 1) & (F.col("variants") >= min_variants))
     )
-    sizes = options.groupBy("family", "place").count().where(F.col("count") >= min_variants)
     sized = lookup(options, sizes, ["family", "place"], spread_by=["skeleton"])
-    return sized.groupBy("skeleton").agg(F.max(F.struct("count", "family"))["family"].alias("family"))
+    return sized.groupBy("skeleton").agg(F.max(F.struct("skeletons", "family"))["family"].alias("family"))
 
 
 def _templates(members: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def refresh(server: MonitoringServer, warehouse: Store, now: int, *, backfill_da
     """
     load = extract(server, warehouse, now, backfill_days=backfill_days)
 
-    candidate = Store(warehouse.spark, f"{warehouse.root}/_candidate")
+    candidate = Store(warehouse.spark, f"{warehouse.root}/builds")
     with candidate.transaction():
         candidate.share(warehouse, [ITEMS, TRENDS])
         build_models(candidate, utc_date(now))

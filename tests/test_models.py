@@ -160,8 +160,8 @@ def test_anomaly_scores_equal_a_direct_mahalanobis_distance(spark, any_export):
 def test_templates_merge_what_the_masks_leave_apart_and_nothing_else(spark, export_of):
     mounts = ["/", "C:", "D:", "/var"]
     expected = {
-        "Rack <*>: over 90% load": [f"Rack {n}: over 90% load" for n in (1, 12, 130)],
-        "Worker job_<*> crashed": ["Worker job_4a2ba6 crashed", "Worker job_a91c0 crashed"],
+        "Rack <*>: over 90% load": [f"Rack {n}: over 90% load" for n in (1, 12, 130, "spare")],
+        "Worker job_<*> crashed": [f"Worker job_{instance} crashed" for instance in ("4a2ba6", "a91c0", "deabd")],
         "Volume <*> has little room <*>": [f"Volume {mount} has little room {n}" for n, mount in enumerate(mounts)],
         "Backup job has started": ["Backup job has started"],
         "Backup job has failed": ["Backup job has failed"],
@@ -175,7 +175,7 @@ def test_templates_merge_what_the_masks_leave_apart_and_nothing_else(spark, expo
     assert tuples(mined, "name", "template") == sorted(names)
     assert tuples(mined.where("name LIKE 'Volume C:%'"), "parameters") == [(["C:", "1"],)]
     merged = dict(tuples(models.alert_template_summary(spark, export.folder), "template", "group_keys"))
-    assert (merged["Rack <*>: over 90% load"], merged["Worker job_<*> crashed"]) == (3, 1)
+    assert (merged["Rack <*>: over 90% load"], merged["Worker job_<*> crashed"]) == (4, 1)
 
 
 def test_template_and_parameters_give_every_name_back(spark, any_export):
