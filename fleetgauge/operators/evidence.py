@@ -70,9 +70,10 @@ def with_context(
     trends = recent_trends(history, items, polls).select(
         F.col("as_of").alias("poll_clock"), "itemid", F.struct(*TREND_FIELDS).alias("trend")
     )
-    joined = leads
-    for key, evidence in {"hostid": neighbours.select("poll_clock", "hostid", "names"), "itemid": trends}.items():
-        joined = lookup(joined, evidence, ["poll_clock", key], "left", spread_by=["group_key"], census=leads)
+    # The lists of names can be long, so they are joined last and go through no further shuffle.
+    names = neighbours.select("poll_clock", "hostid", "names")
+    joined = lookup(leads, trends, ["poll_clock", "itemid"], "left", spread_by=["group_key"])
+    joined = lookup(joined, names, ["poll_clock", "hostid"], "left", spread_by=["group_key"], census=leads)
 
     merged = F.when(F.col("name_variants") > 1, F.format_string(_MERGED_NOTE, "instances", "name_variants"))
     other_problems = F.coalesce(F.array_remove("names", F.col("name")), F.array())

@@ -32,7 +32,7 @@ _CUT_OFF_STEPS = 1_024
 def numeric_samples(history: DataFrame) -> DataFrame:
     """The distinct samples whose text is a number, with ``value`` as a double."""
     value = F.col("value")
-    return history.where(is_number(value)).select("itemid", *SAMPLE_ORDER, value.cast("double")).distinct()
+    return history.where(is_number(value)).select("itemid", *SAMPLE_ORDER, value.try_cast("double")).distinct()
 
 
 def samples_of(history: DataFrame, items: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The fleet as a graph in which two hosts are linked when an alert rule names both.
 
 A gateway may be linked to a third of the fleet, so every join on a host goes through ``lookup``. Iterations are
-stored as they go: plans stay short, and a lost executor costs one step.
+stored as they go: plans stay short, and a lost executor costs a few steps at most.
 """
 
 from dataclasses import dataclass
@@ -17,6 +17,8 @@ from fleetgauge.storage import materialize, materialize_counted, materialize_mea
 # A rule with more hosts than this is never spelled out as pairs.
 NARROW_RULE_HOSTS = 32
 
+_ITERATIONS_PER_PLAN = 5
+
 
 @dataclass(frozen=True)
 class WideRules:
@@ -121,7 +123,8 @@ def connected_groups(graph: HostGraph) -> DataFrame:
     roots = merges.pop()
     for merge in [*reversed(merges), graph.hosts.selectExpr("hostid AS node", "hostid AS into")]:
         followed = lookup(merge, roots.toDF("into", "root"), ["into"], "left", spread_by=["node"])
-        roots = materialize(followed.select("node", F.coalesce("root", "into").alias("root")))
+        roots = followed.select("node", F.coalesce("root", "into").alias("root"))
+    roots = materialize(roots)
     groups = roots.groupBy("root").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     labelled = lookup(roots, groups, ["root"], spread_by=["node"])
     return labelled.select(F.col("node").alias("hostid"), "group_id", "group_size")
@@ -159,14 +162,19 @@ def page_rank(graph: HostGraph, iterations: int = 20, damping: float = 0.85) ->
     share = 1 / hosts
     linked = degrees.where("links > 0")
     scores = linked.withColumn("score", F.lit(share))
-    for _ in range(iterations):
+    # Iterations within one plan share a shuffle of the links. Wide rules read the scores several times, which
+    # would multiply the plan with every iteration.
+    per_plan = 1 if graph.wide else _ITERATIONS_PER_PLAN
+    for done in range(1, iterations + 1):
         share = (1 - damping + damping * share * counted["unlinked"]) / hosts
-        received = graph.sum_over_neighbours(scores.selectExpr("hostid", "score / links AS amount"))
-        scores = materialize(
-            received.unionByName(linked, allowMissingColumns=True)
+        scores = (
+            graph.sum_over_neighbours(scores.selectExpr("hostid", "score / links AS amount"))
+            .unionByName(linked, allowMissingColumns=True)
             .groupBy("hostid")
             .agg(F.max("links").alias("links"), (F.sum("amount") * damping + share).alias("score"))
         )
+        if done % per_plan == 0:
+            scores = materialize(scores)
     return scores.union(degrees.where("links = 0").withColumn("score", F.lit(share)))
 
 

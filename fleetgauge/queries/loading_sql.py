@@ -28,8 +28,9 @@ def load(since: str | int, now: int) -> str:
     """
 
 
-def first_cursor(now: int) -> str:
-    return f"(SELECT coalesce(max(clock), {now - DAY}) FROM bronze_trends)"
+def resumed_load(stored: str, now: int) -> str:
+    """The rows that one run appends after the ``stored`` rows."""
+    return load(f"(SELECT coalesce(max(clock), {now - DAY}) FROM ({stored}))", now)
 
 
 def _measure(name: str) -> str:
@@ -51,12 +52,9 @@ def _column_profiles(table: str, rows: str, columns: str) -> str:
 STORED_ITEMS = ITEM_SNAPSHOT
 
 INCREMENTAL_LOADS = f"""
-WITH cursor_1 AS (SELECT {first_cursor(EXPORTED_AT - 2 * DAY)}),
-     run_1 AS ({load("(FROM cursor_1)", EXPORTED_AT - 2 * DAY)}),
-     cursor_2 AS (SELECT coalesce(max(clock), (FROM cursor_1)) FROM run_1),
-     run_2 AS ({load("(FROM cursor_2)", EXPORTED_AT - DAY)}),
-     cursor_3 AS (SELECT coalesce(max(clock), (FROM cursor_2)) FROM run_2),
-     run_3 AS ({load("(FROM cursor_3)", EXPORTED_AT)})
+WITH run_1 AS ({resumed_load("FROM bronze_trends", EXPORTED_AT - 2 * DAY)}),
+     run_2 AS ({resumed_load("FROM bronze_trends UNION ALL FROM run_1", EXPORTED_AT - DAY)}),
+     run_3 AS ({resumed_load("FROM bronze_trends UNION ALL FROM run_1 UNION ALL FROM run_2", EXPORTED_AT)})
 FROM run_1 UNION ALL FROM run_2 UNION ALL FROM run_3
 """
 

@@ -4,7 +4,7 @@ from fleetgauge.functions.times import utc_date
 from fleetgauge.queries import layers_sql
 from fleetgauge.queries.defaults import EXPORTED_AT, LAST_LOAD_DAY
 from fleetgauge.queries.layers_sql import rounded
-from fleetgauge.queries.loading_sql import first_cursor, load
+from fleetgauge.queries.loading_sql import resumed_load
 
 
 def _warehouse(trends: str, as_of: object) -> str:
@@ -78,7 +78,7 @@ _TEST_RESULTS = " UNION ALL ".join(
 
 _AS_LOADED = _warehouse("FROM bronze_trends", LAST_LOAD_DAY)
 _AS_REFRESHED = _warehouse(
-    f"FROM bronze_trends UNION ALL BY NAME {load(first_cursor(EXPORTED_AT), EXPORTED_AT)}", utc_date(EXPORTED_AT)
+    f"FROM bronze_trends UNION ALL BY NAME {resumed_load('FROM bronze_trends', EXPORTED_AT)}", utc_date(EXPORTED_AT)
 )
 
 PARSED_ITEMS = layers_sql.PARSED_ITEMS

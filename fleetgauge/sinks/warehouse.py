@@ -1,5 +1,6 @@
 """The bronze tables in a SQL warehouse, loaded over JDBC by many tasks at once."""
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -96,4 +97,5 @@ def _new_embedded_database(spark: SparkSession) -> str:
     folder = scratch_folder(spark, "derby").removeprefix("file:")
     for name, value in _DERBY_PROPERTIES.items():
         spark._jvm.System.setProperty(name, value)
-    return f"jdbc:derby:{folder};create=true"
+    # Derby cannot keep its files on a distributed file system.
+    return f"jdbc:derby:{folder if ':' not in folder else 'memory:' + uuid.uuid4().hex};create=true"
