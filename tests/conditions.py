@@ -11,6 +11,20 @@ from pyspark.sql import SparkSession
 
 from fleetgauge.storage import Store
 
+# On a handful of rows, generating code and re-planning between stages cost far more than they save.
+FOR_TINY_INPUTS = {
+    "spark.sql.shuffle.partitions": "2",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+}
+AS_IN_PRODUCTION = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.codegen.wholeStage": "true",
+    "spark.sql.codegen.factoryMode": "FALLBACK",
+}
+
 
 @contextmanager
 def session_settings(spark: SparkSession, values: dict[str, str]):
@@ -33,6 +47,7 @@ def large_input_paths(spark: SparkSession):
     with (
         session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
         patch("fleetgauge.operators.skew.MIN_HOT_ROWS", 1),
+        patch("fleetgauge.operators.skew.HOT_SHARE_OF_A_TASK", 0.125),
         patch("fleetgauge.operators.topology.NARROW_RULE_HOSTS", 8),
     ):
         yield

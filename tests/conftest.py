@@ -8,14 +8,14 @@ from fleetgauge.sources.export import Export
 from fleetgauge.storage import SHARED_FOLDER_SETTING, Store
 from tests.awkward_fleet import awkward_tables
 from tests.builders import write_export
-from tests.conditions import large_input_paths
+from tests.conditions import FOR_TINY_INPUTS, large_input_paths
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        **FOR_TINY_INPUTS,
         "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # The tests run thousands of tiny jobs; these two cut the fixed cost of each.
         "spark.sql.ui.explainMode": "simple",

@@ -1,7 +1,6 @@
 """Every query whose result SQL can state, compared with that SQL on three very different exports."""
 
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import nullcontext
 
 import pytest
 
@@ -24,7 +23,7 @@ from fleetgauge.queries import (
     streams_sql,
 )
 from tests.comparison import assert_matches_sql
-from tests.conditions import large_input_paths
+from tests.conditions import AS_IN_PRODUCTION, large_input_paths, session_settings
 
 STATED_IN_SQL = {
     marts.silver_items: marts_sql.PARSED_ITEMS,
@@ -114,7 +113,8 @@ def comparisons(request, spark):
     def compare(query):
         assert_matches_sql(query(spark, folder), folder, STATED_IN_SQL[query])
 
-    conditions = large_input_paths(spark) if request.param == "awkward_export" else nullcontext()
+    is_awkward = request.param == "awkward_export"
+    conditions = large_input_paths(spark) if is_awkward else session_settings(spark, AS_IN_PRODUCTION)
     with conditions, ThreadPoolExecutor(max_workers=6) as pool:
         yield {query: pool.submit(compare, query) for query in selected}
         pool.shutdown(cancel_futures=True)

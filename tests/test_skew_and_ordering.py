@@ -10,7 +10,7 @@ from tests.builders import frame
 from tests.comparison import tuples
 from tests.conditions import session_settings
 
-SEPARATE_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+SEPARATE_PARTITIONS = {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @pytest.fixture
