@@ -84,7 +84,12 @@ def matching(
 def fits_in_broadcast(rows: DataFrame, times: int = 1) -> bool:
     """Whether Spark's size estimate, ``times`` over, is within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return times * int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return times * estimated_bytes(rows) <= threshold
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's optimiser expects, without running anything."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 # An iterative job joins the same facts again and again, and need count their keys only once.
