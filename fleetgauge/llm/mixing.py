@@ -79,9 +79,8 @@ def _words_per_weight(sources: DataFrame, limit: Column, share: float) -> float:
     level = 0.0
     while True:
         full = limit <= F.col("weight") * level
-        words, weight = sources.agg(
-            F.sum("source_size") * share - F.sum(F.when(full, limit).otherwise(0)), F.sum(F.when(~full, F.col("weight")))
-        ).first()
+        unplaced = F.sum("source_size") * share - F.sum(F.when(full, limit).otherwise(0))
+        words, weight = sources.agg(unplaced, F.sum(F.when(~full, F.col("weight")))).first()
         if not weight or words / weight <= level:
             return level
         level = words / weight

@@ -9,14 +9,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge.llm import kneser_ney, language_id
 from fleetgauge.llm.exact_dedup import exact_duplicates, longest_first
+from fleetgauge.llm.jaccard_join import near_duplicate_groups
 from fleetgauge.llm.mixing import cycled_weights, plan_mix
+from fleetgauge.llm.neighbours import nearest_neighbours
 from fleetgauge.llm.packing import pack
+from fleetgauge.llm.perplexity import classify_quality
 from fleetgauge.llm.secret_scan import KINDS, scan_secrets
 from fleetgauge.llm.substring_dedup import remove_repeats
+from fleetgauge.llm.surrogates import replace_personal_data
 
 SOURCE_WEIGHTS = (1, 2, 3)
 TOKENIZER_FILE = "byte_bpe_50k.json"
+# Known to everyone, so only for trials.
+TRIAL_SURROGATE_KEY = b"surrogates for trials"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,15 +35,16 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-def with_checksums(pieces: DataFrame, *more: str) -> DataFrame:
-    """Where each packed piece lies, with the CRC-32 of its ids."""
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with the CRC-32 of their ids."""
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", *more)
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """All documents packed into sequences of 1,024 tokens; one row per piece."""
-    return with_checksums(pack(read_table(spark, data_dir, "documents"), tokenizer_file or default_tokenizer()))
+    pieces = pack(read_table(spark, data_dir, "documents"), tokenizer_file or default_tokenizer())
+    return with_checksums(pieces).drop("ids")
 
 
 def secret_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +68,17 @@ def secret_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, linked by sharing nine tenths of their three-word shingles."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=3, percent=90).drop("row_key")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 20, its 20 nearest among all others."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20).neighbours
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document once every 20 words that occur earlier in the corpus are removed."""
     cleaned = remove_repeats(read_table(spark, data_dir, "documents"), width=20)
@@ -71,6 +90,28 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read_table(spark, data_dir, "documents"), preference=longest_first()).drop("row_key")
 
 
+def surrogate_texts(spark: SparkSession, data_dir: str, key: bytes = TRIAL_SURROGATE_KEY) -> DataFrame:
+    """Every text with surrogates in place of its personal data, and the number of mentions replaced."""
+    scrubbed = replace_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"), key)
+    return scrubbed.select("doc_id", "text", F.size("replaced").cast("bigint").alias("n_replaced"))
+
+
+def perplexity_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document judged by a model of all documents that are labelled as good and not toxic."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    good = read_table(spark, data_dir, "labels").where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
+    return classify_quality(docs, kneser_ney.train(docs.join(good, "doc_id", "left_semi")))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, from a model that has not seen the quarter of them that is ``held_out``."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    predicted = language_id.identify_languages(docs, language_id.train(docs.where(~held_out)))
+    n_spans = F.size("spans").alias("n_spans")
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", n_spans)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of each document, when the sources weigh 1, 2 and 3 in turn."""
     docs = read_table(spark, data_dir, "documents")

@@ -59,9 +59,8 @@ KINDS = (*(pattern.kind for pattern in BASE_PATTERNS), "live")
 _PLACEHOLDER = re.compile(r"(?i)example|sample|dummy|placeholder|changeme|redacted|your[_-]|x{4}|0{6}|123456|abcdef")
 _MIN_BITS_PER_CHARACTER = 2.75
 
-_CANDIDATES = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "digest": pa.binary(), "random": pa.bool_()})
-)
+_CANDIDATE = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "digest": pa.binary(), "random": pa.bool_()}
+_CANDIDATES = pa.list_(pa.struct(_CANDIDATE))
 
 
 @dataclass(frozen=True)
@@ -94,15 +93,13 @@ def scan_secrets(
     scanned = stage(spread(docs).select(row_key(), *holders, find("text").alias("candidates")))
     candidates = scanned.select("row_key", "owner", "repository", F.inline("candidates"))
 
-    verdict = (
-        F.when((F.col("owners") >= rules.example_owners) & (F.col("repositories") >= rules.example_repositories), "example")
-        .when(F.col("random"), "live")
-        .otherwise("weak")
-    )
+    copied = (F.col("owners") >= rules.example_owners) & (F.col("repositories") >= rules.example_repositories)
+    verdict = F.when(copied, "example").when(F.col("random"), "live").otherwise("weak")
     judged = lookup(candidates, _count_holders(candidates), ["digest"], spread_by=["row_key"])
     reported = judged.withColumn("verdict", verdict).where("kind != 'live' OR verdict = 'live'")
     finding = F.struct("kind", "start", "end", "repositories", "owners", "verdict").alias("finding")
-    in_order = F.sort_array(F.collect_set(F.struct("start", F.array_position(F.lit(list(KINDS)), F.col("kind")), finding)))
+    kind_number = F.array_position(F.lit(list(KINDS)), F.col("kind"))
+    in_order = F.sort_array(F.collect_set(F.struct("start", kind_number, finding)))
     per_row = reported.groupBy("row_key").agg(in_order["finding"].alias("findings"))
     listed = scanned.select("row_key").join(per_row, "row_key", "left")
     return listed.select("row_key.doc_id", F.coalesce("findings", F.array()).alias("findings"))

@@ -35,7 +35,7 @@ def stage_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict
 
 def row_key() -> Column:
     """Tells documents apart even where ids are null or used twice. Only repeats of a row share it."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("row_key")
+    return F.expr("struct(bigint(doc_id) AS doc_id, xxhash64(text) AS text_hash)").alias("row_key")
 
 
 def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
@@ -57,8 +57,8 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if worthwhile else rows
 
 
-def in_chunks(docs: DataFrame, chunk_bytes: int) -> tuple[DataFrame, int]:
-    """``doc_id`` and ``text`` with a ``chunk`` number, and the size of all texts in bytes.
+def in_chunks(docs: DataFrame, chunk_bytes: int, *carried: str) -> tuple[DataFrame, int]:
+    """``doc_id``, ``text`` and the ``carried`` columns with a ``chunk`` number, and the size of all texts in bytes.
 
     Rows are dealt by a hash of id and text, so a chunk holds about ``chunk_bytes`` however large the corpus is,
     copies of a text are scattered, and every pass sees the same chunks.
@@ -67,7 +67,7 @@ def in_chunks(docs: DataFrame, chunk_bytes: int) -> tuple[DataFrame, int]:
     cores = docs.sparkSession.sparkContext.defaultParallelism
     chunks = max(1, math.ceil(total / chunk_bytes), min(cores, total // _LEAST_BYTES_PER_TASK))
     chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).cast("int")
-    return docs.select(chunk.alias("chunk"), F.col("doc_id").cast("bigint"), "text"), total
+    return docs.select(chunk.alias("chunk"), F.col("doc_id").cast("bigint"), "text", *carried), total
 
 
 @contextmanager

@@ -27,6 +27,8 @@ _BYTES_PER_WORD = 6
 # Odd numbers, one for each row of the sketch, for multiply-shift hashing.
 _ROW_MULTIPLIERS = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)
 
+_SKETCHES = "chunk int, shard int, entries binary"
+_ANSWERS = "chunk int, shard int, repeated binary"
 _SUSPECTS = "high long, low long, start int, doc_id long, chunk int, row int, repeats_in_chunk boolean"
 _RESULT = "doc_id long, n_words long, n_removed long, kept_text string, removed array<struct<start long, end long>>"
 
@@ -63,10 +65,9 @@ def remove_repeats(
     shards = sketch.shards(text_bytes)
     by_chunk = chunks.groupBy("chunk")
 
-    sketches = by_chunk.applyInArrow(lambda chunk: _sketch(chunk, width, shards), "chunk int, shard int, entries binary")
-    answers = sketches.groupBy("shard").applyInArrow(
-        lambda shard: _merge_and_estimate(shard, sketch.width_bits), "chunk int, shard int, repeated binary"
-    )
+    sketches = by_chunk.applyInArrow(lambda chunk: _sketch(chunk, width, shards), _SKETCHES)
+    by_shard = sketches.groupBy("shard")
+    answers = by_shard.applyInArrow(lambda shard: _merge_and_estimate(shard, sketch.width_bits), _ANSWERS)
     suspects = by_chunk.cogroup(stage(answers).groupBy("chunk")).applyInArrow(
         lambda chunk, answered: _suspects(chunk, answered, width, shards), _SUSPECTS
     )
@@ -76,7 +77,8 @@ def remove_repeats(
     same_words = Window.partitionBy("high", "low", F.when(settled, F.col("chunk")))
     later = F.rank().over(same_words.orderBy(F.asc_nulls_last("doc_id"), "start")) > 1
     repeats = stage(suspects.withColumn("goes", later | settled).where("goes").select("chunk", "row", "start"))
-    return by_chunk.cogroup(repeats.groupBy("chunk")).applyInArrow(lambda chunk, found: _cut(chunk, found, width), _RESULT)
+    with_repeats = by_chunk.cogroup(repeats.groupBy("chunk"))
+    return with_repeats.applyInArrow(lambda chunk, found: _cut(chunk, found, width), _RESULT)
 
 
 def _entries(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -94,7 +96,8 @@ def _sketch(chunk: pa.Table, width: int, shards: int) -> pa.Table:
     entries, used, sizes = _entries(hash_windows(hash_words(words), counts, width)[0], shards)
     keys = entries.astype(np.uint32)
     packed = pa.array([keys[start:][:size].tobytes() for start, size in zip(starts_of(sizes), sizes)], pa.binary())
-    return pa.table({"chunk": pa.repeat(chunk["chunk"][0], len(used)), "shard": used.astype(np.int32), "entries": packed})
+    number = pa.repeat(chunk["chunk"][0], len(used))
+    return pa.table({"chunk": number, "shard": used.astype(np.int32), "entries": packed})
 
 
 def _merge_and_estimate(sketches: pa.Table, width_bits: int) -> pa.Table:
@@ -115,8 +118,8 @@ def _suspects(chunk: pa.Table, answers: pa.Table, width: int, shards: int) -> pa
     words, counts = split_words(texts)
     hashes, firsts = hash_windows(hash_words(words), counts, width)
     entries, _, sizes = _entries(hashes, shards)
-    repeated = np.zeros(len(entries), bool)
-    for start, size, bits in zip(starts_of(sizes), sizes, answers.sort_by("shard")["repeated"].to_pylist(), strict=True):
+    repeated, per_shard = np.zeros(len(entries), bool), answers.sort_by("shard")["repeated"].to_pylist()
+    for start, size, bits in zip(starts_of(sizes), sizes, per_shard, strict=True):
         repeated[start:][:size] = np.unpackbits(np.frombuffer(bits, np.uint8), count=size)
     firsts = firsts[np.flatnonzero(pc.is_in(hashes, pa.array(entries[repeated])))]
 
