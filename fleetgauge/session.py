@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One poll or refresh compiles more than the default 100 classes, and the next one needs them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A table has a folder per day, and listing a few months of them is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Otherwise every stream compiles its classes anew, in a class loader of its own.
     "spark.sql.artifact.isolation.enabled": "false",
 }

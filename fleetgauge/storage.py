@@ -1,15 +1,20 @@
 """Parquet tables in shared storage: scratch results that cut lineage, and the tables that jobs maintain.
 
-Nothing here overwrites or deletes a file. Overwriting plain Parquet in place is not atomic, so a job that
-stopped halfway would leave a table empty; every write goes to a new folder instead.
+Nothing here overwrites a file. Overwriting plain Parquet in place is not atomic, so a job that stopped halfway
+would leave a table empty; every write goes to a new folder instead. Only a job's own scratch results are ever removed.
 """
 
 import copy
+import hashlib
 import json
+import re
 import tempfile
 import uuid
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +24,14 @@ from fleetgauge.session import runs_in_one_process
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# This many folders of one generation are merged into one of the next.
+MERGE_WIDTH = 16
+
 _FEW_PARTITIONS = 8
+# A store's own folders are named after the version that adds them and, if merged, their generation.
+_OWN_FOLDER = re.compile(r"\w+/(?P<version>\d{12})-[0-9a-f]{32}(?:-(?P<generation>\d+))?")
+
+_to_discard: ContextVar[list[str] | None] = ContextVar("scratch folders to discard", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -39,6 +51,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     The result survives the loss of any executor, and Spark knows its true size when it plans joins on it.
     """
     folder = scratch_folder(rows.sparkSession, "rows")
+    if _to_discard.get() is not None:
+        _to_discard.get().append(folder)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
@@ -56,6 +70,27 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["rows_written"]
 
 
+@contextmanager
+def discarding_scratch(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the folders that ``materialize`` made in it.
+
+    A service wraps each cycle in this, so that its scratch space does not grow with its uptime.
+    """
+    made: list[str] = []
+    outer = _to_discard.set(made)
+    try:
+        yield
+    finally:
+        _to_discard.reset(outer)
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def by_partition(rows: DataFrame, partition: Column) -> DataFrame:
+    """Arrange rows for a partitioned write: one file for a small partition, and many tasks for a large one."""
+    return rows.withColumn("_part", partition).hint("rebalance", "_part").drop("_part")
+
+
 class Store:
     """A folder of named tables whose changes become visible together or not at all.
 
@@ -73,7 +108,7 @@ class Store:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._file_system(root)
         self.root = self._qualified(root)
-        self._version, manifest = self._newest_manifest()
+        self.version, manifest = self._newest_manifest()
         self._tables: dict[str, dict] = manifest["tables"]
         self.marks: dict = manifest["marks"]
         self._open_transactions = 0
@@ -89,12 +124,12 @@ class Store:
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
-        """Publish the changes made in the block, or discard them if it raises. Blocks may be nested."""
+        """Publish the changes made in the block, if any, or discard them if it raises. Blocks may be nested."""
         before = copy.deepcopy((self._tables, self.marks))
         self._open_transactions += 1
         try:
             yield
-            if self._open_transactions == 1:
+            if self._open_transactions == 1 and (self._tables, self.marks) != before:
                 self._commit()
         except BaseException:
             self._tables, self.marks = before
@@ -110,11 +145,23 @@ class Store:
 
     def folders(self, name: str, partitions: Collection[int] | None = None) -> list[str]:
         """The folders that hold a table, or the given partitions of it."""
-        return [
-            folder if ":" in folder else f"{self.root}/{folder}"
-            for partition, folder in self._entries(name)
-            if partitions is None or partition in partitions
-        ]
+        chosen = (folder for part, folder in self._entries(name) if partitions is None or part in partitions)
+        return list(map(self._absolute, chosen))
+
+    def fingerprints(self, name: str) -> dict[str, str]:
+        """A short digest of the folders of each partition, to be kept in a mark for ``changed_partitions``."""
+        digests = defaultdict(hashlib.sha256)
+        for partition, folder in self._entries(name):
+            digests[json.dumps(partition)].update(self._absolute(folder).encode())
+        return {partition: digest.hexdigest()[:16] for partition, digest in digests.items()}
+
+    def changed_partitions(self, name: str, earlier: Mapping[str, str] | None) -> list[int] | None:
+        """The partitions that differ from ``earlier`` fingerprints.
+
+        ``None`` stands for all: there are no earlier ones, or rows outside the partitions have changed.
+        """
+        changed = {json.loads(partition) for partition, _ in self.fingerprints(name).items() ^ (earlier or {}).items()}
+        return None if earlier is None or None in changed else sorted(changed)
 
     def read(
         self, name: str, schema: StructType | str | None = None, partitions: Collection[int] | None = None
@@ -123,11 +170,17 @@ class Store:
 
         With ``schema``, a table that does not exist yet reads as empty.
         """
-        if schema is None:
-            if name not in self._tables:
-                raise LookupError(f"{self.root} has no table {name}")
-            schema = StructType.fromJson(self._tables[name]["schema"])
-        return self.spark.read.schema(schema).parquet(*self.folders(name, partitions))
+        return self.spark.read.schema(schema or self.schema(name)).parquet(*self.folders(name, partitions))
+
+    def read_since(self, name: str, version: int) -> DataFrame:
+        """The rows of a table that were written after the store had that ``version``."""
+        newer = [self._absolute(folder) for _, folder in self._entries(name) if _number(folder, "version") > version]
+        return self.spark.read.schema(self.schema(name)).parquet(*newer)
+
+    def schema(self, name: str) -> StructType:
+        if name not in self._tables:
+            raise LookupError(f"{self.root} has no table {name}")
+        return StructType.fromJson(self._tables[name]["schema"])
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if needed. Returns the added rows as stored."""
@@ -146,14 +199,14 @@ class Store:
         self._register(name, rows.schema, entries)
         return sorted(partition for partition, _ in entries)
 
-    def replace_partitions(self, name: str, rows: DataFrame, partition: Column, partitions: Collection[int]) -> None:
-        """Put ``rows`` in place of the given partitions; one that gets no rows becomes empty."""
+    def replace_partitions(
+        self, name: str, rows: DataFrame, partition: Column, partitions: Collection[int] | None
+    ) -> None:
+        """Put ``rows`` in place of the given partitions, or of all; one that gets no rows becomes empty."""
         self.drop(name, partitions)
-        if len(partitions) > _FEW_PARTITIONS:
-            # Every task would leave a sliver in every partition. Rebalancing gives a small partition one file,
-            # and still spreads a large one over many tasks.
-            rows = rows.withColumn("_part", partition).hint("rebalance", "_part").drop("_part")
-        self.append_partitions(name, rows, partition)
+        # With many partitions, every task would otherwise leave a sliver in each.
+        few = partitions is not None and len(partitions) <= _FEW_PARTITIONS
+        self.append_partitions(name, rows if few else by_partition(rows, partition), partition)
 
     def replace_partition(self, name: str, rows: DataFrame, partition: int | str) -> DataFrame:
         """Make ``rows`` the whole content of one partition."""
@@ -177,9 +230,41 @@ class Store:
 
     def append_text(self, name: str, lines: DataFrame) -> None:
         """Add a single string column as UTF-8 text files, to be found again through ``folders``."""
-        folder = self._new_folder(name)
-        lines.write.text(f"{self.root}/{folder}")
-        self._register(name, lines.schema, [[None, folder]])
+        self._write_folder(name, lines, None, "text")
+
+    def merge_small_folders(
+        self, name: str, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows, partition: Column | None = None
+    ) -> None:
+        """Call after each append to keep a table's folders few; ``combine`` may condense the rows that are merged.
+
+        Only folders of one generation are merged, so both the number of folders and the times that a row is rewritten
+        grow with the logarithm of the number of appends.
+        """
+        for generation in count():
+            peers = [entry for entry in self._entries(name) if _number(entry[1], "generation") == generation]
+            sizes = Counter(part for part, _ in peers)
+            due = [entry for entry in peers if sizes[entry[0]] >= MERGE_WIDTH]
+            if not due:
+                return
+            table, folder = self._tables[name], f"{self._new_folder(name)}-{generation + 1}"
+            file_format, target = table.get("format", "parquet"), self._absolute(folder)
+            sources = [self._absolute(old) for _, old in due]
+            rows = combine(self.spark.read.load(sources, file_format, self.schema(name)))
+            if partition is None:
+                rows.hint("rebalance").write.save(target, file_format)
+            else:
+                by_partition(rows, partition).withColumn("_part", partition).write.parquet(target, partitionBy="_part")
+            merged = [[None, folder]] if partition is None else self._partitions_in(folder)
+            table["folders"] = [entry for entry in table["folders"] if entry not in due] + merged
+
+    def write_note(self, relative_path: str, text: str) -> str:
+        """Write a small new text file inside the store, and return its path."""
+        stream = self._files.create(self._path(self._absolute(relative_path)), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        return self._absolute(relative_path)
 
     def link(self, name: str, folders: Sequence[str], schema: StructType) -> None:
         """Make Parquet data that lies elsewhere the content of a table, without copying or changing it."""
@@ -190,7 +275,7 @@ class Store:
         """Take over tables as they now stand in another store, without copying them."""
         for name in names:
             entries = [[entry[0], folder] for entry, folder in zip(other._entries(name), other.folders(name))]
-            self._tables[name] = {"schema": other._tables[name]["schema"], "folders": entries}
+            self._tables[name] = {**other._tables[name], "folders": entries}
 
     def drop(self, name: str, partitions: Collection[int | str] | None = None) -> None:
         """Forget a table, or the given partitions of it. The files stay."""
@@ -200,34 +285,37 @@ class Store:
             self._tables[name]["folders"] = [entry for entry in self._entries(name) if entry[0] not in partitions]
 
     def _commit(self) -> None:
-        draft = self._path(f"{self.root}/_manifests/{uuid.uuid4().hex}.draft")
-        final = self._path(f"{self.root}/_manifests/{self._version + 1:012d}.json")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(json.dumps({"tables": self._tables, "marks": self.marks}).encode())
-        finally:
-            stream.close()
+        manifest = json.dumps({"tables": self._tables, "marks": self.marks})
+        draft = self._path(self.write_note(f"_manifests/{uuid.uuid4().hex}.draft", manifest))
+        final = self._manifest(self.version + 1)
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise RuntimeError(f"another job has committed to {self.root} since it was opened")
-        self._version += 1
+        self.version += 1
 
     def _entries(self, name: str) -> list[list]:
         return self._tables[name]["folders"] if name in self._tables else []
 
-    def _register(self, name: str, schema: StructType, entries: list[list]) -> None:
-        self._tables[name] = {"schema": schema.jsonValue(), "folders": self._entries(name) + entries}
+    def _register(self, name: str, schema: StructType, entries: list[list], file_format: str = "parquet") -> None:
+        folders = self._entries(name) + entries
+        self._tables[name] = {"schema": schema.jsonValue(), "format": file_format, "folders": folders}
 
-    def _add(self, name: str, schema: StructType, entries: list[list]) -> DataFrame:
-        self._register(name, schema, entries)
-        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{folder}" for _, folder in entries))
+    def _add(self, name: str, schema: StructType, entries: list[list], file_format: str = "parquet") -> DataFrame:
+        self._register(name, schema, entries, file_format)
+        return self.spark.read.load([self._absolute(folder) for _, folder in entries], file_format, schema)
 
-    def _write_folder(self, name: str, rows: DataFrame, partition: int | str | None) -> DataFrame:
-        folder = self._new_folder(name)
-        rows.write.parquet(f"{self.root}/{folder}")
-        return self._add(name, rows.schema, [[partition, folder]])
+    def _write_folder(
+        self, name: str, rows: DataFrame, partition: int | str | None, file_format: str = "parquet"
+    ) -> DataFrame:
+        """A folder that turns out to be empty is not listed."""
+        folder, written = self._new_folder(name), Observation()
+        rows.observe(written, F.count("*").alias("rows")).write.save(self._absolute(folder), file_format)
+        return self._add(name, rows.schema, [[partition, folder]] if written.get["rows"] else [], file_format)
 
     def _new_folder(self, name: str) -> str:
-        return f"{name}/{self._version + 1:012d}-{uuid.uuid4().hex}"
+        return f"{name}/{self.version + 1:012d}-{uuid.uuid4().hex}"
+
+    def _absolute(self, folder: str) -> str:
+        return folder if ":" in folder else f"{self.root}/{folder}"
 
     def _partitions_in(self, folder: str) -> list[list]:
         path = self._path(f"{self.root}/{folder}")
@@ -241,13 +329,27 @@ class Store:
     def _qualified(self, folder: str) -> str:
         return self._file_system(folder).makeQualified(self._path(folder)).toString()
 
+    def _manifest(self, version: int):
+        return self._path(f"{self.root}/_manifests/{version:012d}.json")
+
     def _newest_manifest(self) -> tuple[int, dict]:
-        manifests = self._files.globStatus(self._path(f"{self.root}/_manifests/*.json"))
-        if not manifests:
+        """Versions have no gaps, so doubling and then halving a step finds the last without listing them."""
+        version, step = 0, 1
+        while self._files.exists(self._manifest(version + step)):
+            version, step = version + step, 2 * step
+        while step := step // 2:
+            if self._files.exists(self._manifest(version + step)):
+                version += step
+        if not version:
             return 0, {"tables": {}, "marks": {}}
-        newest = manifests[len(manifests) - 1].getPath()
-        stream = self._files.open(newest)
+        stream = self._files.open(self._manifest(version))
         try:
-            return int(newest.getName().removesuffix(".json")), json.loads(stream.readAllBytes())
+            return version, json.loads(stream.readAllBytes())
         finally:
             stream.close()
+
+
+def _number(folder: str, which: str) -> int:
+    """The ``version`` or ``generation`` in a folder's name; 0 if it has none, as a linked folder does."""
+    named = _OWN_FOLDER.match(folder)
+    return int(named[which] or 0) if named else 0

@@ -11,12 +11,19 @@ from tests.builders import write_export
 from tests.conditions import FOR_TINY_INPUTS, large_input_paths
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         **FOR_TINY_INPUTS,
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # The tests run thousands of tiny jobs; these two cut the fixed cost of each.
         "spark.sql.ui.explainMode": "simple",
         "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else "",
@@ -32,12 +39,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_export(spark) -> Export:
-    return Export(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return Export(spark, sample_folder("sf0.01"))
 
 
 @pytest.fixture(scope="session")
 def large_sample_export(spark) -> Export:
-    return Export(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return Export(spark, sample_folder("sf0.1"))
 
 
 @pytest.fixture(scope="session")
@@ -61,6 +68,12 @@ def export_of(spark, tmp_path_factory):
     return lambda **tables: write_export(spark, tmp_path_factory.mktemp("export"), **tables)
 
 
+@pytest.fixture
+def run(spark, export_of):
+    """Runs a ready-made query on an export built from lists of rows."""
+    return lambda query, **tables: query(spark, export_of(**tables).folder)
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))

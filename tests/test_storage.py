@@ -1,9 +1,11 @@
+from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from fleetgauge.storage import materialize_counted, scratch_folder
+from fleetgauge.storage import discarding_scratch, materialize, materialize_counted, scratch_folder
 from tests.comparison import tuples
 from tests.conditions import stopped_at_commit
 
@@ -64,6 +66,32 @@ def test_a_second_writer_is_refused(store):
     assert store.reopen().marks == {"owner": "first"}
 
 
+def test_small_folders_are_merged_by_generation_and_empty_ones_are_not_listed(spark, store, monkeypatch):
+    monkeypatch.setattr("fleetgauge.storage.MERGE_WIDTH", 3)
+    sizes = []
+    for number in range(10):
+        store.append_text("lines", spark.range(number, min(number + 1, 9)).selectExpr("string(id)"))
+        store.merge_small_folders("lines")
+        sizes.append(len(store.folders("lines")))
+    assert sizes == [1, 2, 1, 2, 3, 2, 3, 4, 1, 1]
+    assert tuples(spark.read.text(store.folders("lines"))) == [(str(number),) for number in range(9)]
+
+
+def test_the_newest_of_many_versions_is_found_and_no_change_makes_none(store):
+    for number in [*range(1, 40), 39]:
+        with store.transaction():
+            store.marks["number"] = number
+        assert store.reopen().version == store.reopen().marks["number"] == number
+
+
+def test_only_scratch_results_from_inside_the_block_are_discarded(spark):
+    kept = materialize(spark.range(2))
+    with discarding_scratch(spark):
+        discarded = materialize(kept)
+    assert ids(kept) == [0, 1]
+    assert not any(Path(urlparse(file).path).exists() for file in discarded.inputFiles())
+
+
 def test_materialized_rows_are_not_computed_again(spark):
     rows, count = materialize_counted(spark.range(3).selectExpr("reflect('java.util.UUID', 'randomUUID') AS id"))
     assert count == 3
