@@ -25,6 +25,11 @@ def utc_date(clock: int) -> date:
     return datetime.fromtimestamp(clock, timezone.utc).date()
 
 
+def day_start(day: date) -> int:
+    """Epoch seconds of the UTC midnight on which a day begins."""
+    return (day - date(1970, 1, 1)).days * DAY
+
+
 def floor_to(clock: Column, step: int) -> Column:
     """The greatest multiple of ``step`` that is not after ``clock``."""
     return clock - F.pmod(clock, F.lit(step))
@@ -45,6 +50,11 @@ def utc_text(clock: Column) -> Column:
     return utc_timestamp(clock).cast("string")
 
 
+def local_text(clock: Column, time_zone: str) -> Column:
+    """Like ``utc_text``, as a clock in the given zone shows it."""
+    return F.convert_timezone(F.lit("UTC"), F.lit(time_zone), utc_timestamp(clock)).cast("string")
+
+
 def epoch_seconds(timestamp: Column) -> Column:
     """A timestamp as whole epoch seconds; ``timestamp_diff`` would pass through the session's zone."""
     return F.floor((timestamp - F.expr(_EPOCH)).cast("decimal(20, 6)")).cast("bigint")

@@ -10,7 +10,7 @@ from fleetgauge.functions.lists import distinct_entries
 from fleetgauge.functions.times import HOUR
 from fleetgauge.operators.incidents import SINGLE
 from fleetgauge.operators.inventory import items_of_type
-from fleetgauge.operators.samples import TREND_HOURS, recent_trends
+from fleetgauge.operators.samples import TREND_HOURS, TREND_SAMPLES, recent_trends
 from fleetgauge.operators.skew import lookup
 from fleetgauge.sources.server import MonitoringServer
 from fleetgauge.storage import materialize
@@ -66,7 +66,7 @@ def with_context(
     neighbours = host_neighbourhoods(snapshots, triggers, only=leads.select("poll_clock", "hostid").distinct())
     wanted = leads.select("itemid", F.col("poll_clock").alias("as_of")).distinct()
     items = materialize(items_of_type(server.items(wanted)).join(wanted, "itemid"))
-    history = server.history(items, min(polls) - TREND_HOURS * HOUR, max(polls))
+    history = server.recent_history(items, TREND_HOURS * HOUR, TREND_SAMPLES)
     trends = recent_trends(history, items, polls).select(
         F.col("as_of").alias("poll_clock"), "itemid", F.struct(*TREND_FIELDS).alias("trend")
     )

@@ -20,7 +20,7 @@ from fleetgauge.functions.alerts import (
     tag_lines,
 )
 from fleetgauge.functions.lists import first_entry
-from fleetgauge.functions.times import utc_text
+from fleetgauge.functions.times import local_text
 from fleetgauge.operators.ordering import number_rows, top_per_group
 from fleetgauge.operators.skew import lookup
 from fleetgauge.storage import materialize
@@ -32,11 +32,15 @@ UNKNOWN_HOST = "unknown"
 
 @dataclass(frozen=True)
 class CorrelationRules:
-    """Which problems count, how their names are masked, and from how many hosts an incident is fleet-wide."""
+    """Which problems count, how their names are masked, and from how many hosts an incident is fleet-wide.
+
+    ``time_zone`` is the one in which people are shown when an incident was first seen.
+    """
 
     min_severity: int = WARNING
     fleet_threshold: int = 3
     masks: Sequence[Mask] = NAME_MASKS
+    time_zone: str = "UTC"
 
 
 DEFAULT_RULES = CorrelationRules()
@@ -91,6 +95,7 @@ def correlate(members: DataFrame, rules: CorrelationRules = DEFAULT_RULES, **tot
         F.max("severity").alias("severity"),
         F.min("clock").alias("first_seen_epoch"),
         F.max("eventid").alias("lead_eventid"),
+        F.bit_xor(F.xxhash64("eventid")).alias("events_digest"),
         F.max_by(F.struct("hostid", "itemid", "tags"), "eventid").alias("lead"),
         *(total.alias(name) for name, total in totals.items()),
     )
@@ -100,7 +105,7 @@ def correlate(members: DataFrame, rules: CorrelationRules = DEFAULT_RULES, **tot
             "name": F.concat_ws("  ", "name", F.when(others > 0, F.format_string("(+%d name variants)", others))),
             "kind": F.when(F.col("host_count") >= rules.fleet_threshold, FLEET).otherwise(SINGLE),
             "severity_label": severity_label(F.col("severity")),
-            "first_seen": utc_text(F.col("first_seen_epoch")),
+            "first_seen": local_text(F.col("first_seen_epoch"), rules.time_zone),
         }
     )
 
@@ -121,7 +126,17 @@ def with_first_hosts(incidents: DataFrame, members: DataFrame, count: int) -> Da
     return incidents.join(first.groupBy(*INCIDENT_KEY).agg(all_hosts().alias("hosts")), INCIDENT_KEY)
 
 
+def worst_first() -> list[Column]:
+    """The order in which incidents deserve attention: fleet-wide first, then the worst, then the oldest."""
+    return [F.col("kind") != FLEET, -F.col("severity"), F.col("first_seen_epoch"), F.bitwise_not("lead_eventid")]
+
+
+def urgency() -> Column:
+    """One value that sorts incidents poll by poll, and ``worst_first`` within each."""
+    parts = [F.col("poll_clock"), *worst_first()]
+    return F.struct(*(part.alias(f"by_{number}") for number, part in enumerate(parts, start=1)))
+
+
 def rank_incidents(incidents: DataFrame) -> DataFrame:
-    """Number the incidents of one poll in ``incident_rank``: fleet-wide first, then the worst, then the oldest."""
-    order = [F.col("kind") != FLEET, F.desc("severity"), F.col("first_seen_epoch"), F.desc("lead_eventid")]
-    return number_rows(materialize(incidents), order, "incident_rank")
+    """Number the incidents of one poll ``worst_first``, in ``incident_rank``."""
+    return number_rows(materialize(incidents), worst_first(), "incident_rank")

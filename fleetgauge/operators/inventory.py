@@ -2,6 +2,8 @@
 
 import string
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,10 +49,15 @@ def enabled_items(items: DataFrame, value_types: Sequence[int] = NUMERIC_TYPES)
     return items_of_type(items, value_types).where(F.col("status") == ENABLED)
 
 
+def with_key_containing(items: DataFrame, texts: Sequence[str]) -> DataFrame:
+    """The items whose key contains one of ``texts`` literally, in any ASCII case; all of them if there is none."""
+    matches = [_ascii_lower("key_").contains(_ascii_lower(F.lit(text))) for text in texts]
+    return items.where(reduce(or_, matches)) if matches else items
+
+
 def search_items(items: DataFrame, text: str, value_types: Sequence[int] = NUMERIC_TYPES) -> DataFrame:
     """Enabled items whose key contains ``text`` literally, in any ASCII case."""
-    found = enabled_items(items, value_types).where(_ascii_lower("key_").contains(_ascii_lower(F.lit(text))))
-    return found.select(
+    return with_key_containing(enabled_items(items, value_types), [text]).select(
         "itemid",
         first_entry("hosts", "hostid"),
         first_entry("hosts", "host"),
@@ -94,8 +101,8 @@ def parse_item_keys(
 ) -> DataFrame:
     """``silver_items``: ``family[parameters]`` keys taken apart.
 
-    A volume's first two parameters are its filesystem and what is measured. ``internal_family`` is the key
-    family under which the monitoring server reports on itself.
+    A volume's first two parameters are its filesystem and what is measured. ``internal_family`` is the key family
+    under which the monitoring server reports on itself.
     """
     parameters = F.get(F.regexp_extract_all("key_", F.lit(r"(?s)\A[^\[]*+\[(.*)\]")), 0)
     parsed = snapshot.drop("_loaded_at").withColumns(

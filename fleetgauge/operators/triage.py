@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions import strict_json
 from fleetgauge.operators.evidence import context_document
 from fleetgauge.remote import call_per_row
+from fleetgauge.storage import materialize
 
 TRIAGE_FIELDS = ("headline", "probable_cause", "blast_radius", "first_action", "confidence")
 CONFIDENCE_LEVELS = ("high", "medium", "low")
@@ -19,6 +20,9 @@ OUT_OF_TOKENS = "max_tokens"
 
 REQUEST_PREFIX = "Incident context:\n\n"
 RAW_TEXT_LENGTH = 2_000
+TRUNCATED_CAUSE = "Reply was truncated."
+
+_NO_REPLY = "no recorded reply"
 
 INSTRUCTIONS = """\
 The message describes one incident in a monitored fleet of machines. Write its triage for the engineer on call.
@@ -37,6 +41,9 @@ class Model(Protocol):
         """Add ``reply_id``, ``reply_text``, ``stop_reason`` and ``error`` to every incident.
 
         A call that fails gives an ``error`` and no text, and affects no other incident.
+
+        Two optional columns guide a model that makes real calls: it asks in order of ``urgency``, and once a call
+        has succeeded it skips the later requests of the same ``series``.
         """
 
 
@@ -75,23 +82,31 @@ class HostedModel:
 
             return ask
 
-        replies = call_per_row(
-            requests, open_client, ["request"], "reply_text string, stop_reason string", self.concurrency
-        )
+        replies = _ask_in_turn(requests, open_client, ["request"], self.concurrency)
         return replies.withColumn("reply_id", F.when(F.isnull("error"), F.xxhash64("request", "reply_text")))
 
 
 @dataclass(frozen=True)
 class RecordedModel:
-    """Replays recorded replies: an incident gets the newest one about its lead event."""
+    """Replays recorded replies: an incident gets the newest one about its lead event, or else the ``oldest``.
+
+    With a ``concurrency``, each reply is handed out in a call of its own, to rehearse the traffic of a real model.
+    """
 
     replies: DataFrame
+    oldest: bool = False
+    concurrency: int | None = None
 
     def answer(self, requests: DataFrame) -> DataFrame:
         reply = F.struct("reply_id", reply_text(F.col("content")).alias("reply_text"), "stop_reason")
-        newest = self.replies.groupBy(F.col("eventid").alias("lead_eventid")).agg(F.max(reply).alias("reply"))
-        answered = requests.join(newest.select("lead_eventid", "reply.*"), "lead_eventid", "left")
-        return answered.withColumn("error", F.when(F.isnull("reply_id"), "no recorded reply"))
+        chosen = (F.min if self.oldest else F.max)(reply).alias("reply")
+        recorded = self.replies.groupBy(F.col("eventid").alias("lead_eventid")).agg(chosen)
+        matched = requests.join(recorded, "lead_eventid", "left")
+        if self.concurrency:
+            replayed = _ask_in_turn(matched, lambda: _hand_out, ["reply"], self.concurrency)
+            return replayed.select("*", "reply.reply_id").drop("reply")
+        answered = matched.select(*requests.columns, "reply.*")
+        return answered.withColumn("error", F.when(F.isnull("reply_id"), _NO_REPLY))
 
 
 def offline_client(settings: ModelSettings) -> Client:
@@ -140,7 +155,7 @@ def triage(requests: DataFrame, model: Model) -> DataFrame:
     keeps the start of the text. Only a failed call, outcome ``error``, leaves the fields empty.
     """
     outcome = F.col("outcome")
-    unreadable = F.when(outcome == TRUNCATED, "Reply was truncated.").otherwise("Reply was not valid JSON.")
+    unreadable = F.when(outcome == TRUNCATED, TRUNCATED_CAUSE).otherwise("Reply was not valid JSON.")
     # Per field: the default within a parsed reply, and what stands in for an unreadable one.
     substitutes = {
         "headline": (F.col("name"), F.col("name")),
@@ -171,6 +186,39 @@ def reply_health(replies: DataFrame) -> DataFrame:
     )
 
 
+def _ask_in_turn(
+    requests: DataFrame, connect: Callable[[], Callable[..., dict]], arguments: list[str], concurrency: int
+) -> DataFrame:
+    """Add the outcome of each request's call, and the ``sender`` and ``turn`` that made it.
+
+    A context can be long and a row holds it in several forms, so only the ``arguments`` travel to the senders.
+    """
+
+    def connect_for_series() -> Callable[..., dict]:
+        ask, answered = connect(), set()
+
+        def ask_unless_answered(series: int, *values) -> dict:
+            reply = {"error": "not asked"} if series in answered else ask(*values)
+            answered.add(series)
+            return reply
+
+        return ask_unless_answered
+
+    stored = materialize(requests.withColumn("call_no", F.monotonically_increasing_id()))
+    series = F.col("series" if "series" in requests.columns else "call_no")
+    order = ["urgency"] if "urgency" in requests.columns else []
+    how = {"keep": ["call_no"], "subject": series, "order": order}
+    returns = "reply_text string, stop_reason string"
+    replies = call_per_row(stored, connect_for_series, [series, *arguments], returns, concurrency, **how)
+    return stored.join(materialize(replies), "call_no").drop("call_no")
+
+
+def _hand_out(reply: dict | None) -> dict:
+    if reply is None:
+        raise LookupError(_NO_REPLY)
+    return reply
+
+
 def _outcome() -> Column:
     return (
         F.when(F.isnull("reply_text"), ERROR)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import DAY, floor_to, utc_timestamp
-from fleetgauge.operators.inventory import enabled_items, item_snapshot
+from fleetgauge.operators.inventory import item_snapshot
 from fleetgauge.operators.rollups import HOUR_KEY, MEASURES, validate_rollups
 from fleetgauge.sources.responses import open_answers, require_success, result_records
 from fleetgauge.sources.server import MonitoringServer, TimeWindows, plan_requests
@@ -80,7 +80,7 @@ def extract(
 
 def replace_items(server: MonitoringServer, store: Store, now: int) -> DataFrame:
     """Items are current state, not history, so nothing of the earlier snapshot is kept."""
-    return store.replace(ITEMS, item_snapshot(server.items(), now))
+    return store.replace(ITEMS, item_snapshot(server.enabled_items(), now))
 
 
 def adopt_trends(store: Store, path: str, trends: DataFrame) -> None:
@@ -118,7 +118,7 @@ def land_rollups(offered: DataFrame, store: Store, table: str, provenance: Seque
 
 def size_load(server: MonitoringServer, since: int, until: int) -> DataFrame:
     """How many rollups a load would fetch in each request window, empty ones included."""
-    windows, items = TimeWindows(since, until), enabled_items(server.items()).select("itemid")
+    windows, items = TimeWindows(since, until), server.enabled_items().select("itemid")
     per_window = (
         server.trends(items, since, until)
         .groupBy(windows.start_of(F.col("clock")).alias("start"))
@@ -141,7 +141,7 @@ def size_load(server: MonitoringServer, since: int, until: int) -> DataFrame:
 
 def land_in_chunks(server: MonitoringServer, store: Store, since: int, until: int) -> DataFrame:
     """Land a long range unparsed, request by request, and account for what each request returned."""
-    requests = plan_requests(enabled_items(server.items()), TimeWindows(since, until))
+    requests = plan_requests(server.enabled_items(), TimeWindows(since, until))
     with store.transaction():
         landed = store.append(LANDED_TRENDS, server.answer_trend_requests(requests, until))
     request_key = ["window_start", "chunk_no"]

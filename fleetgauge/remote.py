@@ -7,7 +7,8 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -45,35 +46,47 @@ def rpc_body(method: str, params: str, call_id: int | str) -> str:
 def call_per_row(
     rows: DataFrame,
     connect: Callable[[], Callable[..., dict]],
-    arguments: Sequence[str],
+    arguments: Sequence[str | Column],
     returns: str | None,
     concurrency: int,
+    *,
+    keep: Sequence[str],
+    subject: Column,
+    order: Sequence[str | Column] = (),
 ) -> DataFrame:
     """Make one call for each row, from at most ``concurrency`` tasks at a time.
 
-    Each task runs ``connect()`` and passes the ``arguments`` columns to the function it returns. That function
-    returns a dict, whose entries become the columns declared in ``returns``. An exception concerns only its
-    own row and is reported in the column ``error``. Rows go to tasks by a hash of the first argument.
+    Each task runs ``connect()`` and passes the ``arguments`` to the function it returns. That function returns a
+    dict, whose entries become the columns declared in ``returns``. An exception concerns only its own row and is
+    reported in the column ``error``. Of the input, only the columns in ``keep`` come back.
+
+    Rows with the same ``subject`` go to the same task, the ``sender``, which works through its rows in ``order``.
+    ``turn`` counts from 1 and rises whenever the sender turns to another subject.
 
     Spark makes the calls again whenever it recomputes the result, so store it before using it.
     """
-    added = StructType.fromDDL(f"{returns}, error string" if returns else "error string")
+    added = StructType.fromDDL(", ".join(filter(None, [returns, "error string, turn bigint"])))
     added_arrow = to_arrow_schema(added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        call = None
+        call, turn, previous = None, 0, None
         for batch in batches:
             for offset in range(0, batch.num_rows, _CALLS_PER_BATCH):
                 asked = batch.slice(offset, _CALLS_PER_BATCH)
                 answers = []
-                for values in zip(*(asked[name].to_pylist() for name in arguments)):
+                for current, values in zip(asked["_subject"].to_pylist(), asked["_arguments"].to_pylist()):
+                    turn, previous = turn + (current != previous), current
                     try:
                         call = call or connect()
-                        answers.append(call(*values))
+                        answers.append({**call(*values.values()), "turn": turn})
                     except Exception as error:
-                        answers.append({"error": f"{type(error).__name__}: {error}"})
-                answered = pa.RecordBatch.from_pylist(answers, added_arrow)
-                yield pa.record_batch(asked.columns + answered.columns, asked.schema.names + added_arrow.names)
-
-    spread = rows.repartition(concurrency, arguments[0])
-    return spread.mapInArrow(run, StructType(rows.schema.fields + added.fields))
+                        answers.append({"error": f"{type(error).__name__}: {error}", "turn": turn})
+                kept, answered = asked.select([*keep, "sender"]), pa.RecordBatch.from_pylist(answers, added_arrow)
+                yield pa.record_batch(kept.columns + answered.columns, kept.schema.names + added_arrow.names)
+
+    queued = rows.withColumn("_subject", F.xxhash64(subject)).withColumns(
+        {"sender": F.pmod("_subject", F.lit(concurrency)).cast("int"), "_arguments": F.struct(*arguments)}
+    )
+    queues = queued.repartitionById(concurrency, "sender").sortWithinPartitions(*order, "_subject")
+    sent = queues.select(*keep, "sender", "_subject", "_arguments")
+    return sent.mapInArrow(run, StructType(sent.schema.fields[:-2] + added.fields))

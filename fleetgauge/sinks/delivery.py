@@ -1,18 +1,20 @@
 """Send triaged incidents to the chat channel and back to the monitoring server.
 
 Sends are made by tasks, and Spark repeats a task whose executor is lost, so delivery is at least once. Every
-message has a key that stays the same when it is repeated, for receivers that drop duplicates.
+message has a key, for receivers that drop duplicates. It depends only on the sink, the incident and its events, so
+it stays the same when the message is repeated, also after a restart. Each sender works worst incident first.
 """
 
 import json
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.operators.incidents import INCIDENT_KEY
+from fleetgauge.operators.incidents import INCIDENT_KEY, urgency
 from fleetgauge.operators.messages import NOTE_METHOD, note_message, note_params, with_chat_card
 from fleetgauge.operators.skew import lookup
 from fleetgauge.remote import Transport, call_per_row, rpc_body
@@ -22,7 +24,10 @@ CHAT_TIMEOUT_SECONDS = 15
 # A note for more events than this goes out as several calls of about this many events each.
 EVENTS_PER_CALL = 1_000
 
-RECEIPTS = "poll_clock bigint, group_key string, sink string, message_key string, events int, error string"
+RECEIPTS = (
+    "poll_clock bigint, group_key string, sink string, message_key string, events int, sender int, error string,"
+    " turn bigint"
+)
 
 
 @dataclass(frozen=True)
@@ -38,11 +43,16 @@ Sender = Callable[[Message], None]
 
 @dataclass(frozen=True)
 class Sinks:
-    """The configured senders; one that is ``None`` is skipped. Each has ``concurrency`` tasks of its own."""
+    """The configured senders; one that is ``None`` is skipped. Each has ``concurrency`` tasks of its own.
+
+    A write-back call is tried up to ``writeback_attempts`` times, so that a passing fault does not leave an incident
+    with only some of its events annotated.
+    """
 
     chat: Sender | None = None
     writeback: Sender | None = None
     concurrency: int = 4
+    writeback_attempts: int = 3
 
 
 def webhook_sender(transport: Transport) -> Sender:
@@ -80,28 +90,33 @@ def send_all(triaged: DataFrame, members: DataFrame, sinks: Sinks) -> DataFrame:
 
     The messages go out when the receipts are computed, so write them to a table exactly once.
     """
-    receipts = []
+    receipts, triaged = [], triaged.withColumn("urgency", urgency())
     if sinks.chat:
-        cards = with_chat_card(triaged).withColumns({"payload": F.col("card"), "events": F.lit(0)})
-        receipts.append(_send(cards, CHAT, sinks.chat, sinks.concurrency))
+        cards = with_chat_card(triaged).withColumns({"payload": F.col("card"), "events": F.lit(0), "call_no": F.lit(0)})
+        receipts.append(_send(cards, CHAT, sinks.chat, sinks.concurrency, attempts=1))
     if sinks.writeback:
-        receipts.append(_send(_notes(triaged, members), WRITEBACK, sinks.writeback, sinks.concurrency))
+        notes = _notes(triaged, members)
+        receipts.append(_send(notes, WRITEBACK, sinks.writeback, sinks.concurrency, sinks.writeback_attempts))
     return reduce(DataFrame.union, receipts) if receipts else triaged.sparkSession.createDataFrame([], RECEIPTS)
 
 
 def with_delivery(incidents: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Add ``delivered_to``, ``failed_sinks`` and ``events_annotated``. A sink must accept all its messages."""
+    """Add ``delivered_to``, ``failed_sinks`` and ``events_annotated``.
 
-    def sinks_that(accepted: bool) -> Column:
-        def verdict(sink: str) -> Column:
-            return F.bool_and(F.when(F.col("sink") == sink, F.isnull("error")))
+    A sink must accept all of an incident's messages. A write-back that partly failed counts as none; its receipts
+    show which calls went through.
+    """
+
+    def verdict(sink: str) -> Column:
+        return F.bool_and(F.when(F.col("sink") == sink, F.isnull("error")))
 
+    def sinks_that(accepted: bool) -> Column:
         return F.array_compact(F.array(*(F.when(verdict(sink) == accepted, sink) for sink in (CHAT, WRITEBACK))))
 
     outcomes = receipts.groupBy(*INCIDENT_KEY).agg(
         sinks_that(accepted=True).alias("delivered_to"),
         sinks_that(accepted=False).alias("failed_sinks"),
-        F.sum(F.when(F.isnull("error"), F.col("events"))).alias("events_annotated"),
+        F.when(verdict(WRITEBACK), F.sum("events")).alias("events_annotated"),
     )
     nothing_sent = {"delivered_to": F.array(), "failed_sinks": F.array(), "events_annotated": F.lit(0)}
     joined = incidents.join(outcomes, INCIDENT_KEY, "left")
@@ -118,24 +133,34 @@ def _notes(triaged: DataFrame, members: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list("eventid"), asc=False).alias("event_ids"))
     )
     call_no = F.explode(F.sequence(F.lit(0), calls - 1)).alias("call_no")
-    texts = triaged.select(*INCIDENT_KEY, call_no, "lead_eventid", note_message().alias("message"))
+    message = note_message().alias("message")
+    texts = triaged.select(*INCIDENT_KEY, call_no, "lead_eventid", "events_digest", "urgency", message)
     notes = shares.join(texts, [*INCIDENT_KEY, "call_no"])
     return notes.withColumns(
         {"payload": note_params(F.col("event_ids"), F.col("message")), "events": F.size("event_ids")}
     )
 
 
-def _send(outbox: DataFrame, sink: str, sender: Sender, concurrency: int) -> DataFrame:
-    def deliver(key: str, lead_eventid: int, payload: str) -> dict:
-        sender(Message(key, lead_eventid, payload))
+def _send(outbox: DataFrame, sink: str, sender: Sender, concurrency: int, attempts: int) -> DataFrame:
+    def deliver(*fields) -> dict:
+        for _ in range(attempts - 1):
+            with suppress(Exception):
+                sender(Message(*fields))
+                return {}
+        sender(Message(*fields))
         return {}
 
-    key = F.sha2(F.to_json(F.struct(*INCIDENT_KEY, "payload")), 256)
-    messages = outbox.select(
-        *INCIDENT_KEY, F.lit(sink).alias("sink"), key.alias("message_key"), "events", "lead_eventid", "payload"
+    key = F.sha2(F.to_json(F.struct("sink", "group_key", "events_digest", "call_no")), 256)
+    return call_per_row(
+        outbox.withColumn("sink", F.lit(sink)).withColumn("message_key", key),
+        lambda: deliver,
+        ["message_key", "lead_eventid", "payload"],
+        None,
+        concurrency,
+        keep=[*INCIDENT_KEY, "sink", "message_key", "events"],
+        subject=F.struct(*INCIDENT_KEY),
+        order=["urgency", "call_no"],
     )
-    sent = call_per_row(messages, lambda: deliver, ["message_key", "lead_eventid", "payload"], None, concurrency)
-    return sent.drop("lead_eventid", "payload")
 
 
 def _accepted(status: int, body: str) -> str:

@@ -1,11 +1,16 @@
 """A monitoring server's data as Parquet tables in one folder, read in batch or replayed as a stream."""
 
 import math
+import time
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import day_number_of_clock
+from fleetgauge.operators.inventory import NUMERIC_TYPES, enabled_items, with_key_containing
+from fleetgauge.operators.ordering import top_per_group
+from fleetgauge.operators.skew import lookup
 from fleetgauge.sources.schemas import EXPORTED_TABLES
 from fleetgauge.storage import scratch_folder
 
@@ -37,17 +42,22 @@ class Export:
         rows, cores = self.table(name), self.spark.sparkContext.defaultParallelism
         return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, rows.columns[0])
 
-    def stream(self, name: str, batches: int = 1) -> DataFrame:
-        """Replay a table as a stream of about ``batches`` micro-batches.
+    def stream(self, name: str, batches: int = 1, order: Sequence[str] = ()) -> DataFrame:
+        """Replay a table as a stream of about ``batches`` micro-batches, which follow one another in ``order``.
 
-        Its files are read where they lie, unless there are too few of them to make that many batches.
+        Without an order its files are read where they lie, unless they are too few to make that many batches.
         """
         # The file source takes a pattern or a folder, but not the name of a single file.
         path = f"{self.folder}/{{{name}.parquet}}"
         if batches == 1:
             return arriving_files(self.spark, path, EXPORTED_TABLES[name])
         rows = self.table(name)
-        if len(rows.inputFiles()) < batches:
+        if order:
+            path = scratch_folder(self.spark, name)
+            rows.repartitionByRange(max(batches, len(rows.inputFiles())), *order).write.parquet(path)
+            rows = self.spark.read.schema(rows.schema).parquet(path)
+            self._date_in_order(sorted(rows.inputFiles()))
+        elif len(rows.inputFiles()) < batches:
             path = scratch_folder(self.spark, name)
             rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
             rows = self.spark.read.schema(rows.schema).parquet(path)
@@ -60,6 +70,9 @@ class Export:
     def items(self, named_by: DataFrame | None = None) -> DataFrame:
         return self.table("api_items")
 
+    def enabled_items(self, value_types: Sequence[int] = NUMERIC_TYPES, keys: Sequence[str] = ()) -> DataFrame:
+        return with_key_containing(enabled_items(self.items(), value_types), keys)
+
     def triggers(self, named_by: DataFrame | None = None) -> DataFrame:
         return self.table("api_triggers")
 
@@ -70,24 +83,46 @@ class Export:
     def open_problems(self) -> DataFrame:
         return self.problems().where("r_clock = 0")
 
-    def history(self, items: DataFrame, since: int, until: int) -> DataFrame:
-        return self.table("api_history").where(F.col("clock").between(since, until))
+    def recent_history(self, items: DataFrame, seconds: int, samples: int) -> DataFrame:
+        # The caller's own filters on time and item reach the scan.
+        return self.table("api_history")
+
+    def answer_history_requests(self, requests: DataFrame, limit: int, newest_first: bool) -> DataFrame:
+        since, until = requests.agg(F.min("window_start"), F.max("last_clock")).first()
+        samples = self.table("api_history").where(F.col("clock").between(since, until))
+        matched = lookup(_by_day(samples), _by_item_and_day(requests), ["itemid", "day_no"], spread_by=["clock", "ns"])
+        in_range = matched.where("clock BETWEEN window_start AND last_clock").select("request_no", *samples.columns)
+        order = [F.desc("clock") if newest_first else F.asc("clock")]
+        return top_per_group(in_range, ["request_no"], order, limit, "place").drop("place")
 
     def trends(self, items: DataFrame, since: int, until: int) -> DataFrame:
         in_range = self._trends_visible_at(until).where(F.col("clock").between(since, until))
         return in_range.join(items, "itemid", "left_semi")
 
     def answer_trend_requests(self, requests: DataFrame, now: int) -> DataFrame:
-        # With the day in the join key, a rollup meets two of its item's requests rather than all of them.
-        days = F.sequence(day_number_of_clock(F.col("window_start")), day_number_of_clock(F.col("last_clock")))
-        wanted = requests.withColumn("day_no", F.explode(days)).withColumn("itemid", F.explode("ids"))
         trends = self._trends_visible_at(now)
         return (
-            trends.withColumn("day_no", day_number_of_clock(F.col("clock")))
-            .join(wanted, ["itemid", "day_no"])
+            _by_day(trends)
+            .join(_by_item_and_day(requests), ["itemid", "day_no"])
             .where("clock BETWEEN window_start AND last_clock")
             .select("window_start", "chunk_no", *trends.columns)
         )
 
     def _trends_visible_at(self, now: int) -> DataFrame:
         return self.table("api_trends").where(F.col("visible_at") <= now).drop("visible_at")
+
+    def _date_in_order(self, new_files: Sequence[str]) -> None:
+        """The file source takes files by their time of modification, not by name."""
+        for number, path in enumerate(map(self.spark._jvm.org.apache.hadoop.fs.Path, new_files)):
+            files = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+            files.setTimes(path, int(time.time() + number - len(new_files)) * 1_000, -1)
+
+
+def _by_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("day_no", day_number_of_clock(F.col("clock")))
+
+
+def _by_item_and_day(requests: DataFrame) -> DataFrame:
+    """With the day in the join key, a row meets only a few of its item's requests rather than all of them."""
+    days = F.sequence(day_number_of_clock(F.col("window_start")), day_number_of_clock(F.col("last_clock")))
+    return requests.withColumn("day_no", F.explode(days)).withColumn("itemid", F.explode("ids")).drop("ids")

@@ -4,34 +4,40 @@ Requests are rows of a DataFrame and executors make the calls. The answers are s
 them, so no later step, and no lost executor, asks the server again. Any failed call fails the read.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions import strict_json
 from fleetgauge.functions.numbers import parse_digits
+from fleetgauge.operators.inventory import ENABLED, NUMERIC_TYPES, enabled_items, with_key_containing
 from fleetgauge.remote import Transport, call_per_row, rpc_body
 from fleetgauge.sources import schemas
+from fleetgauge.sources.paging import read_history
 from fleetgauge.sources.responses import open_answers, require_success, result_records
 from fleetgauge.sources.server import ITEMS_PER_REQUEST, TimeWindows, chunk_ids, plan_requests
 from fleetgauge.storage import materialize_measured
 
 _ROLLUP_MEASURES = ("num", "value_min", "value_avg", "value_max")
+_ITEM_FIELDS = {
+    "output": ["itemid", "name", "key_", "units", "delay", "value_type", "status", "lastvalue"],
+    "selectHosts": ["hostid", "host"],
+}
 
 
 class LiveServer:
     """A ``MonitoringServer`` that is sent at most ``concurrency`` requests at a time.
 
-    Metadata is fetched by chunks of ids, or for ``hosts_per_request`` hosts at once. Only the bare list of host
-    ids comes in a single answer.
+    Metadata is fetched by chunks of the records' own ids, so those without a host come too. Only the bare list of
+    ids comes in a single answer, and the server does any filtering.
     """
 
-    def __init__(
-        self, spark: SparkSession, transport: Transport, concurrency: int = 8, hosts_per_request: int = 50
-    ):
+    def __init__(self, spark: SparkSession, transport: Transport, concurrency: int = 8):
         self.spark = spark
         self.transport = transport
         self.concurrency = concurrency
-        self.hosts_per_request = hosts_per_request
 
     def call(self, method: str, requests: DataFrame, **params: Column | list | str | int) -> DataFrame:
         """Call any method once per row of ``requests``; returns them with the columns of ``open_answers``."""
@@ -43,10 +49,11 @@ class LiveServer:
 
         params_json = F.to_json(F.struct(*(F.lit(value).alias(name) for name, value in params.items())))
         calls = requests.select("*", F.lit(method).alias("api_method"), params_json.alias("params"))
-        responses = call_per_row(calls, lambda: post, ["params"], "http_status int, body string", self.concurrency)
+        how = {"concurrency": self.concurrency, "keep": [*requests.columns, "api_method"], "subject": F.col("params")}
+        responses = call_per_row(calls, lambda: post, ["params"], "http_status int, body string", **how)
         # A successful call's body lives on as its result; a failed one keeps the text that explains it.
         explanation = F.when(F.col("failure").isNotNull(), F.coalesce("body", "error"))
-        answers = open_answers(responses).withColumn("body", explanation).drop("params", "error")
+        answers = open_answers(responses).withColumn("body", explanation).drop("error", "sender", "turn")
         answers, measured = materialize_measured(answers, failures=F.count("failure"))
         if measured["failures"]:
             require_success(answers)
@@ -54,16 +61,18 @@ class LiveServer:
 
     def hosts(self) -> DataFrame:
         fields = {"output": ["hostid", "host", "status"], "selectInterfaces": ["ip"]}
-        return self._by_host("host.get", schemas.HOSTS, fields)
+        return self._by_id("host.get", schemas.HOSTS, fields, self._ids("host.get", "hostid"))
 
     def items(self, named_by: DataFrame | None = None) -> DataFrame:
-        fields = {
-            "output": ["itemid", "name", "key_", "units", "delay", "value_type", "status", "lastvalue"],
-            "selectHosts": ["hostid", "host"],
-        }
-        if named_by is None:
-            return self._by_host("item.get", schemas.ITEMS, fields)
-        return self._by_id("item.get", schemas.ITEMS, fields, named_by.selectExpr("itemid AS itemids"))
+        ids = self._ids("item.get", "itemid") if named_by is None else named_by.select("itemid")
+        return self._by_id("item.get", schemas.ITEMS, _ITEM_FIELDS, ids)
+
+    def enabled_items(self, value_types: Sequence[int] = NUMERIC_TYPES, keys: Sequence[str] = ()) -> DataFrame:
+        exact = F.struct(F.lit(ENABLED).alias("status"), F.lit(list(value_types)).alias("value_type"))
+        searches = [{"search": F.struct(F.lit(key).alias("key_"))} for key in keys] or [{}]
+        ids = reduce(DataFrame.union, (self._ids("item.get", "itemid", filter=exact, **search) for search in searches))
+        # The server may fold case more widely, and an item may change between the two calls.
+        return with_key_containing(enabled_items(self.items(ids), value_types), keys)
 
     def triggers(self, named_by: DataFrame | None = None) -> DataFrame:
         fields = {
@@ -71,22 +80,27 @@ class LiveServer:
             "selectHosts": ["hostid", "host"],
             "selectItems": ["itemid", "name", "key_", "units"],
         }
-        if named_by is None:
-            return self._by_host("trigger.get", schemas.TRIGGERS, fields)
-        return self._by_id("trigger.get", schemas.TRIGGERS, fields, named_by.selectExpr("objectid AS triggerids"))
+        ids = self._ids("trigger.get", "triggerid") if named_by is None else named_by.select("objectid")
+        return self._by_id("trigger.get", schemas.TRIGGERS, fields, ids.toDF("triggerid"))
 
     def open_problems(self) -> DataFrame:
         fields = {
             "output": ["eventid", "objectid", "name", "clock", "r_clock", "severity"],
             "selectTags": ["tag", "value"],
         }
-        return self._by_host("problem.get", schemas.PROBLEMS, fields)
+        return self._by_id("problem.get", schemas.PROBLEMS, fields, self._ids("problem.get", "eventid"))
+
+    def recent_history(self, items: DataFrame, seconds: int, samples: int) -> DataFrame:
+        requests = items.selectExpr(
+            "array(itemid) AS ids", "value_type", f"as_of - {seconds} AS window_start", "as_of AS last_clock"
+        )
+        # A few more than needed make up for repeats and malformed values, and usually spare a second page.
+        return read_history(self, requests, limit=samples + samples // 4 + 1, newest=samples)
 
-    def history(self, items: DataFrame, since: int, until: int) -> DataFrame:
-        items = items.select("itemid", "value_type").distinct()
-        requests = plan_requests(items, TimeWindows(since, until), apart_by=["value_type"])
-        answers = self._read_range("history.get", requests, history=F.col("value_type").cast("int"))
-        records = _with_typed_key(result_records(answers, [], ["itemid", "clock", "ns", "value"]))
+    def answer_history_requests(self, requests: DataFrame, limit: int, newest_first: bool) -> DataFrame:
+        paging = {"sortfield": "clock", "sortorder": "DESC" if newest_first else "ASC", "limit": limit}
+        answers = self._read_range("history.get", requests, history=F.col("value_type").cast("int"), **paging)
+        records = _with_typed_key(result_records(answers, ["request_no"], ["itemid", "clock", "ns", "value"]))
         return records.withColumn("ns", F.coalesce(parse_digits(F.col("ns"), "int"), F.lit(0)))
 
     def trends(self, items: DataFrame, since: int, until: int) -> DataFrame:
@@ -109,19 +123,15 @@ class LiveServer:
             **params,
         )
 
-    def _by_host(self, method: str, schema: str, fields: dict) -> DataFrame:
-        hosts = _typed_records(self.call("host.get", self.spark.range(1), output=["hostid"]), "hostid bigint")
-        records = self._by_id(method, schema, fields, hosts.toDF("hostids"), self.hosts_per_request)
-        # A record that concerns hosts of several requests arrives once for each of them.
-        return records.dropDuplicates(records.columns[:1])
-
-    def _by_id(
-        self, method: str, schema: str, fields: dict, ids: DataFrame, per_request: int = ITEMS_PER_REQUEST
-    ) -> DataFrame:
-        """``ids`` has one column, named after the parameter that selects by it."""
-        (parameter,) = ids.columns
-        chunks = chunk_ids(ids.dropna().distinct(), parameter, per_request)
-        selection = {parameter: F.col("ids").cast("array<string>")}
+    def _ids(self, method: str, id_field: str, **conditions: Column) -> DataFrame:
+        answer = self.call(method, self.spark.range(1), output=[id_field], **conditions)
+        return _typed_records(answer, f"{id_field} bigint")
+
+    def _by_id(self, method: str, schema: str, fields: dict, ids: DataFrame) -> DataFrame:
+        """``ids`` has one column; the parameter that selects by it is its plural."""
+        (id_field,) = ids.columns
+        chunks = chunk_ids(ids.dropna().distinct(), id_field, ITEMS_PER_REQUEST)
+        selection = {f"{id_field}s": F.col("ids").cast("array<string>")}
         return _typed_records(self.call(method, chunks, **selection, **fields), schema)
 
 

@@ -17,7 +17,10 @@ class ApiError(RuntimeError):
 
 
 def open_answers(responses: DataFrame) -> DataFrame:
-    """Add ``failure``, the reason why a call failed, or else its ``result`` array for ``result_records``."""
+    """Add ``failure``, the reason why a call failed, or else its ``result``.
+
+    A method that reads records, ``*.get``, must return an array; the others may return any value.
+    """
     answer = F.col("_answer")
     parsed = responses.withColumn("_answer", strict_json.parse(F.col("body")))
     parsed = parsed.withColumn("result", strict_json.members(answer, ["result"])["result"])
@@ -25,7 +28,8 @@ def open_answers(responses: DataFrame) -> DataFrame:
         F.when(~F.coalesce(F.col("http_status").between(200, 299), F.lit(False)), HTTP_ERROR)
         .when(~strict_json.is_object(answer), UNREADABLE_BODY)
         .when(strict_json.has_member(answer, "error"), API_ERROR)
-        .when(~strict_json.is_array(F.col("result")), UNREADABLE_BODY)
+        .when(~strict_json.has_member(answer, "result"), UNREADABLE_BODY)
+        .when(F.col("api_method").endswith(".get") & ~strict_json.is_array(F.col("result")), UNREADABLE_BODY)
     )
     judged = parsed.withColumn("failure", failure).drop("_answer")
     return judged.withColumn("result", F.when(F.col("failure").isNull(), F.col("result")))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import quotient
 from fleetgauge.functions.times import DAY, floor_to
+from fleetgauge.operators.inventory import NUMERIC_TYPES
 from fleetgauge.operators.ordering import number_rows
 
 # The server refuses or times out on larger requests.
@@ -27,14 +28,22 @@ class MonitoringServer(Protocol):
     def items(self, named_by: DataFrame | None = None) -> DataFrame:
         """All items, or at least those in the ``itemid`` column of ``named_by``."""
 
+    def enabled_items(self, value_types: Sequence[int] = NUMERIC_TYPES, keys: Sequence[str] = ()) -> DataFrame:
+        """Exactly the enabled items of some value types; with ``keys``, those whose key contains one of them."""
+
     def triggers(self, named_by: DataFrame | None = None) -> DataFrame:
         """All triggers, or at least those in the ``objectid`` column of ``named_by``."""
 
     def open_problems(self) -> DataFrame:
         """The unresolved problems, of all severities."""
 
-    def history(self, items: DataFrame, since: int, until: int) -> DataFrame:
-        """Raw samples of at least the given items (``itemid``, ``value_type``)."""
+    def recent_history(self, items: DataFrame, seconds: int, samples: int) -> DataFrame:
+        """For each ``itemid`` with its ``value_type``, at least the newest ``samples`` distinct numeric samples of the
+        ``seconds`` up to its ``as_of``.
+        """
+
+    def answer_history_requests(self, requests: DataFrame, limit: int, newest_first: bool) -> DataFrame:
+        """The first ``limit`` raw samples by clock for each row of ``plan_requests``, with its ``request_no``."""
 
     def trends(self, items: DataFrame, since: int, until: int) -> DataFrame:
         """The hourly rollups of exactly the given items that the server offers at ``until``."""

@@ -8,23 +8,33 @@ from unittest.mock import MagicMock, patch
 import pytest
 
 from fleetgauge.functions.times import DAY, HOUR
-from fleetgauge.plans.extract import extract, land_in_chunks
+from fleetgauge.plans.extract import ITEMS, extract, land_in_chunks
+from fleetgauge.plans.history import HISTORY, REJECTED_SAMPLES, extract_history
 from fleetgauge.plans.poll import Poller
 from fleetgauge.remote import HttpTransport
 from fleetgauge.sources.live import LiveServer
 from fleetgauge.sources.responses import ApiError
 from fleetgauge.storage import Store
-from tests.builders import NOW, host, item, offered_hour, problem, sample, trigger
+from tests.builders import NOW, frame, host, item, offered_hour, problem, sample, trigger
 from tests.comparison import tuples
 from tests.conditions import Journal
 
 TABLES = {
     "api_hosts": [{**host(hostid), "interfaces": [{"ip": "10.0.0.1"}]} for hostid in (1, 2, 3)],
-    "api_items": [item(2**40 + n, hostid=1 + n % 3, value_type="03"[n % 2], name='~"é"') for n in range(260)],
-    "api_trends": [offered_hour(2**40 + n, NOW - ago * HOUR) for n in (0, 249, 250) for ago in (1, 24, 25, 48, 49)],
+    "api_items": [
+        *(item(2**40 + n, hostid=1 + n % 3, value_type="03"[n % 2], name='~"é"') for n in range(259)),
+        item(2**40 + 259, "VM.Memory.Util[x]", value_type="3", hosts=[]),
+        item(1, status="1"),
+        item(2, value_type="4"),
+    ],
+    "api_trends": [offered_hour(2**40 + n, NOW - ago * HOUR) for n in (0, 249, 259) for ago in (1, 24, 25, 48, 49)],
     "api_history": [sample(2**40 + n, NOW - 60 * ago, ago + n, ns=5) for n in (0, 1) for ago in range(3)],
     "api_triggers": [trigger(1, 1, 3, itemid=2**40), trigger(2, itemid=2**40 + 1)],
-    "api_problems": [problem(11, "Link is down", 1, tags=[{"tag": "a", "value": "b"}]), problem(12, "Busy", 2)],
+    "api_problems": [
+        problem(11, "Link is down", 1, tags=[{"tag": "a", "value": "b"}]),
+        problem(12, "Busy", 2),
+        problem(13, "Its trigger is gone", 3),
+    ],
 }
 
 
@@ -34,51 +44,93 @@ def as_text(value):
     return [as_text(entry) for entry in value] if isinstance(value, list) else str(value)
 
 
-def stand_in_api(body: str) -> tuple[int, str]:
+def stand_in_api(body: str, tables: dict = TABLES) -> tuple[int, str]:
     request = json.loads(body)
     kind, params = request["method"].removesuffix(".get"), request["params"]
-    triggers = {row["triggerid"]: row for row in TABLES["api_triggers"]}
+    id_field = {"problem": "eventid", "trend": "itemid", "history": "itemid"}.get(kind, f"{kind}id")
 
     def is_wanted(row: dict) -> bool:
-        if f"{kind}ids" in params:
-            return str(row[f"{kind}id"]) in params[f"{kind}ids"]
-        if "time_from" in params:
-            right_type = params.get("history") in (None, 3 * (row["itemid"] % 2))
-            in_range = params["time_from"] <= row["clock"] <= params["time_till"]
-            return right_type and in_range and str(row["itemid"]) in params["itemids"]
-        hosts = triggers.get(row.get("objectid"), row).get("hosts", [row])
-        return "hostids" not in params or any(str(entry["hostid"]) in params["hostids"] for entry in hosts)
+        return (
+            str(row[id_field]) in params.get(f"{id_field}s", [str(row[id_field])])
+            and all(row[name] in as_text(values) for name, values in params.get("filter", {}).items())
+            and all(text in row[name].lower() for name, text in params.get("search", {}).items())
+            and ("time_from" not in params or params["time_from"] <= row["clock"] <= params["time_till"])
+            and ("history" not in params or params["history"] == 3 * (row["itemid"] % 2))
+        )
+
+    rows = list(filter(is_wanted, tables["api_history" if kind == "history" else f"api_{kind}s"]))
+    if "sortfield" in params:
+        rows.sort(key=lambda row: row[params["sortfield"]], reverse=params["sortorder"] == "DESC")
+    return 200, json.dumps({"jsonrpc": "2.0", "id": request["id"], "result": as_text(rows[: params.get("limit")])})
+
+
+@pytest.fixture
+def watched(spark, tmp_path):
+    """Opens the stand-in with other tables; also returns a function that lists the parameters sent to a method."""
+    journal = Journal(tmp_path / "requests")
 
-    rows = TABLES["api_history" if kind == "history" else f"api_{kind}s"]
-    return 200, json.dumps({"jsonrpc": "2.0", "id": request["id"], "result": as_text(list(filter(is_wanted, rows)))})
+    def open_server(**tables):
+        def api(body):
+            journal.add(json.loads(body))
+            return stand_in_api(body, TABLES | tables)
 
+        return LiveServer(spark, api)
 
-def test_a_load_from_the_api_equals_one_from_an_export_and_its_requests_are_bounded(spark, export_of, store, tmp_path):
-    journal = Journal(tmp_path / "requests")
+    return open_server, lambda method: [call["params"] for call in journal.entries() if call["method"] == method]
 
-    def watched_api(body):
-        journal.add(json.loads(body))
-        return stand_in_api(body)
 
-    live = extract(LiveServer(spark, watched_api, hosts_per_request=2), store, NOW, backfill_days=2)
-    exported = extract(export_of(**TABLES), Store.scratch(spark, "test"), NOW, backfill_days=2)
+def test_a_load_from_the_api_equals_one_from_an_export_and_its_requests_are_bounded(spark, export_of, store, watched):
+    (open_server, sent), other = watched, Store.scratch(spark, "test")
+    live = extract(open_server(), store, NOW, backfill_days=2)
+    exported = extract(export_of(**TABLES), other, NOW, backfill_days=2)
     assert live.accepted == 12
-    assert tuples(live.rows) == tuples(exported.rows)
+    assert (tuples(live.rows), tuples(store.read(ITEMS))) == (tuples(exported.rows), tuples(other.read(ITEMS)))
 
-    reads = [request["params"] for request in journal.entries() if request["method"] == "trend.get"]
-    asked = sorted((read["time_from"], read["time_till"], len(read["itemids"])) for read in reads)
+    assert {"output": ["itemid"], "filter": {"status": "0", "value_type": [0, 3]}} in sent("item.get")
+    asked = sorted((read["time_from"], read["time_till"], len(read["itemids"])) for read in sent("trend.get"))
     windows = [(NOW - 2 * DAY, NOW - DAY - 1), (NOW - DAY, NOW)]
     assert asked == [(*window, items) for window in windows for items in (10, 250)]
 
 
 def test_a_poll_of_the_api_gathers_the_same_context_as_one_of_an_export(spark, export_of, store):
-    live, export = LiveServer(spark, stand_in_api, hosts_per_request=2), export_of(**TABLES)
+    live, export = LiveServer(spark, stand_in_api), export_of(**TABLES)
     requests = [tuples(Poller(server).poll(store, NOW, dry_run=True), "request") for server in (live, export)]
     assert requests[0] == requests[1]
-    assert all('"samples":3' in request for (request,) in requests[0])
+    assert ['"samples":3' in request for (request,) in requests[0]] == [True, False, True]
     assert tuples(live.hosts()) == tuples(export.hosts())
 
 
+def test_a_trend_asks_only_for_the_newest_samples_and_pages_past_unusable_ones(spark, watched):
+    open_server, sent = watched
+    history = [sample(2**40, NOW - ago, "n/a" if ago < 7 else ago) for ago in range(100)]
+    items = frame(spark, "itemid bigint, value_type string, as_of bigint", [(2**40, "0", NOW)])
+    fetched = open_server(api_history=history).recent_history(items, HOUR, samples=4)
+    assert {NOW - clock for (clock,) in tuples(fetched, "clock")} == set(range(16))
+    assert {(read["sortorder"], read["limit"]) for read in sent("history.get")} == {("DESC", 6)}
+
+
+def test_raw_samples_survive_answers_that_end_within_a_second(spark, export_of, store, watched):
+    open_server, sent = watched
+    history = [sample(2**40 + n, NOW - ago, n, ns) for n in (1, 259) for ago in (0, 5, 9) for ns in range(1 + ago // 4)]
+    history += [history[0], sample(2**40 + 259, NOW - 1, "12,5"), sample(1, NOW, 7)]
+    expected = {(row["itemid"], row["clock"], row["ns"]) for row in history[:-2]}
+    servers = open_server(api_history=history), export_of(**TABLES | {"api_history": history})
+    for server, target in zip(servers, (store, Store.scratch(spark, "test"))):
+        for now in (NOW - 5, NOW):
+            extract_history(server, target, now, ["cpu.util", "vm.memory"], limit=4)
+        assert tuples(target.read(HISTORY), "itemid", "clock", "ns") == sorted(expected)
+        assert tuples(target.read(REJECTED_SAMPLES), "text", "reason") == [("12,5", "malformed value")]
+    assert {read["search"]["key_"] for read in sent("item.get") if "filter" in read} == {"cpu.util", "vm.memory"}
+    assert {(read["sortorder"], read["limit"]) for read in sent("history.get")} == {("ASC", 4)}
+
+
+def test_a_second_that_no_answer_can_hold_fails_the_load(export_of, store):
+    export = export_of(api_items=[item(1)], api_history=[sample(1, NOW, 1, ns) for ns in range(3)])
+    with pytest.raises(ApiError, match="one second of item 1"):
+        extract_history(export, store, NOW, ["cpu"], limit=2)
+    assert store.reopen().tables() == []
+
+
 def time_out(body):
     raise TimeoutError("no answer")
 
