@@ -1,5 +1,7 @@
 """Which incidents are new. An event is *seen* once an incident that holds it has been triaged."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,11 +9,26 @@ from fleetgauge.operators.incidents import DEFAULT_RULES, INCIDENT_KEY, Correlat
 from fleetgauge.operators.skew import lookup
 from fleetgauge.storage import materialize
 
+# An event that was forgotten in between is new again, so each run of polls that see it counts on its own.
+APPEARANCE = ("eventid", "open_since")
+
+
+def with_presence(snapshots: DataFrame, polls: Sequence[int]) -> DataFrame:
+    """Add the run of consecutive polls that see each event: ``open_since`` the first, and ``closed_at`` the poll after
+    the last, which is null if the run lasts.
+    """
+    clocks = F.lit(list(polls)).cast("array<bigint>")
+    numbered = snapshots.withColumn("poll_no", F.array_position(clocks, F.col("poll_clock")).cast("int"))
+    missed = F.col("poll_no") - F.row_number().over(Window.partitionBy("eventid").orderBy("poll_no"))
+    run = Window.partitionBy("eventid", "missed")
+    ends = {"open_since": F.min("poll_clock").over(run), "closed_at": F.get(clocks, F.max("poll_no").over(run))}
+    return numbered.withColumn("missed", missed).withColumns(ends).drop("poll_no", "missed")
+
 
-def mark_unseen(members: DataFrame, seen: DataFrame) -> DataFrame:
-    """Add ``unseen``: whether the event is absent from the seen set."""
-    known = members.join(seen.select("eventid", F.lit(False).alias("unseen")), "eventid", "left")
-    return known.withColumn("unseen", F.coalesce("unseen", F.lit(True)))
+def mark_unseen(members: DataFrame, seen: DataFrame, first_poll: int) -> DataFrame:
+    """Add ``unseen``: whether the event is absent from the seen set, or has been away since ``first_poll``."""
+    known = members.join(seen.select("eventid", F.lit(True).alias("known")), "eventid", "left")
+    return known.withColumn("unseen", F.isnull("known") | (F.col("open_since") > first_poll)).drop("known")
 
 
 def answered_incidents(members: DataFrame, replies: DataFrame) -> DataFrame:
@@ -22,16 +39,37 @@ def answered_incidents(members: DataFrame, replies: DataFrame) -> DataFrame:
     return joined.select(*INCIDENT_KEY, "instances", F.isnotnull("replied").alias("answered"))
 
 
-def open_sightings(sightings: DataFrame, incidents: DataFrame) -> DataFrame:
+def open_sightings(sightings: DataFrame, incidents: DataFrame, event: Sequence[str] = ("eventid",)) -> DataFrame:
     """The sightings at which an event is still unseen: those up to the first in an ``answered`` incident.
 
     ``sightings`` holds, for events that were unseen before the first poll, one row per poll that saw them.
     """
     judged = lookup(sightings, incidents.select(*INCIDENT_KEY, "answered"), INCIDENT_KEY, spread_by=["eventid"])
-    seen_at = F.min(F.when(F.col("answered"), F.col("poll_clock"))).over(Window.partitionBy("eventid"))
+    seen_at = F.min(F.when(F.col("answered"), F.col("poll_clock"))).over(Window.partitionBy(*event))
     return judged.withColumn("seen_at", seen_at).where("seen_at IS NULL OR poll_clock <= seen_at").drop("seen_at")
 
 
+def due_calls(sightings: DataFrame, asked: DataFrame, with_retries: bool) -> DataFrame:
+    """The incidents to ask about next, given those already ``asked`` and whether each was ``answered``.
+
+    An incident is new for certain if it is the first one not yet asked that holds a still unseen event. Each such
+    incident heads a ``series``. Its retries are the later incidents that are new if all before them in the series
+    fail, because they still hold one of those events.
+    """
+    event = Window.partitionBy(*APPEARANCE).orderBy("poll_clock")
+    judged = lookup(sightings, asked.select(*INCIDENT_KEY, "answered"), INCIDENT_KEY, "left", spread_by=["eventid"])
+    judged = judged.withColumn("seen", F.bool_or("answered").over(event))
+    waiting = judged.where("answered IS NULL AND seen IS NOT TRUE")
+    stayed = F.min("group_key").over(event) == F.max("group_key").over(event)
+    traced = waiting.withColumn("waiting_since", F.when(stayed, F.first("poll_clock").over(event)))
+    incidents = traced.groupBy(*INCIDENT_KEY).agg(F.max("waiting_since").alias("head"))
+
+    is_head = F.col("head") == F.col("poll_clock")
+    latest_head = F.max(F.when(is_head, F.col("head"))).over(Window.partitionBy("group_key").orderBy("poll_clock"))
+    due = incidents.withColumn("due", F.col("head") == latest_head if with_retries else is_head).where("due")
+    return due.select(*INCIDENT_KEY, F.xxhash64("head", "group_key").alias("series"))
+
+
 def summarize_polls(
     snapshots: DataFrame, seen: DataFrame, replies: DataFrame, rules: CorrelationRules = DEFAULT_RULES
 ) -> DataFrame:

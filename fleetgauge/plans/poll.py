@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.evidence import with_context
@@ -16,16 +16,18 @@ from fleetgauge.operators.incidents import (
     as_snapshot,
     correlate,
     incident_members,
+    urgency,
 )
 from fleetgauge.operators.messages import text_report
-from fleetgauge.operators.novelty import mark_unseen, open_sightings
+from fleetgauge.operators.novelty import APPEARANCE, due_calls, mark_unseen, open_sightings, with_presence
 from fleetgauge.operators.skew import lookup
-from fleetgauge.operators.triage import ERROR, TRIAGE_FIELDS, Model, triage, with_request
-from fleetgauge.plans.seen import add_unseen, read_seen
+from fleetgauge.operators.triage import TRIAGE_FIELDS, Model, triage, with_request
+from fleetgauge.plans.seen import add_unseen, forget_absent, read_seen, record_changes
+from fleetgauge.sinks import delivery
 from fleetgauge.sinks.delivery import Sinks, send_all, with_delivery
 from fleetgauge.sinks.enrichment_log import append_to_log
 from fleetgauge.sources.server import MonitoringServer
-from fleetgauge.storage import Store, materialize, materialize_counted, materialize_measured
+from fleetgauge.storage import Store, discarding_scratch, materialize, materialize_counted, materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +35,14 @@ EMITTED = "emitted_incidents"
 RECEIPTS = "delivery_receipts"
 REPORTS = "incident_reports"
 UNSENT = "unsent_triage"
-POLLED_THROUGH = "polled_through"
+UNSENT_EVENTS = "unsent_events"
+
+EMISSIONS = f"""
+    poll_clock bigint, group_key string, name string, kind string, severity int, host_count bigint, instances bigint,
+    lead_eventid bigint, first_seen_epoch bigint, first_seen string, new_events bigint, other_problems bigint,
+    trend_latest double, outcome string, {", ".join(f"{name} string" for name in TRIAGE_FIELDS)}, error string,
+    sender int, turn bigint, delivered_to array<string>, failed_sinks array<string>, events_annotated bigint
+"""
 
 
 @dataclass(frozen=True)
@@ -44,35 +53,58 @@ class Assessment:
     snapshots: DataFrame
     triggers: DataFrame
     members: DataFrame
-    # The incidents with an event that is not in that set.
+    # The incidents with an event that is not in that set, and whether there are none.
     candidates: DataFrame
-
-    def sightings(self) -> DataFrame:
-        """Those events, once for each poll that saw them."""
-        return self.members.where("unseen").select(*INCIDENT_KEY, "eventid")
+    idle: bool
 
 
 @dataclass(frozen=True)
 class Poller:
-    """Runs alert cycles against a server. Everything it remembers and produces is kept in a ``Store``."""
+    """Runs alert cycles against a server. Everything it remembers and produces is kept in a ``Store``.
+
+    With ``forget_resolved``, an event leaves the seen set at the first poll that does not see it, so the set is never
+    larger than what is open. Entries and exits are then recorded in a table of their own.
+    """
 
     server: MonitoringServer
     model: Model | None = None
     sinks: Sinks = Sinks()
     rules: CorrelationRules = DEFAULT_RULES
+    forget_resolved: bool = False
 
     def poll(self, store: Store, now: int, *, dry_run: bool = False) -> DataFrame:
         """One cycle over what is open now; returns the new incidents.
 
+        Triage that a stopped cycle had stored is sent first, without asking the model again, and is returned too.
         A dry run needs no model. It stops at the ``request`` that one would be sent, and changes nothing.
         """
-        assessment = self.assess(store, as_snapshot(self.server.open_problems(), now), [now])
-        return self._requests(assessment.candidates, assessment) if dry_run else self.handle(store, assessment)
-
-    def assess(self, store: Store, snapshots: DataFrame, polls: Sequence[int]) -> Assessment:
-        """Correlate the snapshots of ``polls``, which have no repeated rows, and report how much is new."""
+        if dry_run:
+            assessment = self.assess(store, as_snapshot(self.server.open_problems(), now), [now])
+            return self._requests(assessment.candidates, assessment)
+        with discarding_scratch(store.spark):
+            left_over = self._deliver(store)
+            assessment = self.assess(store, as_snapshot(self.server.open_problems(), now), [now])
+            self.consult(store, assessment)
+            return left_over.union(self.conclude(store, assessment))
+
+    def assess(
+        self, store: Store, snapshots: DataFrame, polls: Sequence[int], handled: DataFrame | None = None
+    ) -> Assessment:
+        """Correlate the snapshots of ascending ``polls``, which have no repeated rows, and report how much is new.
+
+        An incident that lies wholly within the rows already ``handled`` is left out.
+        """
+        if self.forget_resolved:
+            snapshots = materialize(with_presence(snapshots, polls))
+        else:
+            snapshots = snapshots.selectExpr("*", f"{polls[0]}L AS open_since", "bigint(NULL) AS closed_at")
         triggers = self.server.triggers(snapshots)
-        members = materialize(mark_unseen(incident_members(snapshots, triggers, self.rules), read_seen(store)))
+        members = incident_members(snapshots, triggers, self.rules)
+        members = materialize(mark_unseen(members, read_seen(store), polls[0]))
+        if handled is not None:
+            grown = members.join(handled, ["poll_clock", "eventid"], "left_anti").select(*INCIDENT_KEY).distinct()
+            members = materialize(lookup(members, grown, INCIDENT_KEY, "left_semi", spread_by=["eventid"]))
+
         is_new = F.col("new_events") > 0
         incidents, counts = materialize_measured(
             correlate(members, self.rules, hosts=all_hosts(), new_events=F.count_if("unseen")),
@@ -81,102 +113,107 @@ class Poller:
             new_incidents=F.count_if(is_new),
         )
         log.info("%(problems)d problems form %(incidents)d incidents, %(new_incidents)d with unseen events", counts)
-        return Assessment(polls, snapshots, triggers, members, incidents.where(is_new))
+        return Assessment(polls, snapshots, triggers, members, incidents.where(is_new), not counts["new_incidents"])
 
-    def handle(self, store: Store, assessment: Assessment) -> DataFrame:
-        """Triage and deliver the new incidents, as if the polls had run one after the other; returns them.
+    def consult(self, store: Store, assessment: Assessment) -> None:
+        """Ask the model what polls that ran one after the other would have asked, and commit the triage.
 
-        The triage is committed before anything is sent, so a cycle that is run again after a stop does not
-        pay for it twice. Receipts, reports, log and seen set are then committed together. An incident whose
-        model call failed is returned, but stays unseen so that the next cycle tries it again.
+        Whether an incident is new depends on the calls made at earlier polls. Yet they need not be taken one by
+        one: an incident in which an event is sighted first is new whatever happened before, so all of those are
+        asked about at once. Only failed calls leave events unseen. Their incidents are tried again at every later
+        poll until one succeeds, in further and much smaller waves.
         """
         if self.model is None:
             raise ValueError("a poller without a model can only make dry runs")
-        triage_all = self._triage_one_poll if len(assessment.polls) == 1 else self._triage_backlog
-        new_incidents, newly_seen = triage_all(store, assessment)
-        asked = _asked(store, assessment)
-        triaged = asked.where(F.col("outcome") != ERROR)
-        with store.transaction():
-            receipts = store.append(RECEIPTS, send_all(triaged, assessment.members, self.sinks))
-            store.append_text(REPORTS, triaged.select(text_report().alias("report")))
-            append_to_log(store, with_delivery(triaged, receipts), "delivered_to")
-            add_unseen(store, newly_seen)
-            store.drop(UNSENT)
-            store.marks[POLLED_THROUGH] = max(assessment.polls)
-            return store.append(EMITTED, with_delivery(_with_outcome(new_incidents, asked), receipts))
-
-    def _triage_one_poll(self, store: Store, assessment: Assessment) -> tuple[DataFrame, DataFrame]:
-        """Ask about every new incident. Returns those incidents, and the events that are seen from now on."""
-        self._ask(store, _not_yet_asked(assessment.candidates, store), assessment)
-        answered = _asked(store, assessment).where("error IS NULL").select(*INCIDENT_KEY)
-        newly_seen = lookup(assessment.sightings(), answered, INCIDENT_KEY, "left_semi", spread_by=["eventid"])
-        return assessment.candidates, newly_seen
+        if assessment.idle:
+            return
+        if len(assessment.polls) == 1 and UNSENT not in store.tables():
+            self._ask(store, assessment.candidates.withColumn("series", F.xxhash64(*INCIDENT_KEY)), assessment)
+            return
+        sightings = assessment.members.where("unseen").select(*INCIDENT_KEY, *APPEARANCE)
+        while True:
+            due = due_calls(sightings, _asked(store), with_retries=UNSENT in store.tables())
+            due, count = materialize_counted(assessment.candidates.join(due, INCIDENT_KEY))
+            if not count or not self._ask(store, due, assessment):
+                return
 
-    def _triage_backlog(self, store: Store, assessment: Assessment) -> tuple[DataFrame, DataFrame]:
-        """The same for several polls.
+    def conclude(self, store: Store, assessment: Assessment) -> DataFrame:
+        """Send the stored triage, then commit receipts, reports, log and seen set together; returns the incidents.
 
-        Whether an incident is new depends on the calls made at earlier polls. Yet they need not be taken one by
-        one: an incident in which an event is sighted first is new whatever happened before, so all of those are
-        asked about at once. Only failed calls leave events unseen, for a further and much smaller wave. A lead
-        event whose call has just failed is not asked about again within the same backlog.
+        An incident whose model call failed is returned, but stays unseen so that the next cycle tries it again. Idle
+        polls leave the store as it is.
         """
-        candidates = assessment.candidates
-        while True:
-            asked = _asked(store, assessment)
-            sightings = materialize(open_sightings(assessment.sightings(), _expected_answers(candidates, asked)))
-            surely_new = sightings.where("answered").select(*INCIDENT_KEY).distinct()
-            due, count = materialize_counted(_not_yet_asked(candidates.join(surely_new, INCIDENT_KEY), store))
-            if asked is not None and not count:
-                break
-            if self._ask(store, due, assessment) == 0:
-                break
-        new_events = sightings.groupBy(*INCIDENT_KEY).agg(F.count("*").alias("new_events"))
-        return candidates.drop("new_events").join(new_events, INCIDENT_KEY), sightings.where("answered")
+        with store.transaction():
+            if self.forget_resolved:
+                forget_absent(store, assessment.snapshots, assessment.polls[0])
+            return self._deliver(store)
 
     def _requests(self, incidents: DataFrame, assessment: Assessment) -> DataFrame:
         contexts = with_context(incidents, assessment.snapshots, assessment.triggers, self.server, assessment.polls)
         return with_request(contexts)
 
     def _ask(self, store: Store, incidents: DataFrame, assessment: Assessment) -> int:
-        """Store the triage of ``incidents`` and return the number of failed calls."""
+        """Store the triage of ``incidents``, with all that sending it takes, and return the number of failed calls."""
+        replies = triage(self._requests(incidents.withColumn("urgency", urgency()), assessment), self.model)
+        if UNSENT in store.tables():
+            first_success = F.min(F.when(F.isnull("error"), F.col("poll_clock"))).over(Window.partitionBy("series"))
+            replies = replies.withColumn("surplus", F.col("poll_clock") > first_success).where("surplus IS NOT TRUE")
         tally = Observation()
-        replies = triage(self._requests(incidents, assessment), self.model).drop("request")
         with store.transaction():
-            store.append(UNSENT, replies.observe(tally, F.count("error").alias("failed")))
+            if UNSENT not in store.tables():
+                events = assessment.members.select(*INCIDENT_KEY, *APPEARANCE, "closed_at", "unseen")
+                store.replace(UNSENT_EVENTS, events)
+            store.append(UNSENT, replies.drop("request", "surplus").observe(tally, F.count("error").alias("failed")))
         return tally.get["failed"]
 
-
-def _asked(store: Store, assessment: Assessment) -> DataFrame | None:
-    """The triage stored for these polls so far, also by an attempt that was stopped."""
-    if UNSENT not in store.tables():
-        return None
-    return store.read(UNSENT).where(F.col("poll_clock").isin(*assessment.polls))
-
-
-def _not_yet_asked(incidents: DataFrame, store: Store) -> DataFrame:
-    return incidents.join(store.read(UNSENT), INCIDENT_KEY, "left_anti") if UNSENT in store.tables() else incidents
-
-
-def _expected_answers(candidates: DataFrame, asked: DataFrame | None) -> DataFrame:
-    """Whether each incident has been ``answered``, or can still expect to be."""
-    if asked is None:
-        return candidates.withColumn("answered", F.lit(True))
-    per_lead = asked.groupBy("lead_eventid").agg(
-        F.count("error").alias("failures"),
-        F.collect_set(F.when(F.isnull("error"), F.col("poll_clock"))).alias("answered_at"),
-    )
-    answered = F.expr("coalesce(failures = 0 OR array_contains(answered_at, poll_clock), true)")
-    return candidates.join(per_lead, "lead_eventid", "left").withColumn("answered", answered)
-
-
-def _with_outcome(incidents: DataFrame, asked: DataFrame) -> DataFrame:
-    """Incidents with their triage and the gist of their context; the whole context is in the log."""
-    outcomes = asked.select(
-        *INCIDENT_KEY,
-        F.array_size("context.other_problems_on_host").cast("bigint").alias("other_problems"),
-        F.col("context.metric_trend.latest").alias("trend_latest"),
-        "outcome",
-        *TRIAGE_FIELDS,
-        "error",
+    def _deliver(self, store: Store) -> DataFrame:
+        """Works from the store alone, so that any later cycle can finish what a stopped one began."""
+        no_emissions = store.read(EMITTED, EMISSIONS, partitions=[])
+        if UNSENT not in store.tables():
+            return no_emissions
+        asked, events = _asked(store), store.read(UNSENT_EVENTS)
+        triaged, sightings = asked.where("answered"), open_sightings(events.where("unseen"), asked, APPEARANCE)
+        with store.transaction():
+            receipts = store.append(RECEIPTS, send_all(triaged, events, self.sinks))
+            store.append_text(REPORTS, triaged.select(text_report().alias("report")))
+            append_to_log(store, with_delivery(triaged, receipts), "delivered_to", "group_key", "lead_eventid")
+            self._remember(store, sightings.where("answered"))
+            outcomes = with_delivery(_with_gist(asked, sightings), receipts)
+            complete = no_emissions.unionByName(outcomes, allowMissingColumns=True)
+            emitted = store.append(EMITTED, complete.select(*no_emissions.columns))
+            for table in (RECEIPTS, REPORTS, EMITTED):
+                store.merge_small_folders(table)
+            store.drop(UNSENT)
+            store.drop(UNSENT_EVENTS)
+        return emitted
+
+    def _remember(self, store: Store, entries: DataFrame) -> None:
+        add_unseen(store, entries.where("closed_at IS NULL"))
+        if self.forget_resolved:
+            stays = entries.selectExpr("eventid", "poll_clock AS entered_clock", "closed_at AS left_clock")
+            record_changes(store, stays)
+
+
+def call_journal(store: Store) -> DataFrame:
+    """Per emitted incident and ``stage``, the model or a sink: whether it ``succeeded``, by which sender and turn."""
+    asked = store.read(EMITTED, EMISSIONS).selectExpr(*INCIDENT_KEY, "'model' AS sink", "sender", "turn", "error")
+    calls = asked.union(store.read(RECEIPTS, delivery.RECEIPTS).select(*asked.columns))
+    turns = calls.groupBy(*INCIDENT_KEY, F.col("sink").alias("stage"), "sender", "turn")
+    return turns.agg(F.bool_and(F.isnull("error")).alias("succeeded"))
+
+
+def _asked(store: Store) -> DataFrame:
+    """The triage that is stored and not yet sent, also by an attempt that was stopped."""
+    schema = None if UNSENT in store.tables() else "poll_clock bigint, group_key string, error string"
+    return store.read(UNSENT, schema).withColumn("answered", F.isnull("error"))
+
+
+def _with_gist(asked: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Add the events that were unseen at each incident's poll, and the gist of its context, which is in the log."""
+    new_events = sightings.groupBy(*INCIDENT_KEY).agg(F.count("*").alias("new_events"))
+    return asked.drop("new_events").join(new_events, INCIDENT_KEY).withColumns(
+        {
+            "other_problems": F.array_size("context.other_problems_on_host").cast("bigint"),
+            "trend_latest": F.col("context.metric_trend.latest"),
+        }
     )
-    return incidents.drop("hosts", "lead").join(outcomes, INCIDENT_KEY, "left").fillna({"outcome": ERROR})

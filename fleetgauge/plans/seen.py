@@ -1,16 +1,17 @@
 """The stored set of events that have been triaged, which keeps a lasting problem from being announced again."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.novelty import mark_newest
 from fleetgauge.sources.schemas import SEEN_EVENTS
-from fleetgauge.storage import Store, materialize
+from fleetgauge.storage import Store, materialize, materialize_measured
 
 SEEN = "seen_events"
+SEEN_CHANGES = "seen_changes"
 SEEN_CAP = 5_000
 
-_MAX_FOLDERS = 32
+_CHANGES = "eventid bigint, poll_clock bigint, entered boolean"
 
 
 def read_seen(store: Store) -> DataFrame:
@@ -27,8 +28,35 @@ def adopt_seen(store: Store, path: str) -> None:
 def add_unseen(store: Store, events: DataFrame) -> None:
     """Add distinct events that the set lacks. Only they are written; now and then the set is compacted."""
     store.append(SEEN, events.select("eventid"))
-    if len(store.folders(SEEN)) > _MAX_FOLDERS:
-        store.replace(SEEN, read_seen(store).hint("rebalance"))
+    store.merge_small_folders(SEEN)
+
+
+def forget_absent(store: Store, presence: DataFrame, first_poll: int) -> None:
+    """Drop every event that one of some polls did not see, and record when. ``presence`` is from ``with_presence``."""
+    present = presence.where(F.col("poll_clock") == first_poll).select("eventid", "open_since", "closed_at")
+    left_clock = F.when(F.isnull("open_since"), first_poll).otherwise(F.col("closed_at")).alias("left_clock")
+    fates = read_seen(store).join(present, "eventid", "left").select("eventid", left_clock)
+    fates, measured = materialize_measured(fates, leaving=F.count("left_clock"))
+    if measured["leaving"]:
+        store.replace(SEEN, fates.where("left_clock IS NULL").select("eventid"))
+        record_changes(store, fates.withColumn("entered_clock", F.lit(None).cast("bigint")))
+
+
+def record_changes(store: Store, stays: DataFrame) -> None:
+    """Note each non-null ``entered_clock`` and ``left_clock`` of some events."""
+    changes = stays.selectExpr("eventid", "stack(2, entered_clock, true, left_clock, false) AS (poll_clock, entered)")
+    store.append(SEEN_CHANGES, changes.where("poll_clock IS NOT NULL"))
+    store.merge_small_folders(SEEN_CHANGES)
+
+
+def recorded_stays(store: Store, starting_events: DataFrame) -> DataFrame:
+    """Every stay of an event in the set. A starting event's first has no ``entered_clock``."""
+    changes = store.read(SEEN_CHANGES, _CHANGES).union(starting_events.selectExpr("eventid", "NULL", "true"))
+    in_time = Window.partitionBy("eventid").orderBy("poll_clock", "entered")
+    numbered = changes.withColumns(
+        {"stay_no": F.count_if("entered").over(in_time).cast("int"), "left_clock": F.lead("poll_clock").over(in_time)}
+    )
+    return numbered.where("entered").selectExpr("eventid", "stay_no", "poll_clock AS entered_clock", "left_clock")
 
 
 def merge_seen(

@@ -4,6 +4,7 @@ The export's recorded replies stand in for the language model, and rehearsal sen
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,9 @@ from fleetgauge.functions.alerts import NAME_MASKS, Mask, group_key, severity_co
 from fleetgauge.operators import evidence, incidents, messages, novelty, triage
 from fleetgauge.operators.incidents import DEFAULT_RULES, INCIDENT_KEY, CorrelationRules, all_event_ids, all_hosts
 from fleetgauge.operators.skew import lookup
-from fleetgauge.operators.triage import TRIAGE_FIELDS, HostedModel, RecordedModel
-from fleetgauge.plans.poll import RECEIPTS, REPORTS, Poller
+from fleetgauge.operators.triage import TRIAGE_FIELDS, HostedModel, Model, RecordedModel
+from fleetgauge.plans.poll import RECEIPTS, REPORTS, Poller, call_journal
+from fleetgauge.plans.replay import replay_log
 from fleetgauge.plans.seen import adopt_seen, merge_seen
 from fleetgauge.queries.defaults import EXPORTED_AT
 from fleetgauge.queries.layers import stored_as
@@ -22,6 +24,7 @@ from fleetgauge.sinks.enrichment_log import read_log
 from fleetgauge.sources.export import Export
 from fleetgauge.storage import Store, materialize
 
+BERLIN_RULES = CorrelationRules(time_zone="Europe/Berlin")
 OFFLINE_MODEL = HostedModel(triage.offline_client)
 HEALTHY_SINKS = Sinks(chat=rehearsal_sender(), writeback=rehearsal_sender())
 SINKS_WITH_OUTAGES = Sinks(chat=rehearsal_sender(refuse_every=7), writeback=rehearsal_sender(refuse_every=11))
@@ -95,7 +98,8 @@ def triage_inference(
 ) -> DataFrame:
     """Send every incident's context to a model, and store each request with its raw reply."""
     requests = triage.with_request(_contexts(Export(spark, data_dir), now))
-    return stored_as("model_replies", model.answer(requests.select("group_key", "lead_eventid", "request")))
+    queue = requests.select("group_key", "lead_eventid", "request", incidents.urgency().alias("urgency"))
+    return stored_as("model_replies", model.answer(queue).drop("urgency", "sender", "turn"))
 
 
 def triage_reply_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,6 +240,29 @@ def enrichment_log(spark: SparkSession, data_dir: str, now: int = EXPORTED_AT) -
     )
 
 
+def dispatch_worst_first(
+    spark: SparkSession, data_dir: str, senders: int = 4, rules: CorrelationRules = BERLIN_RULES, now: int = EXPORTED_AT
+) -> DataFrame:
+    """One alert cycle with several senders per stage; the journal of who made which call in which turn."""
+    export = Export(spark, data_dir)
+    model, store = RecordedModel(export.table("model_replies"), concurrency=senders), poller_state(export)
+    handled = Poller(export, model, replace(HEALTHY_SINKS, concurrency=senders), rules).poll(store, now)
+    queue = incidents.rank_incidents(handled).selectExpr(
+        "group_key", "incident_rank AS queue_rank", "kind", "severity", "first_seen"
+    )
+    journal = call_journal(store).join(queue, "group_key")
+    return journal.select("group_key", "stage", *queue.columns[1:], "succeeded", "sender", "turn")
+
+
+def triage_replay(spark: SparkSession, data_dir: str, candidate: Model | None = None) -> DataFrame:
+    """The log of one alert cycle put to a candidate model, by default the oldest recorded replies, and compared."""
+    export = Export(spark, data_dir)
+    logged = poller_state(export)
+    rehearsal_poller(export).poll(logged, EXPORTED_AT)
+    candidate = candidate or RecordedModel(export.table("model_replies"), oldest=True)
+    return replay_log(logged, candidate, Store.scratch(spark, "replay"))
+
+
 def rehearsal_poller(export: Export, rules: CorrelationRules = DEFAULT_RULES) -> Poller:
     """A poller that needs no network."""
     return Poller(export, RecordedModel(export.table("model_replies")), HEALTHY_SINKS, rules)

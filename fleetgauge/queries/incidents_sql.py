@@ -64,8 +64,8 @@ FROM texts LEFT JOIN objects USING (reply_id)
 """
 
 
-def triaged(incidents: str) -> str:
-    """Incidents with the columns of their triage."""
+def triaged(incidents: str, pick: str = "max") -> str:
+    """Incidents with the columns of their triage, from the reply whose id the aggregate ``pick`` chooses."""
     return f"""
     SELECT i.*, reply_id,
            CASE WHEN reply_id IS NULL THEN 'error' WHEN parsed THEN 'parsed'
@@ -79,7 +79,7 @@ def triaged(incidents: str) -> str:
            CASE WHEN outcome != 'error' THEN coalesce(r.confidence, 'low') END AS confidence,
            CASE WHEN NOT parsed THEN left(text, 2000) END AS raw_text
     FROM ({incidents}) AS i
-    LEFT JOIN (SELECT * FROM ({_READ_REPLIES}) QUALIFY reply_id = max(reply_id) OVER (PARTITION BY eventid)) AS r
+    LEFT JOIN (SELECT * FROM ({_READ_REPLIES}) QUALIFY reply_id = {pick}(reply_id) OVER (PARTITION BY eventid)) AS r
       ON r.eventid = i.lead_eventid
     """
 
@@ -234,3 +234,25 @@ SELECT strftime({timestamp(EXPORTED_AT)}, '%Y-%m-%dT%H:%M:%S') AS logged_at, nam
        ['chat', 'writeback'] AS delivered_to
 FROM ({_NEW_INCIDENTS}) WHERE outcome != 'error'
 """
+
+_CHANGED_FIELDS = ", ".join(
+    f"CASE WHEN was.{name} IS DISTINCT FROM replay.{name} THEN '{name}' END" for name in _FIELDS.split(", ")
+)
+REPLAY_COMPARISON = f"""
+SELECT group_key, was.lead_eventid, was.name AS problem, was.outcome AS logged_outcome,
+       was.confidence AS logged_confidence, replay.outcome AS replay_outcome, replay.headline AS replay_headline,
+       replay.confidence AS replay_confidence,
+       list_filter([{_CHANGED_FIELDS}], lambda field: field IS NOT NULL) AS changed_fields,
+       was.outcome = 'parsed' AND replay.outcome != 'parsed' AS regressed
+FROM ({_NEW_INCIDENTS}) AS was JOIN ({triaged(_INCIDENTS, "min")}) AS replay USING (group_key)
+WHERE was.outcome != 'error'
+"""
+
+DISPATCHED_CALLS = f"""
+SELECT group_key, unnest(if(outcome = 'error', ['model'], ['model', 'chat', 'writeback'])) AS stage,
+       row_number() OVER (ORDER BY kind = 'single', severity DESC, first_seen_epoch, lead_eventid DESC) AS queue_rank,
+       kind, severity,
+       strftime(timezone('Europe/Berlin', to_timestamp(first_seen_epoch)), '%Y-%m-%d %H:%M:%S') AS first_seen,
+       outcome != 'error' AS succeeded
+FROM ({_NEW_INCIDENTS})
+"""

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from fleetgauge.functions.times import utc_text
 from fleetgauge.operators.evidence import context_document
@@ -25,7 +26,8 @@ RECORD_SCHEMA = """
     delivered_to array<string>,
     source string,
     request_id bigint,
-    group_key string
+    group_key string,
+    lead_eventid bigint
 """
 
 
@@ -38,8 +40,13 @@ def append_to_log(store: Store, triaged: DataFrame, *members: str | Column) -> N
         *members,
     )
     store.append_text(LOG, triaged.select(F.to_json(record, {"ignoreNullFields": "true"}).alias("line")))
+    store.merge_small_folders(LOG)
 
 
-def read_log(store: Store) -> DataFrame:
-    """All records; a member that a record lacks is null."""
-    return store.spark.read.schema(RECORD_SCHEMA).option("mode", "FAILFAST").json(store.folders(LOG))
+def read_log(store: Store, *, context_as_text: bool = False) -> DataFrame:
+    """All records; a member that a record lacks is null. The context can be had as the JSON that the model saw."""
+    fields = {field.name: field for field in StructType.fromDDL(RECORD_SCHEMA)}
+    if context_as_text:
+        fields["context"] = StructField("context", StringType())
+    reader = store.spark.read.schema(StructType(list(fields.values()))).option("mode", "FAILFAST")
+    return reader.json(store.folders(LOG))

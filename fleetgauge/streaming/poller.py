@@ -1,42 +1,52 @@
 """The alert cycle as a service: over a stream of snapshots, or by polling a server at intervals."""
 
 import logging
+import math
 import time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetgauge.plans.poll import POLLED_THROUGH, Poller
+from fleetgauge.plans.poll import Poller
 from fleetgauge.sources.schemas import SNAPSHOTS
-from fleetgauge.storage import Store
-from fleetgauge.streaming.runner import for_each_batch, touched
+from fleetgauge.storage import Store, discarding_scratch
+from fleetgauge.streaming.runner import LAST_BATCH, for_each_batch
 
 log = logging.getLogger(__name__)
 
 POLL_SECONDS = 120
-HELD_SNAPSHOT = "held_snapshot"
+LATE_ROWS = "late_snapshot_rows"
 
+# The last handled snapshot, and the one after it if that is still held back.
+_RECENT_SNAPSHOTS = "recent_snapshots"
+_POLLED_THROUGH = "polled_through"
+_HELD_SINCE = "held_since"
 
-def follow_snapshots(
-    snapshots: DataFrame, poller: Poller, store: Store, *, whole_snapshots: bool, every_seconds: int | None = None
-) -> StreamingQuery:
-    """Run a cycle for every snapshot of a stream in which snapshots arrive in order.
 
-    Unless every batch is known to hold ``whole_snapshots``, its newest one may be incomplete, and waits for a
-    later one or for ``release_held_snapshot``. The last handled poll is committed with each cycle, so a batch
-    that Spark offers again emits nothing twice.
-    """
+def follow_snapshots(snapshots: DataFrame, poller: Poller, store: Store, *, hold_seconds: float = 0) -> None:
+    """Run a cycle for every snapshot that has arrived in a stream. Call it again to take what arrives later.
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _catch_up(batch, poller, store.reopen(), hold_newest=not whole_snapshots)
+    Snapshots arrive in order, but each may come in parts. One is complete once a later one begins, or a row without
+    an ``eventid`` marks its end. Failing both, the newest is handled when the stream is drained and its last rows
+    came at least ``hold_seconds`` ago.
 
-    return for_each_batch(snapshots, store, handle, every_seconds)
+    No row is discarded. If more of the last handled snapshot arrives after all, the incidents that it adds to are
+    assessed again. Rows of still earlier polls are kept in ``late_snapshot_rows``; those of their problems that are
+    still open are in the later snapshots too.
+    """
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        current = store.reopen()
+        if batch_id > current.marks.get(LAST_BATCH, -1):
+            with discarding_scratch(store.spark):
+                _catch_up(batch, poller, current, batch_id)
 
-def release_held_snapshot(poller: Poller, store: Store) -> None:
-    """Handle the snapshot that ``follow_snapshots`` held back, once its stream has stopped."""
-    _catch_up(store.spark.createDataFrame([], SNAPSHOTS), poller, store.reopen(), hold_newest=False)
+    for_each_batch(snapshots, store, handle, None).awaitTermination()
+    drained = store.reopen()
+    if drained.marks.get(_HELD_SINCE) and time.time() - drained.marks[_HELD_SINCE] >= hold_seconds:
+        with discarding_scratch(store.spark):
+            _catch_up(drained.read(_RECENT_SNAPSHOTS).limit(0), poller, drained, batch_id=None)
 
 
 def poll_continuously(poller: Poller, store: Store, every_seconds: int = POLL_SECONDS) -> StreamingQuery:
@@ -52,17 +62,30 @@ def poll_continuously(poller: Poller, store: Store, every_seconds: int = POLL_SE
     return for_each_batch(ticks, store, cycle, every_seconds)
 
 
-def _catch_up(arrivals: DataFrame, poller: Poller, store: Store, hold_newest: bool) -> None:
-    poll_clock = F.col("poll_clock")
-    waiting = store.read(HELD_SNAPSHOT, SNAPSHOTS).unionByName(arrivals)
-    arrived, handled = touched(waiting, poll_clock), store.marks.get(POLLED_THROUGH)
-    polls = [poll for poll in arrived if handled is None or poll > handled]
-    if polls != arrived:
-        log.warning("skipping %d snapshots from before the last handled poll", len(arrived) - len(polls))
-    held = polls.pop() if hold_newest and polls else None
+def _catch_up(arrivals: DataFrame, poller: Poller, store: Store, batch_id: int | None) -> None:
+    """Handle the complete snapshots. Without a ``batch_id``, no more is expected and the held one is complete too."""
+    poll_clock, handled = F.col("poll_clock"), store.marks.get(_POLLED_THROUGH, -math.inf)
+    recent = store.read(_RECENT_SNAPSHOTS, SNAPSHOTS)
+    waiting = recent.where(poll_clock > handled).unionByName(arrivals)
+    has_ended = dict(waiting.groupBy(poll_clock).agg(F.bool_or(F.isnull("eventid"))).collect())
+    polls = sorted(poll for poll in has_ended if poll >= handled)
+    holds = bool(polls) and polls[-1] > handled and batch_id is not None and not has_ended[polls[-1]]
+    polls = polls[:-1] if holds else polls
+
+    rows = recent.unionByName(arrivals).where("eventid IS NOT NULL").distinct()
     if polls:
-        ready = waiting.where(poll_clock.between(polls[0], polls[-1])).distinct()
-        poller.handle(store, poller.assess(store, ready, polls))
-    if held is not None:
-        with store.transaction():
-            store.replace(HELD_SNAPSHOT, waiting.where(poll_clock == held))
+        ready = rows.where(poll_clock.between(polls[0], polls[-1]))
+        again = recent.where(poll_clock == handled) if polls[0] == handled else None
+        assessment = poller.assess(store, ready, polls, again)
+        poller.consult(store, assessment)
+    with store.transaction():
+        if polls:
+            poller.conclude(store, assessment)
+            store.marks[_POLLED_THROUGH] = polls[-1]
+        if min(has_ended, default=handled) < handled:
+            log.warning("rows of polls before %d arrived out of order and are kept in %s", handled, LATE_ROWS)
+            store.append(LATE_ROWS, arrivals.where(poll_clock < handled))
+        store.replace(_RECENT_SNAPSHOTS, rows.where(poll_clock >= max(polls, default=handled)))
+        store.marks[_HELD_SINCE] = time.time() if holds else None
+        if batch_id is not None:
+            store.marks[LAST_BATCH] = batch_id

@@ -6,11 +6,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.alerts import tag_lines
 from fleetgauge.operators.alert_patterns import validate_pushes
 from fleetgauge.operators.evidence import with_context
-from fleetgauge.operators.incidents import CorrelationRules, all_hosts, as_snapshot, correlate, incident_members
+from fleetgauge.operators.incidents import (
+    CorrelationRules,
+    all_hosts,
+    as_snapshot,
+    correlate,
+    keyed_problems,
+    urgency,
+    with_first_host,
+)
 from fleetgauge.operators.skew import lookup
-from fleetgauge.operators.triage import ERROR, TRIAGE_FIELDS, Model, triage, with_request
+from fleetgauge.operators.triage import ERROR, Model, triage, with_request
 from fleetgauge.sinks.enrichment_log import append_to_log
 from fleetgauge.sources.server import MonitoringServer
 from fleetgauge.storage import Store, materialize
@@ -31,32 +40,34 @@ def enrich_pushes(
 ) -> Step:
     """Answer each request against what is open when its batch runs. Nothing is delivered or marked as seen.
 
-    An incident is triaged once per batch, however many requests point to it, and stored whole in
-    ``push_triage``. Each request's log record names that row by ``timestamp`` and ``group_key`` instead of
-    repeating its lists of hosts and neighbours, which in a storm would take the square of the fleet's size.
+    An incident is triaged once per batch, however many requests point to it, and stored in ``push_triage``. Every
+    triaged request gets a log record with the whole context.
     """
 
     def step(batch: DataFrame, store: Store) -> None:
         now = int(clock())
         snapshot = as_snapshot(server.open_problems(), now)
-        triggers = server.triggers(snapshot)
-        members = materialize(incident_members(snapshot, triggers, rules))
-        keys = members.select(F.col("eventid").cast("string"), "group_key")
+        triggers, problems = server.triggers(snapshot), keyed_problems(snapshot, rules)
+        keys = problems.select(F.col("eventid").cast("string"), "group_key")
         requests = materialize(lookup(validate_pushes(batch), keys, ["eventid"], "left", spread_by=["request_id"]))
 
-        incidents = correlate(members, rules, hosts=all_hosts())
-        found = materialize(incidents.join(requests.select("group_key").distinct(), "group_key", "left_semi"))
-        replies = triage(with_request(with_context(found, snapshot, triggers, server, [now])), model)
-        triaged = store.append(PUSH_TRIAGE, replies.drop("request", "hosts", "lead"))
+        wanted = requests.select("group_key").distinct()
+        members = with_first_host(lookup(problems, wanted, ["group_key"], "left_semi", spread_by=["eventid"]), triggers)
+        found = materialize(correlate(members.withColumn("tags", tag_lines(F.col("tags"))), rules, hosts=all_hosts()))
+        contexts = with_context(found.withColumn("urgency", urgency()), snapshot, triggers, server, [now])
+        triaged = store.append(PUSH_TRIAGE, triage(with_request(contexts), model).drop("request", "hosts", "lead"))
 
-        brief = F.col("context").dropFields("affected_hosts", "other_problems_on_host").alias("context")
-        summary = ["group_key", "kind", "severity", "host_count", "lead_eventid", "outcome"]
-        briefs = triaged.select(*summary, "poll_clock", brief, *TRIAGE_FIELDS, "raw_text")
-        answered = lookup(requests, briefs, ["group_key"], "left", spread_by=["request_id"])
+        summary = ["group_key", "kind", "severity", "host_count", "lead_eventid", "outcome", "headline", "confidence"]
+        answered = lookup(requests, triaged.select(*summary), ["group_key"], "left", spread_by=["request_id"])
         status = F.when(F.isnull("eventid"), "invalid").when(F.isnull("group_key"), "not_found").otherwise("found")
-        results = answered.select("request_id", status.alias("status"), "eventid", *summary, "headline", "confidence")
-        store.append(PUSH_RESULTS, results)
-        logged = answered.where(F.col("outcome") != ERROR)
-        append_to_log(store, logged, F.lit("webhook").alias("source"), "request_id", "group_key")
+        store.append(PUSH_RESULTS, answered.select("request_id", status.alias("status"), "eventid", *summary))
+
+        # In a storm many requests share one long context. It is joined last, to requests that are spread over all
+        # tasks, and its copies go straight to the log.
+        usable = triaged.where(F.col("outcome") != ERROR)
+        logged = lookup(requests.repartition("request_id"), usable, ["group_key"], spread_by=["request_id"])
+        append_to_log(store, logged, F.lit("webhook").alias("source"), "request_id", "group_key", "lead_eventid")
+        for table in (PUSH_TRIAGE, PUSH_RESULTS):
+            store.merge_small_folders(table)
 
     return step

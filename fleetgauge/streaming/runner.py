@@ -1,8 +1,8 @@
 """Run a stream into a store so that every micro-batch takes effect exactly once.
 
 None of these streams may drop a late row, which rules out watermarks, and without watermarks Spark's state
-store would grow to hold the whole history. So their state lives in stored tables, partitioned by time, and a
-batch reads and rewrites only the partitions that it touches.
+store would grow to hold the whole history. So their state lives in stored tables, partitioned by time. A batch
+reads only the partitions that it touches, and for the large tables appends only the rows that it changes.
 """
 
 from collections.abc import Callable
@@ -10,12 +10,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetgauge.storage import Store
+from fleetgauge.storage import Store, discarding_scratch
 
 # Applies one micro-batch to the store. It runs inside a transaction.
 Step = Callable[[DataFrame, Store], None]
 
-_LAST_BATCH = "last_batch"
+LAST_BATCH = "last_batch"
 
 
 def start(stream: DataFrame, store: Store, step: Step, every_seconds: int | None = None) -> StreamingQuery:
@@ -27,10 +27,10 @@ def start(stream: DataFrame, store: Store, step: Step, every_seconds: int | None
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         current = store.reopen()
-        if batch_id > current.marks.get(_LAST_BATCH, -1):
-            with current.transaction():
+        if batch_id > current.marks.get(LAST_BATCH, -1):
+            with discarding_scratch(store.spark), current.transaction():
                 step(batch, current)
-                current.marks[_LAST_BATCH] = batch_id
+                current.marks[LAST_BATCH] = batch_id
 
     return for_each_batch(stream, store, apply, every_seconds)
 
@@ -39,7 +39,7 @@ def drain(stream: DataFrame, store: Store, step: Step) -> Store:
     """Take everything that has arrived, and return the store as it then stands."""
     start(stream, store, step).awaitTermination()
     store = store.reopen()
-    if _LAST_BATCH not in store.marks:
+    if LAST_BATCH not in store.marks:
         # Nothing has ever arrived; an empty batch creates the tables all the same.
         with store.transaction():
             step(store.spark.createDataFrame([], stream.schema), store)

@@ -1,4 +1,5 @@
 import json
+from itertools import groupby
 
 import pytest
 
@@ -76,6 +77,30 @@ def test_a_huge_incident_is_annotated_in_several_calls_that_reach_every_event_on
     assert sorted(int(eventid) for call in calls for eventid in call["params"]["eventids"]) == list(range(3_500))
 
 
+@pytest.mark.parametrize(("refusals", "expected"), [(2, (["writeback"], 2_500)), (3, ([], 0))])
+def test_a_refused_part_of_a_note_is_retried_or_fails_the_whole(spark, export_of, tmp_path, refusals, expected):
+    export = export_of(api_problems=[problem(n) for n in range(2_500)], model_replies=[reply(2_499, {})])
+    refused = Journal(tmp_path / "refused")
+
+    def flaky(message):
+        if '"0"' in message.payload and len(refused.entries()) < refusals:
+            refused.add(message.key)
+            raise ConnectionError("busy")
+
+    outcome = incidents.delivery_fanout(spark, export.folder, Sinks(writeback=flaky))
+    assert tuples(outcome, "delivered_to", "events_annotated") == [expected]
+
+
+def test_each_sender_works_worst_first(spark, any_export):
+    journal = incidents.dispatch_worst_first(spark, any_export.folder)
+    assert_matches_sql(journal.drop("sender", "turn"), any_export.folder, incidents_sql.DISPATCHED_CALLS)
+    assert journal.dtypes[-2:] == [("sender", "int"), ("turn", "bigint")]
+    for _, calls in groupby(tuples(journal, "stage", "sender", "turn", "queue_rank"), key=lambda call: call[:2]):
+        _, senders, turns, ranks = zip(*calls)
+        assert senders[0] in range(4) and turns == tuple(range(1, len(turns) + 1)) and ranks == tuple(sorted(ranks))
+    assert journal.select("sender").distinct().count() > 1
+
+
 def test_senders_raise_on_a_refusal():
     message = Message("key", 1, "{}")
     webhook_sender(lambda body: (202, ""))(message)

@@ -1,19 +1,27 @@
 import json
 import time
+import uuid
+from collections import defaultdict
+from itertools import pairwise
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
 from fleetgauge.operators.triage import REQUEST_PREFIX, HostedModel, RecordedModel
 from fleetgauge.plans.poll import EMITTED, RECEIPTS, REPORTS, Poller
+from fleetgauge.plans.replay import replay_log
 from fleetgauge.plans.seen import merge_seen, read_seen
+from fleetgauge.queries.incidents_sql import POLLED_INCIDENTS
+from fleetgauge.queries.streams import stream_seen_retention
 from fleetgauge.sinks.delivery import Sinks, rehearsal_sender
 from fleetgauge.sinks.enrichment_log import LOG, read_log
 from fleetgauge.sources.export import arriving_files
 from fleetgauge.sources.schemas import SNAPSHOTS
-from fleetgauge.streaming.poller import follow_snapshots, poll_continuously, release_held_snapshot
+from fleetgauge.storage import Store
+from fleetgauge.streaming.poller import LATE_ROWS, follow_snapshots, poll_continuously
 from tests.builders import NOW, arrow_table, item, problem, reply, sample, trigger
-from tests.comparison import tuples
+from tests.comparison import run_sql, tuples
 from tests.conditions import Journal, stopped_at_commit
 
 
@@ -42,8 +50,8 @@ def inbox(spark, tmp_path):
     folder = tmp_path / "snapshots"
     folder.mkdir()
 
-    def add(*sightings):
-        rows = [{**problem(eventid), "poll_clock": NOW + 60 * minute} for minute, eventid in sightings]
+    def add(*sightings, **fields):
+        rows = [{**problem(eventid, **fields), "poll_clock": NOW + 60 * minute} for minute, eventid in sightings]
         pq.write_table(arrow_table(SNAPSHOTS, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
 
     return arriving_files(spark, str(folder), SNAPSHOTS), add
@@ -90,7 +98,7 @@ def test_a_cycle_that_stops_after_sending_reuses_its_triage_and_message_keys(
     with stopped_at_commit(2):
         poller.poll(store, NOW)
     assert seen(store) == []
-    poller.poll(store.reopen(), NOW)
+    assert tuples(poller.poll(store.reopen(), NOW + 120), "poll_clock", "outcome") == [(NOW, "parsed")]
     assert (len(questions.entries()), read_log(store.reopen()).count(), seen(store)) == (1, 1, [1])
     assert (len(sent.entries()), len(set(sent.entries()))) == (2, 1)
 
@@ -100,7 +108,7 @@ def test_the_log_keeps_earlier_records_and_raw_text_only_for_unreadable_replies(
         export = export_of(api_problems=[problem(eventid)], model_replies=[reply(eventid, text)])
         Poller(export, RecordedModel(export.table("model_replies"))).poll(store, NOW + eventid)
     first, second = (json.loads(line) for (line,) in tuples(spark.read.text(store.folders(LOG))))
-    assert list(first) == ["timestamp", "context", "triage", "delivered_to"]
+    assert list(first) == ["timestamp", "context", "triage", "delivered_to", "group_key", "lead_eventid"]
     assert (first["timestamp"], first["context"]["metric_trend"]) == ("2025-04-03T06:00:01", None)
     assert ("_raw" in first["triage"], second["triage"]["_raw"]) == (False, "no\njson")
 
@@ -115,7 +123,7 @@ def test_a_backlog_emits_an_incident_when_it_gains_an_event_with_the_evidence_of
     )
     snapshots, add = inbox
     add((0, 1), (0, 2), (2, 1), (2, 2), (4, 1), (4, 2), (4, 3), (6, 3))
-    follow_snapshots(snapshots, Poller(export, model), store, whole_snapshots=True).awaitTermination()
+    follow_snapshots(snapshots, Poller(export, model), store)
     assert emissions(store) == [(0, 2, 2, "parsed"), (4, 3, 1, "parsed")]
     trends = [context["metric_trend"] for context in questions.entries()]
     assert sorted((trend["first_in_window"], trend["latest"]) for trend in trends) == [(-199, 0), (41, 240)]
@@ -126,7 +134,7 @@ def test_split_snapshots_and_restarts_neither_lose_nor_repeat_an_emission(export
     poller, (snapshots, add) = Poller(export, RecordedModel(export.table("model_replies"))), inbox
 
     def run():
-        follow_snapshots(snapshots, poller, store, whole_snapshots=False).awaitTermination()
+        follow_snapshots(snapshots, poller, store, hold_seconds=3_600)
 
     add((0, 1), (0, 2), (2, 1))
     run()
@@ -136,11 +144,89 @@ def test_split_snapshots_and_restarts_neither_lose_nor_repeat_an_emission(export
     run()
     add((6, 3))
     run()
-    release_held_snapshot(poller, store)
+    follow_snapshots(snapshots, poller, store)
     assert emissions(store) == [(0, 2, 2, "error"), (2, 2, 2, "error"), (4, 2, 2, "parsed"), (6, 2, 1, "parsed")]
     assert (seen(store), read_log(store.reopen()).count()) == ([1, 2, 3], 2)
 
 
+@pytest.mark.parametrize("cuts", [[], [3], [1, 2, 3, 4, 5, 6]], ids=["one batch", "two batches", "many batches"])
+def test_a_failed_call_is_retried_at_each_poll_however_the_rows_are_batched(export_of, store, questions, inbox, cuts):
+    def fail_twice(request):
+        questions.add(request)
+        if len(questions.entries()) <= 2:
+            raise TimeoutError
+        return "{}", "end_turn"
+
+    poller, (snapshots, add) = Poller(export_of(), HostedModel(lambda settings: fail_twice)), inbox
+    rows = [(0, 1), (2, 1), (4, 1), (4, 1), (6, 1), (8, 1), (8, 2)]
+    for start, end in pairwise([0, *cuts, len(rows)]):
+        add(*rows[start:end])
+        follow_snapshots(snapshots, poller, store, hold_seconds=0 if end == len(rows) else 3_600)
+    assert emissions(store) == [(0, 1, 1, "error"), (2, 1, 1, "error"), (4, 1, 1, "parsed"), (8, 2, 1, "parsed")]
+    assert len(questions.entries()) == 4
+
+
+def test_an_end_marker_releases_a_snapshot_and_late_rows_are_never_discarded(export_of, store, model, inbox):
+    poller, (snapshots, add) = Poller(export_of(), model), inbox
+    add((2, 1), (2, None), name="unlucky")
+    follow_snapshots(snapshots, poller, store, hold_seconds=3_600)
+    assert emissions(store) == [(2, 1, 1, "error")]
+    add((2, 2), (0, 3))
+    follow_snapshots(snapshots, poller, store, hold_seconds=3_600)
+    assert emissions(store) == [(2, 1, 1, "error"), (2, 1, 1, "parsed")]
+    assert tuples(store.reopen().read(LATE_ROWS), "eventid") == [(3,)]
+
+
+def test_idle_polls_leave_no_trace_and_resolved_events_go_only_on_request(export_of, store, model, tmp_path):
+    Poller(export_of(api_problems=[problem(1), problem(2)]), model).poll(store, NOW)
+    calmer = export_of(api_problems=[problem(2)])
+    with patch("fleetgauge.storage.scratch_folder", lambda spark, purpose: str(tmp_path / uuid.uuid4().hex)):
+        files = set(tmp_path.rglob("*.*"))
+        assert Poller(calmer, model).poll(store, NOW + 120).isEmpty()
+        assert (set(tmp_path.rglob("*.*")), seen(store)) == (files, [1, 2])
+    Poller(calmer, model, forget_resolved=True).poll(store, NOW + 240)
+    assert seen(store) == [2]
+
+
+@pytest.mark.parametrize("batches", [1, 3])
+def test_stays_in_a_forgetful_seen_set_match_polls_taken_one_by_one(spark, awkward_export, batches):
+    def table(sql: str) -> list[tuple]:
+        return [tuple(row.values()) for row in run_sql(awkward_export.folder, sql).to_pylist()]
+
+    replied = {eventid for (eventid,) in table("SELECT eventid FROM model_replies")}
+    incidents = table(f"SELECT poll_clock, event_ids FROM ({POLLED_INCIDENTS})")
+    entered, stays = {eventid: None for (eventid,) in table("FROM seen_events")}, defaultdict(list)
+    for poll_clock, present in table("SELECT poll_clock, list(eventid) FROM poll_snapshots GROUP BY 1 ORDER BY 1"):
+        for events in (events for at, events in incidents if at == poll_clock and max(events) in replied):
+            entered = dict.fromkeys(events, poll_clock) | entered
+        for eventid in entered.keys() - present:
+            stays[eventid].append((entered.pop(eventid), poll_clock))
+    for eventid, since in entered.items():
+        stays[eventid].append((since, None))
+    expected = [(eventid, number, *stay) for eventid in sorted(stays) for number, stay in enumerate(stays[eventid], 1)]
+    assert max(number for _, number, *_ in expected) > 1
+    assert tuples(stream_seen_retention(spark, awkward_export.folder, batches)) == expected
+
+
+def test_a_replay_sends_the_logged_contexts_unchanged_and_alters_nothing(spark, export_of, store, model, questions):
+    export = export_of(api_problems=[problem(1, 'Disk "é"\n'), problem(2, "other")])
+    Poller(export, model).poll(store, NOW)
+    logged, version = questions.entries(), store.version
+
+    def candidate(request):
+        context = json.loads(request.removeprefix(REQUEST_PREFIX))
+        if context not in logged or context["problem"] == "other":
+            raise TimeoutError
+        return '{"confidence": "high"}', "end_turn"
+
+    comparison = replay_log(store, HostedModel(lambda settings: candidate), Store.scratch(spark, "replay"))
+    assert tuples(comparison.selectExpr("lead_eventid", "replay_outcome", "size(changed_fields)", "regressed")) == [
+        (1, "parsed", 1, False),
+        (2, "error", 5, True),
+    ]
+    assert store.reopen().version == version
+
+
 def test_continuous_polling_outlives_a_failed_cycle(export_of, store, model, monkeypatch):
     export = export_of(api_problems=[problem(1)])
     outages, open_problems = [ConnectionError("the server is away")], export.open_problems
