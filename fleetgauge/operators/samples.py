@@ -40,17 +40,21 @@ def samples_of(history: DataFrame, items: DataFrame) -> DataFrame:
     return matching(history, items, ["itemid"], then=numeric_samples)
 
 
-def hourly_rollups(history: DataFrame, items: DataFrame, **extra: Column) -> DataFrame:
-    """Count, minimum, mean and maximum per numeric item and hour, laid out like the server's own rollups."""
-    by_hour = numeric_samples(history).groupBy("itemid", floor_to(F.col("clock"), HOUR).alias("hour"))
-    hourly = by_hour.agg(
+def roll_up(samples: DataFrame, **extra: Column) -> DataFrame:
+    """Count, minimum, mean and maximum of ``numeric_samples`` per item and hour, like the server's own rollups."""
+    hourly = samples.groupBy("itemid", floor_to(F.col("clock"), HOUR).alias("hour")).agg(
         F.count("*").cast("int").alias("num"),
         F.min("value").alias("value_min"),
         F.avg("value").alias("value_avg"),
         F.max("value").alias("value_max"),
         *(aggregate.alias(name) for name, aggregate in extra.items()),
     )
-    return hourly.withColumnRenamed("hour", "clock").join(items_of_type(items), "itemid", "left_semi")
+    return hourly.withColumnRenamed("hour", "clock")
+
+
+def hourly_rollups(history: DataFrame, items: DataFrame) -> DataFrame:
+    """``roll_up`` the raw samples of all numeric items."""
+    return roll_up(numeric_samples(history)).join(items_of_type(items), "itemid", "left_semi")
 
 
 def estimate_percentiles(history: DataFrame, items: DataFrame, rank_error: float = 0.001) -> DataFrame:

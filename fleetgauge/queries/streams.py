@@ -1,17 +1,20 @@
 """The streaming jobs, run over a replay of an export until it is used up. Each returns the table it maintains."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.operators.alert_patterns import sightings_of
 from fleetgauge.operators.triage import RecordedModel
-from fleetgauge.plans.poll import EMITTED
+from fleetgauge.plans.poll import EMITTED, Poller
+from fleetgauge.plans.seen import recorded_stays
 from fleetgauge.queries.defaults import EXPORTED_AT
 from fleetgauge.queries.incidents import poller_state, rehearsal_poller
 from fleetgauge.queries.layers import parsed_items
 from fleetgauge.sources.export import Export
 from fleetgauge.storage import Store
 from fleetgauge.streaming import alerts, pushes, telemetry
-from fleetgauge.streaming.poller import follow_snapshots
+from fleetgauge.streaming.poller import LATE_ROWS, follow_snapshots
 from fleetgauge.streaming.runner import Step, drain
 
 _EMISSIONS = (
@@ -24,76 +27,88 @@ def stream_trend_ingest(spark: SparkSession, data_dir: str, batches: int = 1) ->
     """Rollups landed as they arrive, including the late ones that a cursor would miss."""
     export = Export(spark, data_dir)
     step = telemetry.ingest_rollups(export.items())
-    return _maintained(telemetry.ARRIVED_TRENDS, export.stream("api_trends", batches), step)
+    return _drained(export.stream("api_trends", batches), step).read(telemetry.ARRIVED_TRENDS)
 
 
 def stream_trends_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """One row per item and hour, kept current as loads and backfills arrive."""
     loads = Export(spark, data_dir).stream("bronze_trends", batches)
-    return _maintained(telemetry.ITEM_HOURS, loads, telemetry.upsert_item_hours)
+    return telemetry.ITEM_HOURS.read(_drained(loads, telemetry.upsert_item_hours))
 
 
 def stream_filesystem_daily(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """The daily volume mart, corrected whenever a reload revises a day."""
     export = Export(spark, data_dir)
     step = telemetry.maintain_filesystem_daily(parsed_items(export))
-    return _maintained(telemetry.FILESYSTEM_DAILY, export.stream("bronze_trends", batches), step)
+    return telemetry.FILESYSTEM_DAILY.read(_drained(export.stream("bronze_trends", batches), step))
 
 
 def stream_hourly_rollup(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Hourly rollups with each hour's last reading, from a stream of raw samples."""
     export = Export(spark, data_dir)
     step = telemetry.maintain_hourly_rollups(export.items())
-    return _maintained(telemetry.HOURLY_ROLLUPS, export.stream("api_history", batches), step)
+    return telemetry.HOURLY_ROLLUPS.read(_drained(export.stream("api_history", batches), step))
 
 
 def stream_volume_level_changes(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:
     """Each moment at which a volume enters or leaves the warning or critical level."""
     export = Export(spark, data_dir)
     step = telemetry.track_volume_levels(parsed_items(export))
-    return _maintained(telemetry.LEVEL_CHANGES, export.stream("api_history", batches), step)
+    return telemetry.read_level_changes(_drained(export.stream("api_history", batches), step))
 
 
 def stream_alert_storms(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:
     """The same alert starting on several hosts within minutes, the sign of one shared cause."""
     export = Export(spark, data_dir)
-    return _maintained(alerts.STORMS, export.stream("api_problems", batches), alerts.detect_storms(export.triggers()))
+    return _drained(export.stream("api_problems", batches), alerts.detect_storms(export.triggers())).read(alerts.STORMS)
 
 
 def stream_alert_episodes(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:
     """The firings of each kind of alert, grouped into episodes."""
     problems = Export(spark, data_dir).stream("api_problems", batches)
-    return _maintained(alerts.EPISODES, problems, alerts.track_episodes())
+    return _drained(problems, alerts.track_episodes()).read(alerts.EPISODES)
 
 
 def stream_problem_changes(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:
     """Full snapshots turned into a feed of opened, closed and regraded problems."""
     snapshots = Export(spark, data_dir).stream("poll_snapshots", batches)
-    return _maintained(alerts.PROBLEM_CHANGES, snapshots, alerts.feed_problem_changes)
+    return _drained(snapshots, alerts.feed_problem_changes).read(alerts.PROBLEM_CHANGES)
 
 
 def stream_push_poll_latency(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:
     """How much sooner the push path learns of an event than polling does, and which events a path misses."""
     export = Export(spark, data_dir)
     sightings = sightings_of(export.stream("pushed_alerts", batches), export.stream("poll_snapshots", batches))
-    return _maintained(alerts.FIRST_SIGHTINGS, sightings, alerts.match_sightings)
+    return alerts.FIRST_SIGHTINGS.read(_drained(sightings, alerts.match_sightings))
 
 
 def pushed_alert_stream(spark: SparkSession, data_dir: str, batches: int = 1, now: int = EXPORTED_AT) -> DataFrame:
     """Every pushed alert validated, traced to its incident and triaged."""
     export = Export(spark, data_dir)
     step = pushes.enrich_pushes(export, RecordedModel(export.table("model_replies")), clock=lambda: now)
-    return _maintained(pushes.PUSH_RESULTS, export.stream("pushed_alerts", batches), step)
+    return _drained(export.stream("pushed_alerts", batches), step).read(pushes.PUSH_RESULTS)
 
 
-def poll_service_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def poll_service_stream(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """The poller catching up on the recorded snapshots; every incident that it emits."""
     export = Export(spark, data_dir)
+    return _followed(export, rehearsal_poller(export), batches).read(EMITTED, _EMISSIONS)
+
+
+def stream_seen_retention(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+    """The poller forgetting resolved events as it goes; every stay of an event in its seen set."""
+    export = Export(spark, data_dir)
+    store = _followed(export, replace(rehearsal_poller(export), forget_resolved=True), batches)
+    return recorded_stays(store, export.table("seen_events"))
+
+
+def _followed(export: Export, poller: Poller, batches: int) -> Store:
     store = poller_state(export)
-    service = follow_snapshots(export.stream("poll_snapshots"), rehearsal_poller(export), store, whole_snapshots=True)
-    service.awaitTermination()
-    return store.reopen().read(EMITTED, _EMISSIONS)
+    follow_snapshots(export.stream("poll_snapshots", batches, order=["poll_clock", "eventid"]), poller, store)
+    if LATE_ROWS in store.reopen().tables():
+        raise RuntimeError("this file system cannot replay files in order; use a single batch")
+    return store.reopen()
 
 
-def _maintained(table: str, stream: DataFrame, step: Step) -> DataFrame:
-    return drain(stream, Store.scratch(stream.sparkSession, table), step).read(table)
+def _drained(stream: DataFrame, step: Step) -> Store:
+    return drain(stream, Store.scratch(stream.sparkSession, "stream"), step)

@@ -5,12 +5,12 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.numbers import parse_digits
 from fleetgauge.functions.times import DAY, floor_to
 from fleetgauge.operators import alert_patterns
 from fleetgauge.operators.alert_patterns import QUIET_SECONDS, SlidingWindows
 from fleetgauge.operators.incidents import DEFAULT_RULES, CorrelationRules, incident_members, keyed_problems
-from fleetgauge.storage import Store, materialize
+from fleetgauge.storage import Store
+from fleetgauge.streaming.deltas import DeltaTable
 from fleetgauge.streaming.runner import Step, touched
 
 FIRINGS = "firings"
@@ -18,14 +18,10 @@ STORMS = "alert_storms"
 EPISODES = "alert_episodes"
 SNAPSHOTS = "snapshots"
 PROBLEM_CHANGES = "problem_changes"
-FIRST_SIGHTINGS = "first_sightings"
+FIRST_SIGHTINGS = DeltaTable("first_sightings", alert_patterns.first_sightings)
 
 TEN_MINUTES_EVERY_TWO = SlidingWindows()
 
-# Event ids rise over time, so a batch touches few ranges of them. The ranges share a fixed set of partitions.
-_ID_RANGE_BITS = 24
-_ID_PARTITIONS = 1_024
-
 
 def detect_storms(
     triggers: DataFrame,
@@ -84,9 +80,4 @@ def feed_problem_changes(batch: DataFrame, store: Store) -> None:
 
 def match_sightings(batch: DataFrame, store: Store) -> None:
     """Fold a batch of ``sightings_of`` into the stored first sightings. A match has no time limit."""
-    arrivals = materialize(alert_patterns.first_sightings(batch)).where("eventid IS NOT NULL")
-    id_range = F.shiftright(F.coalesce(parse_digits(F.col("eventid"), "bigint"), F.lit(0)), _ID_RANGE_BITS)
-    partition = F.pmod(id_range, F.lit(_ID_PARTITIONS))
-    partitions = touched(arrivals, partition)
-    merged = alert_patterns.first_sightings(arrivals.union(store.read(FIRST_SIGHTINGS, arrivals.schema, partitions)))
-    store.replace_partitions(FIRST_SIGHTINGS, merged, partition, partitions)
+    FIRST_SIGHTINGS.add(store, alert_patterns.first_sightings(batch).where("eventid IS NOT NULL"))

@@ -1,25 +1,36 @@
 """Steps that keep rollup and sample tables current. In any order of arrival they end where the batch jobs would."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import DAY, HOUR, NANOSECONDS, epoch_seconds, floor_to
-from fleetgauge.operators.capacity import DEFAULT_RULES, CapacityRules, filesystem_daily
-from fleetgauge.operators.inventory import enabled_items, volume_usage
+from fleetgauge.operators.capacity import DEFAULT_RULES, VOLUME, CapacityRules, filesystem_daily
+from fleetgauge.operators.inventory import enabled_items, items_of_type, volume_usage
 from fleetgauge.operators.rollups import latest_copies, metric_hours
-from fleetgauge.operators.samples import SAMPLE_ORDER, hourly_rollups, level_changes, samples_of
+from fleetgauge.operators.samples import SAMPLE_ORDER, level_changes, roll_up, samples_of
 from fleetgauge.operators.skew import lookup, matching
 from fleetgauge.plans.extract import land_rollups
-from fleetgauge.storage import Store
-from fleetgauge.streaming.runner import Step, touched
+from fleetgauge.storage import Store, materialize
+from fleetgauge.streaming.deltas import DeltaTable, RevisedTable
+from fleetgauge.streaming.runner import Step
+
+
+def _day() -> Column:
+    return floor_to(F.col("clock"), DAY)
+
+
+def _hour() -> Column:
+    return floor_to(F.col("clock"), HOUR)
+
 
 ARRIVED_TRENDS = "arrived_trends"
-ITEM_HOURS = "item_hours"
-FILESYSTEM_DAILY = "gold_filesystem_daily"
-SAMPLES = "samples"
-HOURLY_ROLLUPS = "hourly_rollups"
-CHANGES_WITHIN_HOURS = "level_changes_within_hours"
-LEVEL_CHANGES = "level_changes"
+ITEM_HOURS = DeltaTable("item_hours", lambda hours: latest_copies(hours, copies=F.sum("copies")), _day)
+FILESYSTEM_DAILY = RevisedTable("gold_filesystem_daily", [*VOLUME, "day"], lambda: epoch_seconds(F.col("day")))
+SAMPLES = DeltaTable("samples", lambda samples: samples.distinct(), _hour)
+HOURLY_ROLLUPS = RevisedTable("hourly_rollups", ["itemid", "clock"], _hour)
+# Each hour's first sample is stored too, with the level before it, even if that is no change.
+LEVEL_CHANGES = RevisedTable("level_changes", ["itemid", "hour"], _hour)
+CLOSING_LEVELS = RevisedTable("closing_levels", ["itemid"])
 
 
 def ingest_rollups(items: DataFrame) -> Step:
@@ -35,64 +46,88 @@ def ingest_rollups(items: DataFrame) -> Step:
 
 def upsert_item_hours(batch: DataFrame, store: Store) -> list[int]:
     """Merge bronze rollups into one winning row per item and hour. Returns the days that were touched."""
-    day = floor_to(F.col("clock"), DAY)
-    days, arrivals = touched(batch, day), batch.withColumn("copies", F.lit(1).cast("bigint"))
-    known = store.read(ITEM_HOURS, arrivals.schema, days)
-    store.replace_partitions(ITEM_HOURS, latest_copies(known.union(arrivals), copies=F.sum("copies")), day, days)
-    return days
+    return ITEM_HOURS.add(store, latest_copies(batch, copies=F.count("*")))
 
 
 def maintain_filesystem_daily(silver_items: DataFrame) -> Step:
-    """Rebuild the daily volume mart for the days whose hours a batch adds or revises."""
+    """Redo the daily volume mart for the volumes and days whose hours a batch adds or revises."""
     volumes = volume_usage(silver_items)
+    owners = volumes.select("itemid", *VOLUME)
 
     def step(batch: DataFrame, store: Store) -> None:
         days = upsert_item_hours(matching(batch, volumes, ["itemid"]), store)
-        daily = filesystem_daily(metric_hours(store.read(ITEM_HOURS, partitions=days), volumes))
-        store.replace_partitions(FILESYSTEM_DAILY, daily, epoch_seconds(F.col("day")), days)
+        touched = batch.select("itemid", _day().alias("start")).distinct().join(owners, "itemid")
+        # A volume may be measured by several items.
+        wanted = touched.drop("itemid").distinct().join(owners, list(VOLUME)).select("itemid", "start")
+        hours = store.read(ITEM_HOURS.name, partitions=days).withColumn("start", _day())
+        FILESYSTEM_DAILY.add(store, filesystem_daily(metric_hours(hours.join(wanted, wanted.columns), volumes)))
 
     return step
 
 
 def maintain_hourly_rollups(items: DataFrame) -> Step:
-    """Roll up the hours that a batch of samples touches, with each hour's last reading."""
+    """Roll up the items and hours that a batch of samples touches, with each hour's last reading."""
 
     def step(batch: DataFrame, store: Store) -> None:
-        hours = store.append_partitions(SAMPLES, batch, _hour())
+        samples, _ = _touched_samples(samples_of(batch, items_of_type(items)), store)
         value_last = F.max_by("value", F.pmod("clock", F.lit(HOUR)) * NANOSECONDS + F.col("ns"))
-        rollups = hourly_rollups(store.read(SAMPLES, partitions=hours), items, value_last=value_last)
-        store.replace_partitions(HOURLY_ROLLUPS, rollups, F.col("clock"), hours)
+        HOURLY_ROLLUPS.add(store, roll_up(samples, value_last=value_last))
 
     return step
 
 
 def track_volume_levels(silver_items: DataFrame, rules: CapacityRules = DEFAULT_RULES) -> Step:
-    """Record each sample at which a volume's level changes.
+    """Record each sample at which a volume's level changes; ``read_level_changes`` returns them.
 
-    A late sample can also alter the next change after it, hours later. The changes within each hour are
-    therefore stored as well; they are few, and the feed is stitched from them from the earliest touched hour on.
+    A late sample can also alter the next change after it, hours later. So a touched item's hours are stitched
+    together again from its earliest touched one on. Earlier hours are never read: the level before that point is
+    on the first row after it, or else is the item's stored closing level.
     """
     volumes = volume_usage(silver_items).select("itemid", "host", "filesystem")
+    item_hour = ["itemid", "hour"]
 
     def step(batch: DataFrame, store: Store) -> None:
-        hours = store.append_partitions(SAMPLES, matching(batch, volumes, ["itemid"]), _hour())
-        samples = samples_of(store.read(SAMPLES, partitions=hours), volumes)
+        samples, hours = _touched_samples(samples_of(batch, volumes), store)
         within_hours = level_changes(samples.withColumn("level", rules.level(F.col("value"))), restart_every=HOUR)
-        store.replace_partitions(CHANGES_WITHIN_HOURS, within_hours.drop("previous_level"), _hour(), hours)
-
-        stored = store.partitions(CHANGES_WITHIN_HOURS)
-        redone = [hour for hour in stored if hours and hour >= hours[0]]
-        candidates = store.read(CHANGES_WITHIN_HOURS, partitions=redone)
-        settled = store.read(LEVEL_CHANGES, candidates.schema, set(stored) - set(redone))
-        last_settled = settled.groupBy("itemid").agg(F.max(F.struct(*SAMPLE_ORDER, "value", "level")).alias("last"))
-        changes = level_changes(candidates.unionByName(last_settled.select("itemid", "last.*")))
-        changes = changes.where(_hour().isin(redone))
-        named = lookup(changes, volumes, ["itemid"], spread_by=SAMPLE_ORDER, census=candidates)
-        feed = named.select("itemid", *SAMPLE_ORDER, "host", "filesystem", "value", "level", "previous_level")
-        store.replace_partitions(LEVEL_CHANGES, feed, _hour(), redone)
+        named = lookup(within_hours, volumes, ["itemid"], spread_by=SAMPLE_ORDER, census=batch)
+        fresh = materialize(named.withColumn("opens_hour", F.isnull("previous_level")))
+        if LEVEL_CHANGES.name not in store.tables():
+            LEVEL_CHANGES.add(store, fresh.limit(0))
+            CLOSING_LEVELS.add(store, fresh.limit(0).selectExpr("itemid", "level AS closing"))
+
+        since = fresh.groupBy("itemid").agg(F.min("hour").alias("since"))
+        later = [hour for hour in store.partitions(LEVEL_CHANGES.name) if hours and hour >= hours[0]]
+        stored = lookup(LEVEL_CHANGES.read(store, later), since, ["itemid"], spread_by=SAMPLE_ORDER)
+        stored = materialize(stored.where("hour >= since").drop("since"))
+        changes = fresh.unionByName(stored.join(fresh.select(*item_hour).distinct(), item_hour, "left_anti"))
+        ends = materialize(_hour_ends(changes, stored, CLOSING_LEVELS.read(store)))
+
+        stitched = lookup(changes, ends.select(*item_hour, "before"), item_hour, spread_by=SAMPLE_ORDER)
+        previous_level = F.expr("if(opens_hour, before, previous_level)")
+        LEVEL_CHANGES.add(store, stitched.withColumn("previous_level", previous_level).select(*fresh.columns))
+        CLOSING_LEVELS.add(store, ends.groupBy("itemid").agg(F.max_by("level", "hour").alias("closing")))
 
     return step
 
 
-def _hour() -> Column:
-    return floor_to(F.col("clock"), HOUR)
+def read_level_changes(store: Store) -> DataFrame:
+    changes = LEVEL_CHANGES.read(store).where("NOT (level <=> previous_level)")
+    return changes.select("itemid", *SAMPLE_ORDER, "host", "filesystem", "value", "level", "previous_level")
+
+
+def _touched_samples(arrivals: DataFrame, store: Store) -> tuple[DataFrame, list[int]]:
+    """Store numeric samples. Returns all distinct samples of their items in their hours, and those hours."""
+    arrivals = materialize(arrivals)
+    hours, touched = SAMPLES.add(store, arrivals), arrivals.select("itemid", _hour().alias("hour")).distinct()
+    stored = store.read(SAMPLES.name, partitions=hours).withColumn("hour", _hour())
+    return matching(stored, touched, ["itemid", "hour"], then=SAMPLES.merge), hours
+
+
+def _hour_ends(changes: DataFrame, stored: DataFrame, closing_levels: DataFrame) -> DataFrame:
+    """For each item and hour of ``changes``, the ``level`` on which it ends and the one ``before`` it."""
+    known = stored.where("opens_hour").groupBy("itemid").agg(F.min(F.struct("hour", "previous_level")).alias("first"))
+    ends = changes.groupBy("itemid", "hour").agg(F.max_by("level", F.struct(*SAMPLE_ORDER)).alias("level"))
+    ends = ends.join(known, "itemid", "left").join(closing_levels, "itemid", "left")
+    at_first = F.expr("if(first IS NULL, closing, first.previous_level)")
+    before = F.coalesce(F.lag("level").over(Window.partitionBy("itemid").orderBy("hour")), at_first)
+    return ends.select("itemid", "hour", "level", before.alias("before"))

@@ -4,6 +4,7 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import DAY, HOUR
 from fleetgauge.operators.alert_patterns import sightings_of
@@ -15,6 +16,7 @@ from fleetgauge.sinks.enrichment_log import read_log
 from fleetgauge.sources import schemas
 from fleetgauge.sources.export import arriving_files
 from fleetgauge.streaming import alerts, pushes, telemetry
+from fleetgauge.streaming.deltas import RevisedTable
 from fleetgauge.streaming.runner import drain
 from tests.builders import NOW, frame, item, offered_hour, problem, reply, sample, stored_hour, trigger, volume
 from tests.comparison import assert_matches_sql, tuples
@@ -55,7 +57,13 @@ def steps(export) -> dict:
     }
 
 
-@pytest.mark.parametrize("table", STREAMS)
+def content(table, store):
+    if table is telemetry.LEVEL_CHANGES:
+        return telemetry.read_level_changes(store)
+    return store.read(table) if isinstance(table, str) else table.read(store)
+
+
+@pytest.mark.parametrize("table", STREAMS, ids=lambda table: getattr(table, "name", table))
 def test_order_of_arrival_and_restarts_do_not_matter(spark, awkward_export, store, tmp_path, table):
     inputs, expected = STREAMS[table]
     for name in inputs:
@@ -77,7 +85,7 @@ def test_order_of_arrival_and_restarts_do_not_matter(spark, awkward_export, stor
     with stopped_at_commit():
         drain(stream, store, step)
     arrive(0.99, 1)
-    assert_matches_sql(drain(stream, store, step).read(table), awkward_export.folder, expected)
+    assert_matches_sql(content(table, drain(stream, store, step)), awkward_export.folder, expected)
 
 
 def test_a_batch_rewrites_only_the_days_that_it_touches(spark, store):
@@ -85,10 +93,46 @@ def test_a_batch_rewrites_only_the_days_that_it_touches(spark, store):
         return telemetry.upsert_item_hours(frame(spark, schemas.BRONZE_TRENDS, list(hours)), store)
 
     yesterday, _ = upsert(stored_hour(1, NOW - DAY, 1.0), stored_hour(1, NOW, 2.0))
-    untouched = store.folders(telemetry.ITEM_HOURS, [yesterday])
+    untouched = store.folders(telemetry.ITEM_HOURS.name, [yesterday])
     upsert(stored_hour(1, NOW, 9.0, loaded_at=NOW - 1))
-    assert store.folders(telemetry.ITEM_HOURS, [yesterday]) == untouched
-    assert tuples(store.read(telemetry.ITEM_HOURS), "copies", "value_avg") == [(1, 1.0), (2, 2.0)]
+    assert store.folders(telemetry.ITEM_HOURS.name, [yesterday]) == untouched
+    assert tuples(telemetry.ITEM_HOURS.read(store), "copies", "value_avg") == [(1, 1.0), (2, 2.0)]
+
+
+@pytest.mark.parametrize(
+    ("table", "most_rows"),
+    [
+        (telemetry.ITEM_HOURS, 1),
+        (telemetry.FILESYSTEM_DAILY, 2),
+        (telemetry.HOURLY_ROLLUPS, 2),
+        (telemetry.LEVEL_CHANGES, 4),
+        (alerts.FIRST_SIGHTINGS, 1),
+    ],
+    ids=lambda value: getattr(value, "name", value),
+)
+def test_a_batch_of_one_row_writes_only_a_few(spark, export_of, store, tmp_path, table, most_rows):
+    export = export_of(
+        api_items=[volume(n, hostid=n) for n in range(20)],
+        bronze_trends=[stored_hour(n, NOW + hour * HOUR, 50.0) for n in range(20) for hour in range(3)],
+        api_history=[sample(n, NOW + half * 1_800, 90 * (half % 2)) for n in range(20) for half in range(6)],
+        poll_snapshots=[{**problem(n), "poll_clock": NOW} for n in range(60)],
+    )
+    inputs, step = [export.table(name) for name in STREAMS[table][0]], steps(export)[table]
+    rows = inputs[0] if len(inputs) == 1 else sightings_of(*inputs)
+    step(rows, store)
+    before, files = content(table, store).count(), set(tmp_path.rglob("*.parquet"))
+    step(spark.createDataFrame(rows.tail(1), rows.schema), store)
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in set(tmp_path.rglob("*.parquet")) - files) <= most_rows
+    assert content(table, store).count() == before
+
+
+def test_compaction_drops_revised_rows_and_keeps_the_result(spark, store, monkeypatch):
+    monkeypatch.setattr("fleetgauge.storage.MERGE_WIDTH", 2)
+    table = RevisedTable("levels", ["key"], lambda: F.col("key") % 2)
+    for rows in ([(1, 9), (1, 8), (2, 7)], [(1, 6), (3, 5)], [(3, 4)]):
+        table.add(store, frame(spark, "key int, value int", rows))
+    assert tuples(table.read(store)) == [(1, 6), (2, 7), (3, 4)]
+    assert (len(store.folders("levels")), store.read("levels").count()) == (3, 4)
 
 
 def test_a_late_sample_takes_over_a_level_change_from_hours_later(spark, export_of, store):
@@ -96,7 +140,7 @@ def test_a_late_sample_takes_over_a_level_change_from_hours_later(spark, export_
 
     def changes_after(*readings):
         step(frame(spark, schemas.HISTORY, [sample(1, hour * HOUR, value) for hour, value in readings]), store)
-        return tuples(store.read(telemetry.LEVEL_CHANGES).selectExpr("clock div 3600", "previous_level", "level"))
+        return tuples(telemetry.read_level_changes(store).selectExpr("clock div 3600", "previous_level", "level"))
 
     assert changes_after((1, 50), (2, 50), (9, 96)) == [(1, None, "ok"), (9, "ok", "critical")]
     assert changes_after((4, 95)) == [(1, None, "ok"), (4, "ok", "critical")]
@@ -124,7 +168,7 @@ def test_streamed_rollups_that_are_malformed_go_to_quarantine(export_of, store):
     assert tuples(store.read(REJECTED), "reason") == [("malformed num",)]
 
 
-def test_each_triaged_push_is_logged_and_leads_to_its_whole_context(export_of, store):
+def test_each_triaged_push_is_logged_with_its_whole_context(export_of, store):
     # Made-up payloads: a retry, an event whose triage fails, an unknown event and a broken body.
     bodies = ['{"eventid": "1"}', '{"eventid": "1"}', '{"eventid": "2"}', '{"eventid": "3"}', "{"]
     export = export_of(
@@ -136,7 +180,6 @@ def test_each_triaged_push_is_logged_and_leads_to_its_whole_context(export_of, s
     store = drain(export.stream("pushed_alerts"), store, push_step(export))
     logged = tuples(read_log(store), "request_id", "source", "triage.headline")
     assert logged == [(0, "webhook", "Full"), (1, "webhook", "Full")]
-    whole = read_log(store).select("group_key").join(store.read(pushes.PUSH_TRIAGE), "group_key")
-    lists = tuples(whole, "context.affected_hosts", "context.other_problems_on_host")
+    lists = tuples(read_log(store), "context.affected_hosts", "context.other_problems_on_host")
     assert lists == [(["host-01"], ["Unanswered"])] * 2
     assert store.tables() == ["enrichment_log", pushes.PUSH_RESULTS, pushes.PUSH_TRIAGE]
