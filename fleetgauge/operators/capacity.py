@@ -36,6 +36,10 @@ class CapacityRules:
     warning_days: float = 30
     trending_days: float = 90
 
+    def trend_window(self, as_of: date) -> tuple[date, date]:
+        """The first and the last day that a trend on ``as_of`` is drawn from."""
+        return as_of - timedelta(self.trend_days), as_of
+
     def days_to_full(self) -> Column:
         """A straight line to 100%, for a volume that really grows and has been watched long enough."""
         growth = F.col("pct_per_day")
@@ -85,7 +89,7 @@ def daily_levels(daily: DataFrame) -> DataFrame:
 
 def host_headroom(daily: DataFrame, as_of: date, rules: CapacityRules = DEFAULT_RULES) -> DataFrame:
     """``gold_host_headroom``: level, growth, days to full and status of every recently seen volume."""
-    recent = _between(daily, as_of - timedelta(rules.trend_days), as_of)
+    recent = between_days(daily, *rules.trend_window(as_of))
     return _headroom(recent.withColumn("age", day_number(as_of) - day_number(F.col("day"))), VOLUME, rules)
 
 
@@ -94,7 +98,7 @@ def headroom_history(daily: DataFrame, first: date, last: date, rules: CapacityR
     ages = F.explode(F.sequence(F.lit(0), F.lit(rules.trend_days)))
     # Shuffling before each day is copied into the windows that see it serves the grouping and the lag too.
     replayed = (
-        _between(daily, first - timedelta(rules.trend_days), last)
+        between_days(daily, first - timedelta(rules.trend_days), last)
         .repartition(*VOLUME)
         .withColumn("age", ages)
         .withColumn("as_of", day_number(F.col("day")) + F.col("age"))
@@ -167,7 +171,7 @@ def robust_growth(daily: DataFrame, as_of: date, rules: CapacityRules = DEFAULT_
 
     A volume has at most ``trend_days + 1`` points, so its slopes are worked out inside its own row.
     """
-    levels = daily_levels(_between(daily, as_of - timedelta(rules.trend_days), as_of))
+    levels = daily_levels(between_days(daily, *rules.trend_window(as_of)))
     growth = levels.groupBy(*VOLUME).agg(F.sort_array(_points()).alias("points"))
     growth = growth.select(
         *VOLUME,
@@ -207,12 +211,12 @@ def alert_coverage(
     )
 
 
-def _points() -> Column:
-    return collect_points(F.col("day_no"), F.col("level"))
+def between_days(rows: DataFrame, first: date, last: date) -> DataFrame:
+    return rows.where(F.col("day").between(midnight(day_number(first)), midnight(day_number(last))))
 
 
-def _between(daily: DataFrame, first: date, last: date) -> DataFrame:
-    return daily.where(F.col("day").between(midnight(day_number(first)), midnight(day_number(last))))
+def _points() -> Column:
+    return collect_points(F.col("day_no"), F.col("level"))
 
 
 def _headroom(days: DataFrame, keys: Sequence[str], rules: CapacityRules) -> DataFrame:

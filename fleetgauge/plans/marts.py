@@ -1,29 +1,25 @@
 """The silver and gold tables: how each is built, and the data tests that guard them."""
 
 from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.times import DAY, day_start, epoch_seconds, floor_to
 from fleetgauge.operators import capacity
-from fleetgauge.operators.inventory import parse_item_keys
+from fleetgauge.operators.inventory import INTERNAL_FAMILY, VOLUME_FAMILY, parse_item_keys
 from fleetgauge.operators.quality import accepted_range, accepted_values, not_null, run_tests, unique
 from fleetgauge.operators.rollups import metric_hours
 from fleetgauge.sources.schemas import BRONZE_TRENDS
 from fleetgauge.storage import Store
 
 # In dependency order. Each is built from stored tables, so any of them can be rebuilt alone.
-MODELS: dict[str, Callable[[Store, date], DataFrame]] = {
-    "silver_items": lambda store, as_of: parse_item_keys(store.read("bronze_items")),
-    "silver_metric_hours": lambda store, as_of: metric_hours(
-        store.read("bronze_trends", BRONZE_TRENDS), store.read("silver_items")
-    ),
-    "gold_filesystem_daily": lambda store, as_of: capacity.filesystem_daily(store.read("silver_metric_hours")),
-    "gold_host_headroom": lambda store, as_of: capacity.host_headroom(store.read("gold_filesystem_daily"), as_of),
-    "gold_fleet_daily": lambda store, as_of: capacity.fleet_daily(store.read("gold_filesystem_daily")),
-}
+MODELS = ("silver_items", "silver_metric_hours", "gold_filesystem_daily", "gold_host_headroom", "gold_fleet_daily")
+
+_ITEMS_DIGEST = "silver_items_digest"
 
 DATA_TESTS = (
     *not_null("bronze_trends", "itemid", "clock"),
@@ -45,16 +41,31 @@ DATA_TESTS = (
 )
 
 
+@dataclass(frozen=True)
+class KeyFamilies:
+    """The families of item keys that describe volumes, and the monitoring server itself."""
+
+    volume: str = VOLUME_FAMILY
+    internal: str = INTERNAL_FAMILY
+
+
 def layer_of(table: str) -> str:
     return table.partition("_")[0]
 
 
-def build_models(store: Store, as_of: date, select: str = "all") -> list[str]:
-    """Rebuild ``all`` models, one layer or one model, and leave the others as they are."""
+def build_models(
+    store: Store, as_of: date, select: str = "all", families: KeyFamilies = KeyFamilies(), *, incremental: bool = False
+) -> list[str]:
+    """Rebuild ``all`` models, one layer or one model, and leave the others as they are.
+
+    The two tables that grow with history are partitioned by day. An ``incremental`` build redoes only the days whose
+    input has changed, or all of them after a change to the items, and ends with the same rows as a full one.
+    """
+    build = _Build(store, as_of, families, incremental)
     chosen = _selected(MODELS, select)
     with store.transaction():
         for name in chosen:
-            store.replace(name, MODELS[name](store, as_of))
+            getattr(build, name)()
     return chosen
 
 
@@ -91,6 +102,68 @@ def describe_models(store: Store) -> DataFrame:
     return reduce(DataFrame.union, map(describe, MODELS))
 
 
+@dataclass(frozen=True)
+class _Build:
+    """A method for each of ``MODELS``."""
+
+    store: Store
+    as_of: date
+    families: KeyFamilies
+    incremental: bool
+
+    def silver_items(self) -> None:
+        items = parse_item_keys(self.store.read("bronze_items"), self.families.volume, self.families.internal)
+        seen, digest = Observation(), F.bit_xor(F.xxhash64(F.to_json(F.struct(*items.columns)))).alias("digest")
+        self.store.replace("silver_items", items.observe(seen, digest))
+        if seen.get["digest"] != self.store.marks.get(_ITEMS_DIGEST):
+            # Every stored hour carries its item's metadata.
+            self.store.marks.pop(_input_mark("silver_metric_hours"), None)
+        self.store.marks[_ITEMS_DIGEST] = seen.get["digest"]
+
+    def silver_metric_hours(self) -> None:
+        def rows(days: list[int] | None) -> DataFrame:
+            trends = self.store.read("bronze_trends", BRONZE_TRENDS, days and [None, *days])
+            if days:
+                # Rollups that were adopted from elsewhere are not partitioned.
+                clock = F.col("clock")
+                trends = trends.where(clock.between(days[0], days[-1] + DAY - 1) & floor_to(clock, DAY).isin(days))
+            return metric_hours(trends, self.store.read("silver_items"))
+
+        self._by_day("silver_metric_hours", "bronze_trends", rows)
+
+    def gold_filesystem_daily(self) -> None:
+        def rows(days: list[int] | None) -> DataFrame:
+            return capacity.filesystem_daily(self.store.read("silver_metric_hours", partitions=days))
+
+        self._by_day("gold_filesystem_daily", "silver_metric_hours", rows)
+
+    def gold_host_headroom(self) -> None:
+        first, last = map(day_start, capacity.DEFAULT_RULES.trend_window(self.as_of))
+        recent = self.store.read("gold_filesystem_daily", partitions=range(first, last + DAY, DAY))
+        self.store.replace("gold_host_headroom", capacity.host_headroom(recent, self.as_of))
+
+    def gold_fleet_daily(self) -> None:
+        days = self._stale_days("gold_fleet_daily", "gold_filesystem_daily")
+        rows = capacity.fleet_daily(self.store.read("gold_filesystem_daily", partitions=days))
+        if days is not None:
+            rows = rows.union(self.store.read("gold_fleet_daily").where(~epoch_seconds(F.col("day")).isin(days)))
+        self.store.replace("gold_fleet_daily", rows)
+
+    def _by_day(self, name: str, source: str, rows: Callable[[list[int] | None], DataFrame]) -> None:
+        if (days := self._stale_days(name, source)) != []:
+            self.store.replace_partitions(name, rows(days), epoch_seconds(F.col("day")), days)
+
+    def _stale_days(self, name: str, source: str) -> list[int] | None:
+        """The days of a model that must be built now, or ``None`` for all. From then on they count as built."""
+        built_from = self.store.marks.get(_input_mark(name)) if self.incremental else None
+        self.store.marks[_input_mark(name)] = self.store.fingerprints(source)
+        return self.store.changed_partitions(source, built_from)
+
+
+def _input_mark(model: str) -> str:
+    return f"{model}_input"
+
+
 def _selected(tables: Iterable[str], select: str) -> list[str]:
     chosen = [table for table in tables if select in ("all", layer_of(table), table)]
     if not chosen:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from fleetgauge.functions.times import utc_date
 from fleetgauge.plans.extract import ITEMS, TRENDS, Load, extract
-from fleetgauge.plans.marts import MODELS, build_models, check_tables, failed_tests
+from fleetgauge.plans.marts import MODELS, KeyFamilies, build_models, check_tables, failed_tests
 from fleetgauge.sources.server import MonitoringServer
 from fleetgauge.storage import Store
 
@@ -27,8 +27,16 @@ class Refresh:
         return not self.failures
 
 
-def refresh(server: MonitoringServer, warehouse: Store, now: int, *, backfill_days: int | None = None) -> Refresh:
-    """Bring the warehouse up to ``now``.
+def refresh(
+    server: MonitoringServer,
+    warehouse: Store,
+    now: int,
+    *,
+    backfill_days: int | None = None,
+    families: KeyFamilies = KeyFamilies(),
+    full_rebuild: bool = False,
+) -> Refresh:
+    """Bring the warehouse up to ``now``, rebuilding only the days that have changed unless asked for all.
 
     The models are built and tested in a store of their own, so readers of the warehouse keep the earlier
     marts until all five are switched in one commit. A step that raises ends the refresh; running it again
@@ -39,7 +47,7 @@ def refresh(server: MonitoringServer, warehouse: Store, now: int, *, backfill_da
     candidate = Store(warehouse.spark, f"{warehouse.root}/builds")
     with candidate.transaction():
         candidate.share(warehouse, [ITEMS, TRENDS])
-        build_models(candidate, utc_date(now))
+        build_models(candidate, utc_date(now), families=families, incremental=not full_rebuild)
         failures = failed_tests(candidate.replace(TEST_RESULTS, check_tables(candidate)))
 
     if failures:

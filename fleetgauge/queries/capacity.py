@@ -5,13 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.times import utc_date
-from fleetgauge.operators import capacity, coverage, utilisation
+from fleetgauge.functions.times import DAY, day_start, utc_date
+from fleetgauge.operators import capacity, coverage, planning, utilisation
 from fleetgauge.operators.alert_history import open_at
-from fleetgauge.operators.inventory import CPU_FAMILY, MEMORY_FAMILY
+from fleetgauge.operators.inventory import CPU_FAMILY, MEMORY_FAMILY, PERCENT_USED
+from fleetgauge.operators.rollups import metric_hours
 from fleetgauge.queries.defaults import HELD_OUT_FROM, LAST_LOAD, LAST_LOAD_DAY, RECORDS_SINCE
-from fleetgauge.queries.layers import hours_where, parsed_items, stored_as, volume_days
+from fleetgauge.queries.layers import hours_where, parsed_items, stored_as, trend_days, volume_days
 from fleetgauge.sources.export import Export
+from fleetgauge.storage import materialize
 
 
 def worst_volume_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +25,8 @@ def headroom_history(
     spark: SparkSession, data_dir: str, first: date = utc_date(RECORDS_SINCE), last: date = LAST_LOAD_DAY
 ) -> DataFrame:
     """The headroom mart replayed for every past day, showing when each volume changed status."""
-    return stored_as("headroom_history", capacity.headroom_history(volume_days(Export(spark, data_dir)), first, last))
+    daily = volume_days(Export(spark, data_dir), (capacity.DEFAULT_RULES.trend_window(first)[0], last))
+    return stored_as("headroom_history", capacity.headroom_history(daily, first, last))
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,16 +36,29 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def robust_volume_growth(spark: SparkSession, data_dir: str, as_of: date = LAST_LOAD_DAY) -> DataFrame:
     """Growth and days to full, estimated so that clean-ups and odd days cannot dominate."""
-    return capacity.robust_growth(volume_days(Export(spark, data_dir)), as_of)
+    return capacity.robust_growth(trend_days(Export(spark, data_dir), as_of), as_of)
 
 
 def capacity_alert_coverage(spark: SparkSession, data_dir: str, now: int = LAST_LOAD) -> DataFrame:
     """The forecast set against the open alerts, to find volumes that fill up with no alert raised."""
     export = Export(spark, data_dir)
-    headroom = capacity.host_headroom(volume_days(export), utc_date(now))
+    headroom = capacity.host_headroom(trend_days(export, utc_date(now)), utc_date(now))
     return capacity.alert_coverage(headroom, parsed_items(export), open_at(export.problems(), now), export.triggers())
 
 
+def storage_demand_plan(
+    spark: SparkSession, data_dir: str, as_of: date = LAST_LOAD_DAY, horizon_days: int = 90, target_pct: float = 85
+) -> DataFrame:
+    """How many bytes each volume needs to stay within the warning level for the next 90 days."""
+    export = Export(spark, data_dir)
+    trends = export.table("bronze_trends").where(F.col("clock") < day_start(as_of) + DAY)
+    modes = F.col("measurement_mode").isin(PERCENT_USED, planning.TOTAL_BYTES, planning.FREE_BYTES)
+    hours = materialize(metric_hours(trends, parsed_items(export).where(modes)))
+    daily = capacity.filesystem_daily(hours)
+    sizes = planning.volume_sizes(hours, daily)
+    return planning.storage_demand(capacity.host_headroom(daily, as_of), sizes, horizon_days, target_pct)
+
+
 def reporting_gaps(spark: SparkSession, data_dir: str, through: date = LAST_LOAD_DAY) -> DataFrame:
     """Every stretch of days on which a host sent nothing."""
     export = Export(spark, data_dir)

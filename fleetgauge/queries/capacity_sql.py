@@ -125,3 +125,20 @@ SELECT itemid, hour_ts, hostid, metric_family, value_avg, baseline_hours, expect
        (value_avg - expected) / spread AS z_score
 FROM usage JOIN baselines USING (itemid, hour) WHERE clock_epoch >= {HELD_OUT_FROM} AND abs(z_score) >= 3
 """
+
+STORAGE_DEMAND = f"""
+WITH sizes AS (
+    SELECT host, hostid, filesystem, measurement_mode AS size_source,
+           if(measurement_mode = 'total', value_avg, 100 * value_avg / (100 - pct_used_avg)) AS size_bytes
+    FROM ({METRIC_HOURS}) LEFT JOIN ({FILESYSTEM_DAILY}) USING (host, hostid, filesystem, day)
+    WHERE value_avg > 0 AND day <= DATE '{LAST_LOAD_DAY}'
+      AND (measurement_mode = 'total' OR measurement_mode = 'free' AND pct_used_avg < 99.9)
+    QUALIFY row_number() OVER (
+        PARTITION BY host, hostid, filesystem ORDER BY measurement_mode = 'free', hour_ts DESC, itemid DESC) = 1
+)
+SELECT host, hostid, filesystem, status,
+       pct_used_current + if(days_to_full IS NULL, 0, 90 * pct_per_day) AS projected_pct, size_source, size_bytes,
+       size_bytes * pct_used_current / 100 AS used_bytes,
+       if(projected_pct <= 85, size_bytes, size_bytes * projected_pct / 85) AS needed_bytes
+FROM ({HOST_HEADROOM}) LEFT JOIN sizes USING (host, hostid, filesystem) WHERE status != 'stale'
+"""

@@ -1,8 +1,12 @@
 """The warehouse layers of an export: as plans that a query builds on, or as a store that a job works in."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from fleetgauge.operators.capacity import filesystem_daily
+from fleetgauge.functions.times import DAY, day_start
+from fleetgauge.operators.capacity import DEFAULT_RULES, filesystem_daily
 from fleetgauge.operators.inventory import item_snapshot, parse_item_keys, volume_usage
 from fleetgauge.operators.rollups import metric_hours
 from fleetgauge.plans.extract import TRENDS, adopt_trends, replace_items
@@ -20,8 +24,20 @@ def hours_where(export: Export, item_condition: Column) -> DataFrame:
     return metric_hours(export.table(TRENDS), parsed_items(export).where(item_condition))
 
 
-def volume_days(export: Export) -> DataFrame:
-    return filesystem_daily(metric_hours(export.table(TRENDS), volume_usage(parsed_items(export))))
+def volume_days(export: Export, days: tuple[date, date] | None = None) -> DataFrame:
+    """The daily volume mart, or only its ``days`` from the first through the last.
+
+    All copies of an hour share its clock, so the range is applied to the scan.
+    """
+    trends = export.table(TRENDS)
+    if days:
+        trends = trends.where(F.col("clock").between(day_start(days[0]), day_start(days[1]) + DAY - 1))
+    return filesystem_daily(metric_hours(trends, volume_usage(parsed_items(export))))
+
+
+def trend_days(export: Export, as_of: date) -> DataFrame:
+    """The ``volume_days`` that a trend on ``as_of`` is drawn from."""
+    return volume_days(export, DEFAULT_RULES.trend_window(as_of))
 
 
 def working_warehouse(export: Export) -> Store:

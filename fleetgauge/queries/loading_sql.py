@@ -120,11 +120,12 @@ SELECT * FROM typed WHERE COLUMNS(*) IS NOT NULL
 CALL_HEALTH = f"""
 WITH answers AS MATERIALIZED (
     SELECT *, (CASE WHEN {strict_json("body")} THEN body END)::json AS answer
-    FROM api_responses WHERE api_method LIKE '%.get'
+    FROM api_responses
 ), judged AS (
     SELECT api_method,
            CASE WHEN coalesce(http_status, 0) NOT BETWEEN 200 AND 299 THEN 'http'
                 WHEN list_contains(json_keys(answer), 'error') THEN 'api'
+                WHEN api_method NOT LIKE '%.get' AND list_contains(json_keys(answer), 'result') THEN 'ok'
                 WHEN json_type({member("answer", "result")}) = 'ARRAY' THEN 'ok' ELSE 'unreadable' END AS verdict
     FROM answers
 )
@@ -187,3 +188,24 @@ FROM (
     SELECT 'trends', itemid, {timestamp("clock")}, value_avg FROM ({WINNING_COPIES}) WHERE value_avg IS NOT NULL
 ) JOIN ({LOADED_ITEMS}) USING (itemid)
 """
+
+ALLOWED_SAMPLES = f"""
+SELECT itemid, clock, ns, value,
+       {timestamp(f"if(clock <= {EXPORTED_AT} - 21600, {EXPORTED_AT} - 21600, {EXPORTED_AT})")} AS _loaded_at
+FROM ({NUMERIC_SAMPLES}) JOIN ({LOADED_ITEMS}) USING (itemid)
+WHERE clock BETWEEN {EXPORTED_AT} - 108000 AND {EXPORTED_AT}
+  AND (key_ ILIKE '%system.cpu.util%' OR key_ ILIKE '%vm.memory.util%')
+"""
+
+COMPACTED_DAYS = f"""
+WITH copies AS (
+    SELECT *, {timestamp("clock")}::date::timestamp AS day, row_number() OVER best_first = 1 AS kept,
+           (num, value_min, value_avg, value_max) AS version, first(version) OVER best_first AS winner
+    FROM bronze_trends
+    WINDOW best_first AS (PARTITION BY itemid, clock ORDER BY _loaded_at DESC, {GREATER_MEASURES_FIRST})
+)
+SELECT day, count(*) FILTER (kept) AS rows_kept, count(*) FILTER (NOT kept) AS rows_archived,
+       count(*) FILTER (version IS DISTINCT FROM winner) AS differing_rows, count(DISTINCT itemid) AS items,
+       coalesce(sum(num) FILTER (kept), 0)::bigint AS samples, max(_loaded_at) FILTER (kept) AS last_loaded_at
+FROM copies GROUP BY day
+"""

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from fleetgauge.operators import capacity
 from fleetgauge.operators.rollups import metric_hours
 from fleetgauge.plans import marts
+from fleetgauge.plans.publish import OVERVIEW, publish_marts
 from fleetgauge.plans.refresh import TEST_RESULTS, refresh
 from fleetgauge.queries.defaults import EXPORTED_AT, LAST_LOAD_DAY
-from fleetgauge.queries.layers import bronze_layer, parsed_items, stored_as, volume_days, working_warehouse
+from fleetgauge.queries.layers import bronze_layer, parsed_items, stored_as, trend_days, volume_days, working_warehouse
 from fleetgauge.sources.export import Export
 
 log = logging.getLogger(__name__)
@@ -35,7 +36,7 @@ def gold_filesystem_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_host_headroom(spark: SparkSession, data_dir: str, as_of: date = LAST_LOAD_DAY) -> DataFrame:
     """Which volumes fill up, and when."""
-    return stored_as("gold_host_headroom", capacity.host_headroom(volume_days(Export(spark, data_dir)), as_of))
+    return stored_as("gold_host_headroom", capacity.host_headroom(trend_days(Export(spark, data_dir), as_of), as_of))
 
 
 def gold_fleet_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +69,13 @@ def gated_refresh(spark: SparkSession, data_dir: str, now: int = EXPORTED_AT) ->
     outcome = refresh(export, working_warehouse(export), now)
     verdict = {"failed_tests": F.lit(len(outcome.failures)), "published": F.lit(outcome.published)}
     return outcome.candidate.read("gold_host_headroom").withColumns(verdict)
+
+
+def publish_host_overview(
+    spark: SparkSession, data_dir: str, as_of: date = LAST_LOAD_DAY, families: marts.KeyFamilies = marts.KeyFamilies()
+) -> DataFrame:
+    """Publish the models and the per-host overview in the current database; the overview as read by its name."""
+    store = bronze_layer(Export(spark, data_dir))
+    marts.build_models(store, as_of, families=families)
+    publish_marts(store, as_of)
+    return spark.table(OVERVIEW)

@@ -101,3 +101,24 @@ REFRESHED_HEADROOM = f"""
 WITH {_AS_REFRESHED}, verdict AS (SELECT count(*)::int AS failed_tests FROM ({_TEST_RESULTS}) WHERE NOT passed)
 SELECT *, failed_tests = 0 AS published FROM t_gold_host_headroom, verdict
 """
+
+HOST_OVERVIEW = f"""
+WITH {_AS_LOADED},
+usage AS (
+    SELECT hostid, host, max(hour_ts) AS last_seen_at,
+           avg(value_avg) FILTER (metric_family = 'system.cpu.util' AND age BETWEEN 0 AND 14) AS cpu_pct,
+           avg(value_avg) FILTER (metric_family = 'vm.memory.util' AND age BETWEEN 0 AND 14) AS memory_pct
+    FROM (SELECT *, date_diff('day', day, DATE '{LAST_LOAD_DAY}') AS age FROM t_silver_metric_hours) GROUP BY ALL
+), disks AS (
+    SELECT hostid, host, count(*) AS volumes, count(*) FILTER (status = 'stale') AS stale_volumes,
+           arg_min(status, list_position(['critical', 'warning', 'trending', 'ok'], status)) AS worst_status,
+           min({{days_to_full: days_to_full, filesystem: filesystem}})
+               FILTER (status != 'stale' AND days_to_full IS NOT NULL) AS next_full
+    FROM t_gold_host_headroom GROUP BY ALL
+)
+SELECT hostid, host, items, last_seen_at, cpu_pct, memory_pct, coalesce(volumes, 0) AS volumes,
+       coalesce(stale_volumes, 0) AS stale_volumes, worst_status, next_full.filesystem AS next_full_volume,
+       next_full.days_to_full
+FROM (SELECT hostid, host, count(*) AS items FROM t_silver_items GROUP BY ALL)
+LEFT JOIN usage USING (hostid, host) LEFT JOIN disks USING (hostid, host)
+"""

@@ -62,7 +62,7 @@ class SqlWarehouse:
         return cls(backend, url, credentials, int(setting("connections") or cls.connections))
 
     def append(self, table: str, rows: DataFrame) -> int:
-        """Add rows, creating the table if it is missing. Returns their number.
+        """Add rows, creating the table if it is missing. Returns how many the database then holds more.
 
         Each task commits its rows in one transaction, so a task that fails leaves none behind.
         """
@@ -84,8 +84,13 @@ class SqlWarehouse:
         definition = StructType([StructField(f.name, f.dataType, f.name not in NOT_NULL_COLUMNS) for f in rows.schema])
         target = {**self._options(), "dbtable": table}
         rows.sparkSession.createDataFrame([], definition).write.format("jdbc").options(**target).save(mode="ignore")
+        before = self._count(rows.sparkSession, table) if mode == "append" else 0
         rows.write.format("jdbc").options(**target, batchsize=ROWS_PER_BATCH, truncate=True).save(mode=mode)
-        return rows.count()
+        return self._count(rows.sparkSession, table) - before
+
+    def _count(self, spark: SparkSession, table: str) -> int:
+        counted = f"(SELECT COUNT(*) AS held FROM {table}) counted"
+        return int(spark.read.format("jdbc").options(**self._options(), dbtable=counted).load().first()[0])
 
     def _options(self) -> dict:
         return {"url": self.url, "driver": BACKENDS[self.backend], "numPartitions": self.connections, **self.options}

@@ -4,8 +4,9 @@ import re
 
 import pytest
 
+from fleetgauge.functions.times import parse_time
 from fleetgauge.operators.rollups import metric_hours
-from fleetgauge.queries import incidents, samples
+from fleetgauge.queries import capacity, incidents, marts, samples
 from fleetgauge.queries.layers import parsed_items, volume_days
 from fleetgauge.sources.responses import open_answers
 from tests.builders import NOW
@@ -32,6 +33,22 @@ def test_filters_and_nested_fields_reach_the_scans(spark, sample_export, plan_of
     assert "items:array<struct<itemid:bigint>>" in plan
 
 
+@pytest.mark.parametrize(
+    ("query", "first_day"),
+    [
+        (marts.gold_host_headroom, "2025-03-17"),
+        (capacity.robust_volume_growth, "2025-03-17"),
+        (capacity.capacity_alert_coverage, "2025-03-17"),
+        (capacity.headroom_history, "2025-02-15"),
+    ],
+)
+def test_the_trend_window_reaches_the_scan(spark, sample_export, plan_of, monkeypatch, query, first_day):
+    monkeypatch.setattr(f"{query.__module__}.stored_as", lambda name, rows: rows)
+    first, last = parse_time(first_day), parse_time("2025-03-31 23:59:59")
+    bounds = f"GreaterThanOrEqual(clock,{first}), LessThanOrEqual(clock,{last})"
+    assert bounds in plan_of(query(spark, sample_export.folder), "formatted")
+
+
 def test_other_items_are_dropped_before_the_rollups_are_shuffled(sample_export, plan_of):
     plan = plan_of(volume_days(sample_export))
     assert shuffles(plan) == ["host, hostid, filesystem, day", "itemid, clock"]

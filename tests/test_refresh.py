@@ -1,10 +1,16 @@
+from pathlib import Path
+
 import pytest
 
 from fleetgauge.functions.times import DAY, HOUR, utc_date
 from fleetgauge.operators.quality import accepted_range, accepted_values, not_null, run_tests, unique
-from fleetgauge.plans.extract import TRENDS, extract
-from fleetgauge.plans.marts import MODELS, build_models, check_tables
+from fleetgauge.plans.compaction import ARCHIVE, compact_trends
+from fleetgauge.plans.extract import CURSOR, ITEMS, TRENDS, extract
+from fleetgauge.plans.marts import MODELS, KeyFamilies, build_models, check_tables
+from fleetgauge.plans.publish import publish_marts
 from fleetgauge.plans.refresh import TEST_RESULTS, refresh
+from fleetgauge.sources.schemas import BRONZE_TRENDS
+from fleetgauge.storage import Store
 from tests.builders import NOW, frame, offered_hour, volume
 from tests.comparison import tuples
 from tests.conditions import stopped_at_commit
@@ -56,6 +62,64 @@ def test_a_selection_leaves_the_other_tables_untouched(server, store):
         build_models(store, utc_date(NOW), "platinum")
 
 
+def test_a_refresh_redoes_only_touched_days_and_equals_a_full_rebuild(spark, export_of, store):
+    def refreshed_days(server, now, **mode) -> list[int]:
+        before = store.fingerprints("silver_metric_hours"), store.fingerprints("gold_filesystem_daily")
+        assert refresh(server, store, now, **mode).published
+        rebuilt = Store.scratch(spark, "rebuilt")
+        rebuilt.share(store, [ITEMS, TRENDS])
+        build_models(rebuilt, utc_date(now))
+        assert [tuples(store.read(name)) for name in MODELS] == [tuples(rebuilt.read(name)) for name in MODELS]
+        days = store.changed_partitions("silver_metric_hours", before[0])
+        assert days == store.changed_partitions("gold_filesystem_daily", before[1])
+        return [day // DAY - NOW // DAY for day in days]
+
+    offered = [offered_hour(1, NOW + day * DAY - HOUR, str(50 + day)) for day in range(-3, 2)]
+    offered.append(offered_hour(1, NOW - DAY, "70", visible_at=NOW + DAY))
+    server = export_of(api_items=[volume(1)], api_trends=offered)
+    assert refreshed_days(server, NOW, backfill_days=4) == [-3, -2, -1, 0]
+    assert refreshed_days(server, NOW + DAY, backfill_days=2) == [-1, 0, 1]
+    assert refreshed_days(export_of(api_items=[volume(1, "/new")]), NOW + DAY) == [-3, -2, -1, 0, 1]
+
+
+def test_published_marts_are_read_by_name_and_outlive_a_failed_publication(spark, server, store):
+    def by_name() -> list[tuple]:
+        return tuples(spark.newSession().sql("SELECT volumes, worst_status FROM marts.gold_host_overview"))
+
+    refresh(server, store, NOW)
+    script = Path(publish_marts(store, utc_date(NOW), "marts").removeprefix("file:")).read_text()
+    assert [tuples(spark.table(f"marts.{name}")) for name in MODELS] == [tuples(store.read(name)) for name in MODELS]
+
+    build_models(store, utc_date(NOW), families=KeyFamilies(volume="another.family"))
+    with stopped_at_commit():
+        publish_marts(store, utc_date(NOW), "marts")
+    assert by_name() == [(1, "ok")]
+    publish_marts(store, utc_date(NOW), "marts")
+    assert by_name() == [(0, None)]
+
+    for statement in script.splitlines():
+        spark.sql(statement)
+    assert by_name() == [(1, "ok")]
+
+
+def test_compaction_archives_each_superseded_copy_once_and_keeps_the_cursor(server, store):
+    def counts() -> tuple[int, int]:
+        return store.read(TRENDS).count(), store.read(ARCHIVE, BRONZE_TRENDS).count()
+
+    for _ in range(3):
+        extract(server, store, NOW)
+    with stopped_at_commit():
+        compact_trends(store)
+    assert counts() == (3, 0)
+    compact_trends(store)
+    version = store.version
+    compact_trends(store)
+    assert (counts(), store.version, store.marks[CURSOR]) == ((1, 2), version, NOW - HOUR)
+    extract(server, store, NOW + DAY)
+    compact_trends(store)
+    assert counts() == (2, 3)
+
+
 def test_each_kind_of_data_test_counts_its_failures(spark):
     rows = frame(spark, "a int, b string", [(None, "ok"), (None, "ok"), (0, None), (100, "x"), (101, "x"), (101, "y")])
     tests = [

@@ -36,6 +36,13 @@ def test_each_load_is_appended_once_and_the_items_are_replaced(spark, export_of,
     assert (warehouse.read(spark, TRENDS).count(), warehouse.read(spark, ITEMS).count()) == (3, 1)
 
 
+def test_a_later_load_is_exported_even_if_it_claims_an_earlier_time(export_of, store, warehouse):
+    server = export_of(api_items=[item(1)], api_trends=[offered_hour(1, NOW - 2 * HOUR)])
+    for now in (NOW, NOW - HOUR):
+        extract(server, store, now, backfill_days=1)
+        assert export_new_loads(store, warehouse)[TRENDS] == 1
+
+
 def test_key_columns_are_created_not_null(spark, warehouse):
     with pytest.raises(Exception, match="cannot accept a NULL"):
         warehouse.append(TRENDS, frame(spark, "itemid bigint, num int", [(None, 1)]))
