@@ -1,6 +1,7 @@
 """The wording of alerts: the noisiest kinds, kinds that a new mask would merge, and look-alikes from the past."""
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +9,13 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.alerts import WARNING, group_key, has_severity
 from fleetgauge.operators.ordering import top_per_group
 from fleetgauge.operators.skew import lookup
-from fleetgauge.storage import materialize
+from fleetgauge.storage import materialize, materialize_measured
 
 WILDCARD = "<?>"
 
+# Candidates are narrowed down by at most this many shared words before they are scored.
+_MAX_PATH_WORDS = 4
+
 
 def noisiest_alerts(problems: DataFrame, min_share: float = 0.01) -> DataFrame:
     """The kinds of alert with at least ``min_share`` of all problems, from one pass and no shuffle by key.
@@ -93,23 +97,45 @@ def _same_common_words(asking: DataFrame, offered: DataFrame, min_similarity: fl
 def _challengers(asking: DataFrame, offered: DataFrame) -> DataFrame:
     """All candidates that might be more alike than an open key's ``bar``.
 
-    Two keys can share only their rarest common word and the words after it. That limit is the same for all
-    candidates of one length that have the word in the same place, so they are ruled out together.
+    Two keys can share only their rarest common word and the words after it. That limit is the same for a *shelf*, all
+    candidates of one length that have the word in the same place, so they are ruled out together. Where a shelf is
+    crowded, both sides go on to the next word that they might share, which makes far smaller shelves.
     """
-    shelf = ["word", "their_size", "their_rest"]
-    shelved = offered.select("*", F.posexplode("their_words").alias("place", "word")).withColumns(
-        {"their_size": F.size("their_words"), "their_rest": F.size("their_words") - F.col("place")}
-    )
-    probes = (
-        asking.select("*", F.posexplode("words").alias("place", "word"))
-        .withColumn("rest", F.size("words") - F.col("place"))
-        .where("rest / size(words) > bar")
-        .drop("place")
+    shelf, start = ["path", "their_size", "their_rest"], {"path": F.lit(0), "needed": F.lit(1)}
+    size, their_size, bar = F.size("words"), F.col("their_size"), F.col("bar")
+    probes = asking.withColumns({**start, "rest": size})
+    shelved = offered.withColumns({**start, "their_size": F.size("their_words"), "their_rest": F.size("their_words")})
+    scored = []
+    for shared in range(1, _MAX_PATH_WORDS + 1):
+        probes = _with_next_word(probes, "words", "rest", shared).where((shared + F.col("rest")) / size > bar)
+        shelved = materialize(_with_next_word(shelved, "their_words", "their_rest", shared))
+
+        needed = F.ceil(bar * (size + their_size) / (1 + bar) - 1e-9)
+        needs_more = _jaccard(F.lit(shared), size, their_size) <= bar
+        next_words = shared + F.greatest("rest", "their_rest") - needed + 1
+        narrow_down = needs_more & (F.col("count") > next_words) & F.lit(shared < _MAX_PATH_WORDS)
+        promising, measured = materialize_measured(
+            lookup(probes, shelved.groupBy(*shelf).count(), ["path"], spread_by=["group_key"])
+            .where(_jaccard(shared + F.least("rest", "their_rest"), size, their_size) > bar)
+            .withColumns({"needed": needed, "narrow_down": narrow_down}),
+            crowded=F.count_if("narrow_down"),
+        )
+        scored.append(_scored(lookup(shelved, promising.where("NOT narrow_down"), shelf, spread_by=["similar_key"])))
+        if not measured["crowded"]:
+            break
+        crowded, least_needed = promising.where("narrow_down"), F.min("needed").alias("needed")
+        probes = crowded.groupBy(*probes.columns).agg(least_needed)
+        shelved = lookup(shelved, crowded.groupBy(*shelf).agg(least_needed), shelf, spread_by=["similar_key"])
+    return reduce(DataFrame.union, scored)
+
+
+def _with_next_word(keys: DataFrame, words: str, rest: str, shared: int) -> DataFrame:
+    """Extend each ``path`` by any of the key's ``rest`` last words that leaves enough to share the ``needed``."""
+    remaining = F.slice(words, F.size(words) - F.col(rest) + 1, F.col(rest))
+    extended = keys.select("*", F.posexplode(remaining).alias("skipped", "word")).withColumns(
+        {"path": F.xxhash64("path", "word"), rest: F.col(rest) - F.col("skipped") - 1}
     )
-    limit = _jaccard(F.least("rest", "their_rest"), F.size("words"), F.col("their_size"))
-    shelves = shelved.select(*shelf).distinct()
-    promising = materialize(lookup(probes, shelves, ["word"], spread_by=["group_key"]).where(limit > F.col("bar")))
-    return _scored(lookup(shelved, promising, shelf, spread_by=["similar_key"]))
+    return extended.where(shared + F.col(rest) >= F.col("needed")).drop("skipped", "word", "needed")
 
 
 def _jaccard(shared: Column, size: Column, their_size: Column) -> Column:

@@ -5,12 +5,15 @@ stored as they go: plans stay short, and a lost executor costs a few steps at mo
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.lists import distinct_entries
+from fleetgauge.operators.components import connected_components
+from fleetgauge.operators.ordering import number_rows
 from fleetgauge.operators.skew import lookup
 from fleetgauge.storage import materialize, materialize_counted, materialize_measured
 
@@ -22,34 +25,69 @@ _ITERATIONS_PER_PLAN = 5
 
 @dataclass(frozen=True)
 class WideRules:
-    """The rules that name many hosts. Hosts that are in exactly the same wide rules form a *cohort*."""
+    """The rules that name many hosts, as ``members``: rows of ``rule`` and ``hostid``.
 
-    members: DataFrame  # rule, hostid
-    cohorts: DataFrame  # hostid, cohort
-    overlaps: DataFrame  # cohort, other: the cohorts that share a rule, each with itself too
+    Paths need nothing more. Sums over neighbours must count a host once however many rules lead to it, and for them
+    the hosts that are in exactly the same wide rules form a *cohort*, and sets of cohorts are bitmaps.
+    """
+
+    members: DataFrame
+
+    @cached_property
+    def cohorts(self) -> DataFrame:
+        """Each ``hostid`` with its ``cohort``, numbered without gaps."""
+        # A 128-bit fingerprint stands for a host's set of rules, so that the set is never gathered.
+        halves = [F.bit_xor(F.xxhash64(F.lit(seed), "rule")).alias(seed) for seed in ("high", "low")]
+        hosts = materialize(self.members.groupBy("hostid").agg(*halves))
+        numbers = number_rows(hosts.select("high", "low").distinct(), ["high", "low"], "cohort")
+        return materialize(lookup(hosts, numbers, ["high", "low"], spread_by=["hostid"]).select("hostid", "cohort"))
+
+    @cached_property
+    def reach(self) -> DataFrame:
+        """For each ``cohort`` and ``block`` of 64 cohorts, the ``bits`` of those that it shares a rule with."""
+        in_rules = lookup(self.members, self.cohorts, ["hostid"], spread_by=["rule"]).select("rule", "cohort")
+        in_rules = materialize(in_rules.distinct())
+        bitmaps = in_rules.groupBy("rule", _block("cohort")).agg(F.bit_or(_bit("cohort")).alias("bits"))
+        reached = lookup(in_rules, bitmaps, ["rule"], spread_by=["cohort"])
+        return materialize(reached.groupBy("cohort", "block").agg(F.bit_or("bits").alias("bits")))
+
+    def sum_over_neighbours(self, amounts: DataFrame) -> DataFrame:
+        """A host reaches every cohort of its bitmap in full, less itself."""
+        own = self.cohorts.join(amounts, "hostid")
+        totals = own.groupBy("cohort").agg(F.sum("amount").alias("total"))
+        blocks = totals.groupBy(_block("cohort")).agg(F.collect_list(F.struct(_bit("cohort"), "total")).alias("totals"))
+        in_block = F.expr("aggregate(totals, totals[0].total * 0, (sum, t) -> sum + if(bits & t.bit = 0, 0, t.total))")
+        around = lookup(self.reach, blocks, ["block"], spread_by=["cohort"])
+        reached = around.groupBy("cohort").agg(F.sum(in_block).alias("total"))
+        per_host = lookup(own, reached, ["cohort"], spread_by=["hostid"], census=self.cohorts)
+        return per_host.selectExpr("hostid", "total - amount AS amount")
+
+    def without_covered(self, links: DataFrame) -> DataFrame:
+        """The links between hosts that share no wide rule."""
+        links = lookup(links, self.cohorts, ["hostid"], "left", spread_by=["neighbour"])
+        links = lookup(links, self.cohorts.toDF("neighbour", "other"), ["neighbour"], "left", spread_by=["hostid"])
+        ends = ["hostid", "neighbour"]
+        links = lookup(links.select("*", _block("other")), self.reach, ["cohort", "block"], "left", spread_by=ends)
+        return links.where(F.coalesce(F.col("bits").bitwiseAND(_bit("other")), F.lit(0)) == 0).select(*ends)
 
 
 @dataclass(frozen=True)
 class HostGraph:
-    """``links`` holds (``hostid``, ``neighbour``) in both directions, for hosts that share no wide rule."""
+    """``links`` holds (``hostid``, ``neighbour``) in both directions, for hosts that share a narrow rule."""
 
     hosts: DataFrame
     links: DataFrame
     wide: WideRules | None
 
+    @cached_property
+    def _narrow_only(self) -> DataFrame:
+        return materialize(self.wide.without_covered(self.links)) if self.wide else self.links
+
     def sum_over_neighbours(self, amounts: DataFrame) -> DataFrame:
         """Rows of (``hostid``, ``amount``) that add up, per host, to the amounts of its distinct neighbours."""
-        sent = lookup(self.links, amounts, ["hostid"], spread_by=["neighbour"])
+        sent = lookup(self._narrow_only, amounts, ["hostid"], spread_by=["neighbour"])
         received = sent.select(F.col("neighbour").alias("hostid"), "amount")
-        if not self.wide:
-            return received
-        # Through wide rules a host reaches every overlapping cohort in full, less itself.
-        own = self.wide.cohorts.join(amounts, "hostid")
-        totals = own.groupBy(F.col("cohort").alias("other")).agg(F.sum("amount").alias("total"))
-        around = lookup(self.wide.overlaps, totals, ["other"], spread_by=["cohort"])
-        reach = around.groupBy("cohort").agg(F.sum("total").alias("total"))
-        reached = lookup(own, reach, ["cohort"], spread_by=["hostid"], census=self.wide.cohorts)
-        return received.union(reached.selectExpr("hostid", "total - amount"))
+        return received.union(self.wide.sum_over_neighbours(amounts)) if self.wide else received
 
     def offer_to_neighbours(self, labels: DataFrame) -> DataFrame:
         """Rows of (``hostid``, ``label``) that include, per host, the least label among its neighbours."""
@@ -84,10 +122,7 @@ def build_graph(hosts: DataFrame, triggers: DataFrame) -> HostGraph:
     wide = None
     if (measured["widest"] or 0) > NARROW_RULE_HOSTS:
         named = rules.where(~narrow).select("rule", F.explode("named").alias("hostid"))
-        wide = _wide_rules(lookup(named, ids, ["hostid"], "left_semi", spread_by=["rule"]))
-        links = lookup(links, wide.cohorts, ["hostid"], "left", spread_by=["neighbour"])
-        links = lookup(links, wide.cohorts.toDF("neighbour", "other"), ["neighbour"], "left", spread_by=["hostid"])
-        links = lookup(links, wide.overlaps, ["cohort", "other"], "left_anti", spread_by=["hostid", "neighbour"])
+        wide = WideRules(materialize(lookup(named, ids, ["hostid"], "left_semi", spread_by=["rule"])))
     return HostGraph(ids, materialize(links.select("hostid", "neighbour")), wide)
 
 
@@ -98,36 +133,13 @@ def link_counts(graph: HostGraph) -> DataFrame:
 
 
 def connected_groups(graph: HostGraph) -> DataFrame:
-    """Every host with ``group_id``, the least host id that it is connected to, and ``group_size``.
-
-    Randomised contraction (Boegeholz, Brand and Todor, 2020): each node merges into the one with the least hash
-    among itself and its neighbours. The graph shrinks by a constant factor at every step, even along a chain.
-    """
-    edges = graph.links.toDF("node", "other")
+    """Every host with ``group_id``, the least host id that it is connected to, and ``group_size``."""
+    links = graph.links
     if graph.wide:
         hubs = graph.wide.members.groupBy("rule").agg(F.min("hostid").alias("hub"))
-        spokes = lookup(graph.wide.members, hubs, ["rule"], spread_by=["hostid"])
-        edges = materialize(edges.union(spokes.select("hostid", "hub")).union(spokes.select("hub", "hostid")))
-
-    merges, remaining = [], True
-    while remaining:
-        own, best_other = (_drawn(name, seed=len(merges)) for name in ("node", "other"))
-        merge = materialize(edges.groupBy("node").agg(F.least(own, F.min(best_other))["id"].alias("into")))
-        merges.append(merge)
-        moved = lookup(edges, merge, ["node"], spread_by=["other"])
-        moved = lookup(moved, merge.toDF("other", "other_into"), ["other"], spread_by=["node"], census=edges)
-        contracted = moved.where("into != other_into").select("into", "other_into").distinct()
-        edges, remaining = materialize_counted(contracted.toDF("node", "other"))
-
-    # The merges are followed from the last and smallest one back to the hosts.
-    roots = merges.pop()
-    for merge in [*reversed(merges), graph.hosts.selectExpr("hostid AS node", "hostid AS into")]:
-        followed = lookup(merge, roots.toDF("into", "root"), ["into"], "left", spread_by=["node"])
-        roots = followed.select("node", F.coalesce("root", "into").alias("root"))
-    roots = materialize(roots)
-    groups = roots.groupBy("root").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    labelled = lookup(roots, groups, ["root"], spread_by=["node"])
-    return labelled.select(F.col("node").alias("hostid"), "group_id", "group_size")
+        links = links.union(lookup(graph.wide.members, hubs, ["rule"], spread_by=["hostid"]).select("hostid", "hub"))
+    labelled = graph.hosts.join(connected_components(links).withColumnRenamed("node", "hostid"), "hostid", "left")
+    return labelled.selectExpr("hostid", "coalesce(component, hostid) AS group_id", "coalesce(size, 1) AS group_size")
 
 
 def hops_from(graph: HostGraph, sources: DataFrame) -> DataFrame:
@@ -178,17 +190,9 @@ def page_rank(graph: HostGraph, iterations: int = 20, damping: float = 0.85) ->
     return scores.union(degrees.where("links = 0").withColumn("score", F.lit(share)))
 
 
-def _drawn(node: str, seed: int) -> Column:
-    """A node's ``id`` behind its place in one pseudo-random order of all nodes."""
-    return F.struct(F.xxhash64(F.lit(seed), node).alias("place"), F.col(node).alias("id"))
+def _block(cohort: str) -> Column:
+    return F.shiftright(cohort, 6).alias("block")
 
 
-def _wide_rules(members: DataFrame) -> WideRules:
-    members = materialize(members.select("rule", "hostid"))
-    # A 128-bit fingerprint stands for a host's set of rules, so that the set is never gathered.
-    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "rule")).alias(seed) for seed in ("high", "low")))
-    cohorts = materialize(members.groupBy("hostid").agg(fingerprint.alias("cohort")))
-    in_rules = lookup(members, cohorts, ["hostid"], spread_by=["rule"]).select("rule", "cohort").distinct()
-    in_rules = materialize(in_rules)
-    overlaps = lookup(in_rules, in_rules.toDF("rule", "other"), ["rule"], spread_by=["cohort"])
-    return WideRules(members, cohorts, materialize(overlaps.drop("rule").distinct()))
+def _bit(cohort: str) -> Column:
+    return F.expr(f"shiftleft(1L, int({cohort} & 63))").alias("bit")

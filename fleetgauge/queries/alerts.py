@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.alerts import DISASTER, has_severity
 from fleetgauge.functions.times import DAY
-from fleetgauge.operators import alert_history, alert_names, topology
-from fleetgauge.operators.incidents import with_first_host
+from fleetgauge.operators import alert_history, alert_names, lifecycles, topology
+from fleetgauge.operators.incidents import DEFAULT_RULES, CorrelationRules, with_first_host
 from fleetgauge.queries.defaults import EXPORTED_AT, RECORDS_SINCE
 from fleetgauge.sources.export import Export
 
@@ -73,6 +73,12 @@ def alert_precursors(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_history.precursors(export.problems(), export.triggers())
 
 
+def incident_lifecycles(spark: SparkSession, data_dir: str, rules: CorrelationRules = DEFAULT_RULES) -> DataFrame:
+    """Every past and present incident: when it opened, how far it spread and when it cleared."""
+    export = Export(spark, data_dir)
+    return lifecycles.incident_lifecycles(export.problems(), export.triggers(), rules)
+
+
 def linked_host_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosts that shared alert rules tie together, directly or through others."""
     export = Export(spark, data_dir)

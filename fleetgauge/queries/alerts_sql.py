@@ -136,3 +136,25 @@ WITH RECURSIVE {_GRAPH}, ranks(iteration, hostid, links, score) AS (
 )
 SELECT hostid, links, score FROM ranks WHERE iteration = 20
 """
+
+INCIDENT_LIFECYCLES = f"""
+WITH spans AS (
+    SELECT group_key, host, eventid, code, clock, if(r_clock = 0, 1e18::bigint, r_clock) AS until
+    FROM ({PROBLEMS}) WHERE code >= 2 AND until > clock
+), marked AS (
+    SELECT *, clock > max(until) OVER (
+        PARTITION BY group_key ORDER BY clock, eventid ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS after_gap
+    FROM spans
+), members AS MATERIALIZED (
+    SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY group_key ORDER BY clock) AS stretch FROM marked
+), spread AS (
+    SELECT group_key, stretch, moment AS clock, count(DISTINCT host) AS hosts
+    FROM (SELECT DISTINCT group_key, stretch, clock AS moment FROM members) JOIN members USING (group_key, stretch)
+    WHERE members.clock <= moment AND moment < until GROUP BY group_key, stretch, moment
+)
+SELECT group_key, min(clock) AS opened_clock, nullif(max(until), 1e18::bigint) AS closed_clock, count(*) AS problems,
+       count(DISTINCT host) AS host_count, max(code) AS severity,
+       first(eventid ORDER BY clock, eventid) AS first_eventid, max(hosts) AS peak_hosts,
+       min(clock) FILTER (hosts >= 3) AS fleet_clock
+FROM members JOIN spread USING (group_key, stretch, clock) GROUP BY group_key, stretch
+"""

@@ -7,6 +7,7 @@ from random import Random
 import pytest
 
 from fleetgauge.functions.times import DAY
+from fleetgauge.operators import alert_names
 from fleetgauge.queries import alerts, capacity, samples
 from fleetgauge.queries.layers_sql import NUMERIC_ITEMS, NUMERIC_SAMPLES, PROBLEMS
 from tests.builders import NOW, item, problem, sample, stored_hour, write_export
@@ -110,3 +111,12 @@ def test_the_search_is_exact_for_names_without_any_template(spark, export_of, as
     names = [" ".join(random.choices(vocabulary, range(25, 0, -1), k=random.randrange(12))) for _ in range(500)]
     problems = [problem(eventid, name, r_clock=random.choice([0, NOW])) for eventid, name in enumerate(names * 2)]
     assert_best_matches(spark, export_of(api_problems=problems).folder)
+
+
+def test_few_pairs_are_scored_even_when_all_names_draw_on_a_small_vocabulary(spark, export_of, monkeypatch):
+    random, vocabulary, scored = Random(3), [f"w{n}" for n in range(60)], []
+    problems = [problem(n, " ".join(random.sample(vocabulary, 8)), r_clock=NOW * (n % 2)) for n in range(2_000)]
+    score = alert_names._scored
+    monkeypatch.setattr(alert_names, "_scored", lambda pairs: scored.append(pairs.count()) or score(pairs))
+    assert_best_matches(spark, export_of(api_problems=problems).folder)
+    assert sum(scored) < 1_000 * 1_000 / 40

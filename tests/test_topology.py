@@ -1,5 +1,6 @@
 from random import Random
 
+import numpy as np
 import pytest
 
 from fleetgauge.operators.topology import build_graph, connected_groups, link_counts, page_rank
@@ -27,11 +28,27 @@ def test_a_long_chain_is_one_group(graph_of):
 
 def test_rules_over_thousands_of_hosts_are_never_spelled_out_as_pairs(graph_of):
     graph = graph_of(10_000, range(6_000), range(5_000, 10_000), (0, 1), (0, 9_999))
-    assert (graph.links.count(), graph.wide.overlaps.count()) == (2, 7)
+    assert (graph.links.count(), graph.wide.reach.count()) == (4, 3)
     counts = tuples(link_counts(graph).groupBy("links").count())
     assert counts == [(4_999, 3_999), (5_000, 1), (5_999, 4_999), (6_000, 1), (9_999, 1_000)]
 
 
+def test_overlapping_wide_rules_are_summed_through_bitmaps(graph_of):
+    rules = [Random(number).sample(range(500), 250 if number < 4 else 40) for number in range(14)]
+    linked = np.zeros((500, 500), bool)
+    for rule in rules:
+        linked[np.ix_(rule, rule)] = True
+    np.fill_diagonal(linked, False)
+    links, scores = linked.sum(axis=1), np.full(500, 1 / 500)
+    for _ in range(2):
+        scores = 0.15 / 500 + 0.85 * (linked @ (scores / np.maximum(links, 1)) + scores[links == 0].sum() / 500)
+
+    graph = graph_of(500, *rules)
+    _, found_links, found_scores = zip(*tuples(page_rank(graph, iterations=2)))
+    assert list(found_links) == links.tolist() and np.allclose(found_scores, scores, rtol=1e-12)
+    assert graph.wide.reach.count() < links.sum() / 100
+
+
 def test_the_hub_of_a_star_ranks_highest_and_scores_add_up_to_one(graph_of):
     scores = dict(tuples(page_rank(graph_of(7, *((0, leaf) for leaf in range(1, 5)))), "hostid", "score"))
     assert scores[0] > scores[1] > scores[6] > 0
