@@ -1,6 +1,6 @@
 """A forecast of every volume's level, with an interval.
 
-Each volume has a straight line fitted to its recent levels. How far to trust that line over the last reading
+Each volume has a straight line fitted to its levels so far. How far to trust that line over the last reading
 is learned across the fleet, by replaying the forecast from every past day. The errors of the same replay,
 relative to each volume's own scatter, set the width of the interval.
 """
@@ -17,7 +17,6 @@ from fleetgauge.functions.times import day_number, midnight
 from fleetgauge.operators.capacity import VOLUME
 
 HORIZON_DAYS = 7
-FIT_DAYS = 28
 MIN_LEVELS = 5
 COVERAGE = 0.9
 
@@ -36,16 +35,21 @@ class ForecastModel:
     growth: float = 1.0
     # Half the interval, in units of the volume's own uncertainty.
     half_width: float = 1.645
+    # A line is fitted to a volume's levels of this many days, or else to all of them.
+    fit_days: int | None = None
 
     def predicted(self) -> Column:
         return _percent(F.col("level") + self.reversion * F.col("to_line") + self.growth * F.col("along_line"))
 
 
-def fit_forecast(levels: DataFrame, through: date) -> ForecastModel:
-    """Learn from ``daily_levels`` up to ``through``. Only a few sums and a histogram leave the executors."""
+def fit_forecast(levels: DataFrame, through: date, fit_days: int | None = None) -> ForecastModel:
+    """Learn from ``daily_levels`` up to ``through``. Only a few sums and a histogram leave the executors.
+
+    Where growth changes over the months, ``fit_days`` lets each line follow only the recent levels.
+    """
     future = Window.partitionBy(*VOLUME).orderBy("day_no").rangeBetween(1, HORIZON_DAYS)
     replay = _with_features(
-        _fitted_lines(levels, through)
+        _fitted_lines(levels, through, fit_days)
         .withColumn("outcomes", F.collect_list(F.struct("day_no", "level")).over(future))
         .where(F.col("levels_so_far") >= MIN_LEVELS)
         .select("*", F.inline("outcomes").alias("target_day", "actual"))
@@ -60,16 +64,16 @@ def fit_forecast(levels: DataFrame, through: date) -> ForecastModel:
     ]
     moments = np.array(replay.agg(*products).first()).reshape(2, 3)
     if not np.isfinite(moments).all():
-        return ForecastModel()
+        return ForecastModel(fit_days=fit_days)
     reversion, growth = np.linalg.lstsq(moments[:, :2] + np.eye(2), moments[:, 2] + 1)[0].tolist()
 
     error = F.abs(F.col("actual") - ForecastModel(reversion, growth).predicted()) / F.col("scale")
     bins = sorted(replay.groupBy(F.ceil(F.log1p(error) / math.log(_BIN_RATIO))).count().collect())
     if not bins:
-        return ForecastModel()
+        return ForecastModel(fit_days=fit_days)
     running = np.cumsum([count for _, count in bins])
     covering_bin = bins[np.searchsorted(running, COVERAGE * running[-1])][0]
-    return ForecastModel(reversion, growth, _BIN_RATIO**covering_bin - 1)
+    return ForecastModel(reversion, growth, _BIN_RATIO**covering_bin - 1, fit_days)
 
 
 def forecast(levels: DataFrame, through: date, model: ForecastModel) -> DataFrame:
@@ -77,7 +81,7 @@ def forecast(levels: DataFrame, through: date, model: ForecastModel) -> DataFram
     cutoff = day_number(through)
     is_latest = F.lead("day_no").over(Window.partitionBy(*VOLUME).orderBy("day_no")).isNull()
     ahead = _with_features(
-        _fitted_lines(levels, through)
+        _fitted_lines(levels, through, model.fit_days)
         .withColumn("is_latest", is_latest)
         .where(F.col("is_latest") & (F.col("levels_so_far") >= MIN_LEVELS))
         .withColumn("target_day", F.explode(F.sequence(cutoff + 1, cutoff + HORIZON_DAYS)))
@@ -106,9 +110,10 @@ def held_out_error(forecasts: DataFrame) -> dict:
     return quality.first().asDict()
 
 
-def _fitted_lines(levels: DataFrame, through: date) -> DataFrame:
-    """For every volume and day, the line through the levels of the ``FIT_DAYS`` up to it, held to 0-100."""
+def _fitted_lines(levels: DataFrame, through: date, fit_days: int | None) -> DataFrame:
+    """For every volume and day, the line through the levels of the ``fit_days`` up to it, held to 0-100."""
     by_day = Window.partitionBy(*VOLUME).orderBy("day_no")
+    fitted = by_day.rangeBetween(1 - fit_days if fit_days else Window.unboundedPreceding, 0)
     x, y = F.col("elapsed").cast("double"), F.col("level")
     totals = {"n": F.count(y), "x": F.sum(x), "y": F.sum(y), "xx": F.sum(x * x), "xy": F.sum(x * y), "yy": F.sum(y * y)}
     summed = (
@@ -116,7 +121,7 @@ def _fitted_lines(levels: DataFrame, through: date) -> DataFrame:
         .withColumns({"baseline": F.col("level"), "level": _percent(F.col("level"))})
         .withColumn("elapsed", F.col("day_no") - F.first("day_no").over(by_day))
         .withColumn("levels_so_far", F.count("*").over(by_day))
-        .withColumns({name: total.over(by_day.rangeBetween(1 - FIT_DAYS, 0)) for name, total in totals.items()})
+        .withColumns({name: total.over(fitted) for name, total in totals.items()})
     )
     return summed.withColumn("slope", F.expr("coalesce(try_divide(n * xy - x * y, n * xx - x * x), 0)"))
 

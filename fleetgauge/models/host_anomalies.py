@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.inventory import CPU_FAMILY, MEMORY_FAMILY, NETWORK_FAMILY, PERCENT_USED
+from fleetgauge.storage import materialize_measured
 
 # Each signal with the least spread that it is credited with, so that a flat line does not make noise look huge.
 MIN_SPREADS = {"cpu_pct": 1.0, "memory_pct": 1.0, "log_network": 0.1, "volume_swing_pct": 0.25}
@@ -45,18 +46,21 @@ def host_signals(hours: DataFrame) -> DataFrame:
 def score_host_hours(hours: DataFrame, threshold: float = 4.0) -> DataFrame:
     """Learn each host from its own hours, and score them.
 
-    Signals that an hour lacks, or that the host has reported for fewer than ``MIN_HOURS``, are left out.
-    ``anomaly_score`` is on the scale of a standard normal whatever their number, and null when none is left.
-    A host has one row per hour, so its window is bounded by the calendar.
+    A signal that the host has reported for fewer than ``MIN_HOURS`` is judged by the whole fleet's mean and spread.
+    ``anomaly_score`` is on the scale of a standard normal however many signals an hour has; only an hour without
+    any reading has no score and no verdict. A host has one row per hour, so its window is bounded by the calendar.
     """
     host = Window.partitionBy("hostid")
-    z_scores = {
-        f"z{i}": F.when(
-            F.count(name).over(host) >= MIN_HOURS,
-            (F.col(name) - F.avg(name).over(host)) / F.greatest(F.stddev_pop(name).over(host), F.lit(least)),
+    moments = {f"{name}_{moment.__name__}": moment(name) for name in SIGNALS for moment in (F.avg, F.stddev_pop)}
+    signals, of_fleet = materialize_measured(host_signals(hours), **moments)
+
+    def z_score(name: str) -> Column:
+        known = F.count(name).over(host) >= MIN_HOURS
+        mean, spread = (
+            F.when(known, moments[key].over(host)).otherwise(of_fleet[key])
+            for key in (f"{name}_avg", f"{name}_stddev_pop")
         )
-        for i, (name, least) in enumerate(MIN_SPREADS.items())
-    }
+        return (F.col(name) - mean) / F.greatest(spread, F.lit(MIN_SPREADS[name]))
 
     def correlation(i: int, j: int) -> Column:
         # Scaling by each signal's own count keeps the matrix positive definite despite missing hours.
@@ -71,8 +75,7 @@ def score_host_hours(hours: DataFrame, threshold: float = 4.0) -> DataFrame:
     indexes = range(len(SIGNALS))
     departures = F.array_compact(F.array(*map(departure, indexes)))
     described = (
-        host_signals(hours)
-        .withColumns(z_scores)
+        signals.withColumns({f"z{i}": z_score(name) for i, name in enumerate(SIGNALS)})
         .withColumns({f"c{i}{j}": correlation(i, j) for i, j in combinations(indexes, 2)})
         .withColumns({"signals": F.size(departures), "top_signal": F.array_max(departures)["name"]})
     )
@@ -86,7 +89,7 @@ def score_host_hours(hours: DataFrame, threshold: float = 4.0) -> DataFrame:
         "signals",
         "top_signal",
         score.alias("anomaly_score"),
-        F.coalesce(score >= threshold, F.lit(False)).alias("is_anomaly"),
+        (score >= threshold).alias("is_anomaly"),
     )
 
 

@@ -19,10 +19,12 @@ from fleetgauge.storage import Store, materialize, scratch_folder
 log = logging.getLogger(__name__)
 
 
-def capacity_forecast_model(spark: SparkSession, data_dir: str, held_out_from: int = HELD_OUT_FROM) -> DataFrame:
+def capacity_forecast_model(
+    spark: SparkSession, data_dir: str, held_out_from: int = HELD_OUT_FROM, fit_days: int | None = None
+) -> DataFrame:
     """Every volume's level for seven days ahead, with a 90% interval."""
     levels, through = materialize(daily_levels(volume_days(Export(spark, data_dir)))), utc_date(held_out_from - DAY)
-    model = capacity_forecast.fit_forecast(levels, through)
+    model = capacity_forecast.fit_forecast(levels, through, fit_days)
     forecasts = stored_as("capacity_forecasts", capacity_forecast.forecast(levels, through, model), model=asdict(model))
     log.info("held-out error of the capacity forecast: %s", capacity_forecast.held_out_error(forecasts))
     return forecasts

@@ -139,11 +139,14 @@ def test_an_odd_combination_of_ordinary_values_is_the_most_unusual_hour(spark, e
 def test_anomaly_scores_equal_a_direct_mahalanobis_distance(spark, any_export):
     scores = models.host_anomaly_model(spark, any_export.folder).toPandas()
     assert len(scores) and not scores.duplicated(["hostid", "hour_ts"]).any()
+    fleet = scores[list(SIGNALS)].astype(float)
+    assert (scores.anomaly_score.notna() == fleet.notna().any(axis=1)).all()
     for _, host in scores.groupby("hostid"):
-        signals = host[list(SIGNALS)].astype(float)
-        signals = signals.loc[:, signals.count() >= MIN_HOURS]
-        spreads = np.maximum(signals.std(ddof=0), pd.Series(MIN_SPREADS)[signals.columns])
-        z_scores, counts = ((signals - signals.mean()) / spreads).to_numpy(), signals.count().to_numpy()
+        signals = host[list(SIGNALS)].astype(float).dropna(axis=1, how="all")
+        short = signals.count() < MIN_HOURS
+        means, spreads = signals.mean().mask(short, fleet.mean()), signals.std(ddof=0).mask(short, fleet.std(ddof=0))
+        spreads = np.maximum(spreads, pd.Series(MIN_SPREADS)[signals.columns])
+        z_scores, counts = ((signals - means) / spreads).to_numpy(), signals.count().to_numpy()
         filled = np.nan_to_num(z_scores)
         correlations = SHRINKAGE * filled.T @ filled / np.sqrt(np.outer(counts, counts))
         np.fill_diagonal(correlations, 1)
