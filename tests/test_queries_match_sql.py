@@ -34,11 +34,14 @@ STATED_IN_SQL = {
     marts.build_marts: marts_sql.STORED_MODELS,
     marts.data_test_report: marts_sql.DATA_TEST_RESULTS,
     marts.gated_refresh: marts_sql.REFRESHED_HEADROOM,
+    marts.publish_host_overview: marts_sql.HOST_OVERVIEW,
     loading.extract_items_snapshot: loading_sql.STORED_ITEMS,
     loading.extract_trends_incremental: loading_sql.INCREMENTAL_LOADS,
     loading.extract_trends_backfill: loading_sql.BACKFILLED_HISTORY,
     loading.extract_dry_run_sizing: loading_sql.BACKFILL_SIZING,
     loading.extract_in_chunks: loading_sql.REQUEST_ACCOUNTS,
+    loading.extract_history_allowlist: loading_sql.ALLOWED_SAMPLES,
+    loading.compact_bronze_trends: loading_sql.COMPACTED_DAYS,
     loading.api_response_ingest: loading_sql.RECORDED_ROLLUPS,
     loading.api_call_health: loading_sql.CALL_HEALTH,
     loading.malformed_rollups: loading_sql.MALFORMED_ROLLUPS,
@@ -54,6 +57,7 @@ STATED_IN_SQL = {
     capacity.forecast_backtest: capacity_sql.PROJECTION_ERRORS,
     capacity.robust_volume_growth: capacity_sql.ROBUST_GROWTH,
     capacity.capacity_alert_coverage: capacity_sql.ALERT_COVERAGE,
+    capacity.storage_demand_plan: capacity_sql.STORAGE_DEMAND,
     capacity.reporting_gaps: capacity_sql.REPORTING_GAPS,
     capacity.fleet_coverage_drops: capacity_sql.COVERAGE_DROPS,
     capacity.host_utilisation: capacity_sql.HOST_UTILISATION,
@@ -78,6 +82,7 @@ STATED_IN_SQL = {
     incidents.poll_cycle_summary: incidents_sql.POLL_COUNTS,
     incidents.poll_once: incidents_sql.POLL_OUTCOMES,
     incidents.enrichment_log: incidents_sql.LOG_RECORDS,
+    incidents.triage_replay: incidents_sql.REPLAY_COMPARISON,
     alerts.correlation_savings: alerts_sql.CORRELATION_SAVINGS,
     alerts.mask_candidates: alerts_sql.MASK_CANDIDATES,
     alerts.alert_resolution_times: alerts_sql.RESOLUTION_TIMES,
@@ -86,6 +91,7 @@ STATED_IN_SQL = {
     alerts.host_problem_time: alerts_sql.PROBLEM_TIME,
     alerts.metric_at_alert: alerts_sql.METRIC_AT_ALERT,
     alerts.alert_precursors: alerts_sql.PRECURSORS,
+    alerts.incident_lifecycles: alerts_sql.INCIDENT_LIFECYCLES,
     alerts.linked_host_groups: alerts_sql.LINKED_GROUPS,
     alerts.blast_radius_hops: alerts_sql.HOPS_FROM_DISASTERS,
     alerts.shared_dependency_rank: alerts_sql.PAGE_RANK,
