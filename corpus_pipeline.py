@@ -16,8 +16,8 @@ from fleetgauge.llm.jaccard_join import drop_near_duplicates
 from fleetgauge.llm.mixing import cycled_weights, mix
 from fleetgauge.llm.packing import pack
 from fleetgauge.llm.queries import SOURCE_WEIGHTS, default_tokenizer, read_table, with_checksums
-from fleetgauge.llm.steps import stage
 from fleetgauge.session import build_session
+from fleetgauge.storage import discarding_scratch, scratch_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,10 +55,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The last stage's result for the documents in ``sf_dir``."""
+    """The last stage's result for the documents in ``sf_dir``. A stage's working files go once it is written."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir))
+    for name, function in STAGES:
+        folder = scratch_folder(spark, name)
+        with discarding_scratch(spark):
+            function(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
 
 

@@ -54,7 +54,8 @@ def test_names_keep_gender_script_and_coreference(spark):
     first, family, _, _, second, same_family, _, first_again, _ = story.split()
     assert first == first_again != "Maria" and family == same_family == other.split()[1] != "Lindqvist"
     assert first in GIVEN_NAMES["latin", "female"] and second in GIVEN_NAMES["latin", "male"]
-    assert russian.split()[0] in GIVEN_NAMES["cyrillic", "female"] and re.fullmatch("[А-Я][а-я]+ова", russian.split()[1])
+    assert russian.split()[0] in GIVEN_NAMES["cyrillic", "female"]
+    assert re.fullmatch("[А-Я][а-я]+ова", russian.split()[1])
 
 
 def test_spellings_of_one_number_share_its_surrogate_across_long_documents(spark, as_if_large):
