@@ -69,7 +69,7 @@ def similar_resolved_alerts(problems: DataFrame, min_similarity: float = 0.5) ->
 
 def _with_words_rarest_first(keys: DataFrame) -> DataFrame:
     words = F.transform(F.regexp_extract_all("group_key", F.lit("[A-Za-z0-9]+"), 0), lambda word: F.lower(word))
-    uses = keys.withColumn("word", F.explode(F.array_distinct(words)))
+    uses = materialize(keys.withColumn("word", F.explode(F.array_distinct(words))))
     counted = lookup(uses, uses.groupBy("word").count(), ["word"], spread_by=["group_key"])
     ordered = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
     return counted.groupBy(*keys.columns).agg(ordered.alias("words"))

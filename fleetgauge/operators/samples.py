@@ -29,10 +29,15 @@ SLICE_SECONDS = 5 * MINUTE
 _CUT_OFF_STEPS = 1_024
 
 
-def numeric_samples(history: DataFrame) -> DataFrame:
-    """The distinct samples whose text is a number, with ``value`` as a double."""
+def parsed_samples(history: DataFrame) -> DataFrame:
+    """The samples whose text is a number, with ``value`` as a double."""
     value = F.col("value")
-    return history.where(is_number(value)).select("itemid", *SAMPLE_ORDER, value.try_cast("double")).distinct()
+    return history.where(is_number(value)).select("itemid", *SAMPLE_ORDER, value.try_cast("double"))
+
+
+def numeric_samples(history: DataFrame) -> DataFrame:
+    """``parsed_samples`` without repeats."""
+    return parsed_samples(history).distinct()
 
 
 def samples_of(history: DataFrame, items: DataFrame) -> DataFrame:

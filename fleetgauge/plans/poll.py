@@ -18,7 +18,7 @@ from fleetgauge.operators.incidents import (
     incident_members,
     urgency,
 )
-from fleetgauge.operators.messages import text_report
+from fleetgauge.operators.messages import CARD_HOSTS, text_report
 from fleetgauge.operators.novelty import APPEARANCE, due_calls, mark_unseen, open_sightings, with_presence
 from fleetgauge.operators.skew import lookup
 from fleetgauge.operators.triage import TRIAGE_FIELDS, Model, triage, with_request
@@ -163,7 +163,9 @@ class Poller:
             if UNSENT not in store.tables():
                 events = assessment.members.select(*INCIDENT_KEY, *APPEARANCE, "closed_at", "unseen")
                 store.replace(UNSENT_EVENTS, events)
-            store.append(UNSENT, replies.drop("request", "surplus").observe(tally, F.count("error").alias("failed")))
+            # The context holds all hosts, and a message shows only the first few.
+            slim = replies.drop("request", "surplus", "lead").withColumn("hosts", F.slice("hosts", 1, CARD_HOSTS))
+            store.append(UNSENT, slim.observe(tally, F.count("error").alias("failed")))
         return tally.get["failed"]
 
     def _deliver(self, store: Store) -> DataFrame:

@@ -19,7 +19,7 @@ def read_history(server: MonitoringServer, requests: DataFrame, limit: int, newe
     A request has ``ids``, a ``value_type``, a ``window_start`` and a ``last_clock``. A full answer may end within a
     second, so the next request begins with that second again. If that gets no further, its items are asked for in two
     halves. A single item that gets no further fails the read, though a read of the ``newest`` first tries larger
-    answers. All requests advance together, one page per round.
+    answers. All requests advance together, one page at a time.
     """
     pages, resumes_at = [], "last_clock" if newest else "window_start"
     wanted = F.lit(newest).cast("bigint").alias("wanted")

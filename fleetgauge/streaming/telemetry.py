@@ -7,7 +7,7 @@ from fleetgauge.functions.times import DAY, HOUR, NANOSECONDS, epoch_seconds, fl
 from fleetgauge.operators.capacity import DEFAULT_RULES, VOLUME, CapacityRules, filesystem_daily
 from fleetgauge.operators.inventory import enabled_items, items_of_type, volume_usage
 from fleetgauge.operators.rollups import latest_copies, metric_hours
-from fleetgauge.operators.samples import SAMPLE_ORDER, level_changes, roll_up, samples_of
+from fleetgauge.operators.samples import SAMPLE_ORDER, level_changes, parsed_samples, roll_up
 from fleetgauge.operators.skew import lookup, matching
 from fleetgauge.plans.extract import land_rollups
 from fleetgauge.storage import Store, materialize
@@ -69,7 +69,7 @@ def maintain_hourly_rollups(items: DataFrame) -> Step:
     """Roll up the items and hours that a batch of samples touches, with each hour's last reading."""
 
     def step(batch: DataFrame, store: Store) -> None:
-        samples, _ = _touched_samples(samples_of(batch, items_of_type(items)), store)
+        samples, _ = _touched_samples(batch, items_of_type(items), store)
         value_last = F.max_by("value", F.pmod("clock", F.lit(HOUR)) * NANOSECONDS + F.col("ns"))
         HOURLY_ROLLUPS.add(store, roll_up(samples, value_last=value_last))
 
@@ -87,7 +87,7 @@ def track_volume_levels(silver_items: DataFrame, rules: CapacityRules = DEFAULT_
     item_hour = ["itemid", "hour"]
 
     def step(batch: DataFrame, store: Store) -> None:
-        samples, hours = _touched_samples(samples_of(batch, volumes), store)
+        samples, hours = _touched_samples(batch, volumes, store)
         within_hours = level_changes(samples.withColumn("level", rules.level(F.col("value"))), restart_every=HOUR)
         named = lookup(within_hours, volumes, ["itemid"], spread_by=SAMPLE_ORDER, census=batch)
         fresh = materialize(named.withColumn("opens_hour", F.isnull("previous_level")))
@@ -115,10 +115,10 @@ def read_level_changes(store: Store) -> DataFrame:
     return changes.select("itemid", *SAMPLE_ORDER, "host", "filesystem", "value", "level", "previous_level")
 
 
-def _touched_samples(arrivals: DataFrame, store: Store) -> tuple[DataFrame, list[int]]:
-    """Store numeric samples. Returns all distinct samples of their items in their hours, and those hours."""
-    arrivals = materialize(arrivals)
-    hours, touched = SAMPLES.add(store, arrivals), arrivals.select("itemid", _hour().alias("hour")).distinct()
+def _touched_samples(batch: DataFrame, items: DataFrame, store: Store) -> tuple[DataFrame, list[int]]:
+    """Store the numeric samples of ``items``. Returns all samples of the items and hours touched, and those hours."""
+    hours = SAMPLES.add(store, matching(batch, items, ["itemid"], then=parsed_samples))
+    touched = batch.select("itemid", _hour().alias("hour")).distinct()
     stored = store.read(SAMPLES.name, partitions=hours).withColumn("hour", _hour())
     return matching(stored, touched, ["itemid", "hour"], then=SAMPLES.merge), hours
 
