@@ -89,7 +89,9 @@ def _shared_signatures(texts: DataFrame, shingle_words: int, scheme: PartEnum) -
             for rows in text_slices(batch["text"]):
                 yield _sign(batch[rows], shingle_words, scheme)
 
-    signed = texts.mapInArrow(sign, "signature long, doc_id long, band int, shared boolean, seen_before boolean")
+    # A retried task must cut the same slices.
+    ordered = texts.sortWithinPartitions("doc_id", "text")
+    signed = ordered.mapInArrow(sign, "signature long, doc_id long, band int, shared boolean, seen_before boolean")
     # A slice knows what its own rows share, and one of them can tell the other slices. So the further rows of a hot
     # signature are scattered.
     holders = F.count("*").over(Window.partitionBy("signature", F.when(F.col("seen_before"), F.col("doc_id"))))
@@ -200,7 +202,8 @@ def _sign(docs: pa.RecordBatch, shingle_words: int, scheme: PartEnum) -> pa.Reco
 
 
 def _spanning_forest(tile: pa.Table, percent: int) -> pa.Table:
-    """Compare the tile's first block with its second. Each set that links is paired with the root of its tree."""
+    """Compare the tile's two blocks. Each set that links is paired with the least id that it reaches."""
+    tile = tile.sort_by("doc_id")
     shingles = tile["shingles"].combine_chunks()
     sizes = shingles.value_lengths().to_numpy().astype(np.int64)
     first, second = (np.flatnonzero(pc.equal(tile["block"], tile[side])) for side in ("first_block", "second_block"))

@@ -32,7 +32,7 @@ _SCORED = "query_id long, vec_id long, score double"
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """Only the ``sample_queries`` and their true neighbours come to the driver. The index covers every row."""
+    """Only the ``sample_queries`` and their true neighbours are collected. The index covers every row."""
 
     target_recall: float = 0.96
     sample_queries: int = 200
