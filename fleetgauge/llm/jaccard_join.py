@@ -115,7 +115,14 @@ def _neighbourhoods(shared: DataFrame, sizes: DataFrame, scheme: PartEnum) -> Da
     ranked = lookup(hopeful, buckets.where("holders > 1"), ["signature"], spread_by=["doc_id"]).withColumn(
         "commonness", F.row_number().over(own.orderBy(F.desc("holders"), "signature"))
     )
-    return stage(ranked.where("commonness > spare AND doc_id != pivot").select("pivot", "doc_id").distinct())
+    members = stage(ranked.where("commonness > spare AND doc_id != pivot").select("pivot", "doc_id").distinct())
+
+    # A family of near copies has many pivots, and each would be sent all its sets. So a pivot that is itself a member
+    # moves, with its neighbourhood, to its own least pivot.
+    homes = members.groupBy("doc_id").agg(F.min("pivot")).toDF("pivot", "home")
+    moved = lookup(members, homes, ["pivot"], "left", spread_by=["doc_id"])
+    merged = moved.selectExpr("coalesce(home, pivot) AS home", "explode(array(pivot, doc_id)) AS member")
+    return stage(merged.where("member != home").distinct().toDF("pivot", "doc_id"))
 
 
 def _verify(members: DataFrame, shingled: DataFrame, percent: int, block_shingles: int) -> DataFrame:

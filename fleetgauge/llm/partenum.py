@@ -21,17 +21,17 @@ from fleetgauge.llm.words import scramble
 class PartEnum:
     """Signatures for a Jaccard similarity of at least ``percent`` hundredths.
 
-    Sets of about the same size form a band, which is named by its number of groups. A band has ``headroom`` times
-    the groups that the guarantee needs, so that a set can do without its most common signatures.
+    Sets of about the same size form a band, which is named by its number of groups. A band has
+    ``headroom_percent`` more groups than the guarantee needs, so that a set can do without its most common signatures.
     """
 
     percent: int
     parts: int = 3
     left_out: int = 1
-    headroom: float = 1.15
+    headroom_percent: int = 15
 
     def __post_init__(self):
-        if not (0 < self.percent <= 100 and 0 <= self.left_out < self.parts and self.headroom >= 1):
+        if not (0 < self.percent <= 100 and 0 <= self.left_out < self.parts and self.headroom_percent >= 0):
             raise ValueError(f"{self} cannot guarantee a shared signature")
 
     def bands(self, size: int) -> Iterator[int]:
@@ -55,10 +55,14 @@ class PartEnum:
     def spare(self, size: Column, band: Column) -> Column:
         """How many signatures a set may give up and still share one with each of its partners.
 
-        A group with d differences keeps at least ``left_out + 1 - d`` of its signatures.
+        A group with d differences keeps at least ``left_out + 1 - d`` of its signatures. How far a pair can differ
+        depends on its smaller set, which is no larger than this one and belongs to the band.
         """
-        return band * (self.left_out + 1) - F.floor(size * (100 - self.percent) / self.percent) - 1
+        capacity = band.cast("bigint") * (self.left_out + 1)
+        for_size = F.floor(size * (100 - self.percent) / self.percent)
+        for_band = F.floor(capacity * 100 / (100 + self.headroom_percent)) - 1
+        return capacity - F.least(for_size, for_band) - 1
 
     def _groups_needed(self, size: int) -> int:
         most_differences = size * (100 - self.percent) // self.percent
-        return math.ceil((most_differences + 1) * self.headroom / (self.left_out + 1))
+        return math.ceil((most_differences + 1) * (100 + self.headroom_percent) / (100 * (self.left_out + 1)))

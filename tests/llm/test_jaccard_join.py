@@ -60,7 +60,7 @@ def test_sets_exactly_at_the_threshold_share_more_signatures_than_either_can_spa
             band = max(scheme.bands(len(small)))
             assert band in scheme.bands(len(large))
             shared = np.intersect1d(scheme.signatures(small, band), scheme.signatures(large, band))
-            cases.append((len(small), band, len(shared)))
+            cases += [(len(either), band, len(shared)) for either in (small, large)]
     judged = spark.createDataFrame(cases, "size long, band int, shared int")
     assert judged.where(F.col("shared") <= F.greatest(scheme.spare(F.col("size"), F.col("band")), F.lit(0))).isEmpty()
 
