@@ -35,7 +35,8 @@ def stage_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict
 
 def row_key() -> Column:
     """Tells documents apart even where ids are null or used twice. Only repeats of a row share it."""
-    return F.expr("struct(bigint(doc_id) AS doc_id, xxhash64(text) AS text_hash)").alias("row_key")
+    # With the type of a stored key, a join needs no cast, and later steps can reuse its partitioning.
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: bigint, text_hash: bigint>").alias("row_key")
 
 
 def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
