@@ -5,8 +5,8 @@
    common signatures as it can spare, so shared boilerplate makes no candidates.
 3. The least id with a signature is its pivot, and all who share a signature under one pivot are its neighbourhood.
    Every similar pair lies within some neighbourhood.
-4. Members are compared with their pivot. Those that match it are connected and need no comparison with each other.
-   The others are compared with all members, in tiles of bounded size that each return only a spanning forest.
+4. A neighbourhood's sets are compared in tiles of bounded size, each of which returns at most one row per set.
+   Unless links are to be counted, members that match their pivot are settled and not compared with each other.
 5. The groups are the connected components of these links.
 
 No step lists the pairs of a bucket, and none caps one.
@@ -18,8 +18,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from fleetgauge.llm.partenum import PartEnum
 from fleetgauge.llm.steps import keep_rows, row_key, spread, stage
@@ -34,46 +35,59 @@ BLOCK_SHINGLES = 1 << 18
 _LEAST_WEIGHT = 256
 _MATRIX_CELLS = 1 << 22
 
+_SET_FIELDS = {"n_shingles": pa.int64(), "fingerprint": pa.binary(), "shingles": pa.list_(pa.int64())}
+_TILE = ("pivot", "first_block", "second_block")
+_COMPARED = "fingerprint binary, doc_id long, root long, links long"
+
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 5, percent: int = 80, block_shingles: int = BLOCK_SHINGLES
+    docs: DataFrame,
+    shingle_words: int = 5,
+    percent: int = 80,
+    block_shingles: int = BLOCK_SHINGLES,
+    *,
+    count_links: bool = False,
 ) -> DataFrame:
     """One row for each of ``docs``: ``doc_id``, ``n_shingles``, ``component_id``, ``component_size``, ``row_key``.
 
     A document's set is its distinct runs of ``shingle_words`` words, with A-Z in lower case, each as a 64-bit hash.
     Two documents link if they share at least ``percent`` hundredths of their union; exactly that share is enough.
     ``component_id`` is the least id that links lead to, and ``component_size`` the number of ids that share it.
+    ``count_links`` adds ``n_links``, the number of other rows that each links with directly.
 
     A shorter text is one shingle. A null text, or one without words, has the empty set and links with nothing. Rows
-    with the same id are one document that any of its texts can link. A row with a null id links with nothing and has
-    a null component. An empty table gives an empty result.
+    with the same id are in one component, which any of their texts can link. A row with a null id links with nothing
+    and has a null component. An empty table gives an empty result.
     """
     texts = spread(docs.select(F.col("doc_id").cast("bigint"), "text"))
     named = texts.where("doc_id IS NOT NULL")
-    describe = F.arrow_udf(lambda column: _describe(column, shingle_words), "n_shingles long, fingerprint binary")
-    described = texts.select("doc_id", row_key(), describe("text").alias("set"))
-    described = stage(described.select("doc_id", "row_key", "set.*"))
+    described = stage(_with_sets(texts.withColumn("row_key", row_key()), shingle_words, ["n_shingles", "fingerprint"]))
 
-    sets = described.where("doc_id IS NOT NULL AND n_shingles > 0")
-    originals = stage(sets.groupBy("fingerprint", "n_shingles").agg(F.min("doc_id").alias("original")))
-    copy_links = lookup(sets, originals.drop("n_shingles"), ["fingerprint"], spread_by=["doc_id"])
-    sizes = originals.groupBy(F.col("original").alias("doc_id")).agg(F.max("n_shingles").alias("size"))
+    linkable = described.where("doc_id IS NOT NULL AND n_shingles > 0")
+    equal_sets = linkable.groupBy("fingerprint", "n_shingles")
+    originals = stage(equal_sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
+    first_ids = originals.selectExpr("fingerprint", "doc_id AS root")
+    links = lookup(linkable, first_ids, ["fingerprint"], spread_by=["doc_id"]).select("doc_id", "root")
 
-    scheme = PartEnum(percent)
+    scheme, sizes = PartEnum(percent), originals.groupBy("doc_id").agg(F.max("n_shingles").alias("size"))
     members = _neighbourhoods(_shared_signatures(named, shingle_words, scheme), sizes, scheme)
-    involved = members.select(F.explode(F.array("pivot", "doc_id")).alias("doc_id")).distinct()
-    shingle = F.arrow_udf(lambda column: _shingle_lists(column, shingle_words), "array<long>")
-    shingled = stage(named.join(involved, "doc_id", "left_semi").select("doc_id", shingle("text").alias("shingles")))
-    near_links = _verify(members, shingled, percent, block_shingles)
+    involved = named.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    sets = _with_sets(involved, shingle_words, ["fingerprint", "shingles"])
+    sets = stage(sets.join(originals.drop("n_shingles"), ["doc_id", "fingerprint"]))
 
-    components = connected_components(copy_links.select("doc_id", "original").union(near_links))
-    return described.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").selectExpr(
-        "doc_id",
-        "n_shingles",
-        "coalesce(component, doc_id) AS component_id",
-        "coalesce(size, 1) AS component_size",
-        "row_key",
-    )
+    judged = members.withColumn("settled", F.lit(False)) if count_links else _settle(members, sets, percent)
+    tiles = _tiles(judged.join(sizes, "doc_id"), block_shingles).join(sets, "doc_id").groupBy(*_TILE)
+    compared = stage(tiles.applyInArrow(lambda tile: _compare(tile, percent), _COMPARED))
+    links = links.union(judged.where("settled").select("doc_id", "pivot")).union(compared.select("doc_id", "root"))
+
+    columns = ["coalesce(component, doc_id) AS component_id", "coalesce(size, 1) AS component_size", "row_key"]
+    if count_links:
+        tallies = compared.select("fingerprint", "links").union(originals.selectExpr("fingerprint", "copies - 1"))
+        totals = tallies.groupBy("fingerprint").agg(F.sum("links").alias("links"))
+        described = lookup(described, totals, ["fingerprint"], "left", spread_by=["doc_id"])
+        columns.append("if(doc_id IS NULL, 0, coalesce(links, 0)) AS n_links")
+    components = connected_components(links).withColumnRenamed("node", "doc_id")
+    return described.join(components, "doc_id", "left").selectExpr("doc_id", "n_shingles", *columns)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -81,6 +95,19 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     return keep_rows(docs, near_duplicate_groups(docs, shingle_words, percent).where("doc_id <=> component_id"))
 
 
+def _with_sets(texts: DataFrame, shingle_words: int, fields: list[str]) -> DataFrame:
+    """Replace each text by some of the ``_SET_FIELDS`` of its set."""
+    wanted = pa.struct({name: _SET_FIELDS[name] for name in fields})
+
+    def describe(column: pa.Array) -> pa.Array:
+        sets = (own.view(np.int64) for own in _shingle_sets(column, shingle_words))
+        return pa.array([dict(zip(_SET_FIELDS, (len(own), xxhash.xxh3_128_digest(own), own))) for own in sets], wanted)
+
+    # Marking the function keeps Spark from running it a second time for a filter that it infers.
+    own_set = F.arrow_udf(describe, from_arrow_type(wanted)).asNondeterministic()("text")
+    return texts.withColumn("set", own_set).select(*texts.drop("text").columns, "set.*")
+
+
 def _shared_signatures(texts: DataFrame, shingle_words: int, scheme: PartEnum) -> DataFrame:
     """The rows of (``signature``, ``doc_id``, ``band``) whose signature occurs more than once."""
 
@@ -100,7 +127,7 @@ def _shared_signatures(texts: DataFrame, shingle_words: int, scheme: PartEnum) -
 
 
 def _neighbourhoods(shared: DataFrame, sizes: DataFrame, scheme: PartEnum) -> DataFrame:
-    """Distinct rows of (``pivot``, ``doc_id``).
+    """Distinct rows of (``pivot``, ``doc_id``); a pivot is a member too.
 
     All sets give up signatures in the same order, so two similar sets both keep the rarest one that they share.
     """
@@ -115,49 +142,44 @@ def _neighbourhoods(shared: DataFrame, sizes: DataFrame, scheme: PartEnum) -> Da
     ranked = lookup(hopeful, buckets.where("holders > 1"), ["signature"], spread_by=["doc_id"]).withColumn(
         "commonness", F.row_number().over(own.orderBy(F.desc("holders"), "signature"))
     )
-    members = stage(ranked.where("commonness > spare AND doc_id != pivot").select("pivot", "doc_id").distinct())
+    members = stage(ranked.where("commonness > spare").select("pivot", "doc_id").distinct())
 
-    # A family of near copies has many pivots, and each would be sent all its sets. So a pivot that is itself a member
-    # moves, with its neighbourhood, to its own least pivot.
+    # A family of near copies has many pivots, and each would be sent all its sets. So each neighbourhood joins that of
+    # its pivot's own least pivot.
     homes = members.groupBy("doc_id").agg(F.min("pivot")).toDF("pivot", "home")
     moved = lookup(members, homes, ["pivot"], "left", spread_by=["doc_id"])
-    merged = moved.selectExpr("coalesce(home, pivot) AS home", "explode(array(pivot, doc_id)) AS member")
-    return stage(merged.where("member != home").distinct().toDF("pivot", "doc_id"))
-
-
-def _verify(members: DataFrame, shingled: DataFrame, percent: int, block_shingles: int) -> DataFrame:
-    """Pairs of ids that connect exactly what the similar pairs within the neighbourhoods connect."""
-    pivots = shingled.toDF("pivot", "others")
-    paired = lookup(members.join(shingled, "doc_id"), pivots, ["pivot"], spread_by=["doc_id"], census=members)
-    size, other_size = (F.size(name).cast("bigint") for name in ("shingles", "others"))
-    linked = _similar(F.size(F.array_intersect("shingles", "others")).cast("bigint"), size + other_size, percent)
-    compared = stage(
-        paired.groupBy("pivot", "doc_id").agg(
-            F.max(linked).alias("linked"), F.greatest(F.max(size), F.lit(_LEAST_WEIGHT)).alias("weight")
-        )
-    )
-    tiles = _tiles(compared, block_shingles).join(shingled, "doc_id").groupBy("pivot", "first_block", "second_block")
-    forests = tiles.applyInArrow(lambda tile: _spanning_forest(tile, percent), "doc_id long, root long")
-    return stage(compared.where("linked").select("doc_id", "pivot").union(forests).distinct())
+    merged = moved.withColumn("home", F.least("home", "pivot")).selectExpr("home", "explode(array(home, doc_id))")
+    return stage(merged.distinct().toDF("pivot", "doc_id"))
 
 
-def _tiles(compared: DataFrame, block_shingles: int) -> DataFrame:
-    """Each member once per tile that it is in. The unlinked members' blocks come first; a tile has at least one."""
+def _settle(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Add whether each member is ``settled``, by being similar to its pivot."""
+    pivots = sets.selectExpr("doc_id AS pivot", "shingles AS others")
+    paired = lookup(members.join(sets, "doc_id"), pivots, ["pivot"], spread_by=["doc_id"], census=members)
+    lists = (F.array_intersect("shingles", "others"), "shingles", "others")
+    common, size, other_size = (F.size(shingles).cast("bigint") for shingles in lists)
+    settled = F.bool_or(_similar(common, size + other_size, percent)).alias("settled")
+    return stage(paired.groupBy("pivot", "doc_id").agg(settled))
 
-    def blocks(chosen: Column) -> Column:
-        return F.ceil(F.sum(F.when(chosen, F.col("weight")).otherwise(0)) / block_shingles)
 
-    layouts = compared.groupBy("pivot").agg(
-        blocks(~F.col("linked")).alias("unsettled"),
-        blocks(F.col("linked")).alias("settled"),
-        F.count("*").alias("members"),
+def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:
+    """Each member once per tile that it is in. The unsettled members' blocks come first; a tile has at least one.
+
+    ``pivots_so_far`` lets a pair that meets in several neighbourhoods be counted in the first alone.
+    """
+    settled, weight = F.col("settled"), F.greatest("size", F.lit(_LEAST_WEIGHT))
+    layouts = members.groupBy("pivot").agg(
+        F.ceil(F.sum(F.when(settled, 0).otherwise(weight)) / block_shingles).alias("open"),
+        F.ceil(F.sum(F.when(settled, weight).otherwise(0)) / block_shingles).alias("closed"),
     )
-    placed = lookup(compared, layouts.where("unsettled > 0 AND members > 1"), ["pivot"], spread_by=["doc_id"])
-    return placed.selectExpr(
+    placed = lookup(members, layouts.where("open > 0"), ["pivot"], spread_by=["doc_id"])
+    listed = placed.withColumn("pivots_so_far", F.expr("collect_list(pivot) OVER (PARTITION BY doc_id ORDER BY pivot)"))
+    return listed.selectExpr(
         "pivot",
         "doc_id",
-        "if(linked, unsettled + pmod(xxhash64(doc_id), settled), pmod(xxhash64(doc_id), unsettled)) AS block",
-        "explode(sequence(0, unsettled + if(linked, 0, settled) - 1)) AS facing",
+        "pivots_so_far",
+        "if(settled, open + pmod(xxhash64(doc_id), closed), pmod(xxhash64(doc_id), open)) AS block",
+        "explode(sequence(0, open + if(settled, 0, closed) - 1)) AS facing",
     ).withColumns({"first_block": F.least("block", "facing"), "second_block": F.greatest("block", "facing")})
 
 
@@ -178,15 +200,6 @@ def _shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
             yield np.concatenate([own[:1], own[1:][own[1:] != own[:-1]]])
 
 
-def _describe(texts: pa.Array, shingle_words: int) -> pa.Array:
-    described = [(len(own), xxhash.xxh3_128_digest(own)) for own in _shingle_sets(texts, shingle_words)]
-    return pa.array(described, pa.struct({"n_shingles": pa.int64(), "fingerprint": pa.binary()}))
-
-
-def _shingle_lists(texts: pa.Array, shingle_words: int) -> pa.Array:
-    return pa.array([own.view(np.int64) for own in _shingle_sets(texts, shingle_words)], pa.list_(pa.int64()))
-
-
 def _sign(docs: pa.RecordBatch, shingle_words: int, scheme: PartEnum) -> pa.RecordBatch:
     rows, bands, signed = [], [], []
     for row, own in enumerate(_shingle_sets(docs["text"], shingle_words)):
@@ -208,34 +221,42 @@ def _sign(docs: pa.RecordBatch, shingle_words: int, scheme: PartEnum) -> pa.Reco
     )
 
 
-def _spanning_forest(tile: pa.Table, percent: int) -> pa.Table:
-    """Compare the tile's two blocks. Each set that links is paired with the least id that it reaches."""
-    tile = tile.sort_by("doc_id")
-    shingles = tile["shingles"].combine_chunks()
-    sizes = shingles.value_lengths().to_numpy().astype(np.int64)
+def _compare(tile: pa.Table, percent: int) -> pa.Table:
+    """Compare the tile's two blocks. Each set that links gets the least id that it reaches, and its number of links."""
+    once_each = pc.index_in(pc.unique(tile["fingerprint"]), tile["fingerprint"].combine_chunks())
+    tile = tile.take(once_each).sort_by("doc_id")
     first, second = (np.flatnonzero(pc.equal(tile["block"], tile[side])) for side in ("first_block", "second_block"))
-    similar = np.eye(len(sizes), dtype=bool)
-    common = _intersection_sizes(shingles.flatten().to_numpy(), sizes, first, second)
-    similar[np.ix_(first, second)] |= _similar(common, sizes[first, None] + sizes[second], percent)
+    sizes = pc.list_value_length(tile["shingles"]).to_numpy().astype(np.int64)
+    common = _intersection_sizes(tile["shingles"], first, second)
+
+    similar, new = np.zeros((2, len(tile), len(tile)), bool)
+    similar[np.ix_(first, second)] = _similar(common, sizes[first, None] + sizes[second], percent)
+    new[np.ix_(first, second)] = _intersection_sizes(tile["pivots_so_far"], first, second) == 1
+    np.fill_diagonal(similar, False)
     similar |= similar.T
+    links = (similar & (new | new.T)) @ tile["copies"].to_numpy()
+    found = tile.select(["fingerprint", "doc_id"]).append_column("root", tile["doc_id"].take(_roots(similar)))
+    return found.append_column("links", pa.array(links)).filter(similar.any(axis=1))
+
 
-    roots = np.arange(len(sizes))
-    unvisited = similar.sum(axis=1) > 1
+def _roots(linked: np.ndarray) -> np.ndarray:
+    """For a symmetric matrix of links, the first row that each row is connected to."""
+    roots, unvisited = np.arange(len(linked)), linked.any(axis=1)
     for root in np.flatnonzero(unvisited):
         frontier = [root] if unvisited[root] else []
         while len(frontier):
             roots[frontier], unvisited[frontier] = root, False
-            frontier = np.flatnonzero(similar[frontier].any(axis=0) & unvisited)
-    forest = pa.table({"doc_id": tile["doc_id"], "root": tile["doc_id"].take(roots)})
-    return forest.filter(roots != np.arange(len(sizes)))
+            frontier = np.flatnonzero(linked[frontier].any(axis=0) & unvisited)
+    return roots
 
 
-def _intersection_sizes(shingles: np.ndarray, sizes: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """For sets laid end to end, how much each of ``first`` shares with each other one of ``second``.
+def _intersection_sizes(sets: pa.ChunkedArray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """How much each of the sets at ``first`` shares with each other one at ``second``.
 
-    This is a product of incidence matrices, a strip at a time. Shingles that one set or all sets have need no column.
+    This is a product of incidence matrices, a strip at a time. Elements that one set or all sets have need no column.
     """
-    codes = pa.array(shingles).dictionary_encode().indices.to_numpy()
+    sizes = pc.list_value_length(sets).to_numpy()
+    codes = sets.combine_chunks().flatten().dictionary_encode().indices.to_numpy()
     holders = np.bincount(codes)
     telling = (holders > 1) & (holders < len(sizes))
     rows = np.repeat(np.arange(len(sizes)), sizes)[telling[codes]]

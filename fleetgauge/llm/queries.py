@@ -69,8 +69,9 @@ def secret_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies, linked by sharing nine tenths of their three-word shingles."""
-    return near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=3, percent=90).drop("row_key")
+    """Each document's group and its number of links, where a link is nine tenths of three-word shingles in common."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicate_groups(docs, shingle_words=3, percent=90, count_links=True).drop("row_key")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

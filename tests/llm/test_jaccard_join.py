@@ -12,19 +12,23 @@ from tests.comparison import tuples
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns, words_of
 
 
-def brute_force(rows: list[tuple], width: int, percent: int) -> Counter:
+def brute_force(rows: list[tuple], width: int, percent: int) -> list[tuple]:
+    """Each row's id, set size, component and number of links."""
+
     def shingles(text):
         words = [word.encode().lower() for word in words_of(text)]
         return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} if words else set()
 
     sets = [(doc_id, shingles(text)) for doc_id, text, *_ in rows]
-    groups = {doc_id: {doc_id} for doc_id, _ in sets}
-    for (one, a), (other, b) in combinations([(doc_id, own) for doc_id, own in sets if own and doc_id is not None], 2):
+    groups, links = {doc_id: {doc_id} for doc_id, _ in sets}, Counter()
+    linkable = [(row, doc_id, own) for row, (doc_id, own) in enumerate(sets) if own and doc_id is not None]
+    for (row, one, a), (other_row, other, b) in combinations(linkable, 2):
         common = len(a & b)
         if 100 * common >= percent * (len(a) + len(b) - common):
             joined = groups[one] | groups[other]
             groups.update(dict.fromkeys(joined, joined))
-    return Counter((doc_id, len(own), min(groups[doc_id])) for doc_id, own in sets)
+            links.update([row, other_row])
+    return [(doc_id, len(own), min(groups[doc_id]), links[row]) for row, (doc_id, own) in enumerate(sets)]
 
 
 def families(seed: int) -> list[tuple]:
@@ -43,11 +47,17 @@ def families(seed: int) -> list[tuple]:
     return list(enumerate(draw.sample(texts, len(texts))))
 
 
-@pytest.mark.parametrize(("width", "percent", "block_shingles"), [(3, 90, 1 << 18), (5, 80, 1_000), (1, 50, 3_000)])
-def test_components_match_brute_force(spark, as_if_large, width, percent, block_shingles):
+@pytest.mark.parametrize(
+    ("width", "percent", "block_shingles", "count_links"),
+    [(3, 90, 1 << 18, False), (5, 80, 1_000, False), (1, 50, 3_000, True), (3, 80, 1_000, True)],
+)
+def test_components_and_links_match_brute_force(spark, as_if_large, width, percent, block_shingles, count_links):
     rows = families(percent) + odd_rows() + [(950, prose(907, 31, "fr")), (951, prose(908, 30, "de").upper())]
-    found = near_duplicate_groups(with_clashing_columns(documents(spark, rows)), width, percent, block_shingles)
-    assert Counter(tuples(found, "doc_id", "n_shingles", "component_id")) == brute_force(rows, width, percent)
+    rows += [(952, prose(906, 41)), (953, prose(953, 50)), (953, prose(953, 51))]
+    docs = with_clashing_columns(documents(spark, rows))
+    found = near_duplicate_groups(docs, width, percent, block_shingles, count_links=count_links)
+    found = found.drop("component_size", "row_key")
+    assert Counter(tuples(found)) == Counter(row[: 3 + count_links] for row in brute_force(rows, width, percent))
 
 
 @pytest.mark.parametrize("scheme", [PartEnum(90), PartEnum(80), PartEnum(50, parts=5, left_out=2), PartEnum(100)])
@@ -75,4 +85,4 @@ def test_dropping_keeps_the_least_id_of_a_chain_and_all_columns(spark):
 
 
 def test_an_empty_table(no_docs):
-    assert near_duplicate_groups(no_docs).count() == 0
+    assert near_duplicate_groups(no_docs, count_links=True).count() == 0

@@ -41,7 +41,7 @@ def test_results_match_their_sql(spark, folder, query, sql):
 
 def test_near_copies_match_brute_force(spark, folder):
     expected = brute_force_components(tuples(queries.read_table(spark, folder, "documents"), "doc_id", "text"), 3, 90)
-    assert Counter(tuples(queries.near_copies(spark, folder), "doc_id", "n_shingles", "component_id")) == expected
+    assert tuples(queries.near_copies(spark, folder), "doc_id", "n_shingles", "component_id", "n_links") == expected
 
 
 def test_nearest_vectors_reach_their_recall(spark, folder):
