@@ -127,6 +127,8 @@ class Poller:
             raise ValueError("a poller without a model can only make dry runs")
         if assessment.idle:
             return
+        # These are committed with the first triage. After a stop, there may be more of them than were stored before.
+        store.replace(UNSENT_EVENTS, assessment.members.select(*INCIDENT_KEY, *APPEARANCE, "closed_at", "unseen"))
         if len(assessment.polls) == 1 and UNSENT not in store.tables():
             self._ask(store, assessment.candidates.withColumn("series", F.xxhash64(*INCIDENT_KEY)), assessment)
             return
@@ -153,18 +155,15 @@ class Poller:
         return with_request(contexts)
 
     def _ask(self, store: Store, incidents: DataFrame, assessment: Assessment) -> int:
-        """Store the triage of ``incidents``, with all that sending it takes, and return the number of failed calls."""
+        """Store the triage of ``incidents`` and return the number of failed calls."""
         replies = triage(self._requests(incidents.withColumn("urgency", urgency()), assessment), self.model)
         if UNSENT in store.tables():
             first_success = F.min(F.when(F.isnull("error"), F.col("poll_clock"))).over(Window.partitionBy("series"))
             replies = replies.withColumn("surplus", F.col("poll_clock") > first_success).where("surplus IS NOT TRUE")
+        # The context holds all hosts, and a message shows only the first few.
+        slim = replies.drop("request", "surplus", "lead").withColumn("hosts", F.slice("hosts", 1, CARD_HOSTS))
         tally = Observation()
         with store.transaction():
-            if UNSENT not in store.tables():
-                events = assessment.members.select(*INCIDENT_KEY, *APPEARANCE, "closed_at", "unseen")
-                store.replace(UNSENT_EVENTS, events)
-            # The context holds all hosts, and a message shows only the first few.
-            slim = replies.drop("request", "surplus", "lead").withColumn("hosts", F.slice("hosts", 1, CARD_HOSTS))
             store.append(UNSENT, slim.observe(tally, F.count("error").alias("failed")))
         return tally.get["failed"]
 

@@ -177,6 +177,18 @@ def test_an_end_marker_releases_a_snapshot_and_late_rows_are_never_discarded(exp
     assert tuples(store.reopen().read(LATE_ROWS), "eventid") == [(3,)]
 
 
+def test_a_stop_while_the_last_snapshot_is_released_loses_nothing_that_arrives_later(
+    export_of, store, model, questions, inbox
+):
+    poller, (snapshots, add) = Poller(export_of(), model), inbox
+    add((0, 1))
+    with stopped_at_commit(3):
+        follow_snapshots(snapshots, poller, store)
+    add((2, 1), (2, 2), (2, None))
+    follow_snapshots(snapshots, poller, store)
+    assert (emissions(store), len(questions.entries())) == ([(0, 1, 1, "parsed"), (2, 2, 1, "parsed")], 2)
+
+
 def test_idle_polls_leave_no_trace_and_resolved_events_go_only_on_request(export_of, store, model, tmp_path):
     Poller(export_of(api_problems=[problem(1), problem(2)]), model).poll(store, NOW)
     calmer = export_of(api_problems=[problem(2)])
