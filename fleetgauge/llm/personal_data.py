@@ -53,8 +53,15 @@ _PEOPLE = regex.compile(
 )
 _LONE_NAME = regex.compile(rf"\b{_NAME}\b")
 
-# An RE2 expression that every text with personal data matches; it spares most texts the slower search.
-HINT = r"@|[0-9][ .)-]*[0-9]|(?:" + "|".join([*_GENDER_OF_TITLE, *_GENDER_OF_NAME]) + r")\.? \p{Lu}"
+_SIGNS = (
+    "@",
+    r"[0-9](?:[ .)-]{0,2}[0-9]){6}",
+    r"[0-9](?:\.[0-9]{1,3}){3}",
+    "[A-Z]{2}[0-9]{2}",
+    rf"(?:{'|'.join([*_GENDER_OF_TITLE, *_GENDER_OF_NAME])})\.? \p{{Lu}}",
+)
+# A Java expression that every text with personal data matches, and few others do.
+HINT = rf"(?=[@0-9\p{{Lu}}])(?:{'|'.join(_SIGNS)})"
 
 
 class Mention(NamedTuple):

@@ -2,15 +2,14 @@
 
 An entity is known by a keyed hash of its canonical form, which also seeds its surrogate; no original value is ever
 stored. Surrogates are settled for the whole corpus at once. In each round every entity that still lacks one makes a
-proposal, which fails if it equals a detected value or another entity's surrogate.
+proposal, which fails if it equals a detected value or another entity's surrogate. Texts without any sign of personal
+data are neither shuffled nor sent to Python.
 """
 
 import hmac
 from itertools import count
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -38,7 +37,9 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     Every row is returned, also one that is repeated or has a null id. An empty table gives an empty result.
     """
     detect = F.arrow_udf(lambda texts: _detect(texts, key), from_arrow_type(_MENTIONS)).asNondeterministic()
-    mentions = stage(spread(docs).select(row_key(), detect("text").alias("found")).select("row_key", F.inline("found")))
+    rows = spread(docs).select(row_key(), F.struct("*").alias("row"))
+    suspect = F.coalesce(F.col("row.text").rlike(HINT), F.lit(False))
+    mentions = stage(rows.where(suspect).withColumn("found", detect("row.text")).select("row_key", F.inline("found")))
     entities = mentions.groupBy("entity", "kind").agg(F.min("shape").alias("shape"))
 
     edits = (
@@ -46,12 +47,12 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
         .groupBy("row_key")
         .agg(F.sort_array(F.collect_set(F.struct("start", "end", "kind", "surrogate"))).alias("edits"))
     )
-    joined = docs.select(row_key(), F.struct("*").alias("row")).join(stage(edits), "row_key", "left")
-    # Only texts with something to replace are sent to Python.
-    rewritten = F.arrow_udf(_rewrite, "string")(F.when(F.col("edits").isNotNull(), F.col("row.text")), "edits")
+    new_text = F.arrow_udf(_rewrite, "string")("row.text", "edits")
+    rewritten = rows.where(suspect).join(stage(edits), "row_key", "left").withColumn("new_text", new_text)
     replaced = F.coalesce(F.transform("edits", lambda edit: edit.dropFields("surrogate")), F.array())
-    changed = F.col("row").withField("text", F.coalesce("rewritten", "row.text")).withField("replaced", replaced)
-    return joined.withColumn("rewritten", rewritten).select(changed.alias("row")).select("row.*")
+    changed = F.col("row").withField("text", F.coalesce("new_text", "row.text")).withField("replaced", replaced)
+    every_row = rewritten.unionByName(rows.where(~suspect), allowMissingColumns=True)
+    return every_row.select(changed.alias("row")).select("row.*")
 
 
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
@@ -77,8 +78,7 @@ def _entity(key: bytes, kind: str, value: str) -> bytes:
 
 def _detect(texts: pa.Array, key: bytes) -> pa.Array:
     found = [[] for _ in range(len(texts))]
-    for row in np.flatnonzero(pc.match_substring_regex(texts, HINT).fill_null(False)):
-        text = texts[row].as_py()
+    for row, text in enumerate(texts.to_pylist()):
         for start, end, kind, gender in find_mentions(text):
             value = canonical(kind, text[start:end])
             found[row].append((start, end, kind, _entity(key, kind, value), shape_of(kind, value, gender)))

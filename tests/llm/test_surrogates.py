@@ -1,11 +1,13 @@
 import ipaddress
+import random
 import re
 from collections import Counter
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
-from fleetgauge.llm.personal_data import GIVEN_NAMES, find_mentions, iban_remainder, luhn_remainder
+from fleetgauge.llm.personal_data import GIVEN_NAMES, HINT, find_mentions, iban_remainder, luhn_remainder
 from fleetgauge.llm.surrogates import replace_personal_data
 from tests.comparison import tuples
 from tests.llm.corpus import documents, prose
@@ -34,6 +36,13 @@ def test_detection(text, expected):
     assert [(mention.kind, text[mention.start : mention.end]) for mention in find_mentions(text)] == expected
 
 
+def test_the_hint_matches_every_text_that_has_a_mention(spark):
+    draw, parts = random.Random(0), [*"1 .-+()@a", "12", "345", "6789", "Dr", "Anna ", "Ольга ", "Lee", ".org"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(3, 12))) for _ in range(60_000)] + ["GB82WEST12345698765432"]
+    personal = documents(spark, enumerate(filter(find_mentions, texts)))
+    assert personal.count() > 1_000 and personal.where(~F.col("text").rlike(HINT)).isEmpty()
+
+
 def test_surrogates_keep_the_format_and_pass_the_checks_of_their_kind(spark):
     originals = ["Ivy.7@mail.example.org", "+1 (017) 555-7713", "192.168.7.21"]
     originals += ["4111-1111-1111-1111", "DE89370400440532013000"]
