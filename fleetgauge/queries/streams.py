@@ -89,7 +89,7 @@ def pushed_alert_stream(spark: SparkSession, data_dir: str, batches: int = 1, no
     return _drained(export.stream("pushed_alerts", batches), step).read(pushes.PUSH_RESULTS)
 
 
-def poll_service_stream(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+def poll_service_stream(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:
     """The poller catching up on the recorded snapshots; every incident that it emits."""
     export = Export(spark, data_dir)
     return _followed(export, rehearsal_poller(export), batches).read(EMITTED, _EMISSIONS)
