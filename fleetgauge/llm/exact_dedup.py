@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetgauge.llm.repeated_rows import take_census
 from fleetgauge.llm.steps import keep_rows, row_key, stage
 from fleetgauge.llm.words import WHITE_SPACE
 
@@ -50,8 +51,10 @@ def exact_duplicates(
     A null text counts as empty. A null id loses to any other. Repeated rows all count, and only one is ``kept``.
     Texts of any length are compared whole, and an empty table gives an empty result.
     """
-    ranges, splitters = _choose_splitters(docs, normalise, ranges)
-    rows = _with_content(docs, normalise, (F.lit(0) if preference is None else preference).alias("preference"))
+    preference = (F.lit(0) if preference is None else preference).alias("preference")
+    numbered = take_census(docs).numbered(docs.select("doc_id", "text", preference))
+    ranges, splitters = _choose_splitters(numbered, normalise, ranges)
+    rows = _with_content(numbered, normalise, "preference")
     ranged = rows.withColumn("range", _range_of(F.col("place"), splitters)).repartitionById(ranges, "range")
     return _join_cut_runs(stage(_find_runs(ranged, splitters)))
 
@@ -63,15 +66,15 @@ def drop_exact_duplicates(
     return keep_rows(docs, exact_duplicates(docs, normalise, preference).where("kept"))
 
 
-def _with_content(docs: DataFrame, normalise: Callable[[Column], Column], *more: Column) -> DataFrame:
+def _with_content(docs: DataFrame, normalise: Callable[[Column], Column], *carried: str) -> DataFrame:
     content = normalise(F.coalesce("text", F.lit(""))).cast("binary")
-    rows = docs.select("doc_id", row_key(), content.alias("content"), *more)
+    rows = docs.select("doc_id", row_key(), content.alias("content"), "repeat", *carried)
     place = F.concat(
         F.rpad("content", _LEADING_BYTES, F.lit(b"\0")),
         F.unhex(F.substring("text_sha256", 1, 2 * _DIGEST_BYTES)),
-        F.unhex(F.lpad(F.hex(F.xxhash64("row_key")), 2 * _ROW_BYTES, "0")),
+        F.unhex(F.lpad(F.hex(F.xxhash64("row_key", "repeat")), 2 * _ROW_BYTES, "0")),
     )
-    return rows.withColumn("text_sha256", F.sha2("content", 256)).withColumn("place", place)
+    return rows.withColumn("text_sha256", F.sha2("content", 256)).withColumn("place", place).drop("repeat")
 
 
 def _choose_splitters(docs: DataFrame, normalise: Callable[[Column], Column], ranges: int | None) -> tuple[int, bytes]:

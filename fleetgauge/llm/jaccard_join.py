@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from fleetgauge.llm.partenum import PartEnum
+from fleetgauge.llm.repeated_rows import take_census
 from fleetgauge.llm.steps import keep_rows, row_key, spread, stage
 from fleetgauge.llm.words import hash_windows, hash_words, split_words, text_slices
 from fleetgauge.operators.components import connected_components
@@ -60,7 +61,7 @@ def near_duplicate_groups(
     and has a null component. An empty table gives an empty result.
     """
     texts = spread(docs.select(F.col("doc_id").cast("bigint"), "text"))
-    named = texts.where("doc_id IS NOT NULL")
+    named = take_census(docs).thinned(texts.where("doc_id IS NOT NULL"))
     described = stage(_with_sets(texts.withColumn("row_key", row_key()), shingle_words, ["n_shingles", "fingerprint"]))
 
     linkable = described.where("doc_id IS NOT NULL AND n_shingles > 0")

@@ -7,8 +7,9 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge.llm.repeated_rows import take_census
 from fleetgauge.operators.ordering import top_per_group
-from fleetgauge.operators.skew import estimated_bytes
+from fleetgauge.operators.skew import estimated_bytes, matching
 from fleetgauge.storage import materialize, materialize_measured
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -41,9 +42,12 @@ def row_key() -> Column:
 
 def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for each ``row_key`` in ``kept``."""
-    rows = docs.select(row_key(), F.struct("*").alias("row")).join(kept.select("row_key"), "row_key", "left_semi")
-    other_columns = F.col("row").dropFields("text").cast("string")
-    return top_per_group(rows, ["row_key"], [other_columns], 1, "repeat").select("row.*")
+
+    def first_of_each(rows: DataFrame) -> DataFrame:
+        other_columns = F.col("row").dropFields("text").cast("string")
+        return top_per_group(rows, ["row_key"], [other_columns], 1, "repeat").select("row.*")
+
+    return matching(docs.select(row_key(), F.struct("*").alias("row")), kept, ["row_key"], then=first_of_each)
 
 
 def uniform_draw(seed: int, *columns: str) -> Column:
@@ -59,16 +63,18 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def in_chunks(docs: DataFrame, chunk_bytes: int, *carried: str) -> tuple[DataFrame, int]:
-    """``doc_id``, ``text`` and the ``carried`` columns with a ``chunk`` number, and the size of all texts in bytes.
+    """``doc_id``, ``text`` and the ``carried`` columns with a ``chunk`` number, and the size of all rows in bytes.
 
     Rows are dealt by a hash of id and text, so a chunk holds about ``chunk_bytes`` however large the corpus is,
-    copies of a text are scattered, and every pass sees the same chunks.
+    copies of a text are scattered, and every pass sees the same chunks. Repeats of one row are scattered too, once
+    they would fill a chunk.
     """
-    total = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
-    cores = docs.sparkSession.sparkContext.defaultParallelism
+    census = take_census(docs, chunk_bytes)
+    total, cores = census.total_bytes, docs.sparkSession.sparkContext.defaultParallelism
     chunks = max(1, math.ceil(total / chunk_bytes), min(cores, total // _LEAST_BYTES_PER_TASK))
-    chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).cast("int")
-    return docs.select(chunk.alias("chunk"), F.col("doc_id").cast("bigint"), "text", *carried), total
+    rows = census.numbered(docs.select(F.col("doc_id").cast("bigint"), "text", *carried))
+    chunk = F.pmod(F.xxhash64("doc_id", "text", "repeat"), F.lit(chunks)).cast("int")
+    return rows.select(chunk.alias("chunk"), "doc_id", "text", *carried), total
 
 
 @contextmanager

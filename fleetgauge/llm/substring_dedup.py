@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.steps import in_chunks, stage
-from fleetgauge.llm.words import as_lists, hash_windows, hash_words, in_id_order, joined_bytes, split_words, starts_of
+from fleetgauge.llm.words import as_lists, hash_windows, hash_words, joined_bytes, split_words, starts_of
 
 CHUNK_BYTES = 6 << 20
 
@@ -81,6 +81,13 @@ def remove_repeats(
     return with_repeats.applyInArrow(lambda chunk, found: _cut(chunk, found, width), _RESULT)
 
 
+def _distinct_rows(chunk: pa.Table) -> tuple[pa.Array, pa.Array, pa.Array]:
+    """A chunk's ids and texts in a fixed order, a repeated row once, and the number of times that each occurs."""
+    counted = chunk.group_by(["doc_id", "text"], use_threads=False).aggregate([([], "count_all")])
+    ordered = counted.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    return tuple(ordered[name].combine_chunks() for name in ("doc_id", "text", "count_all"))
+
+
 def _entries(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A chunk's sparse sketch: its window hashes in order, the shards that they go to, and how many go to each.
 
@@ -92,7 +99,8 @@ def _entries(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, n
 
 
 def _sketch(chunk: pa.Table, width: int, shards: int) -> pa.Table:
-    words, counts = split_words(chunk["text"].combine_chunks())
+    _, texts, _ = _distinct_rows(chunk)
+    words, counts = split_words(texts)
     entries, used, sizes = _entries(hash_windows(hash_words(words), counts, width)[0], shards)
     keys = entries.astype(np.uint32)
     packed = pa.array([keys[start:][:size].tobytes() for start, size in zip(starts_of(sizes), sizes)], pa.binary())
@@ -114,7 +122,7 @@ def _merge_and_estimate(sketches: pa.Table, width_bits: int) -> pa.Table:
 
 def _suspects(chunk: pa.Table, answers: pa.Table, width: int, shards: int) -> pa.Table:
     """The chunk's windows that the merged sketch estimates to be repeated."""
-    doc_ids, texts = in_id_order(chunk)
+    doc_ids, texts, _ = _distinct_rows(chunk)
     words, counts = split_words(texts)
     hashes, firsts = hash_windows(hash_words(words), counts, width)
     entries, _, sizes = _entries(hashes, shards)
@@ -153,7 +161,7 @@ def _digests(words: pa.Array, firsts: np.ndarray, width: int) -> np.ndarray:
 
 
 def _cut(chunk: pa.Table, repeats: pa.Table, width: int) -> pa.Table:
-    doc_ids, texts = in_id_order(chunk)
+    doc_ids, texts, occurrences = _distinct_rows(chunk)
     words, counts = split_words(texts)
     text_starts, rows = starts_of(counts), np.repeat(np.arange(len(counts)), counts)
     firsts = text_starts[repeats["row"].to_numpy()] + repeats["start"].to_numpy()
@@ -167,7 +175,7 @@ def _cut(chunk: pa.Table, repeats: pa.Table, width: int) -> pa.Table:
     ends = np.flatnonzero(goes & (np.diff(marks, append=-1) != 0)) + 1
     shift = text_starts[rows[begins]]
     stretches = pa.StructArray.from_arrays([begins - shift, ends - shift], ["start", "end"])
-    return pa.table(
+    results = pa.table(
         {
             "doc_id": doc_ids,
             "n_words": counts,
@@ -176,3 +184,4 @@ def _cut(chunk: pa.Table, repeats: pa.Table, width: int) -> pa.Table:
             "removed": as_lists(stretches, np.bincount(rows[begins], minlength=len(counts))),
         }
     )
+    return results.take(np.repeat(np.arange(len(results)), occurrences))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.llm import exact_dedup
 from fleetgauge.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, longest_first, without_white_space
+from fleetgauge.llm.repeated_rows import take_census
 from tests.comparison import assert_same_rows, records, tuples
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns, words_of
 
@@ -43,6 +44,7 @@ def test_groups_match_brute_force_wherever_the_ranges_are_cut(spark, ranges):
 
 def test_a_hot_text_is_shared_out_over_the_ranges(spark):
     docs = documents(spark, hot_corpus())
+    docs = take_census(docs).numbered(docs)
     _, splitters = exact_dedup._choose_splitters(docs, without_white_space, 10)
     placed = exact_dedup._with_content(docs, without_white_space)
     assert max(tuples(placed.groupBy(exact_dedup._range_of(F.col("place"), splitters)).count(), "count")) == (20,)
