@@ -15,8 +15,9 @@ from fleetgauge.remote import HttpTransport
 from fleetgauge.sources.live import LiveServer
 from fleetgauge.sources.responses import ApiError
 from fleetgauge.storage import Store
+from tests.awkward_fleet import awkward_tables
 from tests.builders import NOW, frame, host, item, offered_hour, problem, sample, trigger
-from tests.comparison import tuples
+from tests.comparison import assert_same_rows, records, tuples
 from tests.conditions import Journal
 
 TABLES = {
@@ -39,6 +40,8 @@ TABLES = {
 
 
 def as_text(value):
+    if value is None:
+        return None
     if isinstance(value, dict):
         return {name: as_text(member) for name, member in value.items()}
     return [as_text(entry) for entry in value] if isinstance(value, list) else str(value)
@@ -48,6 +51,7 @@ def stand_in_api(body: str, tables: dict = TABLES) -> tuple[int, str]:
     request = json.loads(body)
     kind, params = request["method"].removesuffix(".get"), request["params"]
     id_field = {"problem": "eventid", "trend": "itemid", "history": "itemid"}.get(kind, f"{kind}id")
+    value_types = {row["itemid"]: row["value_type"] for row in tables["api_items"]}
 
     def is_wanted(row: dict) -> bool:
         return (
@@ -55,7 +59,9 @@ def stand_in_api(body: str, tables: dict = TABLES) -> tuple[int, str]:
             and all(row[name] in as_text(values) for name, values in params.get("filter", {}).items())
             and all(text in row[name].lower() for name, text in params.get("search", {}).items())
             and ("time_from" not in params or params["time_from"] <= row["clock"] <= params["time_till"])
-            and ("history" not in params or params["history"] == 3 * (row["itemid"] % 2))
+            and not row.get("r_clock")
+            and row.get("visible_at", NOW) <= NOW
+            and ("history" not in params or str(params["history"]) == value_types.get(row["itemid"]))
         )
 
     rows = list(filter(is_wanted, tables["api_history" if kind == "history" else f"api_{kind}s"]))
@@ -100,6 +106,29 @@ def test_a_poll_of_the_api_gathers_the_same_context_as_one_of_an_export(spark, e
     assert tuples(live.hosts()) == tuples(export.hosts())
 
 
+@pytest.fixture(scope="module")
+def awkward_server(spark):
+    tables = awkward_tables(seed=1)
+    return LiveServer(spark, lambda body: stand_in_api(body, tables), concurrency=2)
+
+
+@pytest.mark.parametrize("reading", ["hosts", "items", "enabled_items", "triggers", "open_problems"])
+def test_the_api_and_an_export_give_the_same_records_of_the_awkward_fleet(awkward_server, awkward_export, reading):
+    assert_same_rows(*(records(getattr(server, reading)()) for server in (awkward_server, awkward_export)))
+
+
+def test_the_api_and_an_export_give_the_same_load_of_the_awkward_fleet(spark, awkward_server, awkward_export):
+    loads = [extract(server, Store.scratch(spark, "test"), NOW) for server in (awkward_server, awkward_export)]
+    assert loads[0].accepted
+    assert_same_rows(*(records(load.rows) for load in loads))
+
+
+def test_the_api_and_an_export_give_the_same_poll_of_the_awkward_fleet(awkward_server, awkward_export, store):
+    polls = [Poller(server).poll(store, NOW, dry_run=True) for server in (awkward_server, awkward_export)]
+    live, exported = (tuples(poll, "request") for poll in polls)
+    assert live and live == exported
+
+
 def test_a_trend_asks_only_for_the_newest_samples_and_pages_past_unusable_ones(spark, watched):
     open_server, sent = watched
     history = [sample(2**40, NOW - ago, "n/a" if ago < 7 else ago) for ago in range(100)]
