@@ -13,13 +13,15 @@ from functools import lru_cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.storage import materialize
+from fleetgauge.storage import materialize, materialize_measured
 
 # A key is hot if it would fill half of an average task, and has enough rows for that to matter.
 HOT_SHARE_OF_A_TASK = 0.5
 MIN_HOT_ROWS = 1_000
 # A hot key is cut into at least this many pieces for each task that it would fill.
 PIECES_PER_TASK = 8
+# How much ``fan_out`` lets one task produce, as long as there are further tasks to be had.
+FAN_OUT_BYTES = 128 * 2**20
 
 
 def lookup(
@@ -54,6 +56,32 @@ def lookup(
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def fan_out(
+    facts: DataFrame, dimension: DataFrame, on: Sequence[str], *, spread_by: Sequence[str], size: Column
+) -> DataFrame:
+    """An inner join of short facts to a dimension with one long row, of ``size`` bytes, per key.
+
+    The result can be far larger than its inputs, by which Spark would choose the join and its number of tasks. So
+    keys are cut into pieces by the bytes that they produce. Both inputs are read again, so pass stored tables.
+    """
+    on, spark = list(on), facts.sparkSession
+    counted = facts.groupBy(*on).count().join(dimension.select(*on, size.alias("_size")), on)
+    produced = (F.col("count") * F.greatest("_size", F.lit(1))).alias("_bytes")
+    sized, measured = materialize_measured(counted.select(*on, produced), total=F.sum("_bytes"))
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+    cut = sized.select(*on, F.least(F.ceil(F.col("_bytes") / FAN_OUT_BYTES), F.lit(tasks)).alias("_pieces"))
+    salted = lookup(facts, cut, on, spread_by=spread_by).withColumn("_piece", F.pmod(F.xxhash64(*spread_by), "_pieces"))
+    pieces = cut.select(*on, F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)).alias("_piece"))
+    # A join holds all the matches of a streamed row in memory at once. A merge join streams its left side, so with
+    # the long rows on the right, their copies are made one at a time.
+    copied, keys = pieces.join(dimension.hint("merge"), on), [*on, "_piece"]
+    if (measured["total"] or 0) > FAN_OUT_BYTES:
+        # Spark would merge these small partitions again, unless their number is asked for.
+        salted, copied = salted.repartition(tasks, *keys), copied.repartition(tasks, *keys)
+    return salted.join(copied.hint("merge"), keys).drop("_piece", "_pieces")
+
+
 def matching(
     facts: DataFrame,
     dimension: DataFrame,

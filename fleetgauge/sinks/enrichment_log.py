@@ -6,8 +6,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from fleetgauge.functions.times import utc_text
 from fleetgauge.operators.evidence import context_document
+from fleetgauge.operators.skew import fan_out
 from fleetgauge.operators.triage import TRIAGE_FIELDS
-from fleetgauge.storage import Store
+from fleetgauge.storage import COMPRESSED_TEXT, Store
 
 LOG = "enrichment_log"
 
@@ -33,13 +34,21 @@ RECORD_SCHEMA = """
 
 def append_to_log(store: Store, triaged: DataFrame, *members: str | Column) -> None:
     """Append one record per row: its time, context and triage, and any further ``members``."""
-    record = F.struct(
-        F.translate(utc_text(F.col("poll_clock")), " ", "T").alias("timestamp"),
-        context_document(F.col("context")).alias("context"),
-        F.struct(*TRIAGE_FIELDS, F.col("raw_text").alias("_raw")).alias("triage"),
-        *members,
-    )
-    store.append_text(LOG, triaged.select(F.to_json(record, {"ignoreNullFields": "true"}).alias("line")))
+    store.append_text(LOG, triaged.select(_record(*members).alias("line")))
+    store.merge_small_folders(LOG)
+
+
+def append_requests_to_log(store: Store, triaged: DataFrame, requests: DataFrame, source: str) -> None:
+    """Append one whole record per request whose ``group_key`` is among the ``triaged`` incidents.
+
+    In a storm many requests share one long context. It is turned into JSON once, and its copies go to the log one at
+    a time. They lie next to each other there, so that compression leaves little of them.
+    """
+    opening = F.regexp_replace(_record(F.lit(source).alias("source")), r"\}\z", ",").alias("opening")
+    incidents, asked = triaged.select("group_key", "lead_eventid", opening), requests.select("group_key", "request_id")
+    copies = fan_out(asked, incidents, ["group_key"], spread_by=["request_id"], size=F.octet_length("opening"))
+    closing = F.substr(_json_object("request_id", "group_key", "lead_eventid"), F.lit(2))
+    store.append_text(LOG, copies.select(F.concat("opening", closing).alias("line")), compressed=True)
     store.merge_small_folders(LOG)
 
 
@@ -49,4 +58,17 @@ def read_log(store: Store, *, context_as_text: bool = False) -> DataFrame:
     if context_as_text:
         fields["context"] = StructField("context", StringType())
     reader = store.spark.read.schema(StructType(list(fields.values()))).option("mode", "FAILFAST")
-    return reader.json(store.folders(LOG))
+    return reader.options(**COMPRESSED_TEXT).json(store.folders(LOG))
+
+
+def _record(*members: str | Column) -> Column:
+    return _json_object(
+        F.translate(utc_text(F.col("poll_clock")), " ", "T").alias("timestamp"),
+        context_document(F.col("context")).alias("context"),
+        F.struct(*TRIAGE_FIELDS, F.col("raw_text").alias("_raw")).alias("triage"),
+        *members,
+    )
+
+
+def _json_object(*members: str | Column) -> Column:
+    return F.to_json(F.struct(*members), {"ignoreNullFields": "true"})

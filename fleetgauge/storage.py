@@ -27,6 +27,15 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # This many folders of one generation are merged into one of the next.
 MERGE_WIDTH = 16
 
+# Options to write and read text as Zstandard. At this level it finds repeats that are 4 MB apart; gzip stops at
+# 32 kB. Parquet's codec comes with Spark, whereas Hadoop's needs a native library.
+_ZSTANDARD = "org.apache.parquet.hadoop.codec.ZstandardCodec"
+COMPRESSED_TEXT = {
+    "compression": _ZSTANDARD,
+    "io.compression.codecs": _ZSTANDARD,
+    "parquet.compression.codec.zstd.level": "9",
+}
+
 _FEW_PARTITIONS = 8
 # A store's own folders are named after the version that adds them and, if merged, their generation.
 _OWN_FOLDER = re.compile(r"\w+/(?P<version>\d{12})-[0-9a-f]{32}(?:-(?P<generation>\d+))?")
@@ -228,9 +237,15 @@ class Store:
             for name, kept in columns.items()
         }
 
-    def append_text(self, name: str, lines: DataFrame) -> None:
-        """Add a single string column as UTF-8 text files, to be found again through ``folders``."""
-        self._write_folder(name, lines, None, "text")
+    def append_text(self, name: str, lines: DataFrame, *, compressed: bool = False) -> None:
+        """Add a single string column as UTF-8 text files, to be found again through ``folders``.
+
+        To read a table that has ``compressed`` files, pass the options ``COMPRESSED_TEXT``.
+        """
+        options = COMPRESSED_TEXT if compressed else {}
+        self._write_folder(name, lines, None, "text", **options)
+        if compressed:
+            self._tables[name]["compressed"] = True
 
     def merge_small_folders(
         self, name: str, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows, partition: Column | None = None
@@ -249,8 +264,12 @@ class Store:
             table, folder = self._tables[name], f"{self._new_folder(name)}-{generation + 1}"
             file_format, target = table.get("format", "parquet"), self._absolute(folder)
             sources = [self._absolute(old) for _, old in due]
-            rows = combine(self.spark.read.load(sources, file_format, self.schema(name)))
-            if partition is None:
+            options = COMPRESSED_TEXT if table.get("compressed") else {}
+            rows = combine(self.spark.read.load(sources, file_format, self.schema(name), **options))
+            if options:
+                # A shuffle would store the text at nearly its full size, and separate the lines that are alike.
+                rows.write.save(target, file_format, **options)
+            elif partition is None:
                 rows.hint("rebalance").write.save(target, file_format)
             else:
                 by_partition(rows, partition).withColumn("_part", partition).write.parquet(target, partitionBy="_part")
@@ -297,18 +316,18 @@ class Store:
 
     def _register(self, name: str, schema: StructType, entries: list[list], file_format: str = "parquet") -> None:
         folders = self._entries(name) + entries
-        self._tables[name] = {"schema": schema.jsonValue(), "format": file_format, "folders": folders}
+        self._tables.setdefault(name, {}).update(schema=schema.jsonValue(), format=file_format, folders=folders)
 
     def _add(self, name: str, schema: StructType, entries: list[list], file_format: str = "parquet") -> DataFrame:
         self._register(name, schema, entries, file_format)
         return self.spark.read.load([self._absolute(folder) for _, folder in entries], file_format, schema)
 
     def _write_folder(
-        self, name: str, rows: DataFrame, partition: int | str | None, file_format: str = "parquet"
+        self, name: str, rows: DataFrame, partition: int | str | None, file_format: str = "parquet", **options: str
     ) -> DataFrame:
         """A folder that turns out to be empty is not listed."""
         folder, written = self._new_folder(name), Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.save(self._absolute(folder), file_format)
+        rows.observe(written, F.count("*").alias("rows")).write.save(self._absolute(folder), file_format, **options)
         return self._add(name, rows.schema, [[partition, folder]] if written.get["rows"] else [], file_format)
 
     def _new_folder(self, name: str) -> str:

@@ -20,7 +20,7 @@ from fleetgauge.operators.incidents import (
 )
 from fleetgauge.operators.skew import lookup
 from fleetgauge.operators.triage import ERROR, Model, triage, with_request
-from fleetgauge.sinks.enrichment_log import append_to_log
+from fleetgauge.sinks.enrichment_log import append_requests_to_log
 from fleetgauge.sources.server import MonitoringServer
 from fleetgauge.storage import Store, materialize
 from fleetgauge.streaming.runner import Step
@@ -62,11 +62,7 @@ def enrich_pushes(
         status = F.when(F.isnull("eventid"), "invalid").when(F.isnull("group_key"), "not_found").otherwise("found")
         store.append(PUSH_RESULTS, answered.select("request_id", status.alias("status"), "eventid", *summary))
 
-        # In a storm many requests share one long context. It is joined last, to requests that are spread over all
-        # tasks, and its copies go straight to the log.
-        usable = triaged.where(F.col("outcome") != ERROR)
-        logged = lookup(requests.repartition("request_id"), usable, ["group_key"], spread_by=["request_id"])
-        append_to_log(store, logged, F.lit("webhook").alias("source"), "request_id", "group_key", "lead_eventid")
+        append_requests_to_log(store, triaged.where(F.col("outcome") != ERROR), requests, source="webhook")
         for table in (PUSH_TRIAGE, PUSH_RESULTS):
             store.merge_small_folders(table)
 

@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import parse_time
 from fleetgauge.operators.rollups import metric_hours
+from fleetgauge.operators.skew import fan_out
 from fleetgauge.queries import capacity, incidents, marts, samples
 from fleetgauge.queries.layers import parsed_items, volume_days
 from fleetgauge.sources.responses import open_answers
@@ -69,6 +71,14 @@ def test_only_the_newest_samples_of_a_hot_item_are_brought_together(spark, sampl
     assert f"GreaterThanOrEqual(clock,{NOW - 21_600})" in plan_of(trends, "formatted")
 
 
+def test_a_long_row_is_never_the_streamed_side_of_a_join_that_copies_it(spark, plan_of):
+    facts = spark.range(10).selectExpr("id", "id % 2 AS key")
+    dimension = spark.range(1_000).selectExpr("id AS key", "repeat('x', id) AS text")
+    plan = plan_of(fan_out(facts, dimension, ["key"], spread_by=["id"], size=F.octet_length("text")))
+    assert re.findall(r"^ *\+- (\w+Join)", plan, re.MULTILINE) == ["SortMergeJoin"] * 2
+    assert re.search(r"^ *\+- Project .* AS text", plan, re.MULTILINE)
+
+
 def test_json_is_read_without_leaving_the_jvm(spark, sample_export, plan_of):
     answers = open_answers(sample_export.table("api_responses"))
     for rows in (answers, incidents.triage_results(spark, sample_export.folder)):

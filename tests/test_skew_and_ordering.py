@@ -5,10 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.ordering import number_rows, summarize_with_percentiles, trailing_totals
-from fleetgauge.operators.skew import lookup, matching
+from fleetgauge.operators.skew import fan_out, lookup, matching
 from tests.builders import frame
 from tests.comparison import tuples
-from tests.conditions import session_settings
+from tests.conditions import AS_IN_PRODUCTION, session_settings
 
 SEPARATE_PARTITIONS = {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -33,6 +33,16 @@ def test_salting_spreads_hot_keys_over_the_tasks(spark, as_if_large, facts):
     assert max(sizes) < sum(sizes) / 4
 
 
+def test_copies_of_a_long_row_are_spread_by_the_bytes_that_they_make(spark, facts, monkeypatch):
+    monkeypatch.setattr("fleetgauge.operators.skew.FAN_OUT_BYTES", 10_000)
+    dimension = spark.range(500).selectExpr("id AS key", "repeat('x', CASE id WHEN 7 THEN 100 WHEN 8 THEN 0 END) text")
+    with session_settings(spark, AS_IN_PRODUCTION):
+        joined = fan_out(facts, dimension, ["key"], spread_by=["id"], size=F.octet_length("text"))
+        assert tuples(joined) == tuples(facts.join(dimension, "key"))
+        sizes = [rows for _, rows in joined.groupBy(F.spark_partition_id()).agg(F.expr("count_if(key = 7)")).collect()]
+    assert max(sizes) < sum(sizes) / 2
+
+
 @pytest.mark.parametrize("first_key", [0, 8], ids=["hot key wanted", "hot key unwanted"])
 def test_setting_hot_keys_apart_does_not_change_what_matches(spark, as_if_large, facts, first_key):
     keys = spark.range(first_key, 500).toDF("key")

@@ -5,9 +5,9 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from fleetgauge.storage import discarding_scratch, materialize, materialize_counted, scratch_folder
+from fleetgauge.storage import COMPRESSED_TEXT, discarding_scratch, materialize, materialize_counted, scratch_folder
 from tests.comparison import tuples
-from tests.conditions import stopped_at_commit
+from tests.conditions import session_settings, stopped_at_commit
 
 
 def ids(rows) -> list[int]:
@@ -77,6 +77,18 @@ def test_small_folders_are_merged_by_generation_and_empty_ones_are_not_listed(sp
     assert tuples(spark.read.text(store.folders("lines"))) == [(str(number),) for number in range(9)]
 
 
+def test_compressed_text_is_read_whole_and_stays_compressed_when_merged_with_plain(spark, store, monkeypatch):
+    monkeypatch.setattr("fleetgauge.storage.MERGE_WIDTH", 2)
+    lines = spark.range(0, 1_000, 1, 1).selectExpr("concat('é', md5(string(id)))")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        store.append_text("lines", lines, compressed=True)
+        store.append_text("lines", lines)
+        store.merge_small_folders("lines")
+        merged = spark.read.options(**COMPRESSED_TEXT).text(store.folders("lines"))
+        assert tuples(merged) == tuples(lines.union(lines))
+    assert {Path(file).suffix for file in merged.inputFiles()} == {".zstd"}
+
+
 def test_the_newest_of_many_versions_is_found_and_no_change_makes_none(store):
     for number in [*range(1, 40), 39]:
         with store.transaction():

@@ -183,3 +183,20 @@ def test_each_triaged_push_is_logged_with_its_whole_context(export_of, store):
     lists = tuples(read_log(store), "context.affected_hosts", "context.other_problems_on_host")
     assert lists == [(["host-01"], ["Unanswered"])] * 2
     assert store.tables() == ["enrichment_log", pushes.PUSH_RESULTS, pushes.PUSH_TRIAGE]
+
+
+def test_a_storm_of_pushes_is_logged_whole_in_little_space(export_of, store, tmp_path):
+    # A made-up storm: one fault on every host, and a push for each.
+    fleet = range(100, 400)
+    export = export_of(
+        api_problems=[problem(n, 'Disk "é" is full}', objectid=n) for n in fleet],
+        api_triggers=[trigger(n) for n in fleet],
+        model_replies=[reply(fleet[-1], {"headline": "Full"})],
+        pushed_alerts=[{"request_id": n, "body": f'{{"eventid": "{n}"}}'} for n in fleet],
+    )
+    store = drain(export.stream("pushed_alerts"), store, push_step(export))
+    hosts = [f"host-{n}" for n in fleet]
+    logged = tuples(read_log(store), "request_id", "source", "group_key", "lead_eventid", "context.affected_hosts")
+    assert logged == [(n, "webhook", 'Disk "é" is full}', fleet[-1], hosts) for n in fleet]
+    stored_bytes = sum(file.stat().st_size for file in tmp_path.glob("store/enrichment_log/*/part-*"))
+    assert 0 < stored_bytes < len(fleet) * len("".join(hosts)) / 20
