@@ -15,6 +15,8 @@ HOUR_KEY = ("itemid", "clock")
 VALUES = ("value_min", "value_avg", "value_max")
 MEASURES = ("num", *VALUES)
 
+_PRECEDENCE = ("_loaded_at", *MEASURES)
+
 
 def validate_rollups(offered: DataFrame) -> DataFrame:
     """Turn the server's text into numbers; a missing measure becomes 0. The key may be text as well.
@@ -47,11 +49,17 @@ def latest_copies(trends: DataFrame, **totals: Column) -> DataFrame:
 
     The latest load wins. Rows of one load share ``_loaded_at``, so ties go to the greater measures.
     """
-    winner = F.max(F.struct("_loaded_at", *MEASURES)).alias("winner")
+    winner = F.max(F.struct(*_PRECEDENCE)).alias("winner")
     grouped = trends.groupBy(*HOUR_KEY).agg(winner, *(total.alias(name) for name, total in totals.items()))
     return grouped.select(*HOUR_KEY, *(f"winner.{name}" for name in (*MEASURES, "_loaded_at")), *totals)
 
 
+def superseded_copies(trends: DataFrame) -> DataFrame:
+    """Every row that ``latest_copies`` leaves out, repeats of a winner included."""
+    place = F.row_number().over(Window.partitionBy(*HOUR_KEY).orderBy(*map(F.desc, _PRECEDENCE)))
+    return trends.withColumn("_place", place).where("_place > 1").drop("_place")
+
+
 def metric_hours(trends: DataFrame, items: DataFrame) -> DataFrame:
     """``silver_metric_hours``: the winning copies of the given silver items, with times and metadata."""
     clock = F.col("clock")

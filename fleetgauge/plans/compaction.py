@@ -1,16 +1,23 @@
-"""Upkeep of the bronze rollups: superseded copies move to an archive, and the rest is stored by day."""
+"""Upkeep of the bronze rollups: superseded copies move to an archive, and the rest is stored by day.
+
+Most hours have a single copy, so aggregating before a shuffle saves little and makes a task hold all that it scans.
+The rows are dealt out first instead, to as many tasks as their number calls for.
+"""
+
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import DAY, floor_to, utc_timestamp
-from fleetgauge.operators.rollups import HOUR_KEY, MEASURES, latest_copies
+from fleetgauge.operators.rollups import HOUR_KEY, MEASURES, latest_copies, superseded_copies
 from fleetgauge.operators.skew import lookup
 from fleetgauge.plans.extract import TRENDS
 from fleetgauge.sources.schemas import BRONZE_TRENDS
-from fleetgauge.storage import Store, by_partition
+from fleetgauge.storage import Store
 
 ARCHIVE = "archived_trends"
+ROWS_PER_TASK = 1_000_000
 
 _COMPACTED = "compacted_trends"
 
@@ -30,9 +37,12 @@ def compact_trends(store: Store) -> None:
 
     copies, rows_before = store.read(TRENDS, BRONZE_TRENDS, days), stored_rows()
     with store.transaction():
-        store.replace_partitions(TRENDS, latest_copies(copies), day, days)
-        superseded = copies.exceptAll(store.read(TRENDS, BRONZE_TRENDS, days))
-        store.append_partitions(ARCHIVE, by_partition(superseded, day), day)
+        # Ranges keep together both the copies of an hour and the hours of a day, so one shuffle serves both tables.
+        arranged = copies.repartitionByRange(_tasks_for(copies), "clock", "itemid")
+        kept = latest_copies(arranged).withColumn("table", F.lit(TRENDS))
+        superseded = superseded_copies(arranged).withColumn("table", F.lit(ARCHIVE))
+        store.drop(TRENDS, days)
+        store.route(kept.unionByName(superseded), F.col("table"), dict.fromkeys((TRENDS, ARCHIVE), copies.columns), day)
         if (rows_after := stored_rows()) != rows_before:
             raise RuntimeError(f"compaction would turn {rows_before} rows into {rows_after}")
         store.marks[_COMPACTED] = store.fingerprints(TRENDS)
@@ -40,14 +50,15 @@ def compact_trends(store: Store) -> None:
 
 def describe_compaction(store: Store) -> DataFrame:
     """Per day of a compacted store: the kept and archived rows, and how many of those differ from their winner."""
-    kept = store.read(TRENDS, BRONZE_TRENDS)
-    versions = store.read(ARCHIVE, BRONZE_TRENDS).groupBy(*HOUR_KEY, F.struct(*MEASURES).alias("version")).count()
-    winners = kept.select(*HOUR_KEY, F.struct(*MEASURES).alias("winner"))
+    kept, archive = store.read(TRENDS, BRONZE_TRENDS), store.read(ARCHIVE, BRONZE_TRENDS)
+    tasks, measures = _tasks_for(kept.union(archive)), F.struct(*MEASURES)
+    versions = archive.repartition(tasks, *HOUR_KEY).groupBy(*HOUR_KEY, measures.alias("version")).count()
+    winners = kept.repartition(tasks, *HOUR_KEY).select(*HOUR_KEY, measures.alias("winner"))
     day = utc_timestamp(floor_to(F.col("clock"), DAY)).alias("day")
     archived = lookup(versions, winners, HOUR_KEY, spread_by=["version"]).groupBy(day).agg(
         F.sum("count").alias("rows_archived"), F.expr("sum(if(version = winner, 0, count))").alias("differing_rows")
     )
-    per_day = kept.groupBy(day).agg(
+    per_day = kept.select("*", day).repartition(tasks, "day", "itemid").groupBy("day").agg(
         F.count("*").alias("rows_kept"),
         F.count_distinct("itemid").alias("items"),
         F.sum("num").alias("samples"),
@@ -55,3 +66,7 @@ def describe_compaction(store: Store) -> DataFrame:
     )
     figures = ["rows_kept", "rows_archived", "differing_rows", "items", "samples"]
     return per_day.join(archived, "day", "left").fillna(0, figures).select("day", *figures, "last_loaded_at")
+
+
+def _tasks_for(rows: DataFrame) -> int:
+    return max(math.ceil(rows.count() / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)

@@ -1,5 +1,6 @@
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from fleetgauge.functions.times import DAY, HOUR, utc_date
@@ -11,7 +12,7 @@ from fleetgauge.plans.publish import publish_marts
 from fleetgauge.plans.refresh import TEST_RESULTS, refresh
 from fleetgauge.sources.schemas import BRONZE_TRENDS
 from fleetgauge.storage import Store
-from tests.builders import NOW, frame, offered_hour, volume
+from tests.builders import NOW, frame, offered_hour, stored_hour, volume
 from tests.comparison import tuples
 from tests.conditions import stopped_at_commit
 
@@ -120,6 +121,22 @@ def test_compaction_archives_each_superseded_copy_once_and_keeps_the_cursor(serv
     assert counts() == (2, 3)
 
 
+def test_a_large_day_is_compacted_in_tasks_of_bounded_size(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr("fleetgauge.plans.compaction.ROWS_PER_TASK", 50)
+    winners = [stored_hour(n, NOW, 1.0) for n in range(200)]
+    losers = [
+        *winners,
+        *(stored_hour(n, NOW, None) for n in range(200)),
+        *(stored_hour(n, NOW, 9.0, loaded_at=NOW - DAY) for n in range(200)),
+    ]
+    store.append(TRENDS, frame(spark, BRONZE_TRENDS, losers + winners))
+    loaded = set(tmp_path.rglob("*.parquet"))
+    compact_trends(store)
+    assert tuples(store.read(TRENDS)) == tuples(frame(spark, BRONZE_TRENDS, winners))
+    assert tuples(store.read(ARCHIVE)) == tuples(frame(spark, BRONZE_TRENDS, losers))
+    assert max(pq.read_metadata(file).num_rows for file in set(tmp_path.rglob("*.parquet")) - loaded) <= 50
+
+
 def test_each_kind_of_data_test_counts_its_failures(spark):
     rows = frame(spark, "a int, b string", [(None, "ok"), (None, "ok"), (0, None), (100, "x"), (101, "x"), (101, "y")])
     tests = [
